@@ -35,6 +35,12 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence[object]], schema:
     return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(document), ArrayType(struct))))
 
 
+def in_fixed_order(frame: DataFrame, rows: int, rows_per_partition: int = 100_000) -> DataFrame:
+    """The frame's `rows` rows, arranged by their values alone, so that seeded algorithms repeat themselves."""
+    partitions = rows // rows_per_partition + 1
+    return frame.repartition(partitions, *frame.columns).sortWithinPartitions(*frame.columns)
+
+
 def text_cells(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per cell of `columns`: the `keep` columns, `column_name`, and the `value` as text."""
     as_text = [f"CAST({quoted(name)} AS string) AS {quoted(name)}" for name in columns]

@@ -6,9 +6,10 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vouchlens.operators.conform import conform
+from vouchlens.operators.conform import READERS, conform
+from vouchlens.session import concurrently
 from vouchlens.sources.filesystem import join
-from vouchlens.sources.schema import EXPORT_TABLES, Table
+from vouchlens.sources.schema import EXPORT_TABLES, Kind, Table
 
 # Raw tables by their declaration. Jobs accept one whether it was read from CSV or from Parquet.
 Catalog = Mapping[Table, DataFrame]
@@ -16,7 +17,7 @@ Catalog = Mapping[Table, DataFrame]
 
 def raw_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """The table exactly as it was delivered."""
-    return spark.read.schema(table.raw_schema).parquet(join(data_dir, f"{table.name}.parquet"))
+    return spark.read.schema(table.raw_schema).parquet(_path(data_dir, table))
 
 
 def raw_catalog(spark: SparkSession, data_dir: str, tables: Iterable[Table] = EXPORT_TABLES) -> Catalog:
@@ -27,3 +28,17 @@ def raw_catalog(spark: SparkSession, data_dir: str, tables: Iterable[Table] = EX
 def typed_table(spark: SparkSession, data_dir: str, table: Table, keep_null_text: bool = False) -> DataFrame:
     """The table with typed columns, in which missing and unreadable values are null."""
     return conform(raw_table(spark, data_dir, table), table, keep_null_text)
+
+
+def store_raw_tables(spark: SparkSession, catalog: Catalog, data_dir: str) -> None:
+    """Write tables that were loaded from CSV as new Parquet tables for `raw_table`. Only serials are typed."""
+
+    def store(table: Table) -> None:
+        serials = {name: READERS[Kind.SERIAL](name) for name in table.columns_of(Kind.SERIAL)}
+        catalog[table].withColumns(serials).write.parquet(_path(data_dir, table))
+
+    concurrently(spark, store, catalog)
+
+
+def _path(data_dir: str, table: Table) -> str:
+    return join(data_dir, f"{table.name}.parquet")
