@@ -1,8 +1,11 @@
-"""Strict readers from text to typed values.
+"""Strict readers from a text column, given by name, to typed values.
 
 Spark's casts accept too much (`2024` is a timestamp to them) and, under ANSI mode, fail on the rest. Each
 reader checks the written form first and gives null for anything else, so a dirty value never stops a job.
 Spaces around a value don't count.
+
+The readers are SQL expressions because every job applies dozens of them, and each Column call would be a trip
+to the JVM.
 """
 
 from __future__ import annotations
@@ -10,10 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vouchlens.functions.text import quoted
+
 # The written forms of a time: a date, optionally a time of day, and then optionally an offset.
-DATE_PATTERN = r"\d{4}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
-TIME_OF_DAY_PATTERN = r"[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
-OFFSET_PATTERN = r"(?:Z|[+-]\d\d:\d\d)"
+DATE = r"\d\d\d\d-[01]\d-[0-3]\d"
+TIME_OF_DAY = r"[T ][0-2]\d:[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
+OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
 
 # The spellings of a flag, in any letter case.
 TRUE_WORDS = ("true", "t", "yes", "y", "1")
@@ -23,43 +28,42 @@ FALSE_WORDS = ("false", "f", "no", "n", "0")
 EXACT_NUMBER = "decimal(38,18)"
 
 
-def matches(text: Column | str, pattern: str) -> Column:
-    """Whether the whole text has the form `pattern`."""
-    return F.rlike(text, F.lit(rf"\A(?:{pattern})\z"))
-
-
-def read_time(text: Column | str) -> Column:
+def read_time(name: str) -> Column:
     """The instant of an ISO-8601 date or time. Without an offset it is UTC, whatever the session's zone."""
-    text = F.trim(text)
-    with_offset = (
-        F.when(matches(text, DATE_PATTERN + TIME_OF_DAY_PATTERN + OFFSET_PATTERN), text)
-        .when(matches(text, DATE_PATTERN), F.concat(text, F.lit("T00:00:00Z")))
-        .when(matches(text, DATE_PATTERN + TIME_OF_DAY_PATTERN), F.concat(text, F.lit("Z")))
+    text = quoted(name)
+    return F.expr(
+        rf"""try_cast(CASE
+            WHEN {text} RLIKE r'\A *{DATE}{TIME_OF_DAY}{OFFSET} *\z' THEN {text}
+            WHEN {text} RLIKE r'\A *{DATE} *\z' THEN trim({text}) || 'T00:00:00Z'
+            WHEN {text} RLIKE r'\A *{DATE}{TIME_OF_DAY} *\z' THEN trim({text}) || 'Z'
+        END AS timestamp_ltz)"""
     )
-    return with_offset.try_cast("timestamp_ltz")
 
 
-def read_integer(text: Column | str) -> Column:
+def read_integer(name: str) -> Column:
     """A 32-bit integer. A fraction is cut off, so `3.5` is 3."""
-    return _extract(text, r"\A *([+-]?\d+)(?:\.\d+)? *\z", "int")
+    return _extract(name, r"\A *([+-]?\d+)(?:\.\d+)? *\z", "int")
 
 
-def read_leading_integer(text: Column | str) -> Column:
+def read_leading_integer(name: str) -> Column:
     """The 32-bit integer that the text starts with, so `7 days` is 7."""
-    return _extract(text, r"\A *([+-]?\d+)", "int")
+    return _extract(name, r"\A *([+-]?\d+)", "int")
 
 
-def read_number(text: Column | str, data_type: str = EXACT_NUMBER) -> Column:
+def read_number(name: str, data_type: str = EXACT_NUMBER) -> Column:
     """A plain decimal number with its fraction kept."""
-    return _extract(text, r"\A *([+-]?\d+(?:\.\d+)?) *\z", data_type)
+    return _extract(name, r"\A *([+-]?\d+(?:\.\d+)?) *\z", data_type)
 
 
-def read_flag(text: Column | str) -> Column:
+def read_flag(name: str) -> Column:
     """True or false for the spellings of a flag, otherwise null."""
-    word = F.lower(F.trim(text))
-    return F.when(word.isin(*FALSE_WORDS), False).when(word.isin(*TRUE_WORDS), True)
+    word = f"lower(trim({quoted(name)}))"
+    return F.expr(f"CASE WHEN {word} IN {FALSE_WORDS} THEN false WHEN {word} IN {TRUE_WORDS} THEN true END")
 
 
-def _extract(text: Column | str, pattern: str, data_type: str) -> Column:
-    # A failed try_cast costs a JVM exception, so text that doesn't match is nulled before the cast.
-    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit("")).try_cast(data_type)
+def _extract(name: str, pattern: str, data_type: str) -> Column:
+    # A failed try_cast costs a JVM exception, so text that doesn't match never reaches the cast.
+    text = quoted(name)
+    return F.expr(
+        f"IF({text} RLIKE r'{pattern}', try_cast(regexp_extract({text}, r'{pattern}', 1) AS {data_type}), NULL)"
+    )

@@ -19,20 +19,19 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def non_empty(text: Column | str) -> Column:
-    """The text as written, or null if it is empty. The placeholder `null` stays text."""
-    return F.nullif(text, F.lit(""))
+def non_empty(name: str) -> Column:
+    """The column's text as written, or null if it is empty. The placeholder `null` stays text."""
+    return F.expr(f"IF({quoted(name)} != '', {quoted(name)}, NULL)")
 
 
-def present(text: Column | str) -> Column:
-    """The text as written, or null if it is empty or the placeholder `null`."""
-    text = column(text)
-    return F.when(~text.isin("", NULL_TEXT), text)
+def present(name: str) -> Column:
+    """The column's text as written, or null if it is empty or the placeholder `null`."""
+    return F.expr(f"IF({quoted(name)} NOT IN ('', '{NULL_TEXT}'), {quoted(name)}, NULL)")
 
 
-def is_missing(text: Column | str) -> Column:
+def is_missing(name: str) -> Column:
     """True for null, empty text and the placeholder `null`; never null itself."""
-    return F.isnull(present(text))
+    return F.expr(f"({quoted(name)} IS NULL OR {quoted(name)} IN ('', '{NULL_TEXT}'))")
 
 
 def title_case(text: Column | str) -> Column:

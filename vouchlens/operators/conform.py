@@ -12,10 +12,11 @@ from vouchlens.functions.parsing import read_flag, read_integer, read_time
 from vouchlens.functions.text import column, non_empty, present
 from vouchlens.sources.schema import PARSED_KINDS, Kind, Table
 
-Reader = Callable[[Column | str], Column]
+# From the name of a raw column to its value.
+Reader = Callable[[str], Column]
 
 READERS: Mapping[Kind, Reader] = {
-    Kind.SERIAL: lambda value: column(value).try_cast("bigint"),
+    Kind.SERIAL: lambda name: column(name).try_cast("bigint"),
     Kind.TEXT: present,
     Kind.TIME: read_time,
     Kind.INTEGER: read_integer,

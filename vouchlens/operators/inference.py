@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vouchlens.functions.logic import first_that_holds
-from vouchlens.functions.parsing import matches, read_flag, read_number, read_time
-from vouchlens.functions.text import column, is_missing, present
+from vouchlens.functions.parsing import read_flag, read_number, read_time
+from vouchlens.functions.text import is_missing, present
 from vouchlens.operators.frames import aggregate_columns
 
 # The classes that a value can fall into, in the order in which they are tried.
@@ -24,8 +24,8 @@ COVERED_CLASSES = {
 }
 
 _READERS = {
-    "bigint": lambda text: read_number(text, "bigint"),
-    "double": lambda text: read_number(text, "double"),
+    "bigint": lambda name: read_number(name, "bigint"),
+    "double": lambda name: read_number(name, "double"),
     "boolean": read_flag,
     "timestamp": read_time,
     "string": present,
@@ -37,13 +37,13 @@ def infer_types(tables: Mapping[str, DataFrame], likely_percent: int = 95) -> Da
 
     `strict_type` covers all values that aren't missing, and `likely_type` at least `likely_percent` of them.
     """
-    text = F.trim("value")
+    value = F.col("value")
     value_class = first_that_holds(
         {
             "missing": is_missing("value"),
-            "whole": matches(text, r"[+-]?\d++"),
-            "decimal": matches(text, r"[+-]?\d++\.\d++"),
-            "boolean": matches(text, "(?i)true|false"),
+            "whole": value.rlike(r"\A *[+-]?\d++ *\z"),
+            "decimal": value.rlike(r"\A *[+-]?\d++\.\d++ *\z"),
+            "boolean": value.rlike(r"\A *(?i:true|false) *\z"),
             "time": F.isnotnull(read_time("value")),
         },
         otherwise="other",
@@ -61,7 +61,7 @@ def with_inferred_types(frame: DataFrame, likely_percent: int = 95) -> DataFrame
     """
     inferred = infer_types({"input": frame}, likely_percent).select("column_name", "likely_type")
     types = dict(inferred.collect())
-    return frame.select(*[_READERS[types[name]](column(name)).alias(name) for name in frame.columns])
+    return frame.select(*[_READERS[types[name]](name).alias(name) for name in frame.columns])
 
 
 def _type_covering(percent: int) -> Column:

@@ -13,21 +13,34 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vouchlens.functions.text import quoted
+from vouchlens.functions.text import NULL_TEXT, quoted
 
 # A shared column name, several of them, or a mapping from the left side's names to the right side's.
 JoinKeys = str | Sequence[str] | Mapping[str, str]
 
+# Over how many tasks rows with a missing key are spread.
+SALTS = 64
 
-def lookup(left: DataFrame, right: DataFrame, on: JoinKeys, only_if: Column | None = None) -> DataFrame:
-    """Attach the right side's other columns, or nulls where nothing matches or `only_if` doesn't hold.
+
+def lookup(left: DataFrame, right: DataFrame, on: JoinKeys, spread_by: str | None = None) -> DataFrame:
+    """Attach the right side's other columns, or nulls where nothing matches.
 
     Null keys match nothing, and a key that repeats on the right repeats the left row.
+
+    Where a text key is often missing, name the left side's id in `spread_by`. Rows with a null key or the
+    placeholder `null` are then salted over many tasks from the start, also below the size at which Spark
+    would split them.
     """
-    return _join(left, right, on, "left", only_if)
+    if spread_by is None:
+        return _join(left, right, on, "left")
+    [(ours, theirs)] = _pairs(on).items()
+    salt = f"IF(coalesce({quoted(ours)} = '{NULL_TEXT}', true), pmod(hash({quoted(spread_by)}), {SALTS}), 0)"
+    all_salts = f"explode(IF({quoted(theirs)} = '{NULL_TEXT}', sequence(0, {SALTS - 1}), array(0)))"
+    salted, repeated = left.selectExpr("*", f"{salt} AS _salt"), right.selectExpr("*", f"{all_salts} AS _salt")
+    return _join(salted, repeated, {ours: theirs, "_salt": "_salt"}, "left").drop("_salt")
 
 
 def matched(left: DataFrame, right: DataFrame, on: JoinKeys) -> DataFrame:
@@ -37,18 +50,20 @@ def matched(left: DataFrame, right: DataFrame, on: JoinKeys) -> DataFrame:
 
 def having_match(left: DataFrame, right: DataFrame, on: JoinKeys) -> DataFrame:
     """The left rows whose key occurs on the right."""
-    return _join(left, right.select(*_pairs(on).values()).distinct(), on, "left_semi")
+    return _join(left, _distinct_keys(right, on), on, "left_semi")
 
 
 def lacking_match(left: DataFrame, right: DataFrame, on: JoinKeys) -> DataFrame:
     """The left rows whose key is null or doesn't occur on the right."""
-    return _join(left, right.select(*_pairs(on).values()).distinct(), on, "left_anti")
+    return _join(left, _distinct_keys(right, on), on, "left_anti")
 
 
-def flag_match(left: DataFrame, right: DataFrame, on: JoinKeys, flag: str) -> DataFrame:
+def flag_match(
+    left: DataFrame, right: DataFrame, on: JoinKeys, flag: str, spread_by: str | None = None
+) -> DataFrame:
     """All left rows, once each, with a column `flag` that says whether their key occurs on the right."""
-    known = right.select(*_pairs(on).values()).distinct().withColumn(flag, F.lit(True))
-    return lookup(left, known, on).withColumn(flag, F.isnotnull(flag))
+    known = _distinct_keys(right, on).withColumn(flag, F.lit(True))
+    return lookup(left, known, on, spread_by).withColumn(flag, F.isnotnull(flag))
 
 
 def _pairs(on: JoinKeys) -> Mapping[str, str]:
@@ -57,11 +72,16 @@ def _pairs(on: JoinKeys) -> Mapping[str, str]:
     return {name: name for name in ([on] if isinstance(on, str) else on)}
 
 
-def _join(
-    left: DataFrame, right: DataFrame, on: JoinKeys, how: str, only_if: Column | None = None
-) -> DataFrame:
+def _distinct_keys(right: DataFrame, on: JoinKeys) -> DataFrame:
+    return right.select(*_pairs(on).values()).distinct()
+
+
+def _join(left: DataFrame, right: DataFrame, on: JoinKeys, how: str) -> DataFrame:
     pairs = _pairs(on)
     hidden = {name: f"_key_{index}" for index, name in enumerate(pairs.values())}
-    keyed = right.withColumnsRenamed(hidden).where(" AND ".join(f"{key} IS NOT NULL" for key in hidden.values()))
-    equal = F.expr(" AND ".join(f"{quoted(ours)} <=> {hidden[theirs]}" for ours, theirs in pairs.items()))
-    return left.join(keyed, equal if only_if is None else equal & only_if, how).drop(*hidden.values())
+    # Spark moves the tests for null below the join, on every side whose unmatched rows aren't kept.
+    equal = " AND ".join(
+        f"{quoted(ours)} <=> {hidden[theirs]} AND {hidden[theirs]} IS NOT NULL AND {quoted(ours)} IS NOT NULL"
+        for ours, theirs in pairs.items()
+    )
+    return left.join(right.withColumnsRenamed(hidden), F.expr(equal), how).drop(*hidden.values())

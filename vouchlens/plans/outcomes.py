@@ -25,7 +25,7 @@ def payment_summary(payments: DataFrame) -> DataFrame:
 
 def flag_paid(referrals: DataFrame, payments: DataFrame) -> DataFrame:
     """Add `is_paid`: some payment row with the referral's transaction is paid."""
-    return flag_match(referrals, payments.where(is_paid()), "transaction_id", "is_paid")
+    return flag_match(referrals, payments.where(is_paid()), "transaction_id", "is_paid", spread_by="referral_id")
 
 
 def flag_successful(referrals: DataFrame, statuses: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ def clean_referrals(raw: DataFrame) -> DataFrame:
 
     A referral is rewarded if it names any reward, even by an id that can't be read.
     """
-    typed = conform(raw, REFERRALS, readers={"referral_reward_id": lambda text: ~is_missing(text)})
+    typed = conform(raw, REFERRALS, readers={"referral_reward_id": lambda name: ~is_missing(name)})
     return typed.withColumnRenamed("referral_reward_id", "is_rewarded")
 
 

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from vouchlens.functions.clock import wall_clock
 from vouchlens.functions.text import title_case
 from vouchlens.operators.conform import localize
+from vouchlens.operators.frames import union_all
 from vouchlens.operators.lookup import having_match, lookup
 from vouchlens.plans.report.history import current_rows
 from vouchlens.plans.report.readings import DEFAULT, Reading
 from vouchlens.plans.vocabulary import LEAD_SOURCE, SOURCE_CATEGORIES
 from vouchlens.sources.catalog import Catalog, raw_catalog
 from vouchlens.sources.schema import (
+    EXPORT_TABLES,
     LEAD_LOGS,
     MEMBER_LOGS,
     PAYMENTS,
@@ -118,6 +120,7 @@ class Link:
         via: The referral's column that holds that key.
         prepare: Reduces the typed table to its key and the columns to attach.
         source: If given, only referrals with exactly this source are linked.
+        often_missing: A large share of the referrals has no such key.
     """
 
     name: str
@@ -125,20 +128,25 @@ class Link:
     via: str
     prepare: Callable[[DataFrame], DataFrame]
     source: str | None = None
+    often_missing: bool = False
 
     def applies(self) -> Column:
-        return F.col("referral_source") == self.source if self.source else F.lit(True)
+        return F.col("referral_source").eqNullSafe(self.source) if self.source else F.lit(True)
 
     def attach(self, referrals: DataFrame, prepared: DataFrame) -> DataFrame:
-        return lookup(referrals, prepared, {self.via: self.table.key}, only_if=self.applies())
+        """Referrals that the link doesn't apply to go around the join, and so around its shuffle."""
+        on = {self.via: self.table.key}
+        if self.source:
+            return union_all([lookup(referrals.where(self.applies()), prepared, on), referrals.where(~self.applies())])
+        return lookup(referrals, prepared, on, spread_by="referral_id" if self.often_missing else None)
 
 
 # Links that add few bytes come first, because every later shuffle carries what the earlier joins attached.
 LINKS = (
     Link("lead", LEAD_LOGS, "referee_id", _leads, source=LEAD_SOURCE),
     Link("log", REWARD_LOGS, "referral_id", _logs),
-    Link("transaction", PAYMENTS, "transaction_id", clean_payments),
-    Link("referrer", MEMBER_LOGS, "referrer_id", _referrers),
+    Link("transaction", PAYMENTS, "transaction_id", clean_payments, often_missing=True),
+    Link("referrer", MEMBER_LOGS, "referrer_id", _referrers, often_missing=True),
     Link("status", STATUSES, "user_referral_status_id", _statuses),
     Link("reward", REWARDS, "referral_reward_id", _rewards),
 )
@@ -186,10 +194,15 @@ def with_source_category(referrals: DataFrame) -> DataFrame:
 
 
 def enrich(raw_referrals: DataFrame, lookups: Mapping[Table, DataFrame], reading: Reading = DEFAULT) -> DataFrame:
-    """`ENRICHED_COLUMNS`, along with the instants and zones behind their wall clocks."""
+    """`ENRICHED_COLUMNS`, along with the instants and zones behind their wall clocks.
+
+    Leads only give the source category and a fallback zone, and can be left out where neither is wanted.
+    """
     joined = attach_lookups(reading.conform(raw_referrals, REFERRALS), lookups)
+    if LEAD_LOGS in lookups:
+        joined = with_source_category(joined)
     fallbacks = ["transaction_zone", "lead_zone", F.lit("UTC")] if reading.fallback_zones else []
-    zoned = with_source_category(joined).withColumns(
+    zoned = joined.withColumns(
         {
             "referee_name": title_case("referee_name"),
             "referral_instant": F.col("referral_at"),
@@ -208,6 +221,15 @@ def enrich_catalog(catalog: Catalog, reading: Reading = DEFAULT) -> DataFrame:
     return enrich(catalog[REFERRALS], prepare_lookups(catalog, reading), reading)
 
 
+def load_enriched(
+    spark: SparkSession, data_dir: str, reading: Reading = DEFAULT, with_category: bool = False
+) -> DataFrame:
+    """`enrich` over stored tables. The leads are read only if the category or the reading needs them."""
+    needs_leads = with_category or reading.fallback_zones
+    tables = [table for table in EXPORT_TABLES if needs_leads or table is not LEAD_LOGS]
+    return enrich_catalog(raw_catalog(spark, data_dir, tables), reading)
+
+
 def linked_referrals(spark: SparkSession, data_dir: str, *tables: Table) -> DataFrame:
     """Stored referrals in the default reading, with only the given tables attached."""
     catalog = raw_catalog(spark, data_dir, [REFERRALS, *tables])
@@ -216,7 +238,7 @@ def linked_referrals(spark: SparkSession, data_dir: str, *tables: Table) -> Data
 
 def enrich_referrals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide record per referral and matching payment, in local time."""
-    return enrich_catalog(raw_catalog(spark, data_dir)).select(*ENRICHED_COLUMNS)
+    return load_enriched(spark, data_dir, with_category=True).select(*ENRICHED_COLUMNS)
 
 
 def source_category(spark: SparkSession, data_dir: str) -> DataFrame:

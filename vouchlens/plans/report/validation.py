@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from vouchlens.functions.clock import calendar_days, clock_literal, instant_literal, wall_clock
 from vouchlens.functions.logic import all_of
 from vouchlens.operators.rules import RuleSet
-from vouchlens.plans.report.enrich import enrich_catalog
+from vouchlens.plans.report.enrich import load_enriched
 from vouchlens.plans.report.readings import DEFAULT, Reading
 from vouchlens.plans.vocabulary import DEFAULT_AS_OF, FAILED, NEW_MEMBERSHIP, PAID, PENDING, SUCCESSFUL
-from vouchlens.sources.catalog import raw_catalog
 
 VERDICT = "is_business_logic_valid"
 
@@ -110,14 +109,18 @@ def judge(enriched: DataFrame, as_of: datetime, reading: Reading = DEFAULT) -> D
 
 
 def judged_referrals(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, reading: Reading = DEFAULT
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    reading: Reading = DEFAULT,
+    with_category: bool = False,
 ) -> DataFrame:
     """The report's rows with every column behind them, straight from stored tables. Analyses start here."""
-    return judge(enrich_catalog(raw_catalog(spark, data_dir), reading), as_of, reading)
+    return judge(load_enriched(spark, data_dir, reading, with_category), as_of, reading)
 
 
 def referral_rule_flags(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Which of the seven rules hold for each referral, beside the verdict."""
     rules = Facts.of(as_of).rules()
-    judged = rules.evaluate(enrich_catalog(raw_catalog(spark, data_dir)), VERDICT)
+    judged = rules.evaluate(load_enriched(spark, data_dir), VERDICT)
     return judged.select("referral_id", *rules.names, VERDICT)

@@ -31,7 +31,7 @@ def cast_int(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling in the integer columns, and the number, fraction included, that the profile reads."""
-    return _spellings(spark, data_dir, _columns_of(Kind.INTEGER), lambda value: read_number(value, "double"))
+    return _spellings(spark, data_dir, _columns_of(Kind.INTEGER), lambda name: read_number(name, "double"))
 
 
 def cast_boolean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 from vouchlens.functions.clock import clock_literal
 from vouchlens.functions.logic import holds, names_that_hold, or_zero
 from vouchlens.operators.frames import fan_out, named, union_all
-from vouchlens.plans.report.enrich import enrich_catalog
+from vouchlens.plans.report.enrich import load_enriched
 from vouchlens.plans.report.readings import CORRECTED, READINGS
 from vouchlens.plans.report.validation import VERDICT, Facts, judged_referrals, referral_rule_flags
 from vouchlens.plans.vocabulary import DEFAULT_AS_OF
-from vouchlens.sources.catalog import raw_catalog
 from vouchlens.sources.scratch import materialize
 
 # The report's columns from which patterns are made, in the order in which a pattern shows them.
@@ -52,7 +51,7 @@ def rewarded_condition_failures(
     facts = Facts.of(as_of)
     conditions = dict(enumerate(facts.reward_conditions(), start=1))
     missed = F.array_compact(F.array(*[F.when(~holds(met), number) for number, met in conditions.items()]))
-    rewarded = enrich_catalog(raw_catalog(spark, data_dir)).where(facts.has_reward)
+    rewarded = load_enriched(spark, data_dir).where(facts.has_reward)
     outcomes = rewarded.select(missed.alias("missed")).groupBy("missed").count()
     return outcomes.agg(
         fan_out(
@@ -119,7 +118,7 @@ def verdict_expiry_outlook(
     active and as if it were not, and no date needs a report of its own.
     """
     facts = Facts.of(as_of)
-    judged = enrich_catalog(raw_catalog(spark, data_dir))
+    judged = load_enriched(spark, data_dir)
     for verdict, is_active in (("valid_if_active", True), ("valid_if_expired", False)):
         judged = replace(facts, membership_active=F.lit(is_active)).rules().evaluate(judged, verdict)
 
@@ -152,7 +151,7 @@ def invalid_patterns(
     A pattern needs `min_rows` invalid rows, `min_support` of all invalid rows, and an invalid share of
     `min_lift` times the report's. The cube runs over the distinct combinations, not over the rows.
     """
-    report = judged_referrals(spark, data_dir, as_of, CORRECTED)
+    report = judged_referrals(spark, data_dir, as_of, CORRECTED, with_category=True)
     combinations = materialize(
         report.groupBy(*PATTERN_COLUMNS).agg(*named(total=F.count("*"), invalid=F.count_if(~F.col(VERDICT)))),
         total=or_zero(F.sum("total")),

@@ -25,7 +25,7 @@ def validity_rollup(spark: SparkSession, data_dir: str, as_of: datetime = DEFAUL
     `total_level` adds 4 if clubs are summed over, 2 for months and 1 for categories.
     """
     dimensions = ["referrer_homeclub", "referral_month", "referral_source_category"]
-    report = judged_referrals(spark, data_dir, as_of).withColumns(
+    report = judged_referrals(spark, data_dir, as_of, with_category=True).withColumns(
         {"referral_month": month_start("referral_at"), "referrer_id": present("referrer_id")}
     )
     cube = report.cube(*dimensions).agg(
@@ -90,7 +90,7 @@ def reward_delay_percentiles(
     """
     keys = ["referrer_homeclub", "referral_source_category"]
     histogram = (
-        judged_referrals(spark, data_dir, reading=CORRECTED)
+        judged_referrals(spark, data_dir, reading=CORRECTED, with_category=True)
         .where("is_reward_granted AND num_reward_days IS NOT NULL")
         .groupBy(*keys, F.col("num_reward_days").alias("days"))
         .count()

@@ -34,7 +34,8 @@ DIALECT = {
 }
 
 # A file whose values may span lines is read by one task, so written files are kept to a modest size.
-ROWS_PER_FILE = 250_000
+MAX_ROWS_PER_FILE = 250_000
+MIN_ROWS_PER_FILE = 10_000
 
 _HEADER_THREADS = 32
 _GLOB_ESCAPES = str.maketrans({character: "\\" + character for character in "\\*?[]{}"})
@@ -44,9 +45,9 @@ class ExportError(ValueError):
     """An export lacks a table or a column."""
 
 
-def write_csv(frame: DataFrame, folder: str) -> None:
+def write_csv(frame: DataFrame, folder: str, rows_per_file: int = MAX_ROWS_PER_FILE) -> None:
     """Write a folder of CSV files, each with a header, in place of what an earlier run wrote there."""
-    frame.write.options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE).mode("overwrite").csv(folder)
+    frame.write.options(**DIALECT, maxRecordsPerFile=rows_per_file).mode("overwrite").csv(folder)
 
 
 def read_written_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
@@ -99,8 +100,14 @@ def read_export(
 
 
 def write_export(spark: SparkSession, catalog: Catalog, folder: str) -> None:
-    """Write raw tables as an export folder that `read_export` loads."""
-    concurrently(spark, lambda table: write_csv(catalog[table], join(folder, table.csv_name)), catalog)
+    """Write raw tables as an export folder for `read_export`, in enough files to keep all cores busy."""
+
+    def write(table: Table) -> None:
+        share = catalog[table].count() // spark.sparkContext.defaultParallelism + 1
+        rows_per_file = min(max(share, MIN_ROWS_PER_FILE), MAX_ROWS_PER_FILE)
+        write_csv(catalog[table], join(folder, table.csv_name), rows_per_file)
+
+    concurrently(spark, write, catalog)
 
 
 def export_as_csv(spark: SparkSession, data_dir: str, tables: Sequence[Table] = EXPORT_TABLES) -> str:
