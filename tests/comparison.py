@@ -53,6 +53,19 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     assert_same_rows(result, expected)
 
 
+def by_key(result: DataFrame, key: str) -> dict[object, dict]:
+    """The rows as dictionaries, by the value of a column that must be unique."""
+    rows = [dict(zip(result.columns, row)) for row in rows_of(result)]
+    keyed = {row[key]: row for row in rows}
+    assert len(keyed) == len(rows), f"{key} repeats"
+    return keyed
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, as adaptive execution left it if the frame has been collected."""
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def _sort_key(row: tuple) -> list[tuple]:
     return [(value is not None, round(value, 6) if isinstance(value, float) else value) for value in row]
 

@@ -5,17 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchlens.functions.clock import (
-    DAY,
-    HOUR,
-    MILLISECOND,
-    MINUTE,
-    SECOND,
-    WEEK,
-    micros_between,
-    wall_clock,
-    whole_units,
-)
+from vouchlens.functions.clock import DAY, HOUR, MILLISECOND, MINUTE, SECOND, WEEK, micros_between, whole_units
 from vouchlens.functions.logic import first_that_holds
 from vouchlens.functions.text import club_key
 from vouchlens.operators.frames import named, union_all
@@ -49,7 +39,10 @@ def club_zone_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clock_order_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments whose order relative to their referral changes when two zones' wall clocks are compared."""
-    referral_clock = wall_clock("referral_at", F.col("referrer_zone"))
+    local_gap = micros_between(
+        F.from_utc_timestamp("referral_at", F.col("referrer_zone")),
+        F.from_utc_timestamp("transaction_instant", F.col("transaction_zone")),
+    )
     gaps = linked_referrals(spark, data_dir, PAYMENTS, MEMBER_LOGS).select(
         "referral_id",
         "transaction_id",
@@ -57,7 +50,7 @@ def clock_order_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
         "transaction_zone",
         *named(
             true_gap_ms=whole_units(micros_between("referral_at", "transaction_instant"), MILLISECOND),
-            local_gap_ms=whole_units(F.timestamp_diff("MICROSECOND", referral_clock, "transaction_at"), MILLISECOND),
+            local_gap_ms=whole_units(local_gap, MILLISECOND),
         ),
     )
     return gaps.where("referrer_zone != transaction_zone AND sign(true_gap_ms) != sign(local_gap_ms)")

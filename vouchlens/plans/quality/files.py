@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchlens.functions.logic import first_that_holds
-from vouchlens.functions.text import non_empty
 from vouchlens.operators.frames import named
 from vouchlens.sources.catalog import raw_table
 from vouchlens.sources.filesystem import join
@@ -38,7 +37,7 @@ def audit_files(files: DataFrame, output_dir: str) -> DataFrame:
             record_count=F.size("surplus").cast("bigint"),
             short_count=F.size(F.filter("surplus", lambda fields: fields < 0)).cast("bigint"),
             long_count=F.size(F.filter("surplus", lambda fields: fields > 0)).cast("bigint"),
-            absent_columns=non_empty(F.array_join(absent_columns("header"), ",")),
+            absent_columns=F.nullif(F.array_join(absent_columns("header"), ","), F.lit("")),
             unknown_count=F.size(F.filter("header", lambda name: ~name.isin(*PAYMENTS.columns))),
         ),
     )

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vouchlens.functions.text import non_empty
 from vouchlens.sources.csv_files import BYTE_ORDER_MARK
 from vouchlens.sources.schema import PAYMENTS
 
@@ -54,7 +53,7 @@ def payment_records(files: DataFrame) -> DataFrame:
         "file_name",
         (F.col("line_index") + 1).alias("record_no"),
         *[
-            non_empty(F.get("fields", F.get("positions", index))).alias(name)
+            F.expr(f"nullif(get(fields, positions[{index}]), '')").alias(name)
             for index, name in enumerate(PAYMENTS.columns)
         ],
         "line",
