@@ -56,7 +56,8 @@ def test_payment_delay_quantiles(spark, data_dir):
             paid[row["transaction_id"]].append(row["transaction_at"])
     for row in sql_records("typed_referrals", data_dir):
         if row["referral_at"] and row["transaction_id"] in paid:
-            delays[source_of(row)].append((min(paid[row["transaction_id"]]) - row["referral_at"]) // timedelta(seconds=1))
+            delay = min(paid[row["transaction_id"]]) - row["referral_at"]
+            delays[source_of(row)].append(delay // timedelta(seconds=1))
 
     result = rows_of(programme.payment_delay_quantiles(spark, data_dir))
     assert {row[:2] for row in result} == {(source, p) for source in delays for p in (5, 25, 50, 75, 95, 99)}

@@ -102,5 +102,6 @@ def test_a_moment_with_a_zone_is_moved_to_utc():
 def test_null_conditions_are_never_named(spark):
     undecided = {"a": F.lit(None).cast("boolean"), "b": F.lit(False)}
     mixed = {**undecided, "d": F.lit(True), "c": F.lit(True)}
-    names = [first_that_holds(mixed), names_that_hold(mixed), first_that_holds(undecided, "x"), names_that_hold(undecided)]
+    names = [first_that_holds(mixed), names_that_hold(mixed)]
+    names += [first_that_holds(undecided, "x"), names_that_hold(undecided)]
     assert tuple(spark.range(1).select(*names).first()) == ("d", "d,c", "x", None)

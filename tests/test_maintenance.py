@@ -54,7 +54,8 @@ def test_till_files_can_be_split_repeated_and_interrupted(spark, odd_dir, tmp_pa
     assert_matches_sql(store.table.read(), "payment_merge", odd_dir)
     assert_same_rows(store.quarantine.read(), quarantined)
     assert quarantined.select("reason").distinct().count() == 4
-    assert quarantined.where("origin = 'table'").count() == sum(row["transaction_id"] in MISSING for row in ROWS[PAYMENTS])
+    without_id = [row for row in ROWS[PAYMENTS] if row["transaction_id"] in MISSING]
+    assert quarantined.where("origin = 'table'").count() == len(without_id)
 
 
 def test_snapshots_can_be_loaded_in_overlapping_ranges_and_again(spark, odd_dir, tmp_path):
@@ -87,7 +88,7 @@ def test_a_refreshed_report_equals_a_fresh_one_and_rewrites_only_touched_referra
 
 def test_a_backfill_replaces_only_its_months(spark, odd_dir, tmp_path):
     def files():
-        return {path for path in Path(report.path).rglob("*.parquet")}
+        return set(Path(report.path).rglob("*.parquet"))
 
     report = MonthlyReport(spark, str(tmp_path))
     command = ["backfill", "--data", odd_dir, "--output", str(tmp_path)]

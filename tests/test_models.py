@@ -21,8 +21,8 @@ from vouchlens.sql import MACROS
 
 
 def area_under_curve(labels: pd.Series, scores: pd.Series) -> float:
-    positives = labels.sum()
-    return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / (positives * (~labels).sum())
+    positives, ranks = labels.sum(), scores[labels.index].rank()
+    return (ranks[labels].sum() - positives * (positives + 1) / 2) / (positives * (~labels).sum())
 
 
 def referral_truth(data_dir: str) -> pd.DataFrame:
@@ -68,7 +68,7 @@ def test_a_model_beats_the_rate_of_the_source_on_held_out_rows(spark, large_dir,
 
     known, labels = training.label.dropna().astype(float), held_out.label.dropna().astype(bool)
     baseline = held_out.kind.map(known.groupby(training.kind).mean()).fillna(known.mean())
-    assert area_under_curve(labels, result.score[labels.index]) > area_under_curve(labels, baseline[labels.index]) + 0.02
+    assert area_under_curve(labels, result.score) > area_under_curve(labels, baseline) + 0.02
 
 
 @pytest.mark.parametrize("model", [models.invalid_referral_model, models.referral_success_model])
@@ -85,7 +85,7 @@ def test_a_saved_model_scores_unseen_values_after_seeing_only_one_label(spark, t
     schema = "colour string, owner string, label boolean"
     Classifier(["colour"], "owner").train(literal_rows(spark, [("red", "a", True)] * 8, schema), str(tmp_path))
     rows = literal_rows(spark, [("red", "a", None), ("blue", None, None)], schema)
-    scores = by_key(Classifier(["colour"], "owner").score(rows, str(tmp_path)), "colour")
+    scores = by_key(Classifier(["colour"], "owner").load(str(tmp_path)).score(rows), "colour")
     assert 0.5 < scores["blue"]["score"] < scores["red"]["score"] < 1
 
 
@@ -103,7 +103,8 @@ def test_segments_are_settled_and_repeat_themselves(spark, session_with, medium_
     nearest = ((points.to_numpy()[:, None] - means.to_numpy()) ** 2).sum(axis=2).argmin(axis=1)
     assert list(means.index) == [0, 1, 2, 3, 4] and means.log_volume.is_monotonic_increasing
     assert (nearest == segments).mean() > 0.99
-    assert rows_of(result) == rows_of(models.referrer_segments(session_with({"spark.sql.shuffle.partitions": 3}), medium_dir))
+    rerun = models.referrer_segments(session_with({"spark.sql.shuffle.partitions": 3}), medium_dir)
+    assert rows_of(rerun) == rows_of(result)
 
 
 @pytest.mark.parametrize(("values", "expected"), [([2, 2], [0, 0]), ([1, 1, 9], [0, 0, 1])])

@@ -84,7 +84,8 @@ def test_a_payment_is_matched_at_the_edge_of_the_period_whichever_side_comes_fir
         deliver(inbox, rows)
         job.start(str(inbox)).awaitTermination()
     paid_at = datetime(2024, 6, 10, 3)
-    assert rows_of(job.result().select("referral_id", "paid_at")) == [("early", paid_at), ("late", paid_at), ("unpaid", None)]
+    matches = dict(rows_of(job.result().select("referral_id", "paid_at")))
+    assert matches == {"early": paid_at, "late": paid_at, "unpaid": None}
 
 
 def test_bad_logs_keep_their_raw_text(spark, tmp_path):

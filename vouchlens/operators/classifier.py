@@ -31,6 +31,8 @@ PRIOR_PRECISION = 8.0
 # Distributed sums differ in their last bits from run to run. Scores are cut to these digits, which don't.
 SCORE_DIGITS = 6
 
+_REGRESSION, _OFFSETS = "regression", "offsets"
+
 
 @dataclass(frozen=True)
 class Classifier:
@@ -39,8 +41,24 @@ class Classifier:
     features: Sequence[str]
     group: str | None = None
 
-    def train(self, examples: DataFrame, model_dir: str) -> None:
-        """Fit the model to labelled rows, and save it below `model_dir` in place of an earlier one."""
+    def train(self, examples: DataFrame, model_dir: str) -> SavedModel:
+        """Fit the model to labelled rows, save it in the new folder `model_dir`, and return it as saved."""
+        self._fit_regression(examples).save(join(model_dir, _REGRESSION))
+        model = self.load(model_dir)
+        if self.group:
+            chance = _logistic(F.col("margin"))
+            surprise = F.sum(F.col("label").cast("double") - chance)
+            offset = surprise / (F.sum(chance * (1 - chance)) + PRIOR_PRECISION)
+            offsets = model.with_margin(examples).groupBy(self.group).agg(offset.alias("offset"))
+            offsets.write.parquet(model.offsets_path)
+        return model
+
+    def load(self, model_dir: str) -> SavedModel:
+        """A model that `train` has saved."""
+        return SavedModel(PipelineModel.load(join(model_dir, _REGRESSION)), self.group, join(model_dir, _OFFSETS))
+
+    def _fit_regression(self, examples: DataFrame) -> PipelineModel:
+        """The iterations run over the distinct cases, weighted by their rows, so the rows are read only once."""
         spark = examples.sparkSession
         with Workspace(spark) as workspace:
             counts = examples.groupBy(*self.features, F.col("label").cast("double").alias("label")).count()
@@ -54,34 +72,32 @@ class Classifier:
                 standardization=False,
                 tol=1e-5,
             )
-            model = Pipeline(stages=[hasher, regression]).fit(
-                in_fixed_order(union_all([cases.frame, smoothing]), cases.rows)
-            )
-        model.write().overwrite().save(join(model_dir, "regression"))
+            training = in_fixed_order(union_all([cases.frame, smoothing]), cases.rows)
+            return Pipeline(stages=[hasher, regression]).fit(training)
 
-        if self.group:
-            # A fresh model holds on to its session through its training summary, and can't be sent to tasks.
-            model = PipelineModel.load(join(model_dir, "regression"))
-            chance = _logistic(F.col("margin"))
-            surprise = F.sum(F.col("label").cast("double") - chance)
-            offset = surprise / (F.sum(chance * (1 - chance)) + PRIOR_PRECISION)
-            offsets = _with_margin(model, examples).groupBy(self.group).agg(offset.alias("offset"))
-            offsets.write.mode("overwrite").parquet(join(model_dir, "offsets"))
 
-    def score(self, rows: DataFrame, model_dir: str) -> DataFrame:
-        """Add `score`, the chance that the label is true according to the model saved below `model_dir`."""
-        scored = _with_margin(PipelineModel.load(join(model_dir, "regression")), rows)
-        margin = F.col("margin")
+@dataclass(frozen=True)
+class SavedModel:
+    """A trained classifier, read from its folder."""
+
+    regression: PipelineModel
+    group: str | None
+    offsets_path: str
+
+    def with_margin(self, rows: DataFrame) -> DataFrame:
+        """Add `margin`, the log-odds of a true label before the group's offset."""
+        margin = vector_to_array(F.col("rawPrediction"))[1]
+        return self.regression.transform(rows).select(*rows.columns, margin.alias("margin"))
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add `score`, the chance that the label is true."""
+        scored, margin = self.with_margin(rows), F.col("margin")
         if self.group:
             reader = rows.sparkSession.read.schema(f"{self.group} string, offset double")
-            scored = lookup(scored, reader.parquet(join(model_dir, "offsets")), self.group)
+            scored = lookup(scored, reader.parquet(self.offsets_path), self.group)
             margin = margin + or_zero("offset")
         return scored.select(*rows.columns, F.round(_logistic(margin), SCORE_DIGITS).alias("score"))
 
 
-def _with_margin(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    return model.transform(rows).select(*rows.columns, vector_to_array(F.col("rawPrediction"))[1].alias("margin"))
-
-
 def _logistic(margin: Column) -> Column:
     return 1 / (1 + F.exp(-margin))

@@ -47,7 +47,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
         while remaining.rows:
             reach = _best_in_reach(workspace, remaining.frame, seed=len(found))
             found.append(reach.where("upstream = downstream").selectExpr("node", "upstream AS label"))
-            undecided = reach.where("upstream != downstream").selectExpr("node", "struct(upstream, downstream) AS label")
+            undecided = reach.where("upstream != downstream").selectExpr("node", "(upstream, downstream) AS label")
             inner = _label_ends(remaining.frame, undecided).where("src_label = dst_label").select("src", "dst")
             remaining = _trim(workspace, workspace.store(inner, replacing=remaining))
         return _name_components(union_all(found))

@@ -10,7 +10,7 @@ from vouchlens.operators.lookup import having_match, matched
 from vouchlens.sources.scratch import Workspace, materialize
 
 # Iterations between two written tables. More make plans slow to optimize, and fewer cost more writes.
-_ITERATIONS_PER_WRITE = 5
+_ITERATIONS_PER_WRITE = 6
 
 
 def accumulate_influence(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
@@ -19,25 +19,32 @@ def accumulate_influence(edges: DataFrame, damping: float, iterations: int) -> D
     Everyone starts at 1. In each iteration, every `src` passes its influence on to its distinct `dst` nodes in
     equal shares, and a node's new influence is 1 plus `damping` times what it receives.
 
-    What the starting 1 contributes is the same every time, so it is computed once. Only the gain above 1 is
-    iterated, along the edges whose `src` can have any, which are usually a small part of all.
+    What arrives over one step and over two is the same every time, so it is computed once. Only what comes from
+    further away is iterated, along the edges whose `src` receives anything, which are usually a small part of all.
     """
-    if iterations < 1:
-        raise ValueError("At least one iteration is needed.")
+    if iterations < 2:
+        raise ValueError("At least two iterations are needed.")
     pairs = edges.select("src", "dst").distinct()
     shares = pairs.groupBy("src").agg((damping / F.count("*")).alias("share"))
     with Workspace(edges.sparkSession) as workspace:
         weighted = workspace.store(matched(pairs, shares, "src")).frame
         receivers = weighted.groupBy(F.col("dst").alias("node"))
         direct = materialize(receivers.agg(*named(in_degree=F.count("*"), gain=F.sum("share")))).frame
-        relays = workspace.store(having_match(weighted, direct, {"src": "node"})).frame
-        totals = named(in_degree=F.sum("in_degree"), gain=F.sum("gain"))
-
-        gains, written = direct, None
-        for remaining in reversed(range(iterations - 1)):
-            passed_on = matched(relays, gains, {"src": "node"}).selectExpr("dst AS node", "share * gain AS gain")
-            gains = union_all([direct, passed_on]).groupBy("node").agg(*totals)
-            if remaining % _ITERATIONS_PER_WRITE == 0:
-                written = workspace.store(gains, replacing=written)
-                gains = written.frame if remaining else workspace.keep(written)
-        return gains.selectExpr("node", "in_degree", "1 + gain AS influence")
+        relays = workspace.store(matched(weighted, direct.drop("in_degree"), {"src": "node"})).frame
+        indirect = _indirect_gains(workspace, relays, iterations - 2)
+    totals = named(in_degree=F.sum("in_degree"), influence=1 + F.sum("gain"))
+    return union_all([direct, indirect]).groupBy("node").agg(*totals)
+
+
+def _indirect_gains(workspace: Workspace, relays: DataFrame, iterations: int) -> DataFrame:
+    """What each node receives over two or more steps. A relay carries its `share` and its source's direct `gain`."""
+    passed_on = ("dst AS node", "share * gain AS gain")
+    second_step, links = relays.selectExpr(*passed_on), relays.drop("gain")
+    written = workspace.store(second_step.groupBy("node").agg(F.sum("gain").alias("gain")))
+    for done in range(0, iterations, _ITERATIONS_PER_WRITE):
+        gains = written.frame
+        for _ in range(min(_ITERATIONS_PER_WRITE, iterations - done)):
+            further = matched(links, gains, {"src": "node"}).selectExpr(*passed_on)
+            gains = second_step.union(further).groupBy("node").agg(F.sum("gain").alias("gain"))
+        written = workspace.store(gains, replacing=written)
+    return workspace.keep(written)

@@ -7,7 +7,8 @@ WITH daily AS (
     GROUP BY ALL
 ), compared AS (
     SELECT *, (SELECT coalesce(sum(referral_count), 0)::BIGINT FROM daily earlier
-               WHERE earlier.club = daily.club AND daily.local_date - earlier.local_date BETWEEN 1 AND 28) AS prior_count
+               WHERE earlier.club = daily.club
+                 AND daily.local_date - earlier.local_date BETWEEN 1 AND 28) AS prior_count
     FROM daily
 )
 SELECT *, referral_count >= 5 AND 28 * referral_count > 3 * prior_count AS is_spike FROM compared

@@ -53,7 +53,9 @@ class MembershipHistory:
             conform(snapshots, MEMBER_LOGS)
             .where("user_id IS NOT NULL")
             .withColumn("expiry_date", utc_date("membership_expired_date"))
-            .selectExpr("user_id", "1 AS version_no", "id AS from_id", "id AS last_id", "1L AS snapshot_count", *TRACKED)
+            .selectExpr(
+                "user_id", "1 AS version_no", "id AS from_id", "id AS last_id", "1L AS snapshot_count", *TRACKED
+            )
         )
         if self.table.exists():
             current = having_match(self.table.read().where("is_current"), runs, "user_id")

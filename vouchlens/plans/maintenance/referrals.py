@@ -26,12 +26,10 @@ class ReferralStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = StoredTable(
-            spark, join(folder, "referrals"), f"{REFERRALS.raw_schema}, update_id bigint, action string", ["referral_id"]
-        )
-        self.quarantine = StoredTable(
-            spark, join(folder, "quarantined_updates"), f"{REFERRAL_UPDATES.raw_schema}, reason string", ["update_id"]
-        )
+        versions = f"{REFERRALS.raw_schema}, update_id bigint, action string"
+        rejects = f"{REFERRAL_UPDATES.raw_schema}, reason string"
+        self.table = StoredTable(spark, join(folder, "referrals"), versions, ["referral_id"])
+        self.quarantine = StoredTable(spark, join(folder, "quarantined_updates"), rejects, ["update_id"])
 
     def initialize(self, referrals: DataFrame) -> None:
         """Store the exported referrals, unless the table exists already."""
@@ -46,7 +44,8 @@ class ReferralStore:
         self.quarantine.replace(rejected.withColumn("reason", F.lit("missing_referral_id")))
 
         precedence = F.struct(read_time("updated_at").alias("time"), "update_id")
-        offered = latest_per_key(as_written(updates.where(~has_no_id), REFERRAL_UPDATES), ["referral_id"], [precedence])
+        accepted = as_written(updates.where(~has_no_id), REFERRAL_UPDATES)
+        offered = latest_per_key(accepted, ["referral_id"], [precedence])
         rivals = having_match(self.table.read(), updates, "referral_id").select(
             "referral_id", *named(rival=precedence, was_exported=F.col("action") != "inserted")
         )

@@ -142,8 +142,8 @@ def _train_then_score(
     model_dir = model_dir or scratch_folder(examples.sparkSession, "model")
     stored = materialize(examples).frame
     is_past = F.col("at") < instant_literal(cutoff)
-    classifier.train(stored.where(is_past & F.isnotnull("label")), model_dir)
-    return classifier.score(stored.where(~is_past), model_dir).select(key, "label", "score")
+    model = classifier.train(stored.where(is_past & F.isnotnull("label")), model_dir)
+    return model.score(stored.where(~is_past)).select(key, "label", "score")
 
 
 def _categories(**features: Column) -> list[Column]:

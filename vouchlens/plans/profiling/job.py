@@ -11,7 +11,7 @@ from vouchlens.functions.text import present
 from vouchlens.operators.conform import conform
 from vouchlens.operators.profile import estimate_profile, profile_tables
 from vouchlens.sources.catalog import Catalog, raw_catalog
-from vouchlens.sources.csv_files import export_as_csv, read_export, read_written_csv, write_csv
+from vouchlens.sources.csv_files import export_as_csv, read_export, read_output, write_output
 from vouchlens.sources.filesystem import join
 from vouchlens.sources.schema import Kind
 
@@ -55,12 +55,12 @@ def run_profile(spark: SparkSession, input_dir: str, output_dir: str, multi_line
 def write_profile(profile: DataFrame, output_dir: str) -> None:
     """Write a profile, which has just one row per column, as a single CSV file in table and column order."""
     ordered = profile.repartition(1).sortWithinPartitions("table_no", "column_no")
-    write_csv(ordered.select(*PROFILE_COLUMNS), join(output_dir, PROFILE_FOLDER))
+    write_output(ordered.select(*PROFILE_COLUMNS), output_dir, PROFILE_FOLDER)
 
 
 def read_profile(spark: SparkSession, output_dir: str) -> DataFrame:
     """A written profile, with its types."""
-    return read_written_csv(spark, join(output_dir, PROFILE_FOLDER), PROFILE_SCHEMA)
+    return read_output(spark, output_dir, PROFILE_FOLDER, PROFILE_SCHEMA)
 
 
 def profile_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

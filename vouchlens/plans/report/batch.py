@@ -21,7 +21,7 @@ from vouchlens.plans.report.job import REPORT_FOLDER, read_report, run_report
 from vouchlens.plans.report.readings import DEFAULT, Reading
 from vouchlens.plans.report.validation import VERDICT
 from vouchlens.plans.vocabulary import DEFAULT_AS_OF
-from vouchlens.sources.csv_files import export_as_csv, read_written_csv, write_csv
+from vouchlens.sources.csv_files import export_as_csv, read_output, write_output
 from vouchlens.sources.filesystem import Files, join
 from vouchlens.sources.schema import EXPORT_TABLES
 
@@ -57,9 +57,8 @@ class Batch:
         for stage in STAGES:
             self.complete(stage)
         manifest = self._manifest()
-        folder = join(self._output_dir, MANIFEST_FOLDER)
-        write_csv(manifest.repartition(1).sortWithinPartitions("stage_no"), folder)
-        return read_written_csv(self._spark, folder, manifest.schema)
+        write_output(manifest.repartition(1).sortWithinPartitions("stage_no"), self._output_dir, MANIFEST_FOLDER)
+        return read_output(self._spark, self._output_dir, MANIFEST_FOLDER, manifest.schema)
 
     def complete(self, stage: str) -> None:
         """Run one stage, unless an earlier run finished it."""

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchlens.functions.clock import readable_zone
+from vouchlens.functions.logic import first_that_holds
 from vouchlens.functions.text import NULL_TEXT, is_missing
 from vouchlens.operators.conform import READERS, typed_copy
 from vouchlens.operators.frames import aggregate_columns, fan_out, named, union_all
@@ -17,6 +18,8 @@ from vouchlens.sources.filesystem import join
 from vouchlens.sources.schema import PARSED_KINDS, PAYMENTS, Table
 from vouchlens.sources.scratch import scratch_folder
 
+_LOSSES = ("missing", "unreadable", "no_zone")
+
 
 def control_totals(catalog: Catalog) -> DataFrame:
     """Rows, nulls, `null` placeholders and characters per column, to compare with the sender's figures."""
@@ -72,22 +75,27 @@ def conform_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _loss(table: Table, name: str) -> Column:
+    """Why a raw value has no typed one: one of `_LOSSES`, or null if it has."""
+    tests = {"missing": is_missing(name), "unreadable": F.isnull(READERS[table.columns[name]](name))}
+    if name == table.local_time:
+        tests["no_zone"] = F.isnull(readable_zone(table.zone))
+    return first_that_holds(tests)
+
+
 def _lost_counts(raw: DataFrame, table: Table) -> DataFrame:
     parsed = table.columns_of(*PARSED_KINDS)
-    fates = {}
-    for name in parsed:
-        fate = F.when(is_missing(name), "missing").when(F.isnull(READERS[table.columns[name]](name)), "unreadable")
-        fates[name] = fate.when(F.isnull(readable_zone(table.zone)), "no_zone") if name == table.local_time else fate
-    rows = [
-        {
-            "table_name": F.lit(table.name),
-            "column_name": F.lit(name),
-            "row_count": F.count("*"),
-            **{f"{fate}_count": F.expr(f"count_if({name} = '{fate}')") for fate in ("missing", "unreadable", "no_zone")},
-        }
-        for name in parsed
-    ]
-    return raw.select(*named(**fates)).agg(fan_out(rows))
+    return raw.select(*[_loss(table, name).alias(name) for name in parsed]).agg(
+        fan_out(
+            {
+                "table_name": F.lit(table.name),
+                "column_name": F.lit(name),
+                "row_count": F.count("*"),
+                **{f"{loss}_count": F.expr(f"count_if({name} = '{loss}')") for loss in _LOSSES},
+            }
+            for name in parsed
+        )
+    )
 
 
 def _typed_counts(stored: DataFrame, table: Table) -> DataFrame:

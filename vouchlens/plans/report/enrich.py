@@ -137,7 +137,8 @@ class Link:
         """Referrals that the link doesn't apply to go around the join, and so around its shuffle."""
         on = {self.via: self.table.key}
         if self.source:
-            return union_all([lookup(referrals.where(self.applies()), prepared, on), referrals.where(~self.applies())])
+            linked = lookup(referrals.where(self.applies()), prepared, on)
+            return union_all([linked, referrals.where(~self.applies())])
         return lookup(referrals, prepared, on, spread_by="referral_id" if self.often_missing else None)
 
 
@@ -169,7 +170,7 @@ def rows_linked_to(referrals: DataFrame, tables: Mapping[Table, DataFrame]) -> d
     cut = {
         link.table: having_match(tables[link.table], referrals.where(link.applies()), {link.table.key: link.via})
         for link in LINKS
-        if link.table.columns[link.table.key] is Kind.TEXT
+        if link.table in tables and link.table.columns[link.table.key] is Kind.TEXT
     }
     return {**tables, **cut}
 

@@ -11,7 +11,7 @@ from vouchlens.plans.report.readings import CORRECTED, DEFAULT, Reading
 from vouchlens.plans.report.validation import judge
 from vouchlens.plans.vocabulary import DEFAULT_AS_OF
 from vouchlens.sources.catalog import Catalog
-from vouchlens.sources.csv_files import export_as_csv, read_export, read_written_csv, write_csv
+from vouchlens.sources.csv_files import export_as_csv, read_export, read_output, write_output
 from vouchlens.sources.filesystem import join
 
 REPORT_FOLDER = "report"
@@ -65,12 +65,12 @@ def run_report(
 
 def write_report(report: DataFrame, output_dir: str) -> None:
     """Write the report as CSV files, from all executors at once."""
-    write_csv(report, join(output_dir, REPORT_FOLDER))
+    write_output(report, output_dir, REPORT_FOLDER)
 
 
 def read_report(spark: SparkSession, output_dir: str) -> DataFrame:
     """A written report, with its types."""
-    return read_written_csv(spark, join(output_dir, REPORT_FOLDER), REPORT_SCHEMA)
+    return read_output(spark, output_dir, REPORT_FOLDER, REPORT_SCHEMA)
 
 
 def referral_report(

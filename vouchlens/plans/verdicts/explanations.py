@@ -123,7 +123,8 @@ def verdict_expiry_outlook(
         judged = replace(facts, membership_active=F.lit(is_active)).rules().evaluate(judged, verdict)
 
     moments = [F.timestamp_add("MONTH", F.lit(month), clock_literal(as_of)) for month in range(months + 1)]
-    expiry, if_active, if_expired = F.col("membership_expired_date"), F.col("valid_if_active"), F.col("valid_if_expired")
+    expiry = F.col("membership_expired_date")
+    if_active, if_expired = F.col("valid_if_active"), F.col("valid_if_expired")
     valid = [F.count_if(F.when(expiry > moment, if_active).otherwise(if_expired)) for moment in moments]
     return judged.agg(
         fan_out(

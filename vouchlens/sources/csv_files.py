@@ -13,7 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from vouchlens.functions.text import quoted
@@ -47,13 +47,19 @@ class ExportError(ValueError):
 
 
 def write_csv(frame: DataFrame, folder: str, rows_per_file: int = MAX_ROWS_PER_FILE) -> None:
-    """Write a folder of CSV files, each with a header, in place of what an earlier run wrote there."""
-    frame.write.options(**DIALECT, maxRecordsPerFile=rows_per_file).mode("overwrite").csv(folder)
+    """Write a new folder of CSV files, each with a header."""
+    _writer(frame, rows_per_file).csv(folder)
 
 
-def read_written_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """Read back typed rows from `write_csv`. A wrong header or a damaged line is an error."""
-    return _reader(spark, multi_line=True).schema(schema).csv(folder, enforceSchema=False, mode="FAILFAST")
+def write_output(frame: DataFrame, output_dir: str, name: str) -> None:
+    """Write a job's CSV output of this name in place of the previous run's. The rest of `output_dir` stays."""
+    _writer(frame, MAX_ROWS_PER_FILE).mode("overwrite").csv(join(output_dir, name))
+
+
+def read_output(spark: SparkSession, output_dir: str, name: str, schema: StructType | str) -> DataFrame:
+    """Read back typed rows from `write_output`. A wrong header or a damaged line is an error."""
+    reader = _reader(spark, multi_line=True).schema(schema)
+    return reader.csv(join(output_dir, name), enforceSchema=False, mode="FAILFAST")
 
 
 def read_csv(spark: SparkSession, path: str, columns: Sequence[str], multi_line: bool = True) -> DataFrame:
@@ -101,7 +107,7 @@ def read_export(
 
 
 def write_export(spark: SparkSession, catalog: Catalog, folder: str) -> None:
-    """Write raw tables as an export folder for `read_export`, in enough files to keep all cores busy."""
+    """Write raw tables as a new export for `read_export`, in enough files to keep all cores busy."""
 
     def write(table: Table) -> None:
         share = catalog[table].count() // spark.sparkContext.defaultParallelism + 1
@@ -120,3 +126,7 @@ def export_as_csv(spark: SparkSession, data_dir: str, tables: Sequence[Table] =
 
 def _reader(spark: SparkSession, multi_line: bool) -> DataFrameReader:
     return spark.read.options(**DIALECT, multiLine=multi_line)
+
+
+def _writer(frame: DataFrame, rows_per_file: int) -> DataFrameWriter:
+    return frame.write.options(**DIALECT, maxRecordsPerFile=rows_per_file)

@@ -72,5 +72,13 @@ class StreamJob(ABC):
             .foreachBatch(self.write)
         )
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with default_settings(self.spark, STATE_SETTINGS):
+        with default_settings(self.spark, _stream_settings(self.spark)):
             return writer.start()
+
+
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    context = spark.sparkContext
+    if not context.master.startswith("local"):
+        return STATE_SETTINGS
+    # Partitions with state are never coalesced, and one machine gains nothing from Spark's default of 200 stores.
+    return {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(context.defaultParallelism)}

@@ -71,7 +71,8 @@ class PaymentMatch(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         # A payment is an event without a referral id. Times are microseconds, which Parquet can skip files by.
-        self._events = StoredTable(spark, join(folder, "events"), "referral_id string, transaction_id string, at bigint")
+        event = "referral_id string, transaction_id string, at bigint"
+        self._events = StoredTable(spark, join(folder, "events"), event)
 
     def plan(self, referrals: DataFrame, payments: DataFrame) -> DataFrame:
         referred = clean_referrals(referrals).selectExpr("referral_id", "transaction_id", "referral_at AS at")

@@ -18,7 +18,7 @@ from vouchlens.plans.report.validation import VERDICT, Facts
 from vouchlens.plans.vocabulary import DEFAULT_AS_OF
 from vouchlens.session import concurrently
 from vouchlens.sources.catalog import Catalog, raw_catalog
-from vouchlens.sources.schema import REFERRALS, REWARD_LOGS, STATUSES
+from vouchlens.sources.schema import LEAD_LOGS, REFERRALS, REWARD_LOGS, STATUSES
 from vouchlens.sources.scratch import materialize, scratch_folder
 from vouchlens.streaming.job import StreamJob
 from vouchlens.streaming.replay import replay
@@ -30,7 +30,8 @@ VELOCITY_LIMIT = 5
 class ReferralValidation(StreamJob):
     """Judges arriving referrals against the other tables of an export, and appends an alert per invalid one.
 
-    The lookups are typed and reduced once, when the job is made, rather than in every batch.
+    The lookups are typed and reduced once, when the job is made, rather than in every batch. Leads have no
+    bearing on a verdict, and aren't read.
     """
 
     inputs = (REFERRALS,)
@@ -39,7 +40,7 @@ class ReferralValidation(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, export: Catalog, as_of: datetime) -> None:
         super().__init__(spark, folder)
         self._rules = Facts.of(as_of).rules()
-        lookups = prepare_lookups(export)
+        lookups = prepare_lookups({table: raw for table, raw in export.items() if table is not LEAD_LOGS})
         stored = concurrently(spark, materialize, lookups.values())
         self._lookups = {table: copy.frame for table, copy in zip(lookups, stored)}
 
