@@ -16,8 +16,9 @@ PENDING = "Menunggu"
 SUCCESSFUL = "Berhasil"
 FAILED = "Tidak Berhasil"
 
-# The payment status and type that earn a reward.
+# Payment statuses, and the type of payment that earns a reward.
 PAID = "Paid"
+REFUNDED = "Refunded"
 NEW_MEMBERSHIP = "New"
 
 # The status of a lead that became a member.
