@@ -2,65 +2,71 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vouchlens.operators.frames import named, union_all
-from vouchlens.operators.lookup import lookup, matched
+from vouchlens.operators.lookup import having_match, lookup, matched
 from vouchlens.sources.scratch import Workspace, materialize
 
 # Weights are summed as integers in these units, so that no result depends on the order of summation.
-_UNIT = 2**30
+_UNIT = 2**20
 
 
-def bipartite_communities(ties: DataFrame, inertia: float, max_iterations: int = 30) -> DataFrame:
-    """Weighted label propagation over distinct ties of `holder`, `item` and `strength` (from 0 to 1).
+def bipartite_communities(ties: DataFrame, inertia: float, max_levels: int = 20) -> DataFrame:
+    """Merge holders into communities, given distinct ties of `holder`, `item` and the holder's `mass` (1 or more).
 
-    A tie weighs its strength divided by the item's other holders. So an item that two holders rely on binds
-    them tightly, and one that thousands have binds nobody, without any item being thrown away. A holder keeps
-    its own label unless another pulls harder than `inertia`.
+    A tie weighs 1 divided by its holder's mass and by the item's other holders. So an item that two ordinary
+    holders share binds them tightly, and one that thousands have binds nobody, without anything being dropped.
 
-    Items and holders take turns in adopting the label that pulls hardest, the smallest in a tie. Neither turn
-    can lower the total weight inside communities, so labels settle rather than oscillate.
+    At each level, every item that lies between communities sides with the one that it is tied to most strongly.
+    A community then joins the one whose items pull hardest, if that pull beats `inertia` times its own mass, and
+    if that community stays where it is. Communities therefore stay connected, and the larger they are, the more
+    ties it takes to merge them. Unlike modularity, this doesn't merge more as the rest of the network grows.
 
     Returns `node`, `is_holder`, `label` and, for items, the `holder_count` and `label_count` around them.
     """
+    ties = materialize(ties).frame
+    popularity = ties.groupBy("item").agg((F.count("*") - 1).alias("others")).where("others > 0")
     with Workspace(ties.sparkSession) as workspace:
-        ties = workspace.store(ties).frame
-        popularity = ties.groupBy("item").agg((F.count("*") - 1).alias("others")).where("others > 0")
-        weight = F.ceil(F.col("strength") * _UNIT / F.col("others")).alias("weight")
-        shared = workspace.store(matched(ties, popularity, "item").select("holder", "item", weight)).frame
-
-        state = workspace.store(shared.selectExpr("holder", "holder AS label").distinct())
-        for _ in range(max_iterations):
-            moved = _propagate(shared, state.frame.select("holder", "label"), int(inertia * _UNIT))
-            state = workspace.store(moved, replacing=state, changed=F.count_if("is_changed"))
-            if not state.metrics["changed"]:
+        weighted = matched(ties, popularity, "item").selectExpr("*", f"ceil({_UNIT} / mass / others) AS weight")
+        shared = workspace.store(weighted).frame
+        alone = shared.selectExpr("holder", "holder AS label", f"ceil({inertia * _UNIT}D * mass) AS inertia")
+        state = workspace.store(alone.distinct())
+        for _ in range(max_levels):
+            state = workspace.store(_merge(shared, state.frame), replacing=state, moved=F.count("target"))
+            if not state.metrics["moved"]:
                 break
+        labels = workspace.keep(state).select("holder", "label")
 
-        labelled = lookup(ties, state.frame, "holder").select(
-            "holder", "item", *named(label=F.coalesce("label", "holder"), weight=F.ceil(F.col("strength") * _UNIT))
-        )
-        holders = labelled.selectExpr("holder AS node", "true AS is_holder", "label").distinct()
-        items = _item_labels(labelled).withColumnRenamed("item", "node").withColumn("is_holder", F.lit(False))
-        return materialize(union_all([holders, items])).frame
+    labelled = lookup(ties, labels, "holder").withColumn("label", F.coalesce("label", "holder"))
+    holders = labelled.selectExpr("holder AS node", "true AS is_holder", "label").distinct()
+    items = (
+        labelled.groupBy("item", "label")
+        .agg(*named(weight=F.expr(f"sum(ceil({_UNIT} / mass))"), holders=F.count("*")))
+        .groupBy(*named(node=F.col("item"), is_holder=F.lit(False)))
+        .agg(*named(label=_heaviest("label"), holder_count=F.sum("holders"), label_count=F.count("*")))
+    )
+    return union_all([holders, items])
 
 
-def _propagate(ties: DataFrame, holders: DataFrame, inertia: int) -> DataFrame:
-    items = _item_labels(matched(ties, holders, "holder")).select("item", "label")
-    pulls = matched(ties, items, "item").drop("item")
-    own = holders.selectExpr("holder", "holder AS label", f"{inertia}L AS weight", "label AS held")
-    totals = union_all([pulls, own]).groupBy("holder", "label").agg(*named(pull=F.sum("weight"), held=F.max("held")))
-    strongest = F.min_by("label", F.struct(-F.col("pull"), "label"))
-    return totals.groupBy("holder").agg(*named(label=strongest, is_changed=strongest != F.max("held")))
+def _merge(ties: DataFrame, holders: DataFrame) -> DataFrame:
+    """One level. Holders whose community joined another have its label, also in the column `target`."""
+    holders = holders.select("holder", "label", "inertia")
+    bonds = matched(ties, holders, "holder").groupBy("label", "item").agg(F.max("weight").alias("weight"))
+    sides = bonds.groupBy("item").agg(_heaviest("label").alias("target"))
+    pulls = matched(bonds, sides, "item").where("label != target").select("label", "target", "weight")
+    wishes = (
+        pulls.union(holders.select("label", "label", "inertia"))
+        .groupBy("label", "target")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("label")
+        .agg(_heaviest("target").alias("target"))
+    )
+    moves = having_match(wishes.where("label != target"), wishes.where("label = target"), {"target": "label"})
+    return lookup(holders, moves, "label").withColumn("label", F.coalesce("target", "label"))
 
 
-def _item_labels(labelled_ties: DataFrame) -> DataFrame:
-    totals = labelled_ties.groupBy("item", "label").agg(*named(pull=F.sum("weight"), holders=F.count("*")))
-    return totals.groupBy("item").agg(
-        *named(
-            label=F.min_by("label", F.struct(-F.col("pull"), "label")),
-            holder_count=F.sum("holders"),
-            label_count=F.count("*"),
-        )
-    )
+def _heaviest(label: str) -> Column:
+    """An aggregate: the label with the greatest `weight`. Ties go by hash, so that sorted ids form no queue."""
+    return F.min_by(label, F.struct(-F.col("weight"), F.xxhash64(label), label))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vouchlens.functions.logic import or_zero
 from vouchlens.operators.frames import named, text_cells
 from vouchlens.operators.graph import bipartite_communities, connected_components
-from vouchlens.operators.lookup import flag_match, matched
+from vouchlens.operators.lookup import flag_match, lookup, matched
 from vouchlens.plans.referrals import load_referrals
 from vouchlens.sources.scratch import materialize
 
@@ -36,26 +36,26 @@ def referrer_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     return matched(members, volumes.groupBy("ring_id").agg(F.sum("count").alias("ring_referrals")), "ring_id")
 
 
-def referral_communities(spark: SparkSession, data_dir: str, inertia: float = 0.05) -> DataFrame:
+def referral_communities(
+    spark: SparkSession, data_dir: str, inertia: float = 0.4, bulk_referrals: int = 50
+) -> DataFrame:
     """Every member, referee, phone and payment, in the dense community that it belongs to.
 
-    One placeholder phone or bulk account joins thousands of strangers into a single ring. Here a tie is only
-    as strong as the share of a member's referrals that it stands on, divided among the others who have it, so
-    such glue holds nothing together. A member joins others only if those ties add up to more than `inertia`.
+    One placeholder phone or bulk account joins thousands of strangers into a single ring. Here the pull of a
+    value is divided among all who have it, and that of a member fades beyond `bulk_referrals`, so such glue
+    holds nothing together. A higher `inertia` gives smaller and denser communities.
 
     `community_size` counts a community's nodes and `member_count` its members. `shared_by` says how many use
     the node, and `bridged_communities` in how many communities they are; a high number marks a placeholder.
     """
     nodes = [F.concat(F.lit(f"{kind}:"), name) for name, kind in NODE_KINDS.items()]
     referrals = load_referrals(spark, data_dir)
-    # A referral without a referrer is held by the next thing that it names.
-    held = referrals.select(*named(holder=F.coalesce(*nodes), items=F.array_distinct(F.array_compact(F.array(*nodes)))))
-    uses = held.select("holder", F.explode("items").alias("item")).groupBy("holder", "item").count()
-    volumes = held.groupBy("holder").agg(F.count("*").alias("volume"))
-    # Holders are tied to themselves as by one referral, which is how members who refer each other meet.
-    ties = matched(uses, volumes, "holder").selectExpr(
-        "holder", "item", "IF(item = holder, 1, count) / volume AS strength"
-    )
+    # A referral without a referrer is held by the next thing that it names. The holder is one of its own items
+    # too, which is how members who refer each other meet.
+    held = referrals.select(*named(holder=F.coalesce(*nodes), items=F.array(*nodes)))
+    masses = held.groupBy("holder").agg((F.count("*") / bulk_referrals).alias("mass")).where("mass > 1")
+    uses = held.select("holder", F.explode("items").alias("item")).dropna().distinct()
+    ties = lookup(uses, masses, "holder").fillna(1.0, ["mass"])
 
     placed = bipartite_communities(ties, inertia).groupBy("node").agg(
         *named(

@@ -9,7 +9,7 @@ from vouchlens.functions.clock import readable_zone
 from vouchlens.functions.logic import first_that_holds
 from vouchlens.functions.text import NULL_TEXT, is_missing
 from vouchlens.operators.conform import READERS, typed_copy
-from vouchlens.operators.frames import aggregate_columns, fan_out, named, union_all
+from vouchlens.operators.frames import aggregate_columns, fan_out, union_all
 from vouchlens.plans.report.enrich import clean_payments
 from vouchlens.session import concurrently
 from vouchlens.sources.catalog import Catalog, raw_catalog, typed_table
