@@ -11,7 +11,7 @@ WITH earned AS (
       AND m.instant > TIMESTAMP '2024-07-15' AND NOT m.is_deleted
     GROUP BY referral_id
 )
-SELECT DISTINCT referral_id, referrer_id, referrer_homeclub,
+SELECT DISTINCT referral_id, referrer_id, referrer_homeclub, transaction_id,
        IF(reward_value > 0, 'grant', 'assignment') AS missing_step,
        paid_at,
        floor((epoch_us(TIMESTAMP '2024-07-15') - epoch_us(paid_at)) / 86400e6)::BIGINT AS days_waiting
@@ -19,3 +19,5 @@ FROM earned
 JOIN @corrected_rows USING (referral_id)
 LEFT JOIN @typed_logs ON id = referral_details_id
 WHERE (reward_value > 0 AND is_reward_granted) IS NOT TRUE
+  AND transaction_id IN (SELECT transaction_id FROM paid_transactions WHERE lower(transaction_status) = 'refunded')
+      IS NOT TRUE

@@ -12,7 +12,7 @@ from vouchlens.functions.clock import DAY, instant_literal, micros_between, whol
 from vouchlens.functions.logic import all_of, holds
 from vouchlens.functions.text import is_word
 from vouchlens.operators.frames import named
-from vouchlens.operators.lookup import having_match, matched
+from vouchlens.operators.lookup import having_match, lacking_match, matched
 from vouchlens.plans.referrals import load_referrals
 from vouchlens.plans.report.enrich import load_enriched
 from vouchlens.plans.report.history import current_rows
@@ -27,30 +27,31 @@ from vouchlens.sources.scratch import materialize
 def owed_rewards(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Referrals that earned a reward but haven't got one, which the report lumps together with abuse.
 
-    `missing_step` says whether no reward was ever assigned or it just wasn't granted.
+    `missing_step` says whether no reward was ever assigned or it just wasn't granted. Nothing is owed for a
+    payment that was refunded.
     """
     facts = Facts.of(as_of, CORRECTED)
     is_earned = all_of(replace(facts, reward_granted=F.lit(True)).reward_conditions())
-    missing_step = F.when(facts.has_reward, "grant").otherwise("assignment")
+    missing_step = F.when(facts.has_reward, "grant").otherwise("assignment").alias("missing_step")
     paid_at = F.min("transaction_instant")
-    return (
+    unsettled = (
         load_enriched(spark, data_dir, CORRECTED)
         .where(is_earned & ~holds(facts.has_reward & facts.reward_granted))
-        .groupBy("referral_id", "referrer_id", "referrer_homeclub", missing_step.alias("missing_step"))
+        .groupBy("referral_id", "referrer_id", "referrer_homeclub", "transaction_id", missing_step)
         .agg(*named(paid_at=paid_at, days_waiting=whole_units(micros_between(paid_at, instant_literal(as_of)), DAY)))
     )
+    return lacking_match(unsettled, _refunds(spark, data_dir), "transaction_id")
 
 
 def refunded_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewards that still stand although the payment behind them was refunded."""
-    refunds = (
-        typed_table(spark, data_dir, PAYMENTS)
-        .where(is_word("transaction_status", REFUNDED))
-        .groupBy("transaction_id")
-        .agg(F.max("transaction_at").alias("refunded_at"))
-    )
     referrals = load_referrals(spark, data_dir).select("referral_id", "referrer_id", "transaction_id")
-    refunded = materialize(matched(referrals, refunds, "transaction_id")).frame
+    refunded = materialize(matched(referrals, _refunds(spark, data_dir), "transaction_id")).frame
     logs = having_match(typed_table(spark, data_dir, REWARD_LOGS), refunded, {"user_referral_id": "referral_id"})
     grants = current_rows(logs, REWARD_LOGS).where("is_reward_granted").select("user_referral_id", "reward_granted_at")
     return matched(refunded, grants, {"referral_id": "user_referral_id"})
+
+
+def _refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    refunded = typed_table(spark, data_dir, PAYMENTS).where(is_word("transaction_status", REFUNDED))
+    return refunded.groupBy("transaction_id").agg(F.max("transaction_at").alias("refunded_at"))

@@ -38,7 +38,10 @@ def club_zone_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clock_order_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments whose order relative to their referral changes when two zones' wall clocks are compared."""
+    """Payments whose order relative to their referral changes when wall clocks are compared.
+
+    That happens between two zones, and within one when summer time ends.
+    """
     local_gap = micros_between(
         F.from_utc_timestamp("referral_at", F.col("referrer_zone")),
         F.from_utc_timestamp("transaction_instant", F.col("transaction_zone")),
@@ -53,7 +56,7 @@ def clock_order_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
             local_gap_ms=whole_units(local_gap, MILLISECOND),
         ),
     )
-    return gaps.where("referrer_zone != transaction_zone AND sign(true_gap_ms) != sign(local_gap_ms)")
+    return gaps.where("sign(true_gap_ms) != sign(local_gap_ms)")
 
 
 def log_arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:

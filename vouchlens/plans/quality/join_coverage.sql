@@ -1,11 +1,10 @@
-WITH referrals AS @typed_referrals,
-wanted(link, key_value) AS (
-    SELECT 'log', @present(referral_id) FROM referrals
-    UNION ALL SELECT 'status', status_id::VARCHAR FROM referrals
-    UNION ALL SELECT 'reward', reward_id::VARCHAR FROM referrals
-    UNION ALL SELECT 'transaction', transaction_id FROM referrals
-    UNION ALL SELECT 'lead', referee_id FROM referrals WHERE referral_source = 'Lead'
-    UNION ALL SELECT 'referrer', referrer_id FROM referrals
+WITH wanted(link, written, key_value) AS (
+    SELECT 'log', referral_id, referral_id FROM user_referrals
+    UNION ALL SELECT 'status', user_referral_status_id, @integer(user_referral_status_id)::VARCHAR FROM user_referrals
+    UNION ALL SELECT 'reward', referral_reward_id, @integer(referral_reward_id)::VARCHAR FROM user_referrals
+    UNION ALL SELECT 'transaction', transaction_id, transaction_id FROM user_referrals
+    UNION ALL SELECT 'lead', referee_id, referee_id FROM user_referrals WHERE referral_source = 'Lead'
+    UNION ALL SELECT 'referrer', referrer_id, referrer_id FROM user_referrals
 ), offered(link, key_value) AS (
     SELECT 'log', @present(user_referral_id) FROM user_referral_logs
     UNION SELECT 'status', @integer(id)::VARCHAR FROM user_referral_statuses
@@ -18,9 +17,9 @@ wanted(link, key_value) AS (
 )
 SELECT l.link,
        count(w.link) AS referral_count,
-       count(w.link) - count(w.key_value) AS missing_count,
+       count(w.link) - count(@present(w.written)) AS missing_count,
        count(o.key_value) AS matched_count,
-       count(w.key_value) - count(o.key_value) AS unmatched_count,
+       count(@present(w.written)) - count(o.key_value) AS unmatched_count,
        (SELECT count(key_value) FROM orphans WHERE orphans.link = l.link) AS orphan_keys
 FROM unnest(['log', 'status', 'reward', 'transaction', 'lead', 'referrer']) l(link)
 LEFT JOIN wanted w ON w.link = l.link

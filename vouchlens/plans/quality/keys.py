@@ -33,7 +33,12 @@ def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = raw_catalog(spark, data_dir)
     wanted = catalog[REFERRALS].select(
         fan_out(
-            {"link": F.lit(link.name), "key": _key_text(REFERRALS, link.via), "is_referral": link.applies()}
+            {
+                "link": F.lit(link.name),
+                # An unreadable key stays as written, so that it counts as unmatched rather than missing.
+                "key": F.coalesce(_key_text(REFERRALS, link.via), present(link.via)),
+                "is_referral": link.applies(),
+            }
             for link in LINKS
         )
     )
