@@ -9,6 +9,7 @@ import pytest
 
 from tests.comparison import rows_of
 from vouchlens.operators.frames import literal_rows
+from vouchlens.sources import csv_files
 from vouchlens.sources.csv_files import ExportError, export_as_csv, read_csv, read_export, write_csv
 from vouchlens.sources.filesystem import Files
 
@@ -22,8 +23,10 @@ def test_every_short_string_of_awkward_characters_survives_the_trip(spark, tmp_p
     assert rows_of(read_csv(spark, str(tmp_path / "table.csv"), ["a", "b", "c"])) == rows_of(original)
 
 
+@pytest.mark.parametrize("files_to_open", [0, 100])
 @pytest.mark.parametrize("multi_line", [True, False])
-def test_each_file_is_bound_by_its_own_header(spark, tmp_path, multi_line):
+def test_each_file_is_bound_by_its_own_header(spark, tmp_path, monkeypatch, multi_line, files_to_open):
+    monkeypatch.setattr(csv_files, "MAX_FILES_TO_OPEN", files_to_open)
     (tmp_path / "plain.csv").write_bytes(b"a,b\n1,null\n")
     (tmp_path / "reordered [v2] 100%.csv").write_bytes(b'B,extra,"a"\n,x,2\n')
     (tmp_path / "windows.csv").write_bytes(b"\xef\xbb\xbfa,b\r\n3, y \r\n")

@@ -115,9 +115,10 @@ def test_a_restarted_batch_keeps_the_finished_stage_and_redoes_the_broken_one(ex
     assert len(csv_rows(tmp_path / "report")) == 1
 
 
-def test_an_incomplete_export_ends_the_job_with_a_message(tmp_path):
+@pytest.mark.parametrize("command", ["report", "profile", "batch"])
+def test_an_incomplete_export_ends_the_job_with_a_message(tmp_path, command):
     with pytest.raises(SystemExit, match="user_referrals.csv is absent"):
-        run("report", "--input", tmp_path, "--output", tmp_path)
+        run(command, "--input", tmp_path, "--output", tmp_path)
 
 
 def test_typed_copies_keep_all_rows_and_share_no_generic_names(odd_dir, odd_export, tmp_path):

@@ -36,7 +36,8 @@ class IncrementalReport:
         self._as_of = as_of
         self._reading = reading
         self._referrals = ReferralStore(spark, folder)
-        self._delivered_logs = StoredTable(spark, join(folder, "delivered_logs"), REWARD_LOGS.raw_schema, ["id"])
+        # A repeated delivery adds copies of its logs, which the report doesn't notice.
+        self._delivered_logs = StoredTable(spark, join(folder, "delivered_logs"), REWARD_LOGS.raw_schema)
         self.table = StoredTable(spark, join(folder, "stored_report"), REPORT_SCHEMA, ["referral_id"])
 
     def initialize(self) -> None:
@@ -52,7 +53,7 @@ class IncrementalReport:
         stop at any point, applying the same delivery again completes the work.
         """
         self._referrals.merge(updates)
-        self._delivered_logs.replace(logs)
+        self._delivered_logs.append(logs)
         named_ids = updates.select("referral_id").union(logs.select("user_referral_id"))
         all_logs = union_all([self._export[REWARD_LOGS], self._delivered_logs.read()])
         with Workspace(self._spark) as workspace:

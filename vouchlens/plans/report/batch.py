@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import logging
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,7 +64,8 @@ class Batch:
     def complete(self, stage: str) -> None:
         """Run one stage, unless an earlier run finished it."""
         job, parameters = self._jobs[stage]
-        marker = join(self._output_dir, stage, f"_FINISHED-{self._digest(parameters)}")
+        digest = hashlib.sha256(repr((self._input_state, parameters)).encode()).hexdigest()
+        marker = join(self._output_dir, stage, f"_FINISHED-{digest}")
         if self._files.exists(marker):
             log.info("Keeping the finished %s", stage)
             return
@@ -71,10 +73,12 @@ class Batch:
         job(self._spark, self._input_dir, self._output_dir, **parameters)
         self._files.touch(marker)
 
-    def _digest(self, parameters: dict[str, object]) -> str:
-        tables = "{" + ",".join(table.csv_name for table in EXPORT_TABLES) + "}"
-        inputs = [self._files.find(self._input_dir, pattern) for pattern in (tables, f"{tables}/*")]
-        return hashlib.sha256(repr((inputs, parameters)).encode()).hexdigest()
+    @cached_property
+    def _input_state(self) -> tuple[int, ...]:
+        """The number of input files, and a hash of their names, sizes and times. Their content isn't read."""
+        paths = [join(self._input_dir, table.csv_name) for table in EXPORT_TABLES]
+        files = self._spark.read.format("binaryFile").load([path for path in paths if self._files.exists(path)])
+        return tuple(files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
 
     def _manifest(self) -> DataFrame:
         """One row per stage, measured on the written outputs, which confirms that both can be read."""

@@ -47,5 +47,6 @@ def concurrently(
 ) -> list[Result]:
     """Call `action` on every item from several threads, which keep the caller's job group."""
     with ThreadPoolExecutor(threads) as pool:
+        # Wrapped once per item, so that every call gets its own copy of the caller's Spark properties.
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]

@@ -9,11 +9,11 @@ from __future__ import annotations
 import csv
 from collections import defaultdict
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vouchlens.functions.text import quoted
@@ -38,7 +38,9 @@ DIALECT = {
 MAX_ROWS_PER_FILE = 250_000
 MIN_ROWS_PER_FILE = 10_000
 
-_HEADER_THREADS = 32
+# Up to this many files are opened directly for their headers. For more, a Spark job finds them.
+MAX_FILES_TO_OPEN = 2_000
+
 _GLOB_ESCAPES = str.maketrans({character: "\\" + character for character in "\\*?[]{}"})
 
 
@@ -65,21 +67,17 @@ def read_output(spark: SparkSession, output_dir: str, name: str, schema: StructT
 def read_csv(spark: SparkSession, path: str, columns: Sequence[str], multi_line: bool = True) -> DataFrame:
     """Read the named columns of a CSV file, or of a folder of them, as text. Empty fields are null.
 
-    Spark binds all files by position to the header of one. Here each file is bound by its own header: files
-    with the same header share a scan, and only their first lines are read up front.
+    Spark binds all files by position to the header of one. Here each file is bound by its own header, and files
+    with the same header share a scan.
 
     Pass `multi_line=False` if no value holds a line break. Spark can then split one large file over tasks.
     """
-    files = Files(spark)
-    if not files.exists(path):
+    if not Files(spark).exists(path):
         raise ExportError(f"The table at {path} is absent.")
-    uris = spark.read.text(path).inputFiles()
     layouts = defaultdict(list)
-    with ThreadPoolExecutor(_HEADER_THREADS) as pool:
-        for uri, line in zip(uris, pool.map(files.first_line, uris)):
-            if line is not None:
-                header = next(csv.reader([line.removeprefix(BYTE_ORDER_MARK).lower()]))
-                layouts[tuple(header)].append(unquote(uri))
+    for uri, line in _header_lines(spark, path):
+        header = next(csv.reader([line.removeprefix(BYTE_ORDER_MARK).lower()]))
+        layouts[tuple(header)].append(unquote(uri))
     if not layouts:
         raise ExportError(f"The table at {path} has no header line.")
 
@@ -124,6 +122,19 @@ def export_as_csv(spark: SparkSession, data_dir: str, tables: Sequence[Table] =
     return folder
 
 
+def _header_lines(spark: SparkSession, path: str) -> list[tuple[str, str]]:
+    """The URI and first line of every file that has one."""
+    text = spark.read.text(path)
+    uris = text.inputFiles()
+    if len(uris) <= MAX_FILES_TO_OPEN:
+        lines = concurrently(spark, Files(spark).first_line, uris)
+        return [(uri, line) for uri, line in zip(uris, lines) if line is not None]
+    starts = text.where("_metadata.file_block_start = 0 AND trim(value) != ''").selectExpr(
+        "_metadata.file_path", "value", "monotonically_increasing_id() AS position"
+    )
+    return starts.groupBy("file_path").agg(F.min_by("value", "position")).collect()
+
+
 def _reader(spark: SparkSession, multi_line: bool) -> DataFrameReader:
     return spark.read.options(**DIALECT, multiLine=multi_line)
 
