@@ -31,7 +31,7 @@ def conform(
 
     Args:
         keep_null_text: Treat the placeholder `null` in text columns as an ordinary value.
-        readers: Other ways to read particular columns, by column name.
+        readers: Other ways to read particular columns, or further columns to keep, by column name.
     """
     chosen = {name: READERS[kind] for name, kind in table.columns.items()}
     if keep_null_text:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vouchlens.functions.clock import readable_zone, wall_clock
 from vouchlens.functions.logic import or_zero
 from vouchlens.functions.parsing import read_time
-from vouchlens.functions.text import non_empty, present
+from vouchlens.functions.text import present
 from vouchlens.operators.conform import READERS
 from vouchlens.operators.frames import fan_out, literal_rows, named, union_all
 from vouchlens.operators.ranking import latest_per_key
@@ -114,8 +114,11 @@ def _key_text(table: Table, name: str) -> Column:
 
 
 def _content(table: Table, ignored: Iterable[str]) -> Column:
-    """A row's other values as written, with empty text as null."""
-    return F.struct(*[non_empty(name).alias(name) for name in table.columns if name not in ignored])
+    """A 64-bit digest of a row's other values as written, with null as empty text.
+
+    Only rows of one key are ever compared, so the digest can stand in for them in the shuffle.
+    """
+    return F.xxhash64(*[F.coalesce(name, F.lit("")) for name in table.columns if name not in ignored])
 
 
 def _varies(name: str) -> Column:
