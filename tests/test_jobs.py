@@ -11,6 +11,7 @@ import pytest
 from tests import tables
 from tests.comparison import assert_matches_sql, rows_of, sql_records
 from vouchlens.cli import main
+from vouchlens.plans.quality.files import quarantined_lines
 from vouchlens.plans.report import batch
 from vouchlens.plans.report.job import REPORT_COLUMNS, read_report
 from vouchlens.queries import QUERIES
@@ -142,10 +143,11 @@ def test_rejected_referrals_are_stored_unchanged(export, tmp_path):
     ]
 
 
-def test_malformed_till_lines_are_stored_unchanged(odd_dir, tmp_path):
-    run("audit-files", "--delivery", odd_dir, "--output", tmp_path)
+def test_malformed_till_lines_are_stored_unchanged(spark, odd_dir, tmp_path):
+    for _ in range(2):
+        run("audit-files", "--delivery", odd_dir, "--output", tmp_path)
     texts = dict(rows_of(pq.read_table(f"{odd_dir}/payment_files.parquet")))
-    lines = pq.read_table(tmp_path / "quarantined_lines").to_pylist()
+    lines = quarantined_lines(spark, str(tmp_path)).read().collect()
     assert len(lines) == sum(row["short_count"] + row["long_count"] for row in sql_records("csv_file_audit", odd_dir))
     for row in lines:
         assert [line for line in texts[row["file_name"]].splitlines() if line][row["record_no"]] == row["line"]

@@ -25,7 +25,7 @@ from vouchlens.plans.report.readings import CORRECTIONS, READINGS, Reading
 from vouchlens.queries import PACKAGES, QUERIES
 from vouchlens.session import build_session
 from vouchlens.sources.catalog import raw_catalog, raw_table, store_raw_tables
-from vouchlens.sources.csv_files import ExportError, read_export, write_export, write_output
+from vouchlens.sources.csv_files import ExportError, read_export, write_export
 from vouchlens.sources.schema import (
     MEMBER_LOGS,
     PAYMENT_FILES,
@@ -176,9 +176,9 @@ def _to_csv(spark: SparkSession, args: Namespace) -> None:
 
 @_command("audit-files", "--delivery", "--output")
 def _audit_files(spark: SparkSession, args: Namespace) -> None:
-    """Check delivered till files, and set their malformed lines aside."""
+    """Set the malformed lines of delivered till files aside, and count the files by outcome."""
     findings = audit_files(raw_table(spark, args.delivery, PAYMENT_FILES), args.output)
-    write_output(findings, args.output, "file_audit")
+    findings.groupBy("outcome").count().show()
 
 
 @_command("merge-referrals", "--data", "--delivery", "--output")

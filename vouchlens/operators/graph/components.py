@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vouchlens.operators.frames import fan_out, named, union_all
-from vouchlens.operators.lookup import having_match, lookup, matched
+from vouchlens.operators.graph.ancestry import trace_roots
+from vouchlens.operators.lookup import having_match, lacking_match, lookup, matched
 from vouchlens.sources.scratch import Stored, Workspace, materialize
 
 
@@ -49,7 +50,10 @@ def strong_components(edges: DataFrame) -> DataFrame:
             found.append(reach.where("upstream = downstream").selectExpr("node", "upstream AS label"))
             undecided = reach.where("upstream != downstream").selectExpr("node", "(upstream, downstream) AS label")
             inner = _label_ends(remaining.frame, undecided).where("src_label = dst_label").select("src", "dst")
+            rows_before = remaining.rows
             remaining = _trim(workspace, workspace.store(inner, replacing=remaining))
+            if 2 * remaining.rows > rows_before:
+                remaining = workspace.store(_without_tails(remaining.frame), replacing=remaining)
         return _name_components(union_all(found))
 
 
@@ -64,6 +68,14 @@ def _trim(workspace: Workspace, edges: Stored) -> Stored:
     return edges
 
 
+def _without_tails(edges: DataFrame) -> DataFrame:
+    """Drop the nodes whose only way in starts at a node that has none. `_trim` would peel them off one by one."""
+    ways_in = edges.groupBy("dst").agg(*named(ways=F.count("*"), before=F.min("src")))
+    origins = trace_roots(ways_in.where("ways = 1").selectExpr("dst AS src", "before AS dst"))
+    tails = lacking_match(origins.where("root IS NOT NULL"), edges, {"root": "dst"})
+    return lacking_match(edges, tails, {"dst": "node"})
+
+
 def _best_in_reach(workspace: Workspace, edges: DataFrame, seed: int) -> DataFrame:
     """For each `node`, the best-ranked nodes `upstream` and `downstream` of it, itself included.
 

@@ -11,10 +11,9 @@ from vouchlens.sources.catalog import raw_table
 from vouchlens.sources.filesystem import join
 from vouchlens.sources.schema import PAYMENT_FILES, PAYMENTS
 from vouchlens.sources.scratch import scratch_folder
+from vouchlens.sources.stored_table import StoredTable
 from vouchlens.sources.till_files import absent_columns, payment_records, split_files
 
-BAD_LINES_FOLDER = "quarantined_lines"
-
 
 def csv_scan_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """All delivered payment files as one all-text table, whatever their headers look like."""
@@ -22,12 +21,15 @@ def csv_scan_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("file_name", "record_no", *PAYMENTS.columns)
 
 
+def quarantined_lines(spark: SparkSession, output_dir: str) -> StoredTable:
+    """The short and long lines of all audited files, unchanged. Auditing a file again doesn't double them."""
+    schema = "file_name string, record_no int, line string, surplus_fields int"
+    return StoredTable(spark, join(output_dir, "quarantined_lines"), schema, ["file_name"])
+
+
 def audit_files(files: DataFrame, output_dir: str) -> DataFrame:
-    """One row of findings per file. Short and long lines go to `<output_dir>/quarantined_lines`."""
-    bad_lines = payment_records(files).where("surplus_fields != 0")
-    bad_lines.select("file_name", "record_no", "line", "surplus_fields").write.mode("overwrite").parquet(
-        join(output_dir, BAD_LINES_FOLDER)
-    )
+    """One row of findings per file. Short and long lines go to `quarantined_lines`."""
+    quarantined_lines(files.sparkSession, output_dir).replace(payment_records(files).where("surplus_fields != 0"))
 
     surplus = F.transform("lines", lambda line: F.size(F.split(line, ",")) - F.size("header"))
     findings = split_files(files).withColumn("surplus", surplus).select(
