@@ -5,13 +5,14 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 from datetime import datetime
+from unittest import mock
 
 import pytest
 
 from tests import tables
 from tests.comparison import by_key, rows_of, sql_records
 from vouchlens.operators.frames import literal_rows
-from vouchlens.operators.graph import connected_components, strong_components, trace_roots
+from vouchlens.operators.graph import components, connected_components, strong_components, trace_roots
 from vouchlens.plans import network
 from vouchlens.sources.schema import REFERRALS
 
@@ -89,6 +90,16 @@ def test_strong_components(spark):
     assert rows_of(strong_components(edge_frame(spark, edges))) == component_rows(edges)
 
 
+def test_strong_components_survive_the_cutting_of_long_chains_between_them(spark):
+    edges = []
+    for n in range(30):
+        edges += [*path(f"in{n}-", 40), *path(f"circle{n}-", 2 + n % 3, closed=True), *path(f"out{n}-", 40)]
+        edges += [(f"in{n}-0040", f"circle{n}-0000"), (f"circle{n}-0001", f"out{n}-0000")]
+    with mock.patch.object(components, "_without_tails", wraps=components._without_tails) as cut:
+        assert rows_of(strong_components(edge_frame(spark, edges))) == component_rows(edges)
+    assert cut.called
+
+
 def test_roots_of_deep_trees_and_of_paths_into_circles(spark):
     parents = dict([*path("p", 300), *path("c", 8, closed=True), *path("q", 40), ("q0040", "c0003"), ("x", "p0100")])
     expected = sorted((node, parent, *walk_up(parents, node)) for node, parent in parents.items())

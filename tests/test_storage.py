@@ -34,6 +34,7 @@ def test_a_change_replaces_all_rows_of_its_keys_and_no_others(table, rows):
     first = table.overwrite(rows(("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)))
     table.replace(rows(("a", 6), ("c", 0), (None, 7), ("d", 8), ("d", 8)), remove=F.col("value") == 0)
     assert rows_of(table.read()) == [(None, 7), ("a", 6), ("b", 3), ("d", 8), ("d", 8)]
+    assert rows_of(table.read_matching(rows(("a", 0), ("a", 0), ("b", 0), ("c", 0)), "key")) == [("a", 6), ("b", 3)]
     assert len(rows_of(table.read(first))) == 5
 
 

@@ -39,10 +39,13 @@ def bipartite_communities(ties: DataFrame, inertia: float, max_levels: int = 20)
                 break
         labels = workspace.keep(state).select("holder", "label")
 
-    labelled = lookup(ties, labels, "holder").withColumn("label", F.coalesce("label", "holder"))
-    holders = labelled.selectExpr("holder AS node", "true AS is_holder", "label").distinct()
+    def labelled(rows: DataFrame) -> DataFrame:
+        return lookup(rows, labels, "holder").withColumn("label", F.coalesce("label", "holder"))
+
+    holders = labelled(ties.select("holder").distinct()).selectExpr("holder AS node", "true AS is_holder", "label")
     items = (
-        labelled.groupBy("item", "label")
+        labelled(ties)
+        .groupBy("item", "label")
         .agg(*named(weight=F.expr(f"sum(ceil({_UNIT} / mass))"), holders=F.count("*")))
         .groupBy(*named(node=F.col("item"), is_holder=F.lit(False)))
         .agg(*named(label=_heaviest("label"), holder_count=F.sum("holders"), label_count=F.count("*")))

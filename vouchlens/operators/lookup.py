@@ -6,7 +6,9 @@ threshold, and otherwise shuffles both and lets adaptive execution split the par
 Spark only splits a partition if both sides come straight out of a shuffle and nothing downstream relies on
 the join's partitioning. A plain join to a table that was just aggregated by the same key meets neither
 condition, and leaves a hot key in one task. Joining null-safely, to a side without null keys, gives the
-same rows but partitions by a derived key, so the split is always available.
+same rows but partitions by a derived key, which no aggregation shares.
+
+Two of these joins in a row on the same key do share it. If that key can be hot, combine their right sides first.
 """
 
 from __future__ import annotations

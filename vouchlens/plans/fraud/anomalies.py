@@ -2,7 +2,7 @@
 
 Each referral shows some of eight warning signs. A member's count of each sign is compared with what the rate
 among all other members predicts, and the score adds up the evidence of excess. One odd referral therefore
-weighs little, a habit weighs much, and volume alone weighs nothing.
+weighs little and a habit weighs much. Volume counts only when it comes in bursts, as a company account's does.
 """
 
 from __future__ import annotations
@@ -55,11 +55,13 @@ def warning_signs(
         *named(repeated_grant=F.count("*") > 1, unbacked_grant=F.bool_or(F.col("finding") != "ok"))
     )
     zones = current_rows(snapshots, MEMBER_LOGS).select("user_id", "zone")
+    shared_phones = referrals.groupBy("referee_phone").count().where("count > 1")
+    claims = referrals.groupBy("transaction_id").agg((F.count("*") > 1).alias("shared_payment"))
+    transactions = claims.join(payment_summary(payments), "transaction_id", "left")
 
     rows = flag_self_referrals(referrals.where("referrer_id IS NOT NULL"), snapshots)
-    rows = flag_match(rows, _repeated(referrals, "referee_phone"), "referee_phone", "shared_phone")
-    rows = flag_match(rows, _repeated(referrals, "transaction_id"), "transaction_id", "shared_payment")
-    rows = lookup(rows, payment_summary(payments), "transaction_id")
+    rows = flag_match(rows, shared_phones, "referee_phone", "shared_phone")
+    rows = lookup(rows, transactions, "transaction_id", spread_by="referral_id")
     rows = flag_match(rows, bursts, "referral_id", "burst")
     rows = lookup(rows, grant_signs, {"referral_id": "user_referral_id"})
     rows = lookup(rows, zones, {"referrer_id": "user_id"}).withColumns(
@@ -99,10 +101,6 @@ def referrer_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_members(warning_signs(load_referrals(spark, data_dir), logs, snapshots, payments))
 
 
-def _repeated(referrals: DataFrame, name: str) -> DataFrame:
-    return referrals.groupBy(name).count().where("count > 1")
-
-
 def _excess_evidence(hits: Column, all_hits: int, all_referrals: int) -> Column:
     """The binomial log-likelihood ratio of a member's own rate against everyone else's; 0 unless it is higher."""
     referrals = F.col("referral_count")

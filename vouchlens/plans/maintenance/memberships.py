@@ -9,7 +9,7 @@ from vouchlens.functions.clock import utc_date
 from vouchlens.functions.logic import or_zero
 from vouchlens.operators.conform import conform
 from vouchlens.operators.frames import named, union_all
-from vouchlens.operators.lookup import having_match, lookup
+from vouchlens.operators.lookup import lookup
 from vouchlens.operators.running import (
     first_after,
     greatest_after,
@@ -57,12 +57,12 @@ class MembershipHistory:
                 "user_id", "1 AS version_no", "id AS from_id", "id AS last_id", "1L AS snapshot_count", *TRACKED
             )
         )
-        if self.table.exists():
-            current = having_match(self.table.read().where("is_current"), runs, "user_id")
-            marked = lookup(runs, current.selectExpr("user_id", "last_id AS loaded_id"), "user_id")
-            unseen = marked.where("loaded_id IS NULL OR from_id > loaded_id")
-            runs = union_all([current, unseen]).select(*runs.columns)
         with Workspace(self._spark) as workspace:
+            if self.table.exists():
+                current = workspace.store(self.table.read_matching(runs, "user_id").where("is_current")).frame
+                marked = lookup(runs, current.selectExpr("user_id", "last_id AS loaded_id"), "user_id")
+                unseen = marked.where("loaded_id IS NULL OR from_id > loaded_id")
+                runs = union_all([current, unseen]).select(*runs.columns)
             self.table.replace(_fold_into_versions(runs, workspace))
 
 

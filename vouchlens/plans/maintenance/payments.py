@@ -10,7 +10,6 @@ from vouchlens.functions.parsing import read_time
 from vouchlens.functions.text import is_missing
 from vouchlens.operators.conform import as_written
 from vouchlens.operators.frames import union_all
-from vouchlens.operators.lookup import having_match
 from vouchlens.operators.ranking import latest_per_key
 from vouchlens.sources.catalog import raw_table
 from vouchlens.sources.filesystem import join
@@ -57,7 +56,7 @@ class PaymentStore:
         self.quarantine.replace(candidates.where("reason IS NOT NULL"))
         rows = candidates.where("reason IS NULL").select(*PAYMENTS.columns, "origin")
         if self.table.exists():
-            rows = union_all([rows, having_match(self.table.read(), rows, "transaction_id")])
+            rows = union_all([rows, self.table.read_matching(rows, "transaction_id")])
         texts = [name for name in PAYMENTS.columns if name != "transaction_id"]
         precedence = [read_time("transaction_at"), F.col("origin") == "file", *texts]
         self.table.replace(latest_per_key(rows, ["transaction_id"], precedence))

@@ -9,7 +9,7 @@ from vouchlens.functions.parsing import read_time
 from vouchlens.functions.text import is_missing
 from vouchlens.operators.conform import as_written
 from vouchlens.operators.frames import named
-from vouchlens.operators.lookup import having_match, lookup
+from vouchlens.operators.lookup import lookup
 from vouchlens.operators.ranking import latest_per_key
 from vouchlens.sources.catalog import raw_table
 from vouchlens.sources.filesystem import join
@@ -46,7 +46,7 @@ class ReferralStore:
         precedence = F.struct(read_time("updated_at").alias("time"), "update_id")
         accepted = as_written(updates.where(~has_no_id), REFERRAL_UPDATES)
         offered = latest_per_key(accepted, ["referral_id"], [precedence])
-        rivals = having_match(self.table.read(), updates, "referral_id").select(
+        rivals = self.table.read_matching(updates, "referral_id").select(
             "referral_id", *named(rival=precedence, was_exported=F.col("action") != "inserted")
         )
         winners = lookup(offered, rivals, "referral_id").where(F.isnull("rival") | (precedence > F.col("rival")))

@@ -11,7 +11,7 @@ from vouchlens.functions.clock import instant_literal
 from vouchlens.functions.logic import holds
 from vouchlens.functions.parsing import read_time
 from vouchlens.operators.frames import union_all
-from vouchlens.operators.lookup import having_match, lookup
+from vouchlens.operators.lookup import lookup
 from vouchlens.plans.maintenance.referrals import ReferralStore
 from vouchlens.plans.report.enrich import rows_linked_to
 from vouchlens.plans.report.job import REPORT_SCHEMA, build_report
@@ -57,7 +57,7 @@ class IncrementalReport:
         named_ids = updates.select("referral_id").union(logs.select("user_referral_id"))
         all_logs = union_all([self._export[REWARD_LOGS], self._delivered_logs.read()])
         with Workspace(self._spark) as workspace:
-            touched = workspace.store(having_match(self._referrals.table.read(), named_ids, "referral_id")).frame
+            touched = workspace.store(self._referrals.table.read_matching(named_ids, "referral_id")).frame
             catalog = rows_linked_to(touched, {**self._export, REFERRALS: touched, REWARD_LOGS: all_logs})
             self.table.replace(build_report(catalog, self._as_of, self._reading))
 

@@ -8,7 +8,7 @@ There must be one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from vouchlens.functions.logic import all_of
 from vouchlens.operators.frames import literal_rows
+from vouchlens.operators.lookup import having_match
 from vouchlens.sources.filesystem import Files, join
 
 # A keyed table is compacted when a read would have to reconcile more versions than this.
@@ -55,15 +56,14 @@ class StoredTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were at `version`. Later changes don't alter the frame."""
-        live = self._live_versions(version)
-        if not live:
-            return literal_rows(self._spark, [], self._schema)
-        rows = self._scan(live)
-        if self._keys and len(live) > 1:
-            newest = self._scan(live[1:]).groupBy(*self._keys).agg(F.max("_version").alias("_newest"))
-            same_key = all_of(rows[key].eqNullSafe(newest[key]) for key in self._keys)
-            rows = rows.join(newest, same_key & (rows["_version"] < newest["_newest"]), "left_anti")
-        return rows.where("NOT _removed").drop("_version", "_removed")
+        return self._reconcile(self._live_versions(version), self._scan)
+
+    def read_matching(self, wanted: DataFrame, key: str) -> DataFrame:
+        """The current rows whose `key`, which must be one of the table's keys, occurs in `wanted`.
+
+        The other rows are dropped as they are scanned, so a small delivery doesn't shuffle the whole table.
+        """
+        return self._reconcile(self._live_versions(), lambda part: having_match(self._scan(part), wanted, key))
 
     def overwrite(self, rows: DataFrame) -> int:
         """Make `rows` the whole table, and return the new version's number."""
@@ -116,6 +116,17 @@ class StoredTable:
         folder = join(self._path, f"{number:010d}-{kind}-{uuid.uuid4().hex}")
         stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
 
+    def _reconcile(self, live: Sequence[_Version], scan: Callable[[Sequence[_Version]], DataFrame]) -> DataFrame:
+        """Keep each key's rows from the newest version that names the key."""
+        if not live:
+            return literal_rows(self._spark, [], self._schema)
+        rows = scan(live)
+        if self._keys and len(live) > 1:
+            newest = scan(live[1:]).groupBy(*self._keys).agg(F.max("_version").alias("_newest"))
+            same_key = all_of(rows[key].eqNullSafe(newest[key]) for key in self._keys)
+            rows = rows.join(newest, same_key & (rows["_version"] < newest["_newest"]), "left_anti")
+        return rows.where("NOT _removed").drop("_version", "_removed")
+
     def _scan(self, versions: Sequence[_Version]) -> DataFrame:
         reader = self._spark.read.schema(f"{self._schema}, _version bigint, _removed boolean")
         return reader.parquet(*[version.folder for version in versions])

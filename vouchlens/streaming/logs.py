@@ -11,7 +11,6 @@ from vouchlens.functions.parsing import read_flag, read_time
 from vouchlens.functions.text import is_missing
 from vouchlens.operators.conform import conform
 from vouchlens.operators.frames import named, union_all
-from vouchlens.operators.lookup import having_match
 from vouchlens.operators.sessions import event_spans, merge_spans
 from vouchlens.sources.filesystem import join
 from vouchlens.sources.schema import REWARD_LOGS
@@ -107,7 +106,7 @@ class LogSessions(StreamJob):
         counts = {"log_count": F.count("*"), "grant_count": F.count_if("is_reward_granted")}
         with Workspace(self.spark) as workspace:
             spans = workspace.store(event_spans(batch, "user_referral_id", "created_at", SESSION_GAP, counts)).frame
-            touched = having_match(self.table.read(), spans, "user_referral_id")
+            touched = self.table.read_matching(spans, "user_referral_id")
             self.table.replace(merge_spans(union_all([touched, spans]), "user_referral_id", SESSION_GAP), batch_id)
 
 
