@@ -110,6 +110,11 @@ def test_a_restarted_batch_keeps_the_finished_stage_and_redoes_the_broken_one(ex
         ("report", "2", "16", "2", "1"),
     ]
 
+    next((tmp_path / "profile").glob("*.csv")).write_text("cut short")
+    run(*command)
+    assert len(csv_rows(tmp_path / "profile")) == 44
+    assert sorted((tmp_path / "report").iterdir()) == report_files
+
     write_export(export, [tables.referral()])
     run(*command)
     assert [row["rows_read"] for row in csv_rows(tmp_path / "manifest")] == ["15", "15"]

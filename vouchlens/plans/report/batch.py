@@ -1,8 +1,8 @@
 """The profile and then the report over one export, as a batch that can be stopped and started again.
 
-A stage is finished once a marker stands beside its output. The marker is made only after the output has been
-written, and goes away with it when the output is replaced. Its name holds a digest of the input files and the
-parameters, so an output made from anything else is never taken for finished.
+A stage is finished once a marker stands beside its output. The marker is made last, and its name is a digest of
+the input files, the parameters and the written files. So an output that is half written, was damaged since, or
+was made from anything else is never taken for finished.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import logging
 from datetime import datetime
-from functools import cached_property
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,9 +48,10 @@ class Batch:
         self._files = Files(spark)
         self._input_dir = input_dir
         self._output_dir = output_dir
+        self._input_state = self._state_of([join(input_dir, table.csv_name) for table in EXPORT_TABLES])
         self._jobs = {
-            PROFILE_FOLDER: (run_profile, {"multi_line": multi_line}),
-            REPORT_FOLDER: (run_report, {"as_of": naive_utc(as_of), "reading": reading, "multi_line": multi_line}),
+            PROFILE_FOLDER: partial(run_profile, multi_line=multi_line),
+            REPORT_FOLDER: partial(run_report, as_of=naive_utc(as_of), reading=reading, multi_line=multi_line),
         }
 
     def run(self) -> DataFrame:
@@ -63,20 +64,21 @@ class Batch:
 
     def complete(self, stage: str) -> None:
         """Run one stage, unless an earlier run finished it."""
-        job, parameters = self._jobs[stage]
-        digest = hashlib.sha256(repr((self._input_state, parameters)).encode()).hexdigest()
-        marker = join(self._output_dir, stage, f"_FINISHED-{digest}")
-        if self._files.exists(marker):
+        if self._files.exists(join(self._output_dir, stage)) and self._files.exists(self._marker(stage)):
             log.info("Keeping the finished %s", stage)
             return
         log.info("Writing the %s", stage)
-        job(self._spark, self._input_dir, self._output_dir, **parameters)
-        self._files.touch(marker)
+        self._jobs[stage](self._spark, self._input_dir, self._output_dir)
+        self._files.touch(self._marker(stage))
 
-    @cached_property
-    def _input_state(self) -> tuple[int, ...]:
-        """The number of input files, and a hash of their names, sizes and times. Their content isn't read."""
-        paths = [join(self._input_dir, table.csv_name) for table in EXPORT_TABLES]
+    def _marker(self, stage: str) -> str:
+        folder = join(self._output_dir, stage)
+        written = self._state_of([folder]), self._files.exists(join(folder, "_SUCCESS"))
+        facts = self._input_state, self._jobs[stage].keywords, written
+        return join(folder, f"_FINISHED-{hashlib.sha256(repr(facts).encode()).hexdigest()}")
+
+    def _state_of(self, paths: list[str]) -> tuple[int, ...]:
+        """The number of data files, and a hash of their names, sizes and times. Their content isn't read."""
         files = self._spark.read.format("binaryFile").load([path for path in paths if self._files.exists(path)])
         return tuple(files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
 
