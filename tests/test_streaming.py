@@ -94,3 +94,18 @@ def test_bad_logs_keep_their_raw_text(spark, tmp_path):
     job = LogIngest(spark, str(tmp_path))
     job.start(str(tmp_path / "inbox")).awaitTermination()
     assert [row.asDict() for row in job.quarantine.read().collect()] == [{**bad, "outcome": "bad_time"}]
+
+
+def test_a_running_job_picks_up_new_files_and_keeps_its_state_on_disk(spark, tmp_path):
+    inbox, job = tmp_path / "inbox", RewardState(spark, str(tmp_path))
+    deliver(inbox, {REWARD_LOGS: [tables.reward_log(1, is_reward_granted="no")]})
+    query = job.start(str(inbox), every="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        late_grant = tables.frame(spark, REWARD_LOGS, [tables.reward_log(2, created_at="2024-05-01")])
+        late_grant.write.parquet(str(inbox / REWARD_LOGS.name / "later"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.result()) == [("a", 1, datetime(2024, 5, 12, 3), False, datetime(2024, 5, 1))]
+    assert list((tmp_path / "checkpoint" / "state").rglob("*.changelog"))
