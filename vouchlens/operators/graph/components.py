@@ -10,29 +10,41 @@ from vouchlens.operators.graph.ancestry import trace_roots
 from vouchlens.operators.lookup import having_match, lacking_match, lookup, matched
 from vouchlens.sources.scratch import Stored, Workspace, materialize
 
+# The graph shrinks with every iteration, and the number of tasks and files shrinks with it.
+EDGES_PER_TASK = 100_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node`, `component` (its smallest node) and `size`, for components of two or more nodes.
 
-    Directions don't matter. Every node is renamed to the best-ranked of itself and its neighbours, and edges
-    within one name are dropped. Ranks are drawn afresh each time, so even a long path halves per iteration.
+    Directions don't matter.
     """
     with Workspace(edges.sparkSession) as workspace:
-        remaining = workspace.store(_simple(edges))
-        renamings = []
-        while remaining.rows:
-            ends = _both_ways(remaining.frame)
-            best = F.min(F.least(_rank("src", len(renamings)), _rank("dst", len(renamings))))
-            names = workspace.store(ends.groupBy(F.col("src").alias("node")).agg(best["node"].alias("label")))
-            renamings.append(names.frame)
-            renamed = _label_ends(remaining.frame, names.frame).selectExpr("src_label AS src", "dst_label AS dst")
-            remaining = workspace.store(_simple(renamed), replacing=remaining)
+        return _name_components(component_labels(workspace, workspace.store(_simple(edges))))
 
-        labels = renamings.pop() if renamings else _no_labels(edges)
-        for names in reversed(renamings):
-            joined = lookup(names, labels.withColumnRenamed("label", "later"), {"label": "node"})
-            labels = joined.selectExpr("node", "coalesce(later, label) AS label")
-        return _name_components(labels)
+
+def component_labels(workspace: Workspace, edges: Stored) -> DataFrame:
+    """Each `node` of the stored edges, with a `label` that is one node of its component. It lies in the workspace.
+
+    Every node is renamed to the best-ranked of itself and its neighbours, and edges within one name are dropped.
+    The first iterations share their ranks, which finishes any star or clique. After that, ranks are drawn afresh
+    each time, so even a long path halves per iteration.
+    """
+    remaining, renamings = edges, []
+    while remaining.rows:
+        seed = max(len(renamings) - 2, 0)
+        best = F.min(F.least(_rank("src", seed), _rank("dst", seed)))
+        names = _both_ways(remaining.frame).groupBy(F.col("src").alias("node")).agg(best["node"].alias("label"))
+        renamings.append(workspace.store(_in_few_tasks(names, remaining)))
+        renamed = _label_ends(remaining.frame, renamings[-1].frame).selectExpr("src_label AS src", "dst_label AS dst")
+        superseded = None if remaining is edges else remaining
+        remaining = workspace.store(_in_few_tasks(_simple(renamed), remaining), replacing=superseded)
+
+    labels = renamings.pop().frame if renamings else _no_labels(edges.frame)
+    for names in reversed(renamings):
+        joined = lookup(names.frame, labels.withColumnRenamed("label", "later"), {"label": "node"})
+        labels = joined.selectExpr("node", "coalesce(later, label) AS label")
+    return workspace.store(_in_few_tasks(labels, edges)).frame if renamings else labels
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -109,6 +121,10 @@ def _rank(node: str, seed: int) -> Column:
     return F.struct(F.xxhash64(node, F.lit(seed)).alias("draw"), F.col(node).alias("node"))
 
 
+def _in_few_tasks(frame: DataFrame, edges: Stored) -> DataFrame:
+    return frame.coalesce(edges.rows // EDGES_PER_TASK + 1)
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("src != dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
 

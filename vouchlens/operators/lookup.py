@@ -80,7 +80,7 @@ def _distinct_keys(right: DataFrame, on: JoinKeys) -> DataFrame:
 
 def _join(left: DataFrame, right: DataFrame, on: JoinKeys, how: str) -> DataFrame:
     pairs = _pairs(on)
-    hidden = {name: f"_key_{index}" for index, name in enumerate(pairs.values())}
+    hidden = {name: f"_vouchlens_key_{index}" for index, name in enumerate(pairs.values())}
     # Spark moves the tests for null below the join, on every side whose unmatched rows aren't kept.
     equal = " AND ".join(
         f"{quoted(ours)} <=> {hidden[theirs]} AND {hidden[theirs]} IS NOT NULL AND {quoted(ours)} IS NOT NULL"
