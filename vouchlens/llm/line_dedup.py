@@ -7,7 +7,7 @@ on enough blocks meet in a join (Manku, Jain and Das Sarma, 2007). Edit distance
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +20,8 @@ from vouchlens.operators.lookup import lookup, matched
 from vouchlens.sources.scratch import Workspace
 
 SIGNATURE_BITS = 64
+MAX_WEIGHT = 8
+LONG_LINE_WORDS = 128
 
 # Edit distance costs the length times the distance allowed, so small allowances are tried first.
 TRIAL_DISTANCES = (16, 128, 1024)
@@ -84,41 +86,56 @@ def dedup_lines(documents: DataFrame, similarity: LineSimilarity = LineSimilarit
     return _without_lines(attach(documents, removals))
 
 
-def normalised(line: Column) -> Column:
-    """The line's words of letters, marks and digits, in lower case, with one space between them."""
-    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{M}\p{N}]+", " "))
+def words_of(line: Column) -> Column:
+    """The line's runs of letters, marks, digits and underscores, in lower case. Spaces join them to its normal form."""
+    return F.array_remove(F.split(F.lower(line), r"\P{javaUnicodeIdentifierPart}"), "")
 
 
 def line_signatures(texts: DataFrame) -> DataFrame:
-    """The `place` of each line that has words, and the `digest`, `length` and `signature` of its normalised form."""
+    """The `place` of each line that has words, and the `digest`, `length` and `signature` of its normal form.
+
+    Each word votes on every bit with its hash, and weighs by its length, so that the short words which all lines
+    share count little. For the same reason a word votes only once in a long line.
+    """
     lines = texts.select("doc.id", F.col("doc.digest").alias("doc_digest"), F.posexplode(F.split("text", "\n")))
-    # The generator keeps the filter below from working the regular expression out again.
-    lines = lines.select("id", "doc_digest", "pos", F.explode(F.array(normalised(F.col("col")))).alias("line"))
-    keys = ["id", "doc_digest", "pos", "digest", "length"]
-    words = (
-        lines.where("line != ''")
-        .withColumns({"digest": F.xxhash64("line"), "length": F.length("line")})
-        .select(*keys, F.explode(F.split("line", " ")).alias("word"))
-        .select(*keys, F.xxhash64("word").alias("hash"))
+    # The generator keeps later filters from splitting the line again.
+    lines = lines.select("id", "doc_digest", "pos", F.explode(F.array(words_of(F.col("col")))).alias("words"))
+    lines = lines.where("size(words) > 0").withColumn("line", F.concat_ws(" ", "words"))
+    voters = F.when(F.size("words") > LONG_LINE_WORDS, F.array_distinct("words")).otherwise(F.col("words"))
+    lines = lines.withColumns({"digest": F.xxhash64("line"), "length": F.length("line"), "words": voters})
+    signed = _simhash(lines, ["id", "doc_digest", "pos", "digest", "length"])
+    place = "struct(struct(id, doc_digest AS digest) AS doc, pos AS number) AS place"
+    return signed.selectExpr(place, "digest", "length", "signature")
+
+
+def _simhash(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """The `keys` and the `signature` of each row's `words`, all in generated code.
+
+    Votes are added several to a long: those of eight words in lanes of a byte, and these sums in lanes of 32 bits,
+    which no line can overflow. The sign of each lane is one bit of the signature.
+    """
+    eight = range(8)
+    byte_lanes, half_lanes = 0x0101010101010101, 0x0000000100000001
+    chunks = lines.selectExpr(*keys, "words", "explode(sequence(0, size(words) - 1, 8)) AS at")
+    words = chunks.selectExpr(*keys, *[f"coalesce(get(words, at | {i}), '') AS word_{i}" for i in eight])
+    hashed = words.selectExpr(
+        *keys,
+        *[f"xxhash64(word_{i}) AS hash_{i}" for i in eight],
+        *[f"bigint(least(octet_length(word_{i}), {MAX_WEIGHT})) AS weight_{i}" for i in eight],
     )
-    # Each sum counts the votes for two bits, one in each half of a long. No line has enough words to overflow it.
-    halves = range(SIGNATURE_BITS // 2)
-    votes = [F.expr(f"sum(shiftright(hash, {bit}) & {2**32 + 1}) AS votes_{bit}") for bit in halves]
-    majorities = [
-        f"shiftleft(IF(2 * (votes_{bit} & {2**32 - 1}) > words, 1L, 0L)"
-        f" | IF(2 * shiftright(votes_{bit}, 32) > words, {2**32}, 0L), {bit})"
-        for bit in halves
-    ]
-    return (
-        words.groupBy(*keys)
-        .agg(F.count("*").alias("words"), *votes)
-        .selectExpr(
-            "struct(struct(id, doc_digest AS digest) AS doc, pos AS number) AS place",
-            "digest",
-            "length",
-            f"{' | '.join(majorities)} AS signature",
-        )
+    ayes = [" + ".join(f"(shiftright(hash_{i}, {bit}) & {byte_lanes}) * weight_{i}" for i in eight) for bit in eight]
+    counted = hashed.selectExpr(
+        *keys,
+        *[f"{total} AS ayes_{bit}" for bit, total in enumerate(ayes)],
+        f"({' + '.join(f'weight_{i}' for i in eight)}) * {half_lanes} AS cast_votes",
     )
+    leads = [
+        F.expr(f"sum(shiftleft(shiftright(ayes_{bit}, {8 * byte}) & {255 * half_lanes}, 1) - cast_votes)")
+        for byte in range(4)
+        for bit in eight
+    ]
+    signs = [F.shiftleft(F.shiftright(lead, 31).bitwiseAND(half_lanes), bit) for bit, lead in enumerate(leads)]
+    return counted.groupBy(*keys).agg(reduce(lambda a, b: a.bitwiseOR(b), signs).alias("signature"))
 
 
 def _confirm(workspace: Workspace, similarity: LineSimilarity, texts: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -127,7 +144,7 @@ def _confirm(workspace: Workspace, similarity: LineSimilarity, texts: DataFrame,
     wanted = matched(texts, places.groupBy("doc").agg(F.collect_set("number").alias("numbers")), "doc")
     split = wanted.select("doc", "numbers", F.split("text", "\n").alias("lines"))
     lines = split.select("doc", "lines", F.explode("numbers").alias("number")).select(
-        *named(node=F.struct("doc", "number"), text=normalised(F.get("lines", F.col("number"))))
+        *named(node=F.struct("doc", "number"), text=F.concat_ws(" ", words_of(F.get("lines", F.col("number")))))
     )
     both = with_both_texts(pairs, workspace.store(lines.distinct()).frame)
     both = both.withColumn("allowed", similarity.allowed_edits(F.length("src_text"), F.length("dst_text")).cast("int"))
