@@ -6,8 +6,9 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -115,6 +116,14 @@ def map_batches(frame: DataFrame, function: Callable[[pa.RecordBatch], Columns],
     return map_partitions(frame, lambda batches: map(function, batches), schema)
 
 
+def map_groups(groups: GroupedData | PandasCogroupedOps, function: Callable[..., Columns], schema: str) -> DataFrame:
+    """Turn each group's table, or each cogroup's two, into columns. The caller must bound the size of a group."""
+    make = batch_maker(schema)
+    if isinstance(groups, GroupedData):
+        return groups.applyInArrow(lambda table: pa.table(make(function(table))), schema)
+    return groups.applyInArrow(lambda left, right: pa.table(make(function(left, right))), schema)
+
+
 def with_text_results(documents: DataFrame, function: Callable[[str], tuple], schema: str) -> DataFrame:
     """Add the columns of `schema`, which `function` works out from each text alone. Nothing is shuffled."""
     tune(documents.sparkSession)
