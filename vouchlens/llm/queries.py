@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchlens.llm.corpus import read_table
+from vouchlens.llm import kneser_ney
+from vouchlens.llm.corpus import read_table, text_or_empty
+from vouchlens.llm.decontamination import find_leaks
 from vouchlens.llm.language import identify_language, learn_profiles
 from vouchlens.llm.line_dedup import dedup_lines
 from vouchlens.llm.near_duplicates import find_near_duplicates
+from vouchlens.llm.packing import pack_documents
 from vouchlens.llm.personal_data import find_personal_data
+from vouchlens.llm.quality import classify_quality, trusted_documents
+from vouchlens.llm.repeats import remove_repeats
 
 # The kinds of personal data that are reported whatever their context.
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -50,6 +55,38 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", "held_out", "lang_pred", "score", "margin")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in strings of 200 bytes that occur twice, and a digest of the rest."""
+    size = F.octet_length(text_or_empty()).cast("long")
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of all well-labelled documents, and whether it is low enough."""
+    documents = read_table(spark, data_dir, "documents")
+    model = kneser_ney.train(trusted_documents(documents, read_table(spark, data_dir, "labels")))
+    return classify_quality(documents, model).select("doc_id", "lang", "n_tokens", "perplexity", "max_perplexity", "kept")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens, with a checksum of its ids."""
+    pieces = pack_documents(read_table(spark, data_dir, "documents"))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a copy of a benchmark item, and how close its best copy is."""
+    judged = find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return judged.select("doc_id", "contaminated", "score", "n_items", "item_id")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, and whether it is the one that stays."""
     found = find_near_duplicates(read_table(spark, data_dir, "documents"))
