@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vouchlens.llm import hashing
-from vouchlens.llm.corpus import Columns, attach, keyed_texts, map_batches, steps, type_of
+from vouchlens.llm.corpus import Columns, attach, document_key, keyed_texts, map_batches, steps, type_of, unused_name
 from vouchlens.llm.hashing import Ragged
 from vouchlens.llm.linking import linked_groups, shared_buckets, with_both_texts
 from vouchlens.operators.frames import named
@@ -50,6 +50,21 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     64-bit hashes. A document is kept if its id is its component's, so repeats of a kept row are all kept, and a row
     without an id is kept only if nothing in its group has one.
     """
+    return attach(documents, _groups(documents, similarity).drop("is_first"))
+
+
+def one_of_each_group(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Exactly one row of each group of near duplicates, with the group's smallest id.
+
+    Where several rows have that id, their texts decide in a fixed order. Of rows equal in both, any one stays.
+    """
+    key = unused_name(documents, "doc")
+    firsts = _groups(documents, similarity).where("is_first").select(F.col("doc").alias(key))
+    once = documents.withColumn(key, document_key()).dropDuplicates([key])
+    return once.join(firsts, key, "left_semi").drop(key)
+
+
+def _groups(documents: DataFrame, similarity: Similarity) -> DataFrame:
     texts = keyed_texts(documents)
     with steps(documents.sparkSession) as workspace:
         schema = f"doc {type_of(texts, 'doc')}, size bigint, set_digest binary, buckets array<bigint>"
@@ -72,11 +87,11 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
         grouped = lookup(sets.selectExpr("set_digest", "first.doc AS node"), labels, "node")
         placed = lookup(sketches.frame.drop("buckets").distinct(), grouped, "set_digest")
         placed = workspace.store(placed.selectExpr("doc", "size", "coalesce(label, node, doc) AS label")).frame
-        smallest = placed.groupBy("label").agg(F.min("doc.id").alias("component_id"))
-        results = matched(placed, smallest, "label").selectExpr(
-            "doc", "size AS n_shingles", "component_id", "doc.id <=> component_id AS kept"
+        firsts = placed.groupBy("label").agg(F.min(F.struct(F.isnull("doc.id"), "doc"))["doc"].alias("first"))
+        results = matched(placed, firsts, "label").selectExpr(
+            "doc", "size AS n_shingles", "first.id AS component_id", "doc.id <=> first.id AS kept", "doc = first AS is_first"
         )
-        return attach(documents, workspace.keep(workspace.store(results)))
+        return workspace.keep(workspace.store(results))
 
 
 def fast_sketch(shingles: np.ndarray, size: int) -> np.ndarray:
