@@ -1,7 +1,7 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus. It uses Spark's own functions only.
 
 Normalised lines get a SimHash of their words (Charikar, 2002). Signatures are cut into blocks, and lines that agree
-on enough blocks meet in a join (Manku, Jain and Das Sarma, 2007). Edit distance confirms each link.
+on enough blocks meet in a join (Manku, Jain and Das Sarma, 2007). Edit distance over words confirms each link.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ SIGNATURE_BITS = 64
 MAX_WEIGHT = 8
 LONG_LINE_WORDS = 128
 
-# Edit distance costs the length times the distance allowed, so small allowances are tried first.
-TRIAL_DISTANCES = (16, 128, 1024)
+# Spark's edit distance costs the square of the length, so longer lines are first tried in pieces of so many words.
+PIECE_WORDS = 1000
 
 
 @dataclass(frozen=True)
@@ -33,7 +33,7 @@ class LineSimilarity:
 
     Two lines are compared if `equal_blocks` of their signatures' `blocks` are equal, and at most `max_bits` bits
     differ. By the pigeonhole principle, that includes all within `blocks - equal_blocks` bits. They are linked if
-    their edit distance leaves `min_percent` of the longer one unchanged.
+    inserting, deleting and replacing words turns one into the other and leaves `min_percent` of the longer one.
 
     The join key has `64 * equal_blocks / blocks` bits, and should have about as many values as there are distinct
     lines. Raise both numbers together for a larger corpus: 3 of 6 serve 10^10 lines, and 5 of 8 serve 10^12.
@@ -42,7 +42,7 @@ class LineSimilarity:
     blocks: int = 5
     equal_blocks: int = 2
     max_bits: int = 12
-    min_percent: int = 90
+    min_percent: int = 80
 
     def masks(self) -> list[int]:
         """For each choice of blocks, their bits as a signed long."""
@@ -87,7 +87,7 @@ def dedup_lines(documents: DataFrame, similarity: LineSimilarity = LineSimilarit
 
 
 def words_of(line: Column) -> Column:
-    """The line's runs of letters, marks, digits and underscores, in lower case. Spaces join them to its normal form."""
+    """The line's runs of letters, marks, digits and underscores, in lower case. They are its normal form."""
     return F.array_remove(F.split(F.lower(line), r"\P{javaUnicodeIdentifierPart}"), "")
 
 
@@ -100,9 +100,9 @@ def line_signatures(texts: DataFrame) -> DataFrame:
     lines = texts.select("doc.id", F.col("doc.digest").alias("doc_digest"), F.posexplode(F.split("text", "\n")))
     # The generator keeps later filters from splitting the line again.
     lines = lines.select("id", "doc_digest", "pos", F.explode(F.array(words_of(F.col("col")))).alias("words"))
-    lines = lines.where("size(words) > 0").withColumn("line", F.concat_ws(" ", "words"))
+    lines = lines.where("size(words) > 0")
     voters = F.when(F.size("words") > LONG_LINE_WORDS, F.array_distinct("words")).otherwise(F.col("words"))
-    lines = lines.withColumns({"digest": F.xxhash64("line"), "length": F.length("line"), "words": voters})
+    lines = lines.withColumns({"digest": F.xxhash64("words"), "length": F.size("words"), "words": voters})
     signed = _simhash(lines, ["id", "doc_digest", "pos", "digest", "length"])
     place = "struct(struct(id, doc_digest AS digest) AS doc, pos AS number) AS place"
     return signed.selectExpr(place, "digest", "length", "signature")
@@ -144,12 +144,29 @@ def _confirm(workspace: Workspace, similarity: LineSimilarity, texts: DataFrame,
     wanted = matched(texts, places.groupBy("doc").agg(F.collect_set("number").alias("numbers")), "doc")
     split = wanted.select("doc", "numbers", F.split("text", "\n").alias("lines"))
     lines = split.select("doc", "lines", F.explode("numbers").alias("number")).select(
-        *named(node=F.struct("doc", "number"), text=F.concat_ws(" ", words_of(F.get("lines", F.col("number")))))
+        *named(node=F.struct("doc", "number"), text=_as_symbols(words_of(F.get("lines", F.col("number")))))
     )
     both = with_both_texts(pairs, workspace.store(lines.distinct()).frame)
-    both = both.withColumn("allowed", similarity.allowed_edits(F.length("src_text"), F.length("dst_text")).cast("int"))
-    trials = [f"(allowed > {edits} AND levenshtein(src_text, dst_text, {edits}) >= 0)" for edits in TRIAL_DISTANCES]
-    return both.where(" OR ".join([*trials, "levenshtein(src_text, dst_text, allowed) >= 0"])).select("src", "dst")
+    src, dst = F.col("src_text"), F.col("dst_text")
+    allowed = similarity.allowed_edits(F.length(src), F.length(dst)).cast("int")
+    pieces = F.ceil(F.length(src) / PIECE_WORDS)
+
+    def piece(text: Column, number: Column) -> Column:
+        size = F.ceil(F.length(text) / pieces)
+        return F.substring(text, (number * size + 1).cast("int"), size.cast("int"))
+
+    # The distances of the pieces add up to at least that of the whole, so this only ever saves the exact test.
+    by_pieces = F.aggregate(
+        F.sequence(F.lit(0), pieces - 1), F.lit(0), lambda total, n: total + F.levenshtein(piece(src, n), piece(dst, n))
+    )
+    is_close = ((pieces > 1) & (by_pieces <= allowed)) | (F.call_function("levenshtein", src, dst, allowed) >= 0)
+    return both.where(is_close).select("src", "dst")
+
+
+def _as_symbols(words: Column) -> Column:
+    """One character for each word: a hash picks it from the 2^20 code points above the basic plane."""
+    points = F.transform(words, lambda word: F.lpad(F.hex(F.hash(word).bitwiseAND(2**20 - 1) + 2**16), 8, "0"))
+    return F.decode(F.unhex(F.array_join(points, "")), "UTF-32")
 
 
 def _without_lines(documents: DataFrame) -> DataFrame:
