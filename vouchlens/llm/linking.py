@@ -65,7 +65,7 @@ def linked_groups(
         return labels
     rest = undecided.frame
     if sharpen:
-        traits = sharpen(rest.select("node", "label").distinct())
+        traits = sharpen(rest.select("node", "traits", "label").distinct())
         rest = workspace.store(matched(rest.drop("traits"), traits, "node")).frame
     bridges = confirmed(_pairs_across_groups(rest, may_link))
     if not bridges.rows:

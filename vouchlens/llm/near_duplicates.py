@@ -19,10 +19,12 @@ from vouchlens.llm import hashing
 from vouchlens.llm.corpus import Columns, attach, document_key, keyed_texts, map_batches, steps, type_of, unused_name
 from vouchlens.llm.hashing import Ragged
 from vouchlens.llm.linking import linked_groups, shared_buckets, with_both_texts
-from vouchlens.operators.frames import named
 from vouchlens.operators.lookup import having_match, lookup, matched
 from vouchlens.sources.scratch import Workspace
 
+# The size of a set's parity bitmap, in longs.
+PARITY_LONGS = 16
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -41,6 +43,17 @@ class Similarity:
         """Whether sets of these sizes with so many shingles in common are linked. Takes numbers or columns."""
         return 100 * common >= self.min_percent * (first_size + second_size - common)
 
+    def may_link(self, first: Column, second: Column) -> Column:
+        """Whether two sets' traits leave room for a link.
+
+        Each bit in which their parity bitmaps differ stands for a shingle that only one of them has (Sandes, Teodoro
+        and Melo, 2017). Neither can share more than its `shareable` shingles.
+        """
+        sizes = first["size"], second["size"]
+        differing = sum(F.bit_count(first["parity"][i].bitwiseXOR(second["parity"][i])) for i in range(PARITY_LONGS))
+        by_shareable = self.holds(F.least(first["shareable"], second["shareable"]), *sizes)
+        return by_shareable & self.holds(F.shiftright(sum(sizes) - differing, 1), *sizes)
+
 
 def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Add `n_shingles`, `component_id` (the smallest id that links lead to, its own included) and `kept`.
@@ -67,11 +80,14 @@ def one_of_each_group(documents: DataFrame, similarity: Similarity = Similarity(
 def _groups(documents: DataFrame, similarity: Similarity) -> DataFrame:
     texts = keyed_texts(documents)
     with steps(documents.sparkSession) as workspace:
-        schema = f"doc {type_of(texts, 'doc')}, size bigint, set_digest binary, buckets array<bigint>"
-        sketches = workspace.store(map_batches(texts, partial(_sketch_batch, similarity), schema))
-        sets = sketches.frame.where("size > 0").groupBy("set_digest")
-        sets = workspace.store(sets.agg(F.min(F.struct("doc", "size", "buckets")).alias("first"))).frame
-        items = sets.select(*named(node=F.col("first.doc"), traits=_traits("first.size", "first.size")), "first.buckets")
+        fields = "size bigint, set_digest binary, parity array<bigint>, buckets array<bigint>"
+        schema = f"doc {type_of(texts, 'doc')}, {fields}"
+        sketches = workspace.store(map_batches(texts, partial(_sketch_batch, similarity), schema)).frame
+        first = F.min(F.struct("doc", "size", "parity", "buckets")).alias("first")
+        sets = workspace.store(sketches.where("size > 0").groupBy("set_digest").agg(first)).frame
+        items = sets.select("first.*").selectExpr(
+            "doc AS node", "struct(size, size AS shareable, parity) AS traits", "buckets"
+        )
         members = shared_buckets(workspace, items)
 
         involved = having_match(texts.withColumnRenamed("doc", "node"), members, "node")
@@ -79,17 +95,21 @@ def _groups(documents: DataFrame, similarity: Similarity) -> DataFrame:
         labels = linked_groups(
             workspace,
             members,
-            may_link=lambda a, b: similarity.holds(F.least(a["shareable"], b["shareable"]), a["size"], b["size"]),
+            may_link=similarity.may_link,
             confirm=partial(_confirm, similarity, involved),
             sharpen=partial(_count_shareable, workspace, similarity, involved),
         )
 
         grouped = lookup(sets.selectExpr("set_digest", "first.doc AS node"), labels, "node")
-        placed = lookup(sketches.frame.drop("buckets").distinct(), grouped, "set_digest")
+        placed = lookup(sketches.select("doc", "size", "set_digest").distinct(), grouped, "set_digest")
         placed = workspace.store(placed.selectExpr("doc", "size", "coalesce(label, node, doc) AS label")).frame
         firsts = placed.groupBy("label").agg(F.min(F.struct(F.isnull("doc.id"), "doc"))["doc"].alias("first"))
         results = matched(placed, firsts, "label").selectExpr(
-            "doc", "size AS n_shingles", "first.id AS component_id", "doc.id <=> first.id AS kept", "doc = first AS is_first"
+            "doc",
+            "size AS n_shingles",
+            "first.id AS component_id",
+            "doc.id <=> first.id AS kept",
+            "doc = first AS is_first",
         )
         return workspace.keep(workspace.store(results))
 
@@ -138,12 +158,14 @@ def _sketch_batch(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
     sketches = [fast_sketch(each, similarity.bands * similarity.band_size) for each in sets if len(each)]
     bands = np.array(sketches, np.uint64).reshape(-1, similarity.band_size)
     buckets = Ragged(hashing.chain(bands.T, len(bands)), hashing.bounds_of((sizes > 0) * similarity.bands))
-    return batch["doc"], sizes, [xxhash.xxh3_128_digest(each.tobytes()) for each in sets], buckets.to_arrow()
+    digests = [xxhash.xxh3_128_digest(each.tobytes()) for each in sets]
+    return batch["doc"], sizes, digests, [_parity(each) for each in sets], buckets.to_arrow()
 
 
-def _traits(size: str, shareable: str) -> Column:
-    """A set's size, and an upper bound on what it has in common with any set that it may yet be compared with."""
-    return F.struct(*named(size=F.col(size), shareable=F.col(shareable)))
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """For each bit, whether an odd number of the shingles hash to it."""
+    bits = 64 * PARITY_LONGS
+    return np.packbits(np.bincount(shingles.view(np.int64) % bits, minlength=bits) & 1).view(np.int64)
 
 
 def _confirm(similarity: Similarity, texts: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -166,16 +188,13 @@ def _count_shareable(workspace: Workspace, similarity: Similarity, texts: DataFr
 
     def shingles(batch: pa.RecordBatch) -> Columns:
         sets = _shingle_sets(batch["text"], similarity.shingle_words)
-        rows = Ragged(np.concatenate(sets), hashing.bounds_of([len(each) for each in sets]))
-        return batch["node"], batch["group"], rows.to_arrow()
-
-    undecided = matched(texts, nodes, "node").select("node", F.xxhash64("label").alias("group"), "text")
-    schema = f"node {type_of(texts, 'node')}, group bigint, shingles array<bigint>"
-    sets = workspace.store(map_batches(undecided, shingles, schema))
-    handled = sets.frame.withColumn("handle", F.xxhash64("node"))
-    held = handled.select("handle", "group", F.explode("shingles").alias("shingle"))
+        return *batch.drop_columns("text").columns, [each.view(np.int64) for each in sets]
+
+    undecided = matched(texts, nodes, "node").select("node", "traits", F.xxhash64("label").alias("group"), "text")
+    schema = f"node {type_of(nodes, 'node')}, traits {type_of(nodes, 'traits')}, group bigint, shingles array<bigint>"
+    sets = workspace.store(map_batches(undecided, shingles, schema)).frame.withColumn("handle", F.xxhash64("node"))
+    held = sets.select("handle", "group", F.explode("shingles").alias("shingle"))
     spread = held.groupBy("shingle").agg((F.min("group") != F.max("group")).alias("is_shared")).where("is_shared")
-    counts = matched(held, spread, "shingle").groupBy("handle").count()
-    bounded = handled.select("handle", "node", F.size("shingles").cast("long").alias("size")).join(counts, "handle")
-    possible = bounded.where(similarity.holds(F.col("count"), F.col("size"), F.col("count")))
-    return workspace.store(possible.select("node", _traits("size", "count").alias("traits")), replacing=sets).frame
+    bounded = sets.join(matched(held, spread, "shingle").groupBy("handle").count(), "handle")
+    possible = bounded.where(similarity.holds(F.col("count"), F.col("traits.size"), F.col("count")))
+    return possible.select("node", F.col("traits").withField("shareable", F.col("count")).alias("traits"))
