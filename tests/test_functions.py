@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta, timezone
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,7 +32,8 @@ READINGS = {
         **dict.fromkeys(["2147483648", "7 days", "#2", "1e3", ".5", "٣", "7\n"]),
     },
     parsing.read_leading_integer: {"7 days": 7, "  -2x": -2, "3.5": 3, "free 7": None, "99999999999 days": None},
-    parsing.read_number: {"3.50": Decimal("3.5"), "9007199254740993": Decimal(2**53 + 1), "NaN": None},
+    parsing.read_number: {"3.50": 3.5, " -2 ": -2, "NaN": None, "1e3": None},
+    parsing.read_serial: {" 2.0 ": 2, "7.9": 7, "9007199254740993.0": 2**53 + 1, str(2**63): None, "1e3": None},
     parsing.read_flag: {"TRUE": True, " y ": True, "1": True, "No": False, "f": False, "2": None, "\ty": None},
     text.present: {" ": " ", "NULL": "NULL", "null ": "null "},
 }

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pytest
+
+from tests import tables
 from tests.comparison import assert_same_rows, by_key
+from vouchlens.functions.numbers import SORTABLE, number_text, read_exact_number
 from vouchlens.operators.frames import literal_rows
 from vouchlens.operators.inference import infer_types
 from vouchlens.operators.profile import profile_tables
-from vouchlens.plans.steps import csv_scan_inferred
+from vouchlens.plans.profiling import profile_approx, profile_catalog
+from vouchlens.plans.steps import csv_scan_inferred, profile_min_max, profile_union
 from vouchlens.sources.catalog import typed_table
-from vouchlens.sources.schema import MEMBER_LOGS
+from vouchlens.sources.schema import MEMBER_LOGS, REWARDS
 
 FIGURES = ("data_type", "null_count", "distinct_count", "min_value", "max_value")
 
@@ -40,6 +45,25 @@ def test_every_type_is_counted_and_ordered_as_itself(spark):
     assert profile["clock"]["max_time"] == datetime(2024, 3, 10, 2, 30)
 
 
+def test_exact_numbers_sort_by_value_and_print_in_their_shortest_form(spark):
+    ascending = ["-" + "9" * 40, "-10", "-9.5", "-9", "-0.11", "-0.1", "0", "0.0000000000000000001", "0.1", "9", "10"]
+    frame = literal_rows(spark, [(text,) for text in [*ascending, " -0.0 ", "+010.00", "7 days", None]], "text string")
+    numbers = frame.select(read_exact_number("text")[SORTABLE].alias("key")).distinct().orderBy("key")
+    assert [row[0] for row in numbers.select(number_text(numbers.key)).collect()] == [None, *ascending]
+
+
+@pytest.mark.parametrize("query", [profile_catalog, profile_union, profile_min_max, profile_approx])
+def test_numbers_of_any_length_are_counted_and_ordered_exactly(spark, tmp_path, query):
+    tiny, huge = "0." + "0" * 18, "1234567890" * 4
+    values = [
+        "5", "5.0", "123456789012345678901", huge, f"{huge}.5", f"{tiny}1", f"{tiny}2", f"-{tiny}1", "-0.0", "0", "x"
+    ]
+    data_dir = tables.write_tables(tmp_path, {REWARDS: [{"reward_value": value} for value in values]})
+    figures = query(spark, data_dir).where("column_name = 'reward_value'").first().asDict()
+    expected = {"null_count": 1, "distinct_count": 8, "min_value": f"-{tiny}1", "max_value": f"{huge}.5"}
+    assert all(figures[name] == expected[name] for name in figures.keys() & expected.keys())
+
+
 def test_an_empty_table_still_has_a_row_per_column(spark):
     profile = by_key(profile_tables({"t": literal_rows(spark, [], "a int, b string")}), "column_no")
     assert [(row["column_name"], row["total_rows"], row["max_value"]) for row in profile.values()] == [

@@ -24,8 +24,9 @@ OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
 TRUE_WORDS = ("true", "t", "yes", "y", "1")
 FALSE_WORDS = ("false", "f", "no", "n", "0")
 
-# Holds every 64-bit integer, and fractions of up to 18 digits, without error.
-EXACT_NUMBER = "decimal(38,18)"
+# The written forms of an integer, which is captured without its fraction, and of a number.
+INTEGER = r"\A *([+-]?\d+)(?:\.\d+)? *\z"
+NUMBER = r"\A *([+-]?\d+(?:\.\d+)?) *\z"
 
 
 def read_time(name: str) -> Column:
@@ -42,7 +43,13 @@ def read_time(name: str) -> Column:
 
 def read_integer(name: str) -> Column:
     """A 32-bit integer. A fraction is cut off, so `3.5` is 3."""
-    return _extract(name, r"\A *([+-]?\d+)(?:\.\d+)? *\z", "int")
+    return _extract(name, INTEGER, "int")
+
+
+def read_serial(name: str) -> Column:
+    """A 64-bit id from text or from a typed column. A fraction is cut off without losing a digit."""
+    is_text = F.typeof(F.expr(quoted(name))) == "string"
+    return F.when(is_text, _extract(name, INTEGER, "bigint")).otherwise(F.expr(f"try_cast({quoted(name)} AS bigint)"))
 
 
 def read_leading_integer(name: str) -> Column:
@@ -50,9 +57,9 @@ def read_leading_integer(name: str) -> Column:
     return _extract(name, r"\A *([+-]?\d+)", "int")
 
 
-def read_number(name: str, data_type: str = EXACT_NUMBER) -> Column:
-    """A plain decimal number with its fraction kept."""
-    return _extract(name, r"\A *([+-]?\d+(?:\.\d+)?) *\z", data_type)
+def read_number(name: str, data_type: str = "double") -> Column:
+    """A plain decimal number in one of Spark's types. `numbers.read_exact_number` keeps any number of digits."""
+    return _extract(name, NUMBER, data_type)
 
 
 def read_flag(name: str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vouchlens.functions.clock import readable_zone, wall_clock
-from vouchlens.functions.parsing import read_flag, read_integer, read_time
+from vouchlens.functions.parsing import read_flag, read_integer, read_serial, read_time
 from vouchlens.functions.text import column, non_empty, present
 from vouchlens.sources.schema import PARSED_KINDS, Kind, Table
 
@@ -16,7 +16,7 @@ from vouchlens.sources.schema import PARSED_KINDS, Kind, Table
 Reader = Callable[[str], Column]
 
 READERS: Mapping[Kind, Reader] = {
-    Kind.SERIAL: lambda name: column(name).try_cast("bigint"),
+    Kind.SERIAL: read_serial,
     Kind.TEXT: present,
     Kind.TIME: read_time,
     Kind.INTEGER: read_integer,

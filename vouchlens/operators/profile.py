@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from vouchlens.functions.clock import utc_clock
 from vouchlens.functions.logic import any_of, or_zero
+from vouchlens.functions.numbers import SORTABLE, is_exact_number, number_text
 from vouchlens.functions.text import column
 from vouchlens.operators.frames import literal_rows, named, union_all
 
@@ -23,11 +24,12 @@ SKETCH_PRECISION = 14
 
 _FLOATS = (T.FloatType, T.DoubleType)
 _TIMES = (T.TimestampType, T.TimestampNTZType, T.DateType)
+_ENDS = {"min": F.min, "max": F.max}
 
 
 def type_family(data_type: T.DataType) -> str:
     """One of `numeric`, `timestamp`, `boolean` and `string`."""
-    if isinstance(data_type, T.NumericType):
+    if isinstance(data_type, T.NumericType) or is_exact_number(data_type):
         return "numeric"
     if isinstance(data_type, _TIMES):
         return "timestamp"
@@ -44,7 +46,10 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     storage_types = sorted({_storage_type(f.dataType) for frame in tables.values() for f in frame.schema})
     slots = {storage: f"value_{index}" for index, storage in enumerate(storage_types)}
-    blanks = {storage: F.lit(None).cast(storage).alias(slot) for storage, slot in slots.items()}
+    blanks = {
+        storage: F.lit(None).cast("string" if storage == SORTABLE else storage).alias(slot)
+        for storage, slot in slots.items()
+    }
 
     def cell(field: T.StructField) -> list[Column]:
         storage = _storage_type(field.dataType)
@@ -53,16 +58,41 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     values = _cells(tables, cell).groupBy("column_id", *slots.values()).count()
     has_value = any_of(F.isnotnull(slot) for slot in slots.values())
     ranged = {storage: slot for storage, slot in slots.items() if storage != "string"}
-    figures = values.groupBy("column_id").agg(
-        *named(
-            total_rows=F.sum("count"),
-            null_count=F.sum(F.when(~has_value, F.col("count"))),
-            distinct_count=F.count_if(has_value),
-        ),
-        *_range_end("min", {storage: F.min(slot) for storage, slot in ranged.items()}),
-        *_range_end("max", {storage: F.max(slot) for storage, slot in ranged.items()}),
+    counts = {"total_rows": F.col("count"), "null_count": F.when(~has_value, F.col("count"))}
+    counts["distinct_count"] = has_value.cast("long")
+    # The minimum of a text makes Spark sort its input, so all else is summed up first and exact numbers stay keys.
+    exact = [slots[SORTABLE]] if SORTABLE in slots else []
+    subtotals = values.groupBy("column_id", *exact).agg(
+        *[F.sum(count).alias(name) for name, count in counts.items()],
+        *[
+            (F.col(slot) if slot in exact else pick(slot)).alias(f"{end}_{slot}")
+            for end, pick in _ENDS.items()
+            for slot in ranged.values()
+        ],
     )
-    return _describe(tables, figures, ["total_rows", "null_count", "distinct_count"])
+    ends = [
+        _range_end(end, {storage: pick(f"{end}_{slot}") for storage, slot in ranged.items()})
+        for end, pick in _ENDS.items()
+    ]
+    figures = subtotals.groupBy("column_id").agg(*[F.sum(name).alias(name) for name in counts], *ends[0], *ends[1])
+    return _describe(tables, figures, list(counts))
+
+
+def summarize_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """As `profile_tables` without `distinct_count`, which leaves one plain aggregate per table."""
+    stacked, first_id = [], 0
+    for frame in tables.values():
+        rows = []
+        for number, field in enumerate(frame.schema, start=first_id):
+            storage, value = _storage_type(field.dataType), _stored_value(field)
+            ends = [
+                _range_end(end, {} if storage == "string" else {storage: pick(value)}) for end, pick in _ENDS.items()
+            ]
+            counts = named(column_id=F.lit(number), total_rows=F.count("*"), null_count=F.count("*") - F.count(value))
+            rows.append(F.struct(*counts, *ends[0], *ends[1]))
+        stacked.append(frame.agg(F.inline(F.array(*rows))))
+        first_id += len(rows)
+    return _describe(tables, union_all(stacked), [])
 
 
 def estimate_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -119,6 +149,8 @@ def _describe(tables: Mapping[str, DataFrame], figures: DataFrame, counts: list[
 
 def _storage_type(data_type: T.DataType) -> str:
     """A type that holds the values without loss and that many columns can share."""
+    if is_exact_number(data_type):
+        return SORTABLE
     if isinstance(data_type, T.IntegralType):
         return "bigint"
     if isinstance(data_type, _FLOATS):
@@ -130,6 +162,8 @@ def _storage_type(data_type: T.DataType) -> str:
 
 def _stored_value(field: T.StructField) -> Column:
     value = column(field.name)
+    if is_exact_number(field.dataType):
+        return value[SORTABLE]
     if isinstance(field.dataType, _FLOATS):
         return F.nanvl(value.cast("double"), F.lit(None))
     if isinstance(field.dataType, T.TimestampType):
@@ -141,6 +175,7 @@ def _stored_value(field: T.StructField) -> Column:
 
 def _range_end(end: str, by_type: Mapping[str, Column]) -> list[Column]:
     """One end of a column's range as a number, a time and text. At most one of `by_type` isn't null."""
+    by_type = {kind: number_text(value) if kind == SORTABLE else value for kind, value in by_type.items()}
     numbers = [v.cast("double") for kind, v in by_type.items() if kind not in ("timestamp_ntz", "boolean")]
     texts = [_as_text(value, kind) for kind, value in by_type.items()]
     return [

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vouchlens.functions.parsing import read_number
+from vouchlens.functions.numbers import read_exact_number
 from vouchlens.functions.text import present
 from vouchlens.operators.conform import conform
 from vouchlens.operators.profile import estimate_profile, profile_tables
@@ -32,10 +32,10 @@ PROFILE_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in PROFILE_
 
 
 def typed_for_profile(catalog: Catalog) -> dict[str, DataFrame]:
-    """The tables as the profile sees them: numbers keep their fractions, and `null` is missing everywhere."""
+    """The tables as the profile sees them: numbers keep all their digits, and `null` is missing everywhere."""
     typed = {}
     for table, raw in catalog.items():
-        readers = dict.fromkeys(table.columns_of(Kind.INTEGER), read_number)
+        readers = dict.fromkeys(table.columns_of(Kind.INTEGER), read_exact_number)
         readers.update(dict.fromkeys(table.columns_of(Kind.TEXT), present))
         typed[table.name] = conform(raw, table, readers=readers)
     return typed

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchlens.operators.frames import named, union_all
-from vouchlens.operators.profile import estimate_profile, profile_tables
+from vouchlens.operators.profile import summarize_tables
 from vouchlens.plans.profiling.job import PROFILE_COLUMNS, build_profile, typed_for_profile
 from vouchlens.sources.catalog import raw_catalog
 from vouchlens.sources.schema import EXPORT_TABLES, REFERRALS, Kind, Table
@@ -22,13 +22,13 @@ def profile_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_null_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing and unreadable values of each column."""
-    counts = estimate_profile(typed_for_profile(raw_catalog(spark, data_dir)))
+    counts = summarize_tables(typed_for_profile(raw_catalog(spark, data_dir)))
     return counts.select("table_name", "column_name", "null_count")
 
 
 def profile_data_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each column, and how many of its values have that type."""
-    counts = estimate_profile(typed_for_profile(raw_catalog(spark, data_dir)))
+    counts = summarize_tables(typed_for_profile(raw_catalog(spark, data_dir)))
     return counts.selectExpr("table_name", "column_name", "data_type", "total_rows - null_count AS typed_count")
 
 
@@ -41,7 +41,7 @@ def profile_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range of each number, time and flag column."""
     typed = typed_for_profile(raw_catalog(spark, data_dir))
     ranged = {table.name: typed[table.name].drop(*table.columns_of(Kind.TEXT)) for table in EXPORT_TABLES}
-    return profile_tables(ranged).select("table_name", "column_name", "min_value", "max_value")
+    return summarize_tables(ranged).select("table_name", "column_name", "min_value", "max_value")
 
 
 def profile_table(spark: SparkSession, data_dir: str, table: Table = REFERRALS) -> DataFrame:
