@@ -7,15 +7,15 @@ from itertools import product
 
 import pytest
 
-from tests.comparison import rows_of
+from tests.comparison import plan_of, rows_of
 from vouchlens.operators.frames import literal_rows
-from vouchlens.sources import csv_files
 from vouchlens.sources.csv_files import ExportError, export_as_csv, read_csv, read_export, write_csv
 from vouchlens.sources.filesystem import Files
 
 
-def test_every_short_string_of_awkward_characters_survives_the_trip(spark, tmp_path):
-    alphabet = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "a", "森", "\0", "\N{BYTE ORDER MARK}"]
+@pytest.mark.parametrize("line_breaks", ["\n\r", ""])
+def test_every_short_string_of_awkward_characters_survives_the_trip(spark, tmp_path, line_breaks):
+    alphabet = ['"', ",", "\\", *line_breaks, " ", "\t", "#", "a", "森", "\0", "\N{BYTE ORDER MARK}"]
     values = [None, "null", "x" * 100_000]
     values += ["".join(letters) for length in (1, 2, 3) for letters in product(alphabet, repeat=length)]
     original = literal_rows(spark, [(value, value, value) for value in values], "a string, b string, c string")
@@ -23,10 +23,8 @@ def test_every_short_string_of_awkward_characters_survives_the_trip(spark, tmp_p
     assert rows_of(read_csv(spark, str(tmp_path / "table.csv"), ["a", "b", "c"])) == rows_of(original)
 
 
-@pytest.mark.parametrize("files_to_open", [0, 100])
 @pytest.mark.parametrize("multi_line", [True, False])
-def test_each_file_is_bound_by_its_own_header(spark, tmp_path, monkeypatch, multi_line, files_to_open):
-    monkeypatch.setattr(csv_files, "MAX_FILES_TO_OPEN", files_to_open)
+def test_each_file_is_bound_by_its_own_header(spark, tmp_path, multi_line):
     (tmp_path / "plain.csv").write_bytes(b"a,b\n1,null\n")
     (tmp_path / "reordered [v2] 100%.csv").write_bytes(b'B,extra,"a"\n,x,2\n')
     (tmp_path / "windows.csv").write_bytes(b"\xef\xbb\xbfa,b\r\n3, y \r\n")
@@ -43,6 +41,20 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path, monkeypatch, mult
     ]
 
 
+def test_a_large_file_is_split_unless_one_of_its_values_spans_lines(session_with, tmp_path):
+    session = session_with({"spark.sql.files.maxPartitionBytes": "16k"})
+    lines = "a,b\n" + "".join(f'{number},"say ""hi"", {number}"\n' for number in range(5000))
+    expected = [(str(number), f'say "hi", {number}') for number in range(5000)]
+    (tmp_path / "plain.csv").write_text(lines)
+    plain = read_csv(session, str(tmp_path / "plain.csv"), ["a", "b"])
+    assert plain.selectExpr("spark_partition_id()").distinct().count() > 4 and rows_of(plain) == sorted(expected)
+
+    (tmp_path / "broken.csv").write_text(lines + 'last,"two\nlines"\n')
+    both = read_csv(session, str(tmp_path), ["a", "b"])
+    assert rows_of(both) == sorted([*expected, *expected, ("last", "two\nlines")])
+    assert plan_of(both).count("REBALANCE") == 1
+
+
 def test_an_absent_table_is_named(spark, tmp_path):
     with pytest.raises(ExportError, match="user_referrals.csv is absent"):
         read_export(spark, str(tmp_path))

@@ -7,7 +7,6 @@ spaces survive a trip through a file. Null is an empty field.
 from __future__ import annotations
 
 import csv
-from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 from urllib.parse import unquote
@@ -38,8 +37,9 @@ DIALECT = {
 MAX_ROWS_PER_FILE = 250_000
 MIN_ROWS_PER_FILE = 10_000
 
-# Up to this many files are opened directly for their headers. For more, a Spark job finds them.
-MAX_FILES_TO_OPEN = 2_000
+# A line that is a whole record: each field is quoted and closed, or has no quote at all.
+_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
+_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 _GLOB_ESCAPES = str.maketrans({character: "\\" + character for character in "\\*?[]{}"})
 
@@ -70,26 +70,30 @@ def read_csv(spark: SparkSession, path: str, columns: Sequence[str], multi_line:
     Spark binds all files by position to the header of one. Here each file is bound by its own header, and files
     with the same header share a scan.
 
-    Pass `multi_line=False` if no value holds a line break. Spark can then split one large file over tasks.
+    A first, parallel pass finds the headers, and the files in which a value holds a line break. Only those must be
+    parsed by one task each, and their rows are spread out at once. All other files are split over tasks. Pass
+    `multi_line=False` if no value holds a line break, and that pass reads only the start of each file.
     """
     if not Files(spark).exists(path):
         raise ExportError(f"The table at {path} is absent.")
-    layouts = defaultdict(list)
-    for uri, line in _header_lines(spark, path):
-        header = next(csv.reader([line.removeprefix(BYTE_ORDER_MARK).lower()]))
-        layouts[tuple(header)].append(unquote(uri))
+    files = _describe_files(spark, path, multi_line)
+    layouts = files.select("header", "spans_lines").distinct().collect()
     if not layouts:
         raise ExportError(f"The table at {path} has no header line.")
 
     scans = []
-    for header, paths in layouts.items():
+    for line, spans_lines in layouts:
+        header = next(csv.reader([line.removeprefix(BYTE_ORDER_MARK)]))
+        own = files.where((F.col("header") == line) & (F.col("spans_lines") == spans_lines))
         absent = [name for name in columns if name.lower() not in header]
         if absent:
-            raise ExportError(f"{paths[0]} lacks the column(s) {', '.join(absent)}.")
+            raise ExportError(f"{unquote(own.first().file_path)} lacks the column(s) {', '.join(absent)}.")
+        # Files are named one by one only if they differ, since that is how Spark's reader takes part of a folder.
+        sources = [unquote(file.file_path).translate(_GLOB_ESCAPES) for file in own.collect()] if layouts[1:] else path
         positions = ", ".join(f"field_{position} string" for position in range(len(header)))
-        sources = [path] if len(layouts) == 1 else [name.translate(_GLOB_ESCAPES) for name in paths]
         bound = [f"nullif(field_{header.index(name.lower())}, '') AS {quoted(name)}" for name in columns]
-        scans.append(_reader(spark, multi_line).schema(positions).csv(sources).selectExpr(*bound))
+        rows = _reader(spark, spans_lines).schema(positions).csv(sources).selectExpr(*bound)
+        scans.append(rows.hint("rebalance") if spans_lines else rows)
     return reduce(DataFrame.union, scans)
 
 
@@ -122,17 +126,18 @@ def export_as_csv(spark: SparkSession, data_dir: str, tables: Sequence[Table] =
     return folder
 
 
-def _header_lines(spark: SparkSession, path: str) -> list[tuple[str, str]]:
-    """The URI and first line of every file that has one."""
-    text = spark.read.text(path)
-    uris = text.inputFiles()
-    if len(uris) <= MAX_FILES_TO_OPEN:
-        lines = concurrently(spark, Files(spark).first_line, uris)
-        return [(uri, line) for uri, line in zip(uris, lines) if line is not None]
-    starts = text.where("_metadata.file_block_start = 0 AND trim(value) != ''").selectExpr(
-        "_metadata.file_path", "value", "monotonically_increasing_id() AS position"
+def _describe_files(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+    """The `file_path` of each file that isn't blank, its lower-cased `header`, and whether a record `spans_lines`."""
+    line, is_start = F.col("value"), F.col("_metadata.file_block_start") == 0
+    lines = spark.read.text(path).where(F.lit(multi_line) | is_start).where(F.trim(line) != "")
+    is_broken = F.lit(multi_line) & line.contains('"') & ~line.rlike(_WHOLE_RECORD)
+    # The number of a line within its task depends on the layout of the tasks, but the order that it gives doesn't.
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    marked = lines.select("_metadata.file_path", line, place.alias("place"), is_broken.alias("is_broken"))
+    # Beside a set, Spark finds the first line by hashing instead of sorting all lines.
+    return marked.groupBy("file_path").agg(
+        F.lower(F.min_by(line, "place")).alias("header"), F.array_max(F.collect_set("is_broken")).alias("spans_lines")
     )
-    return starts.groupBy("file_path").agg(F.min_by("value", "position")).collect()
 
 
 def _reader(spark: SparkSession, multi_line: bool) -> DataFrameReader:

@@ -1,13 +1,12 @@
 """The few file operations that Spark's readers and writers lack.
 
-They go through Hadoop, so they accept any path that Spark does. They handle names, headers and markers,
+They go through Hadoop, so they accept any path that Spark does. They handle names and markers,
 never a table's rows.
 """
 
 from __future__ import annotations
 
 import uuid
-from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -42,16 +41,6 @@ class Files:
         found = system.globStatus(target) or []
         return sorted(FileInfo(f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in found)
 
-    def first_line(self, uri: str) -> str | None:
-        """The first line that isn't blank, of a UTF-8 file that may be compressed."""
-        system, target = self._resolve(self._class("java.net.URI")(uri))
-        codecs = self._class("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._settings)
-        codec = codecs.getCodec(target)
-        stream = codec.createInputStream(system.open(target)) if codec else system.open(target)
-        text = self._class("java.io.InputStreamReader")(stream, "UTF-8")
-        with closing(self._class("java.io.BufferedReader")(text)) as reader:
-            return next((line for line in iter(reader.readLine, None) if line.strip()), None)
-
     def touch(self, path: str) -> None:
         """Create an empty marker file. Having no content, it can't be half written."""
         system, target = self._resolve(path)
