@@ -11,12 +11,13 @@ from tests.comparison import rows_of
 from vouchlens.operators import running as scans
 from vouchlens.operators.as_of import neighbours_in_time
 from vouchlens.operators.frames import literal_rows, union_all
+from vouchlens.operators.lookup import SLICE_ROWS_SETTING
 from vouchlens.operators.sessions import event_spans, merge_spans
 
 
 @pytest.fixture(params=[1, 7, 10_000], ids=["every row a slice", "small slices", "no slices"])
 def session(request, session_with):
-    return session_with({scans.SLICE_ROWS_SETTING: request.param})
+    return session_with({SLICE_ROWS_SETTING: request.param})
 
 
 def test_running_measures_do_not_depend_on_the_slices(session):

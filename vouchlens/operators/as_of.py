@@ -19,7 +19,7 @@ def neighbours_in_time(
     time: str,
     probe_id: str,
     fact_order: Sequence[str] = (),
-    store: Callable[[DataFrame], Stored] = materialize,
+    store: Callable[..., Stored] = materialize,
 ) -> DataFrame:
     """Give each probe the facts of its key that lie next to it in time.
 

@@ -18,7 +18,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vouchlens.functions.text import NULL_TEXT, quoted
+from vouchlens.functions.text import NULL_TEXT, column, quoted
 
 # A shared column name, several of them, or a mapping from the left side's names to the right side's.
 JoinKeys = str | Sequence[str] | Mapping[str, str]
@@ -26,6 +26,11 @@ JoinKeys = str | Sequence[str] | Mapping[str, str]
 # Over how many tasks rows with a missing key are spread.
 SALTS = 64
 
+# The session setting for the rows of one key that a task should handle, and how many keys a lookup can split.
+SLICE_ROWS_SETTING = "spark.vouchlens.sliceRows"
+DEFAULT_SLICE_ROWS = 100_000
+MAX_SPLIT_KEYS = 256
+
 
 def lookup(left: DataFrame, right: DataFrame, on: JoinKeys, spread_by: str | None = None) -> DataFrame:
     """Attach the right side's other columns, or nulls where nothing matches.
@@ -45,6 +50,38 @@ def lookup(left: DataFrame, right: DataFrame, on: JoinKeys, spread_by: str | Non
     return _join(salted, repeated, {ours: theirs, "_salt": "_salt"}, "left").drop("_salt")
 
 
+def lookup_all(left: DataFrame, right: DataFrame, on: JoinKeys, spread_by: str) -> DataFrame:
+    """As `lookup` on one text key, where a key may be hot on the right too. Spark can't split that side itself.
+
+    The right side's rows of its most frequent keys are salted, and left rows with such a key go to every salt that
+    has rows. Any key beyond `MAX_SPLIT_KEYS` holds under 0.4% of the rows, and is joined whole.
+    """
+    if _will_be_broadcast(right):
+        return lookup(left, right, on, spread_by)
+    [(ours, theirs)] = _pairs(on).items()
+    salt = F.pmod(F.hash(*map(column, right.columns)), F.lit(SALTS))
+    slices = right.where(column(theirs).isNotNull()).groupBy(theirs, salt.alias("salt")).count()
+    keys = slices.groupBy(theirs).agg(F.sum("count").alias("rows"), F.expr("bit_or(shiftleft(1L, salt)) AS salts"))
+    hottest = keys.where(F.col("rows") > slice_rows(right)).orderBy(F.desc("rows"), theirs).limit(MAX_SPLIT_KEYS)
+    hot = hottest.agg(F.map_from_entries(F.collect_list(F.struct(theirs, "salts")))).scalar()
+
+    used = F.filter(F.lit(list(range(SALTS))), lambda each: F.getbit("_salts", each) == 1)
+    is_absent = F.coalesce(column(ours) == NULL_TEXT, F.lit(True))
+    own = F.when(is_absent, F.pmod(F.hash(column(spread_by)), F.lit(SALTS))).otherwise(0)
+    left = left.withColumn("_salts", F.try_element_at(hot, column(ours)))
+    left = left.withColumn("_salt", F.explode(F.when(F.isnull("_salts"), F.array(own)).otherwise(used)))
+    unsplit = F.when(column(theirs) == NULL_TEXT, F.lit(list(range(SALTS)))).otherwise(F.lit([0]))
+    is_hot = F.isnotnull(F.try_element_at(hot, column(theirs)))
+    right = right.withColumn("_salt", F.when(is_hot, F.array(salt)).otherwise(unsplit))
+    right = right.withColumn("_salt", F.explode("_salt"))
+    return _join(left.drop("_salts"), right, {ours: theirs, "_salt": "_salt"}, "left").drop("_salt")
+
+
+def slice_rows(frame: DataFrame) -> int:
+    """The value of `SLICE_ROWS_SETTING` in the frame's session."""
+    return int(frame.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+
+
 def matched(left: DataFrame, right: DataFrame, on: JoinKeys) -> DataFrame:
     """As `lookup`, without the left rows that match nothing."""
     return _join(left, right, on, "inner")
@@ -68,6 +105,11 @@ def flag_match(
     return lookup(left, known, on, spread_by).withColumn(flag, F.isnotnull(flag))
 
 
+def _will_be_broadcast(frame: DataFrame) -> bool:
+    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _pairs(on: JoinKeys) -> Mapping[str, str]:
     if isinstance(on, Mapping):
         return on

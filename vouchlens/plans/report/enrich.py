@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from vouchlens.functions.clock import wall_clock
 from vouchlens.functions.text import title_case
 from vouchlens.operators.conform import localize
-from vouchlens.operators.frames import union_all
-from vouchlens.operators.lookup import having_match, lookup
+from vouchlens.operators.lookup import having_match, lookup, lookup_all
 from vouchlens.plans.report.history import current_rows
 from vouchlens.plans.report.readings import DEFAULT, Reading
 from vouchlens.plans.vocabulary import LEAD_SOURCE, SOURCE_CATEGORIES
@@ -134,17 +133,20 @@ class Link:
         return F.col("referral_source").eqNullSafe(self.source) if self.source else F.lit(True)
 
     def attach(self, referrals: DataFrame, prepared: DataFrame) -> DataFrame:
-        """Referrals that the link doesn't apply to go around the join, and so around its shuffle."""
-        on = {self.via: self.table.key}
-        if self.source:
-            linked = lookup(referrals.where(self.applies()), prepared, on)
-            return union_all([linked, referrals.where(~self.applies())])
-        return lookup(referrals, prepared, on, spread_by="referral_id" if self.often_missing else None)
+        """Attach the prepared table with the join that suits its key."""
+        key = self.table.key
+        if self.via == REFERRALS.key:
+            # Both sides are unique, so no key is hot, and a plain join reuses the shuffle that reduced the history.
+            return referrals.join(prepared.withColumnRenamed(key, self.via), self.via, "left")
+        if self.table is PAYMENTS:
+            return lookup_all(referrals, prepared, {self.via: key}, spread_by=REFERRALS.key)
+        keyed = referrals.withColumn("_link", F.when(self.applies(), F.col(self.via)))
+        return lookup(keyed, prepared, {"_link": key}, REFERRALS.key if self.often_missing else None).drop("_link")
 
 
 # Links that add few bytes come first, because every later shuffle carries what the earlier joins attached.
 LINKS = (
-    Link("lead", LEAD_LOGS, "referee_id", _leads, source=LEAD_SOURCE),
+    Link("lead", LEAD_LOGS, "referee_id", _leads, source=LEAD_SOURCE, often_missing=True),
     Link("log", REWARD_LOGS, "referral_id", _logs),
     Link("transaction", PAYMENTS, "transaction_id", clean_payments, often_missing=True),
     Link("referrer", MEMBER_LOGS, "referrer_id", _referrers, often_missing=True),
@@ -197,28 +199,30 @@ def with_source_category(referrals: DataFrame) -> DataFrame:
 def enrich(raw_referrals: DataFrame, lookups: Mapping[Table, DataFrame], reading: Reading = DEFAULT) -> DataFrame:
     """`ENRICHED_COLUMNS`, along with the instants and zones behind their wall clocks.
 
-    Leads only give the source category and a fallback zone, and can be left out where neither is wanted.
+    Any lookup can be left out, along with the columns that need it. Without the referrers, times stay instants.
     """
     joined = attach_lookups(reading.conform(raw_referrals, REFERRALS), lookups)
+    joined = joined.withColumn("referee_name", title_case("referee_name"))
     if LEAD_LOGS in lookups:
         joined = with_source_category(joined)
+    return in_report_zone(joined, reading) if MEMBER_LOGS in lookups else joined
+
+
+def in_report_zone(joined: DataFrame, reading: Reading) -> DataFrame:
+    """Show the times that have no zone of their own in the `report_zone`, and keep the `referral_instant`."""
     fallbacks = ["transaction_zone", "lead_zone", F.lit("UTC")] if reading.fallback_zones else []
     zoned = joined.withColumns(
-        {
-            "referee_name": title_case("referee_name"),
-            "referral_instant": F.col("referral_at"),
-            "report_zone": F.coalesce("referrer_zone", *fallbacks),
-        }
+        {"referral_instant": F.col("referral_at"), "report_zone": F.coalesce("referrer_zone", *fallbacks)}
     )
     zone = F.col("report_zone")
-    clocks = {name: wall_clock(name, zone) for name in REFERRER_SIDE_TIMES}
-    if reading.granted_only:
+    clocks = {name: wall_clock(name, zone) for name in zoned.columns if name in REFERRER_SIDE_TIMES}
+    if reading.granted_only and "reward_granted_at" in clocks:
         clocks["reward_granted_at"] = F.when(F.col("is_reward_granted"), clocks["reward_granted_at"])
     return zoned.withColumns(clocks)
 
 
 def enrich_catalog(catalog: Catalog, reading: Reading = DEFAULT) -> DataFrame:
-    """`enrich` over the seven tables of one export."""
+    """`enrich` over the referrals and whichever other tables of an export the catalog holds."""
     return enrich(catalog[REFERRALS], prepare_lookups(catalog, reading), reading)
 
 
@@ -237,6 +241,11 @@ def linked_referrals(spark: SparkSession, data_dir: str, *tables: Table) -> Data
     return attach_lookups(DEFAULT.conform(catalog[REFERRALS], REFERRALS), prepare_lookups(catalog))
 
 
+def attached_log_ids(catalog: Catalog) -> DataFrame:
+    """Each referral with the ids of the reward log, lead row and member snapshot that the report attaches to it."""
+    return enrich_catalog(catalog).select("referral_id", "referral_details_id", "lead_log_id", "user_log_id")
+
+
 def enrich_referrals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide record per referral and matching payment, in local time."""
     return load_enriched(spark, data_dir, with_category=True).select(*ENRICHED_COLUMNS)

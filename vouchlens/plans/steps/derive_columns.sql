@@ -1 +1 @@
-SELECT referral_id, referral_source, referral_source_category, referee_name FROM @enrich_referrals
+SELECT DISTINCT referral_id, referral_source, referral_source_category, referee_name FROM @enrich_referrals

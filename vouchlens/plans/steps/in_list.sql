@@ -1,2 +1,2 @@
-SELECT referral_id, referral_status, referral_status IN ('Menunggu', 'Tidak Berhasil') AS is_pending_or_failed
+SELECT DISTINCT referral_id, referral_status, referral_status IN ('Menunggu', 'Tidak Berhasil') AS is_pending_or_failed
 FROM @enrich_referrals

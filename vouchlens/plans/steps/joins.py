@@ -11,7 +11,7 @@ from vouchlens.operators.frames import union_all
 from vouchlens.plans.report.enrich import (
     PAYMENT_LABELS,
     REFERRER_SIDE_TIMES,
-    enrich_referrals,
+    enrich_catalog,
     linked_referrals,
     with_source_category,
 )
@@ -19,7 +19,7 @@ from vouchlens.plans.report.history import DECIDING_TIME, load_current_rows
 from vouchlens.plans.report.job import build_report
 from vouchlens.plans.vocabulary import DEFAULT_AS_OF
 from vouchlens.sources.catalog import raw_catalog
-from vouchlens.sources.schema import LEAD_LOGS, MEMBER_LOGS, PAYMENTS, REWARD_LOGS, REWARDS, STATUSES
+from vouchlens.sources.schema import LEAD_LOGS, MEMBER_LOGS, PAYMENTS, REFERRALS, REWARD_LOGS, REWARDS, STATUSES
 
 
 def filter_equals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,14 +90,15 @@ def case_when(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def derive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of a referral that the joining stage adds or rewrites once its lookups are attached."""
-    return enrich_referrals(spark, data_dir).select(
+    return enrich_catalog(raw_catalog(spark, data_dir, [REFERRALS, LEAD_LOGS])).select(
         "referral_id", "referral_source", "referral_source_category", "referee_name"
     )
 
 
 def localize_joined_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five times that are shown in the referrer's zone, and lost without one."""
-    return enrich_referrals(spark, data_dir).select("referral_id", "timezone_homeclub", *REFERRER_SIDE_TIMES)
+    catalog = raw_catalog(spark, data_dir, [REFERRALS, REWARD_LOGS, MEMBER_LOGS, STATUSES, REWARDS])
+    return enrich_catalog(catalog).select("referral_id", "timezone_homeclub", *REFERRER_SIDE_TIMES)
 
 
 def report_projection(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -1,3 +1,3 @@
-SELECT referral_id, membership_expired_date,
+SELECT DISTINCT referral_id, membership_expired_date,
        membership_expired_date > TIMESTAMP '2024-07-15' AS membership_active
 FROM @enrich_referrals

@@ -1,2 +1,2 @@
-SELECT referral_id, reward_value IS NULL AS lacks_reward, transaction_id IS NOT NULL AS names_transaction
+SELECT DISTINCT referral_id, reward_value IS NULL AS lacks_reward, transaction_id IS NOT NULL AS names_transaction
 FROM @enrich_referrals

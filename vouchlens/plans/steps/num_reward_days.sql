@@ -1 +1 @@
-SELECT referral_id, referral_at, reward_granted_at, num_reward_days FROM @referral_report
+SELECT DISTINCT referral_id, referral_at, reward_granted_at, num_reward_days FROM @referral_report

@@ -1 +1 @@
-SELECT referral_id, reward_value, referral_status, reward_without_success FROM @ruled_rows
+SELECT DISTINCT referral_id, reward_value, referral_status, reward_without_success FROM @ruled_rows

@@ -1 +1 @@
-SELECT referral_id, reward_value, transaction_id, reward_without_transaction FROM @ruled_rows
+SELECT DISTINCT referral_id, reward_value, transaction_id, reward_without_transaction FROM @ruled_rows

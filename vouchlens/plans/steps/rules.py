@@ -1,15 +1,27 @@
-"""The steps of the verdict: single facts, single rules, and how they combine. Null means undecided."""
+"""The steps of the verdict: single facts, single rules, and how they combine. Null means undecided.
+
+Each step joins only the tables that it looks at. One that looks at payments has a row per payment row of a referral.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from vouchlens.functions.clock import calendar_days
 from vouchlens.functions.logic import any_of
 from vouchlens.operators.frames import named
+from vouchlens.plans.report.enrich import enrich_catalog
 from vouchlens.plans.report.validation import VERDICT, Facts, judged_referrals
 from vouchlens.plans.vocabulary import DEFAULT_AS_OF
+from vouchlens.sources.catalog import raw_catalog
+from vouchlens.sources.schema import MEMBER_LOGS, PAYMENTS, REFERRALS, REWARD_LOGS, REWARDS, STATUSES, Table
+
+# Comparing a referral's clock with its payment's takes the referrer's zone.
+_CLOCKS = (PAYMENTS, MEMBER_LOGS)
+_ALL_FACTS = (*_CLOCKS, REWARDS, STATUSES, REWARD_LOGS)
 
 
 def compare_predicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +30,7 @@ def compare_predicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _show(
         spark,
         data_dir,
+        [*_CLOCKS, REWARDS, STATUSES],
         has_reward=facts.has_reward,
         is_successful=facts.is_successful,
         is_paid=facts.is_paid,
@@ -30,78 +43,87 @@ def compare_predicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def null_predicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that ask whether a value is there. The text `null` counts as a transaction."""
     facts = Facts.of(DEFAULT_AS_OF)
-    return _show(spark, data_dir, lacks_reward=facts.lacks_reward, names_transaction=facts.names_transaction)
+    return _show(spark, data_dir, [REWARDS], lacks_reward=facts.lacks_reward, names_transaction=facts.names_transaction)
 
 
 def in_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the status is one of those that are valid without a reward."""
     facts = Facts.of(DEFAULT_AS_OF)
-    return _show(spark, data_dir, "referral_status", is_pending_or_failed=facts.is_pending_or_failed)
+    return _show(spark, data_dir, [STATUSES], "referral_status", is_pending_or_failed=facts.is_pending_or_failed)
 
 
 def same_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a referral and its payment fall in the same month of the same year, by their wall clocks."""
     facts = Facts.of(DEFAULT_AS_OF)
     return _show(
-        spark, data_dir, "referral_at", "transaction_at", same_month=facts.same_month_number & facts.same_year
+        spark, data_dir, _CLOCKS, "referral_at", "transaction_at", same_month=facts.same_month_number & facts.same_year
     )
 
 
 def membership_active(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Whether the referrer's membership runs strictly beyond `as_of`."""
-    return _show(spark, data_dir, "membership_expired_date", membership_active=Facts.of(as_of).membership_active)
+    is_active = Facts.of(as_of).membership_active
+    return _show(spark, data_dir, [MEMBER_LOGS], "membership_expired_date", membership_active=is_active)
 
 
 def num_reward_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The local calendar days from each referral to its newest log."""
-    return _show(spark, data_dir, "referral_at", "reward_granted_at", "num_reward_days")
+    times = "referral_at", "reward_granted_at"
+    return _show(spark, data_dir, [MEMBER_LOGS, REWARD_LOGS], *times, num_reward_days=calendar_days(*times))
 
 
 def valid_rewarded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule that accepts a reward which meets every condition."""
-    return _show(spark, data_dir, "reward_value", "valid_rewarded")
+    return _show_rule(spark, data_dir, "valid_rewarded", _ALL_FACTS, "reward_value")
 
 
 def valid_unrewarded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule that accepts a pending or failed referral without a reward."""
-    return _show(spark, data_dir, "reward_value", "referral_status", "valid_unrewarded")
+    return _show_rule(spark, data_dir, "valid_unrewarded", [REWARDS, STATUSES], "reward_value", "referral_status")
 
 
 def reward_without_success(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule that rejects a reward for a referral which didn't succeed."""
-    return _show(spark, data_dir, "reward_value", "referral_status", "reward_without_success")
+    return _show_rule(spark, data_dir, "reward_without_success", [REWARDS, STATUSES], "reward_value", "referral_status")
 
 
 def reward_without_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule that rejects a reward for a referral which names no transaction."""
-    return _show(spark, data_dir, "reward_value", "transaction_id", "reward_without_transaction")
+    return _show_rule(spark, data_dir, "reward_without_transaction", [REWARDS], "reward_value", "transaction_id")
 
 
 def paid_without_reward(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule that rejects a referral which led to a payment but to no reward."""
-    return _show(spark, data_dir, "reward_value", "transaction_status", "paid_without_reward")
+    return _show_rule(spark, data_dir, "paid_without_reward", [*_CLOCKS, REWARDS], "reward_value", "transaction_status")
 
 
 def success_without_reward(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule that rejects a successful referral whose reward is absent or 0."""
-    return _show(spark, data_dir, "reward_value", "referral_status", "success_without_reward")
+    return _show_rule(spark, data_dir, "success_without_reward", [REWARDS, STATUSES], "reward_value", "referral_status")
 
 
 def transaction_before_referral(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule that rejects a referral which was entered after its payment."""
-    return _show(spark, data_dir, "referral_at", "transaction_at", "transaction_before_referral")
+    return _show_rule(spark, data_dir, "transaction_before_referral", _CLOCKS, "referral_at", "transaction_at")
 
 
 def boolean_logic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether any rule accepts and whether any rejects, before an undecided answer is read as no."""
     rules = Facts.of(DEFAULT_AS_OF).rules()
-    return _show(spark, data_dir, accepted=any_of(rules.accept.values()), rejected=any_of(rules.reject.values()))
+    accepted, rejected = any_of(rules.accept.values()), any_of(rules.reject.values())
+    return _show(spark, data_dir, _ALL_FACTS, accepted=accepted, rejected=rejected)
 
 
 def rule_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict alone."""
-    return _show(spark, data_dir, VERDICT)
+    return judged_referrals(spark, data_dir).select("referral_id", VERDICT)
+
+
+def _show_rule(spark: SparkSession, data_dir: str, rule: str, tables: Sequence[Table], *columns: str) -> DataFrame:
+    rules = Facts.of(DEFAULT_AS_OF).rules()
+    return _show(spark, data_dir, tables, *columns, **{rule: {**rules.accept, **rules.reject}[rule]})
 
 
-def _show(spark: SparkSession, data_dir: str, *columns: str, **conditions: Column) -> DataFrame:
-    return judged_referrals(spark, data_dir).select("referral_id", *columns, *named(**conditions))
+def _show(spark: SparkSession, data_dir: str, tables: Sequence[Table], *columns: str, **values: Column) -> DataFrame:
+    enriched = enrich_catalog(raw_catalog(spark, data_dir, [REFERRALS, *tables]))
+    return enriched.select("referral_id", *columns, *named(**values))

@@ -1 +1 @@
-SELECT referral_id, reward_value, referral_status, success_without_reward FROM @ruled_rows
+SELECT DISTINCT referral_id, reward_value, referral_status, success_without_reward FROM @ruled_rows

@@ -1 +1 @@
-SELECT referral_id, reward_value, referral_status, valid_unrewarded FROM @ruled_rows
+SELECT DISTINCT referral_id, reward_value, referral_status, valid_unrewarded FROM @ruled_rows
