@@ -54,12 +54,35 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table, rows):
     assert rows_of(table.read()) == [("a", 3)]
 
 
-def test_many_changes_are_folded_into_a_snapshot(table, rows, monkeypatch):
-    monkeypatch.setattr(stored_table, "MAX_LIVE_VERSIONS", 2)
-    for value in range(4):
-        table.replace(rows(("same", value), (f"own{value}", value)), version=value)
-    assert rows_of(table.read()) == [("own0", 0), ("own1", 1), ("own2", 2), ("own3", 3), ("same", 3)]
-    assert len(table.superseded_folders()) == 3
+def test_changes_are_folded_in_tiers_without_the_snapshot_or_another_listing(spark, tmp_path, table, rows, monkeypatch):
+    monkeypatch.setattr(stored_table, "FOLD_SIZE", 3)
+    table.overwrite(rows(("base", -1), ("gone", -1)))
+    snapshot = set(table.read().inputFiles())
+    with monkeypatch.context() as patch:
+        patch.setattr(Files, "find", lambda *_: pytest.fail("The versions were listed again."))
+        table.replace_keys(rows(("gone", None)), rows())
+        for value in range(9):
+            table.replace(rows(("same", value), (f"own{value}", value)))
+
+    reopened = StoredTable(spark, str(tmp_path / "table"), SCHEMA, ["key"])
+    assert rows_of(reopened.read()) == [("base", -1), *((f"own{value}", value) for value in range(9)), ("same", 8)]
+    files = set(reopened.read().inputFiles())
+    assert snapshot < files and len({Path(file).parent for file in files}) == 3
+    assert len(table.superseded_folders()) == 12
+    assert rows_of(table.read(2)) == [("base", -1), ("own0", 0), ("same", 0)]
+
+    reopened.replace(rows(("same", 99)))
+    reopened.compact()
+    assert ("same", 99) in rows_of(table.read()) and len({Path(file).parent for file in table.read().inputFiles()}) == 1
+
+
+def test_appended_batches_are_folded_too(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(stored_table, "FOLD_SIZE", 2)
+    table = StoredTable(spark, str(tmp_path), SCHEMA, clustered_by="value")
+    for batch in (0, 1, 1, 4, 7):
+        table.append(rows(("a", batch)), version=batch)
+    assert rows_of(table.read()) == [("a", 0), ("a", 1), ("a", 4), ("a", 7)]
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
 
 
 def test_a_workspace_removes_its_tables_unless_they_are_kept(spark, rows):

@@ -88,6 +88,18 @@ def test_a_payment_is_matched_at_the_edge_of_the_period_whichever_side_comes_fir
     assert matches == {"early": paid_at, "late": paid_at, "unpaid": None}
 
 
+def test_a_new_log_rewrites_only_the_sessions_within_its_reach(spark, tmp_path):
+    inbox, job = tmp_path / "inbox", LogSessions(spark, str(tmp_path))
+    for times in (["01:00", "02:00", "03:00", "04:01"], ["02:30"], ["03:30"]):
+        logs = [tables.reward_log(int(time.replace(":", "")), created_at=f"2024-05-01T{time}:00") for time in times]
+        deliver(inbox, {REWARD_LOGS: logs})
+        job.start(str(inbox)).awaitTermination()
+    sessions = [(f"{first:%H:%M}", f"{last:%H:%M}", count) for _, first, last, count, _ in rows_of(job.result())]
+    assert sessions == [("01:00", "01:00", 1), ("02:00", "03:30", 4), ("04:01", "04:01", 1)]
+    last_change = spark.read.parquet(str(max((tmp_path / "table").iterdir())))
+    assert set(rows_of(last_change.select("first_at"))) == {(datetime(2024, 5, 1, 2),)}
+
+
 def test_bad_logs_keep_their_raw_text(spark, tmp_path):
     bad = tables.reward_log(2, created_at="31/05/2024")
     deliver(tmp_path / "inbox", {REWARD_LOGS: [tables.reward_log(1), bad, bad]})

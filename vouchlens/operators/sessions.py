@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vouchlens.functions.clock import micros_between, whole_units
+from vouchlens.functions.clock import DAY, micros_between, whole_units
 from vouchlens.operators.frames import named
 
 
@@ -24,6 +24,24 @@ def event_spans(
     return spans.drop("_period")
 
 
+def within_reach(sessions: DataFrame, spans: DataFrame, key: str, gap: int) -> DataFrame:
+    """The distinct rows of `sessions` that one of the key's `spans` would extend or fall into.
+
+    Both sides are joined by key and day, so a key's long history is neither sorted nor paired with every span.
+    """
+
+    def by_day(frame: DataFrame, margin: int) -> DataFrame:
+        widened = frame.withColumns(
+            {"_from": F.unix_micros("first_at") - margin, "_to": F.unix_micros("last_at") + margin}
+        )
+        days = F.sequence(whole_units(F.col("_from"), DAY), whole_units(F.col("_to"), DAY))
+        return widened.withColumn("_day", F.explode(days))
+
+    meet = F.expr(f"old.{key} = new.{key} AND old._day = new._day AND old._from <= new._to AND new._from <= old._to")
+    reached = by_day(sessions, 0).alias("old").join(by_day(spans, gap).alias("new"), meet, "left_semi")
+    return reached.select(sessions.columns).distinct()
+
+
 def merge_spans(spans: DataFrame, key: str, gap: int) -> DataFrame:
     """Join a key's spans that overlap or lie at most `gap` microseconds apart, and add up their counts.
 

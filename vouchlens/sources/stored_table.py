@@ -3,12 +3,16 @@
 Every change is one ordinary Spark write into a new numbered folder, and counts only once Spark has put its
 `_SUCCESS` marker there. A change writes just the rows it adds or replaces, and no file is ever modified.
 There must be one writer at a time.
+
+Changes are folded into larger ones in tiers, without the snapshot below them. A read therefore opens a number of
+folders, and a row is rewritten a number of times, that grows only with the logarithm of the changes.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
+from itertools import takewhile
+from posixpath import basename
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,130 +20,194 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vouchlens.functions.logic import all_of
-from vouchlens.operators.frames import literal_rows
+from vouchlens.operators.frames import literal_rows, union_all
 from vouchlens.operators.lookup import having_match
-from vouchlens.sources.filesystem import Files, join
+from vouchlens.sources.filesystem import Files, OwnFolder, join
 
-# A keyed table is compacted when a read would have to reconcile more versions than this.
-MAX_LIVE_VERSIONS = 64
+# This many changes of one tier are folded into one of the next.
+FOLD_SIZE = 16
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+# Put into the newest folder before anything else is written. While it is absent, the table needn't be listed again.
+_FOLLOWED = "_FOLLOWED"
 
 
 class _Version(NamedTuple):
+    """A folder with the changes from `first` to `number`. A snapshot reaches back to before all changes."""
+
     number: int
-    is_snapshot: bool
-    folder: str
+    first: int
+    tier: int
+    folder: str = ""
+
+    @property
+    def label(self) -> str:
+        kind = "snapshot" if self.first < 0 else f"folded.{self.first}.{self.tier}" if self.tier else "changes"
+        return f"{self.number:010d}-{kind}"
+
+    @classmethod
+    def parse(cls, folder: str) -> _Version:
+        number, kind, _ = folder.rpartition("/")[2].split("-")
+        first, tier = {"snapshot": (-1, -1), "changes": (number, 0)}.get(kind) or kind.split(".")[1:]
+        return cls(int(number), int(first), int(tier), folder)
 
 
 class StoredTable:
     """A table at `path`. With `keys`, its rows can be replaced; without, only added to.
 
-    Rows are written in the declared `schema`: other columns are dropped, and absent ones are null.
+    Rows are written in the declared `schema`: other columns are dropped, and absent ones are null. Folded changes
+    are laid out by `clustered_by`, if it is given, so that a filter on that column skips most of their files.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = ()) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = (), clustered_by: str | None = None
+    ) -> None:
         self._spark = spark
         self._path = path
         self._schema = schema
         self._keys = list(keys)
         self._files = Files(spark)
         self._fields = StructType.fromDDL(schema).fields
+        self._clustered_by = clustered_by
+        self._remembered: list[_Version] = []
+        self._own_folders: list[OwnFolder] = []
 
     def exists(self) -> bool:
         """Whether any change has been finished."""
-        return bool(self._versions())
+        return bool(self._live_versions())
 
     def latest_version(self) -> int | None:
         """The number of the last finished change, or None before the first."""
-        return max((version.number for version in self._versions()), default=None)
+        return max((version.number for version in self._live_versions()), default=None)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were at `version`. Later changes don't alter the frame."""
-        return self._reconcile(self._live_versions(version), self._scan)
+        if version is None:
+            return self._current(self._live_versions(), self._scan)
+        return self._current(_cover([each for each in self._versions() if each.number <= version]), self._scan)
 
     def read_matching(self, wanted: DataFrame, key: str) -> DataFrame:
         """The current rows whose `key`, which must be one of the table's keys, occurs in `wanted`.
 
         The other rows are dropped as they are scanned, so a small delivery doesn't shuffle the whole table.
         """
-        return self._reconcile(self._live_versions(), lambda part: having_match(self._scan(part), wanted, key))
+        return self.read_where(lambda rows: having_match(rows, wanted, key))
+
+    def read_where(self, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The current rows that `pick` keeps. If it keeps one version of a key, it must keep the later ones too."""
+        return self._current(self._live_versions(), lambda part: pick(self._scan(part)))
 
     def overwrite(self, rows: DataFrame) -> int:
         """Make `rows` the whole table, and return the new version's number."""
-        return self._commit(rows, _SNAPSHOT)
+        number = self._next_number()
+        self._write(rows, _Version(number, -1, -1))
+        return number
 
     def append(self, rows: DataFrame, version: int | None = None) -> int:
         """Add rows. A stream passes its batch id as `version`, so a repeated batch isn't added twice."""
-        return self._commit(rows, _CHANGES, version)
+        return self._change(rows, version)
 
     def replace(self, rows: DataFrame, version: int | None = None, remove: Column | None = None) -> int:
         """Put `rows` in place of all stored rows with their keys. Where `remove` holds, nothing is put."""
         if not self._keys:
             raise ValueError(f"The table at {self._path} has no keys to replace rows by.")
-        number = self._commit(rows, _CHANGES, version, remove)
-        if len(self._live_versions()) > MAX_LIVE_VERSIONS:
-            self.compact()
-        return number
+        return self._change(rows, version, remove)
+
+    def replace_keys(self, old: DataFrame, rows: DataFrame, version: int | None = None) -> int:
+        """As `replace`, and the keys in `old` that get no new rows are removed."""
+        both = union_all([old.withColumn("_is_old", F.lit(True)), rows])
+        return self.replace(both, version, remove=F.col("_is_old"))
 
     def compact(self) -> None:
-        """Fold all changes into one snapshot, so that reads are plain scans again."""
+        """Fold the snapshot and all changes into a new snapshot, so that reads are plain scans again."""
         live = self._live_versions()
         if len(live) > 1:
-            self._write(self.read(), _SNAPSHOT, live[-1].number)
+            self._write(self.read(), _Version(live[-1].number, -1, -1))
 
     def superseded_folders(self) -> list[str]:
         """Folders that only reads of earlier versions need. Deleting them is left to the table's owner."""
-        live = self._live_versions()
-        return [version.folder for version in self._versions() if version not in live]
+        versions = self._versions()
+        return sorted(version.folder for version in set(versions) - set(_cover(versions)))
+
+    def remove_own_superseded(self) -> None:
+        """Remove the folders that this object wrote and that current reads don't need, unfinished ones too."""
+        live = {basename(version.folder) for version in self._live_versions()}
+        for folder in self._own_folders:
+            if basename(folder.path) not in live:
+                folder.remove()
 
-    def _commit(
-        self, rows: DataFrame, kind: str, number: int | None = None, remove: Column | None = None
-    ) -> int:
+    def _next_number(self) -> int:
         latest = self.latest_version()
-        following = 0 if latest is None else latest + 1
+        return 0 if latest is None else latest + 1
+
+    def _change(self, rows: DataFrame, number: int | None, remove: Column | None = None) -> int:
+        following = self._next_number()
         number = following if number is None else number
         if number >= following:
-            self._write(rows, kind, number, remove)
+            self._write(rows, _Version(number, number, 0), remove)
         else:
             # A repeated batch must still be computed, or the stream's state would not advance with it.
             rows.write.format("noop").mode("append").save()
+        self._fold()
         return number
 
-    def _write(self, rows: DataFrame, kind: str, number: int, remove: Column | None = None) -> None:
+    def _fold(self) -> None:
+        """Removals are kept, because the rows that they remove may lie further down."""
+        while live := self._live_versions():
+            peers = list(takewhile(lambda version: version.tier == live[-1].tier, reversed(live)))[::-1]
+            if len(peers) < FOLD_SIZE:
+                return
+            rows, order = self._newest(peers, self._scan), self._clustered_by
+            rows = rows.repartitionByRange(order).sortWithinPartitions(order) if order else rows.hint("rebalance")
+            self._write(rows, _Version(peers[-1].number, peers[0].first, peers[0].tier + 1), F.col("_removed"))
+
+    def _write(self, rows: DataFrame, version: _Version, remove: Column | None = None) -> None:
         given = set(rows.columns)
         stamped = rows.select(
             *[f.name if f.name in given else F.lit(None).cast(f.dataType).alias(f.name) for f in self._fields],
-            F.lit(number).cast("bigint").alias("_version"),
+            F.lit(version.number).cast("bigint").alias("_version"),
             (F.lit(False) if remove is None else F.equal_null(remove, F.lit(True))).alias("_removed"),
         )
-        folder = join(self._path, f"{number:010d}-{kind}-{uuid.uuid4().hex}")
+        live = self._live_versions()
+        if live:
+            self._files.touch(join(live[-1].folder, _FOLLOWED))
+        self._own_folders.append(OwnFolder(self._spark, self._path, version.label))
+        folder = self._own_folders[-1].path
         stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        self._remembered = _cover([*live, version._replace(folder=folder)])
 
-    def _reconcile(self, live: Sequence[_Version], scan: Callable[[Sequence[_Version]], DataFrame]) -> DataFrame:
-        """Keep each key's rows from the newest version that names the key."""
+    def _current(self, live: Sequence[_Version], scan: Callable[[Sequence[_Version]], DataFrame]) -> DataFrame:
         if not live:
             return literal_rows(self._spark, [], self._schema)
-        rows = scan(live)
-        if self._keys and len(live) > 1:
-            newest = scan(live[1:]).groupBy(*self._keys).agg(F.max("_version").alias("_newest"))
-            same_key = all_of(rows[key].eqNullSafe(newest[key]) for key in self._keys)
-            rows = rows.join(newest, same_key & (rows["_version"] < newest["_newest"]), "left_anti")
-        return rows.where("NOT _removed").drop("_version", "_removed")
+        return self._newest(live, scan).where("NOT _removed").drop("_version", "_removed")
+
+    def _newest(self, versions: Sequence[_Version], scan: Callable[[Sequence[_Version]], DataFrame]) -> DataFrame:
+        """Keep each key's rows from the newest version that names the key."""
+        rows = scan(versions)
+        if not self._keys or len(versions) == 1:
+            return rows
+        newest = scan(versions[1:]).groupBy(*self._keys).agg(F.max("_version").alias("_newest"))
+        same_key = all_of(rows[key].eqNullSafe(newest[key]) for key in self._keys)
+        return rows.join(newest, same_key & (rows["_version"] < newest["_newest"]), "left_anti")
 
     def _scan(self, versions: Sequence[_Version]) -> DataFrame:
         reader = self._spark.read.schema(f"{self._schema}, _version bigint, _removed boolean")
         return reader.parquet(*[version.folder for version in versions])
 
     def _versions(self) -> list[_Version]:
-        versions = []
-        for marker in self._files.find(self._path, "[0-9]*-*-*/_SUCCESS"):
-            folder = marker.path.rpartition("/")[0]
-            number, kind, _ = folder.rpartition("/")[2].split("-")
-            versions.append(_Version(int(number), kind == _SNAPSHOT, folder))
-        return sorted(versions)
-
-    def _live_versions(self, up_to: int | None = None) -> list[_Version]:
-        versions = [version for version in self._versions() if up_to is None or version.number <= up_to]
-        snapshots = [index for index, version in enumerate(versions) if version.is_snapshot]
-        return versions[max(snapshots, default=0) :]
+        markers = self._files.find(self._path, "[0-9]*-*-*/_SUCCESS")
+        return [_Version.parse(marker.path.rpartition("/")[0]) for marker in markers]
+
+    def _live_versions(self) -> list[_Version]:
+        newest = self._remembered[-1].folder if self._remembered else None
+        if not newest or self._files.exists(join(newest, _FOLLOWED)) or not self._files.exists(newest):
+            self._remembered = _cover(self._versions())
+        return self._remembered
+
+
+def _cover(versions: Sequence[_Version]) -> list[_Version]:
+    """The fewest versions that hold all changes up to the newest, oldest first."""
+    chosen: list[_Version] = []
+    for version in sorted(versions, key=lambda version: (-version.number, version.first)):
+        if not chosen or version.number < chosen[-1].first:
+            chosen.append(version)
+    return chosen[::-1]

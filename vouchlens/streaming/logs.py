@@ -11,7 +11,7 @@ from vouchlens.functions.parsing import read_flag, read_time
 from vouchlens.functions.text import is_missing
 from vouchlens.operators.conform import conform
 from vouchlens.operators.frames import named, union_all
-from vouchlens.operators.sessions import event_spans, merge_spans
+from vouchlens.operators.sessions import event_spans, merge_spans, within_reach
 from vouchlens.sources.filesystem import join
 from vouchlens.sources.schema import REWARD_LOGS
 from vouchlens.sources.scratch import Workspace, scratch_folder
@@ -88,7 +88,7 @@ class LogSessions(StreamJob):
     """Groups each referral's logs into sessions, which expose retry storms.
 
     Spark's session windows emit nothing without a watermark, and gather all of a key's rows in one task. Here
-    each batch is reduced to spans and merged with the stored sessions of the referrals that it touches.
+    each batch is reduced to spans and merged with just those stored sessions that they can extend or join.
     """
 
     inputs = (REWARD_LOGS,)
@@ -96,7 +96,7 @@ class LogSessions(StreamJob):
         user_referral_id string, first_at timestamp_ltz, last_at timestamp_ltz, log_count bigint,
         grant_count bigint
     """
-    keys = ("user_referral_id",)
+    keys = ("user_referral_id", "first_at")
 
     def plan(self, logs: DataFrame) -> DataFrame:
         typed = conform(logs, REWARD_LOGS).drop("source_transaction_id")
@@ -106,8 +106,10 @@ class LogSessions(StreamJob):
         counts = {"log_count": F.count("*"), "grant_count": F.count_if("is_reward_granted")}
         with Workspace(self.spark) as workspace:
             spans = workspace.store(event_spans(batch, "user_referral_id", "created_at", SESSION_GAP, counts)).frame
-            touched = self.table.read_matching(spans, "user_referral_id")
-            self.table.replace(merge_spans(union_all([touched, spans]), "user_referral_id", SESSION_GAP), batch_id)
+            touched = self.table.read_where(lambda stored: within_reach(stored, spans, "user_referral_id", SESSION_GAP))
+            touched = workspace.store(touched).frame
+            merged = merge_spans(union_all([touched, spans]), "user_referral_id", SESSION_GAP)
+            self.table.replace_keys(touched, merged, batch_id)
 
 
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,7 +72,7 @@ class PaymentMatch(StreamJob):
         super().__init__(spark, folder)
         # A payment is an event without a referral id. Times are microseconds, which Parquet can skip files by.
         event = "referral_id string, transaction_id string, at bigint"
-        self._events = StoredTable(spark, join(folder, "events"), event)
+        self._events = StoredTable(spark, join(folder, "events"), event, clustered_by="at")
 
     def plan(self, referrals: DataFrame, payments: DataFrame) -> DataFrame:
         referred = clean_referrals(referrals).selectExpr("referral_id", "transaction_id", "referral_at AS at")
