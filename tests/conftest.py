@@ -7,9 +7,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.comparison import rows_of
 from tests.odd_tables import odd_tables
-from tests.tables import write_tables
+from tests.tables import REWARD_ROWS, STATUS_ROWS, write_tables
 from vouchlens.session import build_session
+from vouchlens.sources.schema import REWARDS, STATUSES
 
 
 @pytest.fixture(scope="session")
@@ -41,19 +43,25 @@ def session_with(spark: SparkSession) -> Callable[[dict[str, object]], SparkSess
     return make
 
 
+def sample_dir(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / size)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return sample_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -64,3 +72,14 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def run(spark: SparkSession, tmp_path: Path) -> Callable[..., list[tuple]]:
+    """Runs a query on hand-written rows and the usual statuses and rewards, and gives some or all of its columns."""
+
+    def rows(query, tables, *columns):
+        result = query(spark, write_tables(tmp_path, {STATUSES: STATUS_ROWS, REWARDS: REWARD_ROWS, **tables}))
+        return rows_of(result.select(*columns or result.columns))
+
+    return rows

@@ -6,6 +6,7 @@ With their defaults, one row of each kind together makes a referral that has ear
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -23,6 +24,13 @@ REWARD_ROWS = [
     for number, value in enumerate(["10", "10 days", "0", "-7", "3.5", "null"], start=1)
 ]
 
+# When a referral is made, unless it says otherwise.
+START = datetime(2024, 5, 10, 3)
+
+
+def after(**span: float) -> str:
+    return str(START + timedelta(**span))
+
 
 def referral(key: str = "a", **changes: object) -> dict:
     return {

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date
 
-import pytest
-
-from tests.comparison import rows_of
-from tests.tables import REWARD_ROWS, STATUS_ROWS, lead, member, payment, referral, reward_log, write_tables
+from tests.tables import after, lead, member, payment, referral, reward_log
 from vouchlens.plans import fraud, maintenance, profiling, programme, quality
 from vouchlens.sources.schema import (
     LEAD_LOGS,
@@ -17,25 +14,8 @@ from vouchlens.sources.schema import (
     REFERRAL_UPDATES,
     REFERRALS,
     REWARD_LOGS,
-    REWARDS,
-    STATUSES,
 )
 
-START = datetime(2024, 5, 10, 3)
-
-
-def after(**span: float) -> str:
-    return str(START + timedelta(**span))
-
-
-@pytest.fixture
-def run(spark, tmp_path):
-    def rows(query, tables, *columns):
-        result = query(spark, write_tables(tmp_path, {STATUSES: STATUS_ROWS, REWARDS: REWARD_ROWS, **tables}))
-        return rows_of(result.select(*columns or result.columns))
-
-    return rows
-
 
 def test_an_unreadable_key_is_unmatched_and_not_missing(run):
     ids = ["1", "2.0", "#2", "99", "null", None]
@@ -121,22 +101,53 @@ def test_a_stay_begins_at_the_first_of_its_rows(run):
     ]
 
 
-def test_owed_and_refunded_rewards(run):
-    keys = ["settled", "ungranted", "unassigned", "refunded", "taken back"]
+def test_only_rewards_that_were_never_granted_are_owed(run):
+    reward_ids = {"unassigned": None, "granted without id": None, "worthless": "3", "unknown": "#2"}
+    keys = ["settled", "ungranted", "reversed", "refunded", "paid again", *reward_ids]
     refund = {"transaction_status": "REFUNDED", "transaction_at": after(days=9)}
     tables = {
-        REFERRALS: [referral(key, referral_reward_id=None if key == "unassigned" else "1") for key in keys],
+        REFERRALS: [referral(key, referral_reward_id=reward_ids.get(key, "1")) for key in keys],
         MEMBER_LOGS: [member(n, key) for n, key in enumerate(keys)],
-        PAYMENTS: [*map(payment, keys), payment("refunded", **refund), payment("taken back", **refund)],
+        PAYMENTS: [
+            *map(payment, keys),
+            payment("refunded", **refund),
+            payment("paid again", **refund),
+            payment("paid again", transaction_at=after(days=10)),
+        ],
         REWARD_LOGS: [
-            *(reward_log(n, key) for n, key in enumerate(["settled", "refunded", "taken back"])),
-            reward_log(9, "taken back", is_reward_granted="false"),
+            *(reward_log(n, key) for n, key in enumerate(["settled", "granted without id", "reversed"])),
+            reward_log(8, "ungranted", is_reward_granted="false"),
+            reward_log(9, "reversed", is_reward_granted="false"),
         ],
     }
-    assert run(programme.refunded_rewards, tables, "referral_id") == [("refunded",)]
     assert run(programme.owed_rewards, tables, "referral_id", "missing_step", "days_waiting") == [
+        ("paid again", "grant", 65),
         ("unassigned", "assignment", 65),
         ("ungranted", "grant", 65),
+        ("unknown", "reward_value", 65),
+        ("worthless", "reward_value", 65),
+    ]
+
+
+def test_a_refund_counts_on_either_payment_of_a_standing_grant_unless_it_was_paid_again(run):
+    cited = {"both": "both", "taken back": "taken back", "paid again": "paid again", "named": "sound", "sound": "other"}
+    refund = {"transaction_status": "refunded", "transaction_at": after(days=9)}
+    tables = {
+        REFERRALS: [referral(key) for key in cited],
+        PAYMENTS: [
+            *map(payment, cited),
+            *(payment(key, **refund) for key in ("both", "taken back", "paid again", "named", "other")),
+            payment("paid again", transaction_at=after(days=10)),
+        ],
+        REWARD_LOGS: [
+            *(reward_log(n, key, source_transaction_id=f"payment-{cited[key]}") for n, key in enumerate(cited)),
+            reward_log(9, "taken back", is_reward_granted="false"),
+        ],
+    }
+    assert run(programme.refunded_rewards, tables, "referral_id", "refunded_payment") == [
+        ("both", "both"),
+        ("named", "named"),
+        ("sound", "cited"),
     ]
 
 

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vouchlens.functions.parsing import read_time
 from vouchlens.functions.text import is_word
 from vouchlens.operators.lookup import flag_match
+from vouchlens.operators.ranking import latest_per_key
 from vouchlens.plans.vocabulary import PAID, SUCCESSFUL
+from vouchlens.sources.schema import PAYMENTS
 
 
 def is_paid() -> Column:
@@ -23,6 +26,12 @@ def payment_summary(payments: DataFrame) -> DataFrame:
     )
 
 
+def latest_payments(untyped: DataFrame, *preferences: Column) -> DataFrame:
+    """Each transaction's latest row. Unreadable times rank last, and ties go by `preferences`, then by the text."""
+    texts = [name for name in PAYMENTS.columns if name != "transaction_id"]
+    return latest_per_key(untyped, ["transaction_id"], [read_time("transaction_at"), *preferences, *texts])
+
+
 def flag_paid(referrals: DataFrame, payments: DataFrame) -> DataFrame:
     """Add `is_paid`: some payment row with the referral's transaction is paid."""
     return flag_match(referrals, payments.where(is_paid()), "transaction_id", "is_paid", spread_by="referral_id")

@@ -1,5 +1,5 @@
 WITH earned AS (
-    SELECT referral_id, min(p.transaction_at) AS paid_at
+    SELECT referral_id, is_rewarded, min(p.transaction_at) AS paid_at
     FROM @typed_referrals r
     JOIN @typed_payments p USING (transaction_id)
     JOIN @current_members m ON m.user_id = r.referrer_id
@@ -9,15 +9,13 @@ WITH earned AS (
       AND date_trunc('month', @local(p.transaction_at, report_zone))
           = date_trunc('month', @local(r.referral_at, report_zone))
       AND m.instant > TIMESTAMP '2024-07-15' AND NOT m.is_deleted
-    GROUP BY referral_id
+    GROUP BY ALL
 )
 SELECT DISTINCT referral_id, referrer_id, referrer_homeclub, transaction_id,
-       IF(reward_value > 0, 'grant', 'assignment') AS missing_step,
+       CASE WHEN reward_value > 0 THEN 'grant' WHEN is_rewarded THEN 'reward_value' ELSE 'assignment' END AS missing_step,
        paid_at,
        floor((epoch_us(TIMESTAMP '2024-07-15') - epoch_us(paid_at)) / 86400e6)::BIGINT AS days_waiting
 FROM earned
 JOIN @corrected_rows USING (referral_id)
-LEFT JOIN @typed_logs ON id = referral_details_id
-WHERE (reward_value > 0 AND is_reward_granted) IS NOT TRUE
-  AND transaction_id IN (SELECT transaction_id FROM paid_transactions WHERE lower(transaction_status) = 'refunded')
-      IS NOT TRUE
+WHERE (referral_id IN (SELECT user_referral_id FROM @typed_logs WHERE is_reward_granted)) IS NOT TRUE
+  AND transaction_id NOT IN (SELECT transaction_id FROM @standing_refunds)

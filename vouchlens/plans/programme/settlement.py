@@ -9,49 +9,80 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchlens.functions.clock import DAY, instant_literal, micros_between, whole_units
-from vouchlens.functions.logic import all_of, holds
-from vouchlens.functions.text import is_word
+from vouchlens.functions.logic import all_of, first_that_holds, holds
+from vouchlens.functions.parsing import read_time
+from vouchlens.functions.text import is_missing, is_word
+from vouchlens.operators.conform import as_written
 from vouchlens.operators.frames import named
-from vouchlens.operators.lookup import having_match, lacking_match, matched
+from vouchlens.operators.lookup import lacking_match, lookup, matched
+from vouchlens.plans.outcomes import latest_payments
 from vouchlens.plans.referrals import load_referrals
-from vouchlens.plans.report.enrich import load_enriched
+from vouchlens.plans.report.enrich import enrich_catalog
 from vouchlens.plans.report.history import current_rows
 from vouchlens.plans.report.readings import CORRECTED
 from vouchlens.plans.report.validation import Facts
 from vouchlens.plans.vocabulary import DEFAULT_AS_OF, REFUNDED
-from vouchlens.sources.catalog import typed_table
-from vouchlens.sources.schema import PAYMENTS, REWARD_LOGS
+from vouchlens.sources.catalog import raw_catalog, raw_table, typed_table
+from vouchlens.sources.schema import EXPORT_TABLES, PAYMENTS, REWARD_LOGS
 from vouchlens.sources.scratch import materialize
 
 
 def owed_rewards(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Referrals that earned a reward but haven't got one, which the report lumps together with abuse.
+    """Referrals that earned a reward but were never granted one, which the report lumps together with abuse.
 
-    `missing_step` says whether no reward was ever assigned or it just wasn't granted. Nothing is owed for a
-    payment that was refunded.
+    A referral with any granting log is left out, also if a later log reversed it, since someone decided that. So is
+    one whose payment stands refunded. `missing_step` says what is needed: an `assignment` if the referral names no
+    reward, a `reward_value` if the one that it names is unknown or worth nothing, and otherwise just the `grant`.
     """
     facts = Facts.of(as_of, CORRECTED)
     is_earned = all_of(replace(facts, reward_granted=F.lit(True)).reward_conditions())
-    missing_step = F.when(facts.has_reward, "grant").otherwise("assignment").alias("missing_step")
-    paid_at = F.min("transaction_instant")
-    unsettled = (
-        load_enriched(spark, data_dir, CORRECTED)
-        .where(is_earned & ~holds(facts.has_reward & facts.reward_granted))
-        .groupBy("referral_id", "referrer_id", "referrer_homeclub", "transaction_id", missing_step)
-        .agg(*named(paid_at=paid_at, days_waiting=whole_units(micros_between(paid_at, instant_literal(as_of)), DAY)))
+    earned = (
+        enrich_catalog(raw_catalog(spark, data_dir, [t for t in EXPORT_TABLES if t is not REWARD_LOGS]), CORRECTED)
+        .where(is_earned)
+        .groupBy("referral_id", "referrer_id", "referrer_homeclub", "transaction_id")
+        .agg(*named(paid_at=F.min("transaction_instant"), has_value=F.bool_or(holds(facts.has_reward))))
+    )
+    grants = typed_table(spark, data_dir, REWARD_LOGS).where("is_reward_granted")
+    ungranted = lacking_match(earned, grants, {"referral_id": "user_referral_id"})
+    unsettled = matched(ungranted, load_referrals(spark, data_dir).select("referral_id", "is_rewarded"), "referral_id")
+    steps = {"assignment": ~F.col("is_rewarded"), "reward_value": ~F.col("has_value")}
+    return lacking_match(unsettled, _refunds(spark, data_dir), "transaction_id").select(
+        "referral_id",
+        "referrer_id",
+        "referrer_homeclub",
+        "transaction_id",
+        first_that_holds(steps, otherwise="grant").alias("missing_step"),
+        "paid_at",
+        whole_units(micros_between("paid_at", instant_literal(as_of)), DAY).alias("days_waiting"),
     )
-    return lacking_match(unsettled, _refunds(spark, data_dir), "transaction_id")
 
 
 def refunded_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewards that still stand although the payment behind them was refunded."""
-    referrals = load_referrals(spark, data_dir).select("referral_id", "referrer_id", "transaction_id")
-    refunded = materialize(matched(referrals, _refunds(spark, data_dir), "transaction_id")).frame
-    logs = having_match(typed_table(spark, data_dir, REWARD_LOGS), refunded, {"user_referral_id": "referral_id"})
-    grants = current_rows(logs, REWARD_LOGS).where("is_reward_granted").select("user_referral_id", "reward_granted_at")
-    return matched(refunded, grants, {"referral_id": "user_referral_id"})
+    """Rewards whose newest log grants them, although a payment behind them stands refunded.
+
+    The grant cites a payment and the referral names one, and they can differ. `refunded_payment` says which was
+    refunded: the one `cited`, the one `named`, or `both`. A payment made again after its refund counts as paid.
+    """
+    newest = current_rows(typed_table(spark, data_dir, REWARD_LOGS), REWARD_LOGS).where("is_reward_granted")
+    grants = newest.selectExpr("user_referral_id AS referral_id", "source_transaction_id", "reward_granted_at")
+    rows = load_referrals(spark, data_dir).join(grants, "referral_id")
+    refunds = materialize(_refunds(spark, data_dir)).frame
+    for role, key in (("cited", "source_transaction_id"), ("named", "transaction_id")):
+        rows = lookup(rows, refunds.withColumnRenamed("refunded_at", role), {key: "transaction_id"}, "referral_id")
+    roles = {role: F.isnotnull(role) for role in ("cited", "named")}
+    return rows.where(roles["cited"] | roles["named"]).select(
+        "referral_id",
+        "referrer_id",
+        "transaction_id",
+        "source_transaction_id",
+        first_that_holds({"both": all_of(roles.values()), **roles}).alias("refunded_payment"),
+        F.greatest("cited.time", "named.time").alias("refunded_at"),
+        "reward_granted_at",
+    )
 
 
 def _refunds(spark: SparkSession, data_dir: str) -> DataFrame:
-    refunded = typed_table(spark, data_dir, PAYMENTS).where(is_word("transaction_status", REFUNDED))
-    return refunded.groupBy("transaction_id").agg(F.max("transaction_at").alias("refunded_at"))
+    """Transactions whose latest row is a refund. `refunded_at` is a struct, which is there even if its `time` isn't."""
+    payments = as_written(raw_table(spark, data_dir, PAYMENTS), PAYMENTS).where(~is_missing("transaction_id"))
+    refunded = latest_payments(payments).where(is_word("transaction_status", REFUNDED))
+    return refunded.select("transaction_id", F.struct(read_time("transaction_at").alias("time")).alias("refunded_at"))
