@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchlens.functions.logic import first_that_holds
-from vouchlens.functions.parsing import read_time
 from vouchlens.functions.text import is_missing
 from vouchlens.operators.conform import as_written
 from vouchlens.operators.frames import union_all
-from vouchlens.operators.ranking import latest_per_key
+from vouchlens.plans.outcomes import latest_payments
 from vouchlens.sources.catalog import raw_table
 from vouchlens.sources.filesystem import join
 from vouchlens.sources.schema import PAYMENT_FILES, PAYMENTS
@@ -40,26 +39,28 @@ class PaymentStore:
         """Store the exported payments, unless the table exists already."""
         if not self.table.exists():
             reason = F.when(is_missing("transaction_id"), "missing_transaction_id")
-            self._merge(as_written(payments, PAYMENTS).withColumns({"origin": F.lit("table"), "reason": reason}))
+            candidates = as_written(payments, PAYMENTS).withColumns({"origin": F.lit("table"), "reason": reason})
+            self.quarantine.replace(candidates.where("reason IS NOT NULL"))
+            self._merge(candidates)
 
     def merge(self, files: DataFrame) -> None:
-        """Merge delivered till files, and set aside the records that can't be trusted."""
+        """Merge delivered till files. Records that can't be trusted replace their file's in the quarantine."""
         faults = {
             "incomplete_header": ~F.col("header_is_complete"),
             "short_line": F.col("surplus_fields") < 0,
             "long_line": F.col("surplus_fields") > 0,
             "missing_transaction_id": is_missing("transaction_id"),
         }
-        self._merge(payment_records(files).withColumns({"origin": F.lit("file"), "reason": first_that_holds(faults)}))
+        candidates = payment_records(files).withColumns({"origin": F.lit("file"), "reason": first_that_holds(faults)})
+        delivered = files.select("file_name", F.lit("file").alias("origin"))
+        self.quarantine.replace_keys(delivered, candidates.where("reason IS NOT NULL"))
+        self._merge(candidates)
 
     def _merge(self, candidates: DataFrame) -> None:
-        self.quarantine.replace(candidates.where("reason IS NOT NULL"))
         rows = candidates.where("reason IS NULL").select(*PAYMENTS.columns, "origin")
         if self.table.exists():
             rows = union_all([rows, self.table.read_matching(rows, "transaction_id")])
-        texts = [name for name in PAYMENTS.columns if name != "transaction_id"]
-        precedence = [read_time("transaction_at"), F.col("origin") == "file", *texts]
-        self.table.replace(latest_per_key(rows, ["transaction_id"], precedence))
+        self.table.replace(latest_payments(rows, F.col("origin") == "file"))
 
 
 def payment_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,14 +22,15 @@ def csv_scan_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantined_lines(spark: SparkSession, output_dir: str) -> StoredTable:
-    """The short and long lines of all audited files, unchanged. Auditing a file again doesn't double them."""
+    """The short and long lines of all audited files, unchanged. Auditing a file again replaces its lines."""
     schema = "file_name string, record_no int, line string, surplus_fields int"
     return StoredTable(spark, join(output_dir, "quarantined_lines"), schema, ["file_name"])
 
 
 def audit_files(files: DataFrame, output_dir: str) -> DataFrame:
     """One row of findings per file. Short and long lines go to `quarantined_lines`."""
-    quarantined_lines(files.sparkSession, output_dir).replace(payment_records(files).where("surplus_fields != 0"))
+    malformed = payment_records(files).where("surplus_fields != 0")
+    quarantined_lines(files.sparkSession, output_dir).replace_keys(files.select("file_name"), malformed)
 
     surplus = F.transform("lines", lambda line: F.size(F.split(line, ",")) - F.size("header"))
     findings = split_files(files).withColumn("surplus", surplus).select(
