@@ -130,6 +130,8 @@ def test_planted_abusers_get_the_top_anomaly_scores_and_a_busy_member_does_not(s
     for number in range(40):
         add(f"honest{number}", count=1 + number % 6)
     add("busy", count=200)
+    add("company", count=1500, step=timedelta(days=1) / 50)
+    rows[MEMBER_LOGS][-1]["timezone_homeclub"] = None
     add("one_late_night", count=1, hour=19)
     abusers = {
         "burst": {"count": 14, "step": timedelta(minutes=1)},
@@ -148,3 +150,11 @@ def test_planted_abusers_get_the_top_anomaly_scores_and_a_busy_member_does_not(s
     top = sorted(scores.values(), key=lambda row: -row["anomaly_score"])[: len(abusers)]
     assert {row["referrer_id"]: row["main_sign"] for row in top} == {name: name for name in abusers}
     assert (scores["busy"]["anomaly_score"], scores["busy"]["main_sign"]) == (0, None)
+    assert (scores["company"]["anomaly_score"], scores["company"]["burst_count"]) == (0, 0)
+
+
+def test_clustering_fails_rather_than_return_unsettled_segments(spark, monkeypatch):
+    monkeypatch.setattr("vouchlens.operators.clustering.MAX_ITERATIONS", 1)
+    monkeypatch.setattr("vouchlens.operators.clustering.ATTEMPTS", 2)
+    with pytest.raises(RuntimeError, match="None of 2 starts"):
+        cluster(spark.range(100).selectExpr("double(id) AS x"), ["x"], 3, "segment")

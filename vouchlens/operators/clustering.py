@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from vouchlens.operators.frames import in_fixed_order
 from vouchlens.sources.scratch import Workspace, materialize
 
-_ATTEMPTS = 5
+# Beyond these, clustering fails rather than return segments that are empty or unsettled.
+ATTEMPTS = 20
+MAX_ITERATIONS = 1000
 
 
 def cluster(frame: DataFrame, features: Sequence[str], clusters: int, output: str) -> DataFrame:
@@ -41,8 +43,8 @@ def cluster(frame: DataFrame, features: Sequence[str], clusters: int, output: st
 
 def _fit(points: DataFrame, clusters: int) -> KMeansModel:
     """A cluster can lose all its points on the way, in which case another start is tried."""
-    for seed in range(_ATTEMPTS):
-        model = KMeans(k=clusters, weightCol="count", seed=seed, maxIter=300, tol=1e-6).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            break
-    return model
+    for seed in range(ATTEMPTS):
+        model = KMeans(k=clusters, weightCol="count", seed=seed, maxIter=MAX_ITERATIONS, tol=1e-6).fit(points)
+        if model.summary.numIter < MAX_ITERATIONS and sum(size > 0 for size in model.summary.clusterSizes) == clusters:
+            return model
+    raise RuntimeError(f"None of {ATTEMPTS} starts settled on {clusters} clusters that all have rows.")

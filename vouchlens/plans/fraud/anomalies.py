@@ -2,20 +2,20 @@
 
 Each referral shows some of eight warning signs. A member's count of each sign is compared with what the rate
 among all other members predicts, and the score adds up the evidence of excess. One odd referral therefore
-weighs little and a habit weighs much. Volume counts only when it comes in bursts, as a company account's does.
+weighs little and a habit weighs much. Volume counts only where it is far above the member's own pace.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchlens.functions.clock import wall_clock
+from vouchlens.functions.clock import DAY, micros_between, wall_clock
 from vouchlens.functions.logic import holds, or_zero
 from vouchlens.operators.frames import named
-from vouchlens.operators.lookup import flag_match, lookup
+from vouchlens.operators.lookup import flag_match, lookup, matched
 from vouchlens.plans.fraud.grants import reconcile_grants
 from vouchlens.plans.fraud.identities import flag_self_referrals
 from vouchlens.plans.fraud.volume import BURST_SIZE, recent_activity
@@ -40,16 +40,18 @@ SIGNS = (
 # A referral before this hour, by the clock of the member's club, was entered at night.
 NIGHT_ENDS = 5
 
-# One member's referrals resemble each other, so they never count for more than this many independent ones.
-# Without the limit, a bulk account would top the list for being a hair away from the average.
-MAX_INDEPENDENT_REFERRALS = 20
+# A member's pace is taken over their active days, or this many if those are fewer, so that one burst can't set it.
+MIN_PACE_DAYS = 7
+
+# A burst lies this many standard deviations above what that pace brings in a day by chance.
+BURST_DEVIATIONS = 4
 
 
 def warning_signs(
     referrals: DataFrame, logs: DataFrame, snapshots: DataFrame, payments: DataFrame
 ) -> DataFrame:
     """Each referral by a member, with a flag for every one of the `SIGNS`. The inputs are typed tables."""
-    bursts = recent_activity(referrals).where(F.col("recent_count") >= BURST_SIZE)
+    bursts = _bursts(referrals)
     grants = reconcile_grants(logs, referrals, payments).groupBy("user_referral_id")
     grant_signs = grants.agg(
         *named(repeated_grant=F.count("*") > 1, unbacked_grant=F.bool_or(F.col("finding") != "ok"))
@@ -77,13 +79,17 @@ def warning_signs(
 def score_members(flagged: DataFrame, signs: Sequence[str] = SIGNS) -> DataFrame:
     """One row per member: their referrals, a count per sign, `anomaly_score` and the `main_sign` behind it."""
     counts = {f"{sign}_count": F.count_if(sign) for sign in signs}
-    totals = {name: or_zero(F.sum(name)) for name in ("referral_count", *counts)}
+    totals = {
+        f"{name}_{term}": or_zero(F.sum(value)) for name in counts for term, value in _terms(F.col(name)).items()
+    }
     members = materialize(
         flagged.groupBy("referrer_id").agg(*named(referral_count=F.count("*"), **counts)), **totals
     )
-    evidence = [
-        _excess_evidence(F.col(name), members.metrics[name], members.metrics["referral_count"]) for name in counts
-    ]
+
+    def among_the_others(name: str) -> dict[str, Column]:
+        return {term: members.metrics[f"{name}_{term}"] - own for term, own in _terms(F.col(name)).items()}
+
+    evidence = [_excess_evidence(F.col(name), among_the_others(name)) for name in counts]
     strongest = F.array_max("evidence")
     main_sign = F.element_at(F.lit(list(signs)), F.array_position("evidence", strongest).cast("int"))
     scored = members.frame.withColumn("evidence", F.array(*evidence)).withColumns(
@@ -101,11 +107,42 @@ def referrer_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_members(warning_signs(load_referrals(spark, data_dir), logs, snapshots, payments))
 
 
-def _excess_evidence(hits: Column, all_hits: int, all_referrals: int) -> Column:
-    """The binomial log-likelihood ratio of a member's own rate against everyone else's; 0 unless it is higher."""
+def _bursts(referrals: DataFrame) -> DataFrame:
+    days = F.greatest(micros_between(F.min("referral_at"), F.max("referral_at")) / DAY, F.lit(MIN_PACE_DAYS))
+    paces = referrals.groupBy("referrer_id").agg((F.count("referral_at") / days).alias("pace"))
+    busy = matched(recent_activity(referrals).where(F.col("recent_count") >= BURST_SIZE), paces, "referrer_id")
+    return busy.where(F.col("recent_count") > F.col("pace") + BURST_DEVIATIONS * F.sqrt("pace"))
+
+
+def _terms(hits: Column) -> dict[str, Column]:
+    """A member's part in the sums from which a sign's usual rate and its spread between members are estimated.
+
+    Shares are summed as whole millionths, so that no score depends on the order of summation.
+    """
+    referrals = F.col("referral_count")
+
+    def if_several(share: Column) -> Column:
+        return F.when(referrals > 1, F.round(share * 1e6).cast("long")).otherwise(0)
+
+    return {
+        "referrals": referrals,
+        "hits": hits,
+        "members": if_several(F.lit(1)),
+        "one_hit": if_several(hits / referrals),
+        "two_hits": if_several(hits / referrals * (hits - 1) / (referrals - 1)),
+    }
+
+
+def _excess_evidence(hits: Column, others: Mapping[str, Column]) -> Column:
+    """The binomial log-likelihood ratio of a member's own rate against everyone else's; 0 unless it is higher.
+
+    Where members differ anyway, one member's referrals resemble each other and count as fewer independent ones. How
+    much is estimated from the others: the correlation of the sign between two referrals of the same member.
+    """
     referrals = F.col("referral_count")
     own = hits / referrals
-    usual = (all_hits - hits + 0.5) / (all_referrals - referrals + 1)
+    usual = (others["hits"] + 0.5) / (others["referrals"] + 1)
     divergence = own * F.log(own / usual) + or_zero((1 - own) * F.log((1 - own) / (1 - usual)))
-    independent = referrals / (1 + (referrals - 1) / MAX_INDEPENDENT_REFERRALS)
-    return F.when(own > usual, independent * divergence).otherwise(0.0)
+    one, two = (F.try_divide(others[term], others["members"]) for term in ("one_hit", "two_hits"))
+    correlation = F.greatest(F.try_divide(two - one * one, one * (1 - one)), F.lit(0.0))
+    return F.when(own > usual, referrals / (1 + (referrals - 1) * correlation) * divergence).otherwise(0.0)
