@@ -7,10 +7,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import plan_of
+from tests.comparison import assert_same_rows, plan_of
 from vouchlens.operators import running as scans
-from vouchlens.operators.lookup import having_match, lacking_match, lookup, matched
-from vouchlens.plans import report, verdicts
+from vouchlens.operators.lookup import SLICE_ROWS_SETTING, having_match, lacking_match, lookup, lookup_all, matched
+from vouchlens.plans import report, steps, verdicts
 
 
 @pytest.fixture(scope="module")
@@ -59,7 +59,7 @@ def test_missing_keys_are_spread_before_spark_would_split_them(shuffling, missin
 
 
 def test_a_running_aggregate_splits_a_hot_key_whose_rows_share_one_time(shuffling):
-    shuffling.conf.set(scans.SLICE_ROWS_SETTING, 300)
+    shuffling.conf.set(SLICE_ROWS_SETTING, 300)
     frame = skewed(shuffling, "'hot'").withColumn("time", F.lit(0))
     result = scans.running(frame, ["key"], ["time", "id"], {"previous": scans.last_before("id")})
     assert largest_task_share(result, "previous")[0] < 0.1
@@ -83,3 +83,50 @@ def test_the_verdict_reads_no_names_phones_or_leads(session_with, small_dir):
     plan = plan_of(report.referral_rule_flags(session_with({"spark.sql.maxMetadataStringLength": 2000}), small_dir))
     read = " ".join(re.findall(r"ReadSchema: (\S+)", plan))
     assert "referral_at" in read and not re.search("name|phone|lead_id", read)
+
+
+def test_a_key_that_is_hot_on_the_right_is_split_and_keeps_every_repeat(shuffling):
+    shuffling.conf.set(SLICE_ROWS_SETTING, 300)
+    left = shuffling.range(1100).selectExpr(
+        "id AS own", "CASE WHEN id < 2 THEN 'hot' WHEN id > 5 THEN string(id) END key"
+    )
+    right = skewed(shuffling, "'hot'", rows=30_000)
+    joined = lookup_all(left, right, "key", spread_by="own")
+    assert largest_task_share(joined, "payload")[0] < 0.15
+    assert_same_rows(joined, lookup(left, right, "key"))
+
+
+def test_running_aggregates_broadcast_their_summaries_only_if_they_are_small(shuffling, monkeypatch):
+    shuffling.conf.set(SLICE_ROWS_SETTING, 300)
+    monkeypatch.setattr(scans, "MAX_BROADCAST_BYTES", 2000)
+    frame = shuffling.range(3000).selectExpr("id", "repeat('long key ', 300) AS key")
+    result = scans.running(frame, ["key"], ["id"], {"previous": scans.last_before("id")})
+    assert "Broadcast" not in plan_of(result) and result.where("previous = id - 1").count() == 2999
+
+
+def scanned_tables(frame) -> list[str]:
+    leaves = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sorted(
+        leaves.apply(place).relation().location().rootPaths().head().getName() for place in range(leaves.size())
+    )
+
+
+def test_a_step_reads_only_the_tables_that_it_looks_at(shuffling, small_dir):
+    names = """
+        derive_columns compare_predicates null_predicates in_list same_month membership_active valid_unrewarded
+        reward_without_success reward_without_transaction paid_without_reward success_without_reward
+        transaction_before_referral
+    """
+    scans_of = {name: scanned_tables(getattr(steps, name)(shuffling, small_dir)) for name in names.split()}
+    assert scans_of["in_list"] == ["user_referral_statuses.parquet", "user_referrals.parquet"]
+    assert not [name for name, scanned in scans_of.items() if "user_referral_logs.parquet" in scanned]
+
+
+@pytest.mark.parametrize("query", [steps.report_projection, verdicts.preset_verdict_diff, verdicts.correction_impact])
+def test_each_large_table_is_joined_once(shuffling, small_dir, query):
+    scanned = [name for name in scanned_tables(query(shuffling, small_dir)) if name != "referral_rewards.parquet"]
+    assert len(scanned) == len(set(scanned)) == 6
+
+
+def test_the_log_join_reuses_the_shuffle_that_picked_the_newest_log(shuffling, small_dir):
+    assert plan_of(steps.join_latest_log(shuffling, small_dir)).count("Exchange") == 2

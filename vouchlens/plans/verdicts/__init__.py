@@ -1,8 +1,8 @@
 """Analyses of the report: why referrals are invalid, where they are, and what they cost."""
 
+from vouchlens.plans.verdicts.corrections import correction_impact, preset_verdict_diff
 from vouchlens.plans.verdicts.explanations import (
     invalid_patterns,
-    preset_verdict_diff,
     report_dictionary_check,
     rewarded_condition_failures,
     rule_combinations,
@@ -18,6 +18,7 @@ from vouchlens.plans.verdicts.summaries import (
 
 __all__ = [
     "audit_sample",
+    "correction_impact",
     "invalid_patterns",
     "preset_verdict_diff",
     "report_dictionary_check",

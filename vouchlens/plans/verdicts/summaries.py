@@ -28,11 +28,15 @@ def validity_rollup(spark: SparkSession, data_dir: str, as_of: datetime = DEFAUL
     report = judged_referrals(spark, data_dir, as_of, with_category=True).withColumns(
         {"referral_month": month_start("referral_at"), "referrer_id": present("referrer_id")}
     )
-    cube = report.cube(*dimensions).agg(
+    # The cube makes eight rows of each, so it gets each member's subtotals and not the report's rows.
+    members = report.groupBy(*dimensions, "referrer_id").agg(
+        *named(rows=F.count("*"), invalid=F.count_if(~F.col(VERDICT)))
+    )
+    cube = members.cube(*dimensions).agg(
         *named(
             total_level=F.grouping_id().cast("int"),
-            row_count=F.count("*"),
-            invalid_rows=F.count_if(~F.col(VERDICT)),
+            row_count=F.sum("rows"),
+            invalid_rows=F.sum("invalid"),
             referrer_count=F.count_distinct("referrer_id"),
         )
     )
