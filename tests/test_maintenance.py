@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,13 +15,24 @@ from tests.odd_tables import MISSING, odd_tables
 from tests.stops import run_with_a_stop_after_every_write
 from vouchlens.cli import main
 from vouchlens.plans.maintenance.backfill import MonthlyReport
+from vouchlens.plans.maintenance.erasure import PersonalTables
 from vouchlens.plans.maintenance.memberships import MembershipHistory
 from vouchlens.plans.maintenance.payments import PaymentStore
 from vouchlens.plans.maintenance.referrals import ReferralStore
 from vouchlens.plans.maintenance.refresh import IncrementalReport
+from vouchlens.plans.quality.files import audit_files, quarantined_lines
 from vouchlens.plans.vocabulary import DEFAULT_AS_OF
 from vouchlens.sources.catalog import raw_catalog
-from vouchlens.sources.schema import MEMBER_LOGS, PAYMENT_FILES, PAYMENTS, REFERRAL_UPDATES, REFERRALS, REWARD_LOGS
+from vouchlens.sources.schema import (
+    EXPORT_TABLES,
+    LEAD_LOGS,
+    MEMBER_LOGS,
+    PAYMENT_FILES,
+    PAYMENTS,
+    REFERRAL_UPDATES,
+    REFERRALS,
+    REWARD_LOGS,
+)
 
 ROWS = odd_tables(seed=1)
 
@@ -86,6 +98,57 @@ def test_a_refreshed_report_equals_a_fresh_one_and_rewrites_only_touched_referra
     assert {row.referral_id for row in last_change.collect()} <= touched
 
 
+def test_lookups_can_be_delivered_apart_and_interrupted(spark, odd_dir, tmp_path):
+    snapshots, leads = ROWS[MEMBER_LOGS], ROWS[LEAD_LOGS]
+    export = tables.write_tables(tmp_path / "export", {**ROWS, MEMBER_LOGS: snapshots[60:], LEAD_LOGS: leads[10:]})
+    first = tables.write_tables(tmp_path / "first", {MEMBER_LOGS: snapshots[:60], PAYMENT_FILES: ROWS[PAYMENT_FILES]})
+    tables.frame(spark, LEAD_LOGS, leads[:10]).write.parquet(str(tmp_path / "second" / "lead_logs.parquet"))
+    merged = tables.write_tables(tmp_path / "merged", {**ROWS, PAYMENTS: sql_records("payment_merge", odd_dir)})
+    command = ["refresh", "--data", export, "--output", str(tmp_path), "--as-of", "2024-07-15", "--merged-payments"]
+
+    main([*command, "--delivery", first])
+    assert run_with_a_stop_after_every_write(lambda: main([*command, "--delivery", str(tmp_path / "second")])) > 1
+    report = IncrementalReport(spark, str(tmp_path), raw_catalog(spark, export), DEFAULT_AS_OF)
+    assert_matches_sql(report.table.read(), "referral_report", merged)
+    last_change = spark.read.parquet(str(max((tmp_path / "stored_report").iterdir())))
+    assert {row.referee_id for row in last_change.collect()} <= {row["lead_id"] for row in leads[:10]}
+
+
+def test_a_file_that_comes_again_without_faults_leaves_the_quarantines(spark, tmp_path):
+    def files(**lines):
+        header = ",".join(PAYMENTS.columns)
+        rows = [{"file_name": name, "csv_text": f"{header}\n{line}"} for name, line in lines.items()]
+        return tables.frame(spark, PAYMENT_FILES, rows)
+
+    store = PaymentStore(spark, str(tmp_path))
+    for delivery in (files(mended="cut,short", other="cut,short"), files(mended=",".join(tables.payment().values()))):
+        audit_files(delivery, str(tmp_path))
+        store.merge(delivery)
+    for quarantine in (store.quarantine, quarantined_lines(spark, str(tmp_path))):
+        assert rows_of(quarantine.read().select("file_name")) == [("other",)]
+
+
+def test_an_erasure_survives_stops_and_leaves_no_file_with_the_values(spark, tmp_path):
+    gone = {"referee_id": "member-gone", "referee_name": "erase me", "referee_phone": "erase me"}
+    rows = {
+        MEMBER_LOGS: [
+            tables.member(1, "gone", name="erase me"), tables.member(2, "gone", is_deleted="y"), tables.member(3)
+        ],
+        REFERRALS: [tables.referral("a", **gone), tables.referral("gone")],
+        REFERRAL_UPDATES: [tables.referral("a", update_id=1, **gone)],
+    }
+    catalog = raw_catalog(spark, tables.write_tables(tmp_path / "in", rows), [*EXPORT_TABLES, REFERRAL_UPDATES])
+    store = PersonalTables(spark, str(tmp_path / "out"))
+    store.initialize(catalog, DEFAULT_AS_OF)
+    assert run_with_a_stop_after_every_write(store.erase) == 4
+
+    stored = str([pq.read_table(file).to_pylist() for file in (tmp_path / "out").rglob("*.parquet")]).lower()
+    assert "erase me" not in stored and "member-phone-gone" not in stored
+    report = store.tables["referral_report"].read().select("referral_id", "referrer_name", "referee_name")
+    assert rows_of(report) == [("a", "member a", None), ("gone", None, "Ada Lovely")]
+    assert len(PersonalTables(spark, str(tmp_path / "out")).erase()) == 4
+
+
 def test_a_backfill_replaces_only_its_months(spark, odd_dir, tmp_path):
     def files():
         return set(Path(report.path).rglob("*.parquet"))

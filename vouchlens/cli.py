@@ -10,11 +10,13 @@ from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
+from vouchlens.plans.fraud.review import screen_rewards
 from vouchlens.plans.maintenance.backfill import MonthlyReport
+from vouchlens.plans.maintenance.erasure import PersonalTables
 from vouchlens.plans.maintenance.memberships import MembershipHistory
 from vouchlens.plans.maintenance.payments import PaymentStore
 from vouchlens.plans.maintenance.referrals import ReferralStore
-from vouchlens.plans.maintenance.refresh import IncrementalReport
+from vouchlens.plans.maintenance.refresh import DELIVERABLE, IncrementalReport
 from vouchlens.plans.profiling.job import run_profile
 from vouchlens.plans.quality.files import audit_files
 from vouchlens.plans.quality.referrals import quarantine_referrals
@@ -24,15 +26,15 @@ from vouchlens.plans.report.job import run_report
 from vouchlens.plans.report.readings import CORRECTIONS, READINGS, Reading
 from vouchlens.queries import PACKAGES, QUERIES
 from vouchlens.session import build_session
-from vouchlens.sources.catalog import raw_catalog, raw_table, store_raw_tables
+from vouchlens.sources.catalog import raw_catalog, raw_table, store_raw_tables, tables_in
 from vouchlens.sources.csv_files import ExportError, read_export, write_export
 from vouchlens.sources.schema import (
+    EXPORT_TABLES,
     MEMBER_LOGS,
     PAYMENT_FILES,
     PAYMENTS,
     REFERRAL_UPDATES,
     REFERRALS,
-    REWARD_LOGS,
 )
 from vouchlens.streaming.logs import LogIngest, LogSessions, RewardState
 from vouchlens.streaming.payments import ClubDailyPayments, PaymentMatch
@@ -63,8 +65,9 @@ OPTIONS = {
     "--single-line": {
         "dest": "multi_line",
         "action": "store_false",
-        "help": "no value holds a line break, so large CSV files can be split over tasks",
+        "help": "no value holds a line break, so the CSV files needn't be searched for one",
     },
+    "--merged-payments": {"action": "store_true", "help": "keep one row per transaction, and take till files"},
     "--months": {"nargs": "+", "help": "months to judge again, like 2024-05; default all"},
     "--inbox": {"required": True, "help": "folder with a sub-folder of arriving Parquet files per table"},
     "--lookups": {"help": "folder with the tables that stand still, as Parquet"},
@@ -203,12 +206,29 @@ def _load_members(spark: SparkSession, args: Namespace) -> None:
     MembershipHistory(spark, args.output).load(raw_table(spark, args.delivery, MEMBER_LOGS))
 
 
-@_command("refresh", "--data", "--delivery", "--output", *_JUDGING)
+@_command("refresh", "--data", "--delivery", "--output", *_JUDGING, "--merged-payments")
 def _refresh(spark: SparkSession, args: Namespace) -> None:
-    """Bring the stored report up to date with delivered referral updates and reward logs."""
-    report = IncrementalReport(spark, args.output, raw_catalog(spark, args.data), args.as_of, _reading(args))
+    """Bring the stored report up to date with any delivered updates, logs, snapshots, leads and till files."""
+    export = raw_catalog(spark, args.data)
+    report = IncrementalReport(spark, args.output, export, args.as_of, _reading(args), args.merged_payments)
     report.initialize()
-    report.refresh(*raw_catalog(spark, args.delivery, [REFERRAL_UPDATES, REWARD_LOGS]).values())
+    accepted = [table for table in DELIVERABLE if args.merged_payments or table is not PAYMENT_FILES]
+    report.refresh(raw_catalog(spark, args.delivery, tables_in(spark, args.delivery, accepted)))
+
+
+@_command("screen", "--data", "--output", "--as-of")
+def _screen(spark: SparkSession, args: Namespace) -> None:
+    """Run the verdict and the fraud checks over all standing rewards, and store the queue for review."""
+    screen_rewards(spark, args.data, args.output, args.as_of).orderBy("queue_no").show(truncate=False)
+
+
+@_command("erase", "--data", "--output", "--as-of")
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase deleted members' names and phones from the stored copies and report."""
+    store = PersonalTables(spark, args.output)
+    store.initialize(raw_catalog(spark, args.data, [*EXPORT_TABLES, REFERRAL_UPDATES]), args.as_of)
+    if leftovers := store.erase():
+        raise SystemExit("\n".join(["To complete the erasure, delete these versions of earlier runs:", *leftovers]))
 
 
 @_command("backfill", "--data", "--output", "--months", *_JUDGING)

@@ -8,16 +8,20 @@ from vouchlens.plans.fraud.identities import (
     self_referrals,
     shared_transactions,
 )
+from vouchlens.plans.fraud.respelling import respelled_referees
+from vouchlens.plans.fraud.review import fraud_review_queue
 from vouchlens.plans.fraud.volume import club_volume_spikes, referral_bursts
 
 __all__ = [
     "club_volume_spikes",
     "duplicate_member_accounts",
+    "fraud_review_queue",
     "grant_reconciliation",
     "referral_bursts",
     "referrer_anomaly_scores",
     "repeated_referee_phones",
     "repeated_reward_grants",
+    "respelled_referees",
     "self_referrals",
     "shared_transactions",
 ]

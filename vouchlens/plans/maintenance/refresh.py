@@ -11,56 +11,117 @@ from vouchlens.functions.clock import instant_literal
 from vouchlens.functions.logic import holds
 from vouchlens.functions.parsing import read_time
 from vouchlens.operators.frames import union_all
-from vouchlens.operators.lookup import lookup
+from vouchlens.operators.lookup import having_match, lookup
+from vouchlens.operators.running import running, total_after
+from vouchlens.plans.maintenance.payments import PaymentStore
 from vouchlens.plans.maintenance.referrals import ReferralStore
-from vouchlens.plans.report.enrich import rows_linked_to
+from vouchlens.plans.report.enrich import LINKS, rows_linked_to
 from vouchlens.plans.report.job import REPORT_SCHEMA, build_report
 from vouchlens.plans.report.readings import DEFAULT, Reading
 from vouchlens.plans.report.validation import VERDICT
 from vouchlens.plans.vocabulary import DEFAULT_AS_OF
-from vouchlens.sources.catalog import Catalog, raw_catalog, raw_table
+from vouchlens.sources.catalog import Catalog, raw_catalog
 from vouchlens.sources.filesystem import join
-from vouchlens.sources.schema import REFERRAL_UPDATES, REFERRALS, REWARD_LOGS
+from vouchlens.sources.schema import (
+    LEAD_LOGS,
+    MEMBER_LOGS,
+    PAYMENT_FILES,
+    PAYMENTS,
+    REFERRAL_UPDATES,
+    REFERRALS,
+    REWARD_LOGS,
+)
 from vouchlens.sources.scratch import Workspace, scratch_folder
 from vouchlens.sources.stored_table import StoredTable
+from vouchlens.sources.till_files import payment_records
+
+# The history tables that deliveries add to, with the folders that keep the delivered rows.
+_HISTORIES = {REWARD_LOGS: "delivered_logs", MEMBER_LOGS: "delivered_snapshots", LEAD_LOGS: "delivered_leads"}
+
+DELIVERABLE = (REFERRAL_UPDATES, PAYMENT_FILES, *_HISTORIES)
 
 
 class IncrementalReport:
-    """The report over an export and over all referral updates and reward logs delivered since."""
+    """The report over an export and over everything that was delivered since.
+
+    To take till files, it must be made with `merged_payments`. Each transaction then has only its latest row, also
+    before the first delivery.
+    """
 
     def __init__(
-        self, spark: SparkSession, folder: str, export: Catalog, as_of: datetime, reading: Reading = DEFAULT
+        self,
+        spark: SparkSession,
+        folder: str,
+        export: Catalog,
+        as_of: datetime,
+        reading: Reading = DEFAULT,
+        merged_payments: bool = False,
     ) -> None:
         self._spark = spark
         self._export = export
         self._as_of = as_of
         self._reading = reading
         self._referrals = ReferralStore(spark, folder)
-        # A repeated delivery adds copies of its logs, which the report doesn't notice.
-        self._delivered_logs = StoredTable(spark, join(folder, "delivered_logs"), REWARD_LOGS.raw_schema)
+        self._payments = PaymentStore(spark, folder) if merged_payments else None
+        # A repeated delivery adds copies of its history rows, which the report doesn't notice.
+        self._delivered = {t: StoredTable(spark, join(folder, name), t.raw_schema) for t, name in _HISTORIES.items()}
         self.table = StoredTable(spark, join(folder, "stored_report"), REPORT_SCHEMA, ["referral_id"])
 
     def initialize(self) -> None:
-        """Store the export's referrals and its report, as far as they aren't stored already."""
+        """Store the export's referrals, payments and report, as far as they aren't stored already."""
         self._referrals.initialize(self._export[REFERRALS])
+        if self._payments:
+            self._payments.initialize(self._export[PAYMENTS])
         if not self.table.exists():
-            self.table.overwrite(build_report(self._export, self._as_of, self._reading))
+            self.table.overwrite(build_report(self._lookups(), self._as_of, self._reading))
 
-    def refresh(self, updates: DataFrame, logs: DataFrame) -> None:
-        """Take in a delivery, judge the referrals that it names, and replace their rows.
+    def refresh(self, delivery: Catalog) -> None:
+        """Take in any of the `DELIVERABLE` tables, judge the referrals that they name, and replace their rows.
 
         Every step is repeatable, and which referrals to judge follows from the delivery alone. So after a
         stop at any point, applying the same delivery again completes the work.
         """
-        self._referrals.merge(updates)
-        self._delivered_logs.append(logs)
-        named_ids = updates.select("referral_id").union(logs.select("user_referral_id"))
-        all_logs = union_all([self._export[REWARD_LOGS], self._delivered_logs.read()])
+        arrived = self._keep(delivery)
+        referrals = self._referrals.table.read()
+        named_ids = [
+            having_match(referrals.where(link.applies()), arrived[link.table], {link.via: link.table.key})
+            if link.via != REFERRALS.key
+            else arrived[link.table].withColumnRenamed(link.table.key, link.via)
+            for link in LINKS
+            if link.table in arrived
+        ]
+        named_ids += [arrived[REFERRAL_UPDATES]] if REFERRAL_UPDATES in arrived else []
+        if not named_ids:
+            return
         with Workspace(self._spark) as workspace:
-            touched = workspace.store(self._referrals.table.read_matching(named_ids, "referral_id")).frame
-            catalog = rows_linked_to(touched, {**self._export, REFERRALS: touched, REWARD_LOGS: all_logs})
+            ids = workspace.store(union_all(frame.select("referral_id") for frame in named_ids).distinct()).frame
+            touched = workspace.store(self._referrals.table.read_matching(ids, "referral_id")).frame
+            catalog = rows_linked_to(touched, {**self._lookups(), REFERRALS: touched})
             self.table.replace(build_report(catalog, self._as_of, self._reading))
 
+    def verdicts(self, name: str) -> DataFrame:
+        """Each referral with a column `name` that says whether all its rows are valid, as the report stands now."""
+        return self.table.read().groupBy("referral_id").agg(F.bool_and(VERDICT).alias(name))
+
+    def _keep(self, delivery: Catalog) -> Catalog:
+        """Store a delivery for this and later refreshes, and return it with its till files read as payments."""
+        arrived = dict(delivery)
+        if PAYMENT_FILES in delivery:
+            if not self._payments:
+                raise ValueError("Only a report with merged payments can take till files.")
+            self._payments.merge(delivery[PAYMENT_FILES])
+            arrived[PAYMENTS] = payment_records(delivery[PAYMENT_FILES])
+        if REFERRAL_UPDATES in delivery:
+            self._referrals.merge(delivery[REFERRAL_UPDATES])
+        for table, stored in self._delivered.items():
+            if table in delivery:
+                stored.append(delivery[table])
+        return arrived
+
+    def _lookups(self) -> Catalog:
+        grown = {table: union_all([self._export[table], stored.read()]) for table, stored in self._delivered.items()}
+        return {**self._export, **grown, **({PAYMENTS: self._payments.table.read()} if self._payments else {})}
+
 
 def report_incremental_refresh(
     spark: SparkSession,
@@ -79,8 +140,8 @@ def report_incremental_refresh(
 
     report = IncrementalReport(spark, scratch_folder(spark, "incremental-report"), export, as_of)
     report.initialize()
-    before = report.table.read().groupBy("referral_id").agg(F.bool_and(VERDICT).alias("was_valid"))
-    report.refresh(raw_table(spark, data_dir, REFERRAL_UPDATES), logs.where(is_delivered))
+    before = report.verdicts("was_valid")
+    report.refresh({**raw_catalog(spark, data_dir, [REFERRAL_UPDATES]), REWARD_LOGS: logs.where(is_delivered)})
     return lookup(report.table.read(), before, "referral_id").select(
         "referral_id",
         "referral_details_id",
@@ -92,3 +153,30 @@ def report_incremental_refresh(
         VERDICT,
         "was_valid",
     )
+
+
+def report_lookup_refresh(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, delivered_percent: int = 5
+) -> DataFrame:
+    """The stored report after payments, member snapshots and leads were delivered, with `was_valid` from before.
+
+    The delivery is the till files together with the newest `delivered_percent` of the snapshots and of the leads.
+    """
+    export, delivery = dict(raw_catalog(spark, data_dir)), dict(raw_catalog(spark, data_dir, [PAYMENT_FILES]))
+    for table in (MEMBER_LOGS, LEAD_LOGS):
+        is_delivered = holds(F.col("id") >= _first_of_newest(export[table], delivered_percent))
+        export[table], delivery[table] = export[table].where(~is_delivered), export[table].where(is_delivered)
+
+    report = IncrementalReport(spark, scratch_folder(spark, "incremental-report"), export, as_of, merged_payments=True)
+    report.initialize()
+    before = report.verdicts("was_valid")
+    report.refresh(delivery)
+    return lookup(report.table.read(), before, "referral_id")
+
+
+def _first_of_newest(history: DataFrame, percent: int) -> int | None:
+    """The smallest id among that share of the rows, rounded down, which has the highest ids."""
+    with Workspace(history.sparkSession) as workspace:
+        ids = history.select("id", F.lit(0).alias("all"))
+        ranked = running(ids, ["all"], ["id"], {"newer": total_after(F.lit(1))}, workspace.store)
+        return ranked.where(F.col("newer") < history.count() * percent // 100).agg(F.min("id")).first()[0]

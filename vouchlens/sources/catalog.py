@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vouchlens.operators.conform import READERS, conform
 from vouchlens.session import concurrently
-from vouchlens.sources.filesystem import join
+from vouchlens.sources.filesystem import Files, join
 from vouchlens.sources.schema import EXPORT_TABLES, Kind, Table
 
 # Raw tables by their declaration. Jobs accept one whether it was read from CSV or from Parquet.
@@ -25,6 +25,11 @@ def raw_catalog(spark: SparkSession, data_dir: str, tables: Iterable[Table] = EX
     return {table: raw_table(spark, data_dir, table) for table in tables}
 
 
+def tables_in(spark: SparkSession, data_dir: str, tables: Iterable[Table]) -> list[Table]:
+    """Those of the tables that the folder holds."""
+    return [table for table in tables if Files(spark).exists(_path(data_dir, table))]
+
+
 def typed_table(spark: SparkSession, data_dir: str, table: Table, keep_null_text: bool = False) -> DataFrame:
     """The table with typed columns, in which missing and unreadable values are null."""
     return conform(raw_table(spark, data_dir, table), table, keep_null_text)
