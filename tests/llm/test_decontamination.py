@@ -71,7 +71,9 @@ def test_sample_documents_that_share_a_long_run_with_an_item_are_the_ones_flagge
 
     def sharing(size: int) -> set[int]:
         known = set().union(*(runs(row.text, size) for row in read_table(spark, medium_dir, "benchmark").collect()))
-        return {row.doc_id for row in read_table(spark, medium_dir, "documents").collect() if known & runs(row.text, size)}
+        return {
+            row.doc_id for row in read_table(spark, medium_dir, "documents").collect() if known & runs(row.text, size)
+        }
 
     flagged = {row.doc_id for row in benchmark_leaks(spark, medium_dir).where("contaminated").collect()}
     assert set() < sharing(13) <= flagged <= sharing(6)
@@ -80,4 +82,6 @@ def test_sample_documents_that_share_a_long_run_with_an_item_are_the_ones_flagge
 @pytest.mark.parametrize(("rows", "items"), [([], [(1, "one two three")]), ([(1, "one two three")], [])])
 def test_empty_tables(spark, rows, items):
     found = find_leaks(documents(spark, rows), benchmark(spark, items)).collect()
-    assert [(row.contaminated, row.n_items, row.item_id, row.score) for row in found] == [(False, 0, None, 0)] * len(rows)
+    assert [
+        (row.contaminated, row.n_items, row.item_id, row.score) for row in found
+    ] == [(False, 0, None, 0)] * len(rows)

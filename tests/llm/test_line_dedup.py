@@ -34,7 +34,9 @@ def with_typos(rng: random.Random, line: str, count: int) -> str:
 
 
 def signatures_of(frame) -> dict[tuple[int, int], int]:
-    return {(row.place.doc.id, row.place.number): row.signature for row in line_signatures(keyed_texts(frame)).collect()}
+    return {
+        (row.place.doc.id, row.place.number): row.signature for row in line_signatures(keyed_texts(frame)).collect()
+    }
 
 
 def test_signature_bits_are_weighted_majorities(spark):
@@ -42,7 +44,9 @@ def test_signature_bits_are_weighted_majorities(spark):
     lines = [prose(rng, size) for size in (1, 2, 7, 8, 9, 40, 128, 129, 70_000)]
     for (doc_id, _), signature in signatures_of(documents(spark, enumerate(lines))).items():
         words = lines[doc_id].split()
-        votes = [(xxhash.xxh64_intdigest(word, 42), min(len(word), 8)) for word in (set(words) if words[128:] else words)]
+        votes = [
+            (xxhash.xxh64_intdigest(word, 42), min(len(word), 8)) for word in (set(words) if words[128:] else words)
+        ]
         for bit in range(64):
             lead = sum(weight if value >> bit & 1 else -weight for value, weight in votes)
             assert lead == 0 or signature >> bit & 1 == (lead < 0)

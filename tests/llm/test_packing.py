@@ -49,7 +49,9 @@ def test_bulk_ids_equal_the_tokenizers_own(normalizer):
 
 def test_sample_documents_round_trip_with_little_padding(spark, medium_dir, encode):
     pieces = packed_documents(spark, medium_dir).collect()
-    ids = {row.doc_id: np.array(encode(row.text), "<u4") for row in read_table(spark, medium_dir, "documents").collect()}
+    ids = {
+        row.doc_id: np.array(encode(row.text), "<u4") for row in read_table(spark, medium_dir, "documents").collect()
+    }
     placed = Counter()
     for piece in sorted(pieces, key=lambda piece: piece.start):
         own = ids[piece.doc_id]
@@ -92,7 +94,9 @@ def test_conversations_keep_all_three_limits_and_their_loss_masks(spark, encode)
     assert Counter(piece.conv_id for piece in pieces if piece.conv_id in (None, 50)) == {None: 2, 50: 1}
     for conv_id in range(40):
         own = [piece for piece in pieces if piece.conv_id == conv_id]
-        expected = [(token, role == "assistant") for c, _, role, text in turns if c == conv_id for token in encode(text)]
+        expected = [
+            (token, role == "assistant") for c, _, role, text in turns if c == conv_id for token in encode(text)
+        ]
         unpacked = [zip(np.frombuffer(p.ids, "<u4"), np.unpackbits(np.frombuffer(p.loss_mask, np.uint8))) for p in own]
         assert [pair for piece in unpacked for pair in piece] == expected
         assert (len(own) == 1) == (len(expected) <= 200 and sum(loss for _, loss in expected) <= 80)

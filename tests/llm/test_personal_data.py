@@ -42,7 +42,9 @@ def results(spark, texts):
 
 def test_spans_equal_those_of_the_plain_patterns(spark, tmp_path):
     rng = random.Random(1)
-    parts = ["a", "b.c", "@", "@d.e", ".", "-", "+", "_", " ", "1", "25", "256", "007", "4111 1111 ", "(0)", "é", "🙂", ".9"]
+    parts = [
+        "a", "b.c", "@", "@d.e", ".", "-", "+", "_", " ", "1", "25", "256", "007", "4111 1111 ", "(0)", "é", "🙂", ".9"
+    ]
     texts = ["".join(rng.choices(parts, k=60)) for _ in range(2000)]
     documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
     rows = personal_data_spans(spark, str(tmp_path)).collect()

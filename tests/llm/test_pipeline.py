@@ -33,7 +33,9 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, tmp_path):
     folder = store_tables(spark, tmp_path, rows, [(1, item)])
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     schema, ids = docs.schema, {row[0] for row in rows}
-    dropped = {"language_id": {40, 9001, 9002, 9003, 9004}, "line_dedup": {41}, "near_dedup": {42}, "decontamination": {43}}
+    dropped = {
+        "language_id": {40, 9001, 9002, 9003, 9004}, "line_dedup": {41}, "near_dedup": {42}, "decontamination": {43}
+    }
     for name, stage in corpus_pipeline.STAGES[:-1]:
         stage(spark, docs, folder).write.parquet(str(tmp_path / name))
         docs, ids = spark.read.parquet(str(tmp_path / name)), ids - dropped[name]

@@ -48,7 +48,9 @@ def awkward_rows(size: int) -> list[tuple]:
 
 @pytest.mark.parametrize("parsing", [Parsing(), Parsing(max_contexts=3), Parsing(min_bytes=21)], ids=str)
 def test_result_equals_brute_force(session_with, parsing):
-    spark = session_with({"spark.sql.execution.arrow.maxRecordsPerBatch": 7, "spark.sql.execution.arrow.maxBytesPerBatch": 4096})
+    spark = session_with(
+        {"spark.sql.execution.arrow.maxRecordsPerBatch": 7, "spark.sql.execution.arrow.maxBytesPerBatch": 4096}
+    )
     rows = awkward_rows(parsing.min_bytes)
     found = remove_repeats(with_clashes(documents(spark, rows)), parsing).collect()
     results = [(row.doc_id, tuple(map(tuple, row.removed_spans)), bytes(row.kept_bytes)) for row in found]
@@ -58,7 +60,9 @@ def test_result_equals_brute_force(session_with, parsing):
 def test_sample_documents_equal_brute_force(spark, small_dir):
     rows = read_table(spark, small_dir, "documents").select("doc_id", "text").collect()
     expected = [
-        (doc_id, len(row.text.encode()), len(row.text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (doc_id, len(
+            row.text.encode()
+        ), len(row.text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for row, (doc_id, spans, kept) in zip(rows, brute_force(rows, 200))
     ]
     assert sorted(map(tuple, repeated_passages(spark, small_dir).collect())) == sorted(expected)

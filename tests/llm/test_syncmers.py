@@ -23,9 +23,13 @@ def paired(spark, pairs: list[tuple[str, str]]):
 @pytest.mark.parametrize("syncmers", [Syncmers(), Syncmers(k=5, s=2)], ids=str)
 def test_anchors_equal_brute_force(spark, syncmers):
     rng, k, s = random.Random(20), syncmers.k, syncmers.s
-    rows = [*enumerate([prose(rng, 150), "a" * 50, "ab" * 40, *(prose(rng, 20)[: k + extra] for extra in (-1, 0, 1))]), *ODD_ROWS]
+    rows = [*enumerate(
+        [prose(rng, 150), "a" * 50, "ab" * 40, *(prose(rng, 20)[: k + extra] for extra in (-1, 0, 1))]
+    ), *ODD_ROWS]
     texts = [(text or "").encode() for _, text in rows]
-    known = hashes_of(spark, {*texts, *(text[at : at + n] for text in texts for at in range(len(text)) for n in (s, k))})
+    known = hashes_of(
+        spark, {*texts, *(text[at : at + n] for text in texts for at in range(len(text)) for n in (s, k))}
+    )
     found = with_anchors(with_clashes(documents(spark, rows)), syncmers=syncmers).collect()
     assert len(found) == len(rows)
     for row in found:
@@ -61,7 +65,9 @@ def test_likeness_follows_the_shared_text(spark):
 def test_moved_passages_are_found_at_their_shifts(spark):
     rng = random.Random(23)
     a, b = prose(rng, 100)[:400], prose(rng, 100)[:300]
-    passages = aligned_passages(paired(spark, [(a + b, f"{b}---{a}"), (a, b)]), "id", "a", "b").orderBy("shift").collect()
+    passages = aligned_passages(
+        paired(spark, [(a + b, f"{b}---{a}"), (a, b)]), "id", "a", "b"
+    ).orderBy("shift").collect()
     assert [(row.id, row.shift) for row in passages] == [(0, -400), (0, 303)]
     assert 400 <= passages[0].first_position < 424 and 644 < passages[0].last_position <= 668
 

@@ -71,7 +71,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity under a model of all well-labelled documents, and whether it is low enough."""
     documents = read_table(spark, data_dir, "documents")
     model = kneser_ney.train(trusted_documents(documents, read_table(spark, data_dir, "labels")))
-    return classify_quality(documents, model).select("doc_id", "lang", "n_tokens", "perplexity", "max_perplexity", "kept")
+    return classify_quality(documents, model).select(
+        "doc_id", "lang", "n_tokens", "perplexity", "max_perplexity", "kept"
+    )
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vouchlens.llm import hashing
-from vouchlens.llm.corpus import Columns, attach, keyed_texts, map_batches, map_partitions, steps, text_or_empty, type_of
+from vouchlens.llm.corpus import (
+    Columns,
+    attach,
+    keyed_texts,
+    map_batches,
+    map_partitions,
+    steps,
+    text_or_empty,
+    type_of,
+)
 from vouchlens.llm.hashing import Ragged
 from vouchlens.operators.frames import named, union_all
 from vouchlens.operators.lookup import matched
@@ -66,7 +75,9 @@ def remove_repeats(documents: DataFrame, parsing: Parsing = Parsing()) -> DataFr
     doc_type = type_of(texts, "doc")
     with steps(documents.sparkSession) as workspace:
         phrase = "struct<trigger: bigint, context: bigint, start: int, reach: int, size: int>"
-        parse = workspace.store(map_batches(texts, partial(_parse, parsing), f"doc {doc_type}, phrases array<{phrase}>"))
+        parse = workspace.store(
+            map_batches(texts, partial(_parse, parsing), f"doc {doc_type}, phrases array<{phrase}>")
+        )
         phrases = parse.frame.select("doc", F.inline("phrases"))
         recurring = parse.frame.select(F.explode("phrases.trigger").alias("trigger")).groupBy("trigger").count()
         phrases = matched(phrases, recurring.where("count > 1").drop("count"), "trigger")

@@ -31,7 +31,9 @@ class Header(NamedTuple):
 
 def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """A whole record. Fields whose value is None are left out."""
-    lines = [f"{name}: {value}" for name, value in {**fields, "Content-Length": len(block)}.items() if value is not None]
+    lines = [
+        f"{name}: {value}" for name, value in {**fields, "Content-Length": len(block)}.items() if value is not None
+    ]
     return b"".join(["\r\n".join(["WARC/1.1", *lines]).encode(), RECORD_END, block, RECORD_END])
 
 
