@@ -178,6 +178,25 @@ def test_communities_recover_rings_that_a_placeholder_and_a_bulk_account_glue_to
     assert (nodes["0000"]["shared_by"], nodes["0000"]["bridged_communities"]) == (48, 12)
 
 
+def test_rings_of_any_size_come_out_whole(spark, tmp_path):
+    rings = {"a": 4, "b": 5, "c": 9, "d": 12, "e": 30, **{f"loner{number}": 1 for number in range(10)}}
+    rows = [tables.referral(f"bulk{number}", referrer_id="bulk") for number in range(500)]
+    for ring, size in rings.items():
+        shared = {"transaction_id": ring, **({"referee_phone": ring, "referee_id": ring} if size > 5 else {})}
+        for member in (f"{ring}-{seat}" for seat in range(size)):
+            rows += [
+                tables.referral(f"{member}a", referrer_id=member, **shared),
+                tables.referral(f"{member}b", referrer_id=member, referee_phone="0000"),
+                tables.referral(f"{member}c", referrer_id="bulk", referee_id=f"guest-{member}b"),
+            ]
+    nodes = network.referral_communities(spark, tables.write_tables(tmp_path, {REFERRALS: rows}))
+    members = nodes.where("node_type = 'member'").collect()
+    found = Counter((row.node_id.partition("-")[0], row.community_id, row.member_count) for row in members)
+    assert sorted((ring, size, count) for (ring, _, size), count in found.items()) == sorted(
+        (ring, size, size) for ring, size in {**rings, "bulk": 1}.items()
+    )
+
+
 def test_communities_place_every_node_once_and_repeat_themselves(spark, session_with, odd_dir):
     referrals = sql_records("typed_referrals", odd_dir)
     columns = {"member": "referrer_id", "referee": "referee_id", "phone": "referee_phone", "payment": "transaction_id"}

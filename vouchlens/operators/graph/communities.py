@@ -13,11 +13,14 @@ from vouchlens.sources.scratch import Workspace, materialize
 _UNIT = 2**20
 
 
-def bipartite_communities(ties: DataFrame, inertia: float, max_levels: int = 20) -> DataFrame:
+def bipartite_communities(ties: DataFrame, inertia: float, popular_factor: int = 10) -> DataFrame:
     """Merge holders into communities, given distinct ties of `holder`, `item` and the holder's `mass` (1 or more).
 
-    A tie weighs 1 divided by its holder's mass and by the item's other holders. So an item that two ordinary
-    holders share binds them tightly, and one that thousands have binds nobody, without anything being dropped.
+    An ordinary item ties each holder to all its other holders, so it weighs as much as there are of them. An item is
+    popular if it has over `popular_factor` times as many holders as the median item. It may be a placeholder, so its
+    weight is divided among them instead. But holders who have two popular items in common, and make up half of the
+    rarer one's holders, are no strangers: that pair ties them as an ordinary item would. Every weight is divided by
+    the holder's mass, and no tie is dropped.
 
     At each level, every item that lies between communities sides with the one that it is tied to most strongly.
     A community then joins the one whose items pull hardest, if that pull beats `inertia` times its own mass, and
@@ -27,16 +30,15 @@ def bipartite_communities(ties: DataFrame, inertia: float, max_levels: int = 20)
     Returns `node`, `is_holder`, `label` and, for items, the `holder_count` and `label_count` around them.
     """
     ties = materialize(ties).frame
-    popularity = ties.groupBy("item").agg((F.count("*") - 1).alias("others")).where("others > 0")
     with Workspace(ties.sparkSession) as workspace:
-        weighted = matched(ties, popularity, "item").selectExpr("*", f"ceil({_UNIT} / mass / others) AS weight")
-        shared = workspace.store(weighted).frame
+        popularity = workspace.store(ties.groupBy("item").count(), median=F.median("count"))
+        counted = matched(ties, popularity.frame.where("count > 1"), "item")
+        shared = workspace.store(_weighted(counted, popular_factor * (popularity.metrics["median"] or 0))).frame
         alone = shared.selectExpr("holder", "holder AS label", f"ceil({inertia * _UNIT}D * mass) AS inertia")
         state = workspace.store(alone.distinct())
-        for _ in range(max_levels):
+        # Every level that moves anything leaves fewer communities, so this ends.
+        while state.metrics.get("moved", True):
             state = workspace.store(_merge(shared, state.frame), replacing=state, moved=F.count("target"))
-            if not state.metrics["moved"]:
-                break
         labels = workspace.keep(state).select("holder", "label")
 
     def labelled(rows: DataFrame) -> DataFrame:
@@ -53,6 +55,19 @@ def bipartite_communities(ties: DataFrame, inertia: float, max_levels: int = 20)
     return union_all([holders, items])
 
 
+def _weighted(ties: DataFrame, most_holders: float) -> DataFrame:
+    """The ties with a `weight`, given their item's `count`. An item here is an array of one or two."""
+    is_popular, others = F.col("count") > most_holders, F.col("count") - 1
+    popular = ties.where(is_popular)
+    rarest = popular.groupBy("holder").agg(F.min(F.struct("count", "item")).alias("rarest"))
+    pairs = matched(popular.drop("count"), rarest, "holder").where("item != rarest.item")
+    telling = pairs.groupBy("rarest", "item").count().where("2 * count >= rarest.count")
+    singles = ties.withColumns({"item": F.array("item"), "pull": F.when(is_popular, 1 / others).otherwise(others)})
+    doubles = matched(pairs, telling, ["rarest", "item"])
+    doubles = doubles.withColumns({"item": F.array("rarest.item", "item"), "pull": others})
+    return union_all([singles, doubles]).selectExpr("holder", "item", "mass", f"ceil({_UNIT} * pull / mass) AS weight")
+
+
 def _merge(ties: DataFrame, holders: DataFrame) -> DataFrame:
     """One level. Holders whose community joined another have its label, also in the column `target`."""
     holders = holders.select("holder", "label", "inertia")

@@ -41,9 +41,10 @@ def referral_communities(
 ) -> DataFrame:
     """Every member, referee, phone and payment, in the dense community that it belongs to.
 
-    One placeholder phone or bulk account joins thousands of strangers into a single ring. Here the pull of a
-    value is divided among all who have it, and that of a member fades beyond `bulk_referrals`, so such glue
-    holds nothing together. A higher `inertia` gives smaller and denser communities.
+    One placeholder phone or bulk account joins thousands of strangers into a single ring. Here the pull of an
+    unusually popular value is divided among all who have it, unless they share more, and that of a member fades
+    beyond `bulk_referrals`. So such glue holds nothing together, while a ring of any size stays whole.
+    A higher `inertia` gives smaller and denser communities.
 
     `community_size` counts a community's nodes and `member_count` its members. `shared_by` says how many use
     the node, and `bridged_communities` in how many communities they are; a high number marks a placeholder.
