@@ -19,6 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vouchlens.functions.logic import or_zero
 from vouchlens.llm import hashing
 from vouchlens.llm.corpus import Columns, keyed_texts, map_batches, map_groups, parts_for, steps, text_or_empty, type_of
 from vouchlens.llm.hashing import Ragged
@@ -56,21 +57,31 @@ class LanguageModel:
     smoothing: Smoothing
 
 
-def train(trusted: DataFrame, order: int = 2, shard_bytes: int = 2**22) -> LanguageModel:
+def train(trusted: DataFrame, order: int = 2, shard_bytes: int = 2**22, passes: int = 3) -> LanguageModel:
     """Count the n-grams of every whole `text`, in one shard per `shard_bytes` of it. Repeated rows count each time.
 
-    Each length is summed up in turn, from the longest down, and hands the next its continuation counts.
+    Each length is summed up in turn, from the longest down, and hands the next its continuation counts. Fetching the
+    texts and summing the longest n-grams shuffle the most, so each is done in several passes that share the disk.
     """
-    texts = trusted.select(text_or_empty().alias("text"))
+    rows = trusted.select(text_or_empty().alias("text"))
     with steps(trusted.sparkSession) as workspace:
-        shards = parts_for(texts, F.octet_length("text"), shard_bytes)
-        tallies = map_batches(texts, partial(_count_batch, order, shards), _SHARDS)
-        levels = []
-        for n in range(order, -1, -1):
+        turn_of, size = F.pmod(F.xxhash64("text"), F.lit(passes)), or_zero(F.sum(F.octet_length("text")))
+        parts = [workspace.store(rows.where(turn_of == turn), bytes=size) for turn in range(passes)]
+        shards = sum(part.metrics["bytes"] for part in parts) // shard_bytes + 1
+        texts = union_all(part.frame for part in parts)
+
+        def sum_up(tallies: DataFrame) -> DataFrame:
             summed = map_groups(tallies.groupBy("n", "shard"), partial(_sum_shard, shards), _SHARDS)
-            stored = workspace.store(summed).frame
-            tallies = stored.where(F.col("n") < n)
-            levels.append(stored.where(F.col("n") == n))
+            return workspace.store(summed).frame
+
+        longest = map_batches(texts, partial(_count_batch, order, shards), _SHARDS)
+        summed = union_all(
+            sum_up(longest.where(F.col("shard") % passes == turn)) for turn in range(min(passes, shards))
+        )
+        levels = [summed.where(F.col("n") == order)]
+        for n in reversed(range(order)):
+            summed = sum_up(summed.where(F.col("n") == n))
+            levels.append(summed.where(F.col("n") == n))
         counts = workspace.keep(workspace.store(union_all(levels)))
     histograms = dict(counts.groupBy("n").agg(F.array(*[F.sum(F.col("histogram")[i]) for i in range(5)])).collect())
     discounts = [estimate_discounts(histograms.get(n, [0] * 5)) for n in range(1, order + 1)]
@@ -136,6 +147,15 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(packed[12:]), f"<u{item_size}").reshape(rows, columns)
 
 
+def _pack_keys(keys: np.ndarray) -> bytes:
+    """Sorted hashes as their gaps, byte by byte, since the high bytes of the gaps are nearly all zero."""
+    return _pack(np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T)
+
+
+def _unpack_keys(packed: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(_unpack(packed).T).view(np.uint64))
+
+
 def _side_by_side(column: pa.ChunkedArray) -> np.ndarray:
     return np.concatenate([_unpack(packed) for packed in column.to_pylist()], axis=1)
 
@@ -166,7 +186,7 @@ def _sum_shard(shards: int, tallies: pa.Table) -> Columns:
     n, shard = tallies["n"][0].as_py(), tallies["shard"][0].as_py()
     keys, ngrams, figures = _summed(_side_by_side(tallies["ngrams"]), _side_by_side(tallies["figures"]))
     histogram = np.bincount(np.minimum(figures[COUNT], 5).astype(np.int64), minlength=6)[1:]
-    rows = [(n, shard, keys.tobytes(), _pack(figures), histogram)]
+    rows = [(n, shard, _pack_keys(keys), _pack(figures), histogram)]
     if n:
         is_seen = figures[COUNT] > 0
         seen, counts = ngrams[:, is_seen], figures[COUNT][is_seen]
@@ -195,7 +215,7 @@ def _in_order(block: pa.Table) -> pa.Table:
 def _ask(smoothing: Smoothing, block: pa.Table) -> Columns:
     tokens, _ = _tokens(_in_order(block)["text"].chunk(0), smoothing.order)
     rows = [
-        (block["block"][0].as_py(), n, shard, keys[own].tobytes())
+        (block["block"][0].as_py(), n, shard, _pack_keys(keys[own]))
         for n, keys in enumerate(map(hashing.distinct, _keys_by_length(tokens, smoothing.order)))
         for shard, own in _shard_slices(keys, smoothing.shards)
     ]
@@ -204,11 +224,11 @@ def _ask(smoothing: Smoothing, block: pa.Table) -> Columns:
 
 def _answer(questions: pa.Table, shard: pa.Table) -> Columns:
     """The figures of the n-grams asked for, in the same order. They are zero for those never seen."""
-    known = np.frombuffer(shard["ngrams"][0].as_py() if shard.num_rows else bytes(8), np.uint64)
+    known = _unpack_keys(shard["ngrams"][0].as_py()) if shard.num_rows else np.zeros(1, np.uint64)
     figures = _side_by_side(shard["figures"]) if shard.num_rows else np.zeros((1, 1), np.uint8)
     answers = []
     for question in questions["data"]:
-        keys = np.frombuffer(question.as_py(), np.uint64)
+        keys = _unpack_keys(question.as_py())
         places = known[:-1].searchsorted(keys)
         answers.append(_pack(figures.take(places, 1) * (known[places] == keys)))
     return *(questions[name].combine_chunks() for name in ("block", "n", "shard")), answers
@@ -225,9 +245,8 @@ def _score(smoothing: Smoothing, block: pa.Table, answers: pa.Table) -> Columns:
     block = _in_order(block)
     tokens, targets = _tokens(block["text"].chunk(0), smoothing.order)
     lengths = answers["n"].to_numpy()
-    figures = [
-        _figures_at(keys, answers.filter(lengths == n)) for n, keys in enumerate(_keys_by_length(tokens, smoothing.order))
-    ]
+    keys = _keys_by_length(tokens, smoothing.order)
+    figures = [_figures_at(own, answers.filter(lengths == n)) for n, own in enumerate(keys)]
     # Below the shortest n-grams lies an even chance for each known token, and for any unknown one.
     chance = np.full(len(targets.values), 1 / (smoothing.vocabulary + 1))
     for n, discounts in enumerate(smoothing.discounts, 1):
