@@ -1,5 +1,3 @@
--- Without any payments, which would only repeat referrals.
-WITH no_payments AS (FROM paid_transactions WHERE false)
 SELECT referral_id, timezone_homeclub, referral_at, updated_at, reward_granted_at, status_created_at,
        reward_created_at
-FROM (WITH paid_transactions AS (FROM no_payments) FROM @enrich_referrals)
+FROM @without(enrich_referrals, paid_transactions)

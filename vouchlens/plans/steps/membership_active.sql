@@ -1,3 +1,3 @@
-SELECT DISTINCT referral_id, membership_expired_date,
+SELECT referral_id, membership_expired_date,
        membership_expired_date > TIMESTAMP '2024-07-15' AS membership_active
-FROM @enrich_referrals
+FROM @without(enrich_referrals, paid_transactions, user_referral_statuses, referral_rewards)

@@ -1 +1,2 @@
-SELECT DISTINCT referral_id, reward_value, referral_status, reward_without_success FROM @ruled_rows
+SELECT referral_id, reward_value, referral_status, reward_without_success
+FROM @without(ruled_rows, paid_transactions)

@@ -1 +1,2 @@
-SELECT DISTINCT referral_id, reward_value, referral_status, success_without_reward FROM @ruled_rows
+SELECT referral_id, reward_value, referral_status, success_without_reward
+FROM @without(ruled_rows, paid_transactions)

@@ -1 +1,2 @@
-SELECT DISTINCT referral_id, reward_value, referral_status, valid_unrewarded FROM @ruled_rows
+SELECT referral_id, reward_value, referral_status, valid_unrewarded
+FROM @without(ruled_rows, paid_transactions)

@@ -1,8 +1,9 @@
 """Each query's result, stated a second time in DuckDB SQL for the tests to compare with.
 
 The statements lie beside the queries as `<query name>.sql` and read the raw tables as views of the same names.
-They are written for plainness, not for scale. Two shorthands are expanded on loading: `@name` is the statement
-of that name as a subquery, and `@macro(column)` is one of the expressions below.
+They are written for plainness, not for scale. Three shorthands are expanded on loading: `@name` is the statement
+of that name as a subquery, `@without(name, table, ...)` is that statement with those tables left empty, and
+`@macro(column)` is one of the expressions below.
 """
 
 from __future__ import annotations
@@ -52,6 +53,11 @@ def sql_for(name: str) -> str:
 
 def _expand(match: re.Match[str]) -> str:
     name, arguments = match.groups()
+    if name == "without":
+        statement, *tables = arguments.split(", ")
+        emptied = ", ".join(f"no_{table} AS (FROM {table} WHERE false)" for table in tables)
+        shadowed = ", ".join(f"{table} AS (FROM no_{table})" for table in tables)
+        return f"(WITH {emptied} FROM (WITH {shadowed} FROM ({sql_for(statement)})))"
     return f"({MACROS[name].format(*arguments.split(', ')) if arguments else sql_for(name)})"
 
 
