@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from vouchlens.operators.lookup import lookup
 from vouchlens.session import default_settings
 from vouchlens.sources.filesystem import join
-from vouchlens.sources.scratch import Workspace
+from vouchlens.sources.scratch import Stored, Workspace
 
 # Results are lazy, so these stay set. They bound memory and save sorting, and never change a result.
 SESSION_DEFAULTS = {
@@ -26,6 +26,9 @@ SESSION_DEFAULTS = {
 # Once a step's table is written, its shuffle files are of no more use.
 STEP_DEFAULTS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# A key filter has 16 bits for each key, but at most this many longs. A fuller one only lets more rows through.
+MAX_FILTER_WORDS = 2**21
+
 # One output batch: an Arrow array, a numpy array or a list for each column.
 Columns = Sequence[object]
 
@@ -56,6 +59,19 @@ def attach(documents: DataFrame, results: DataFrame) -> DataFrame:
     return lookup(keyed, results, {key: "doc"}).drop(key)
 
 
+def prefiltered(frame: DataFrame, wanted: Stored, key: str) -> DataFrame:
+    """The rows whose `key` is in `wanted`, and a few more. A join that follows then shuffles only those.
+
+    This is a Bloom filter that sets three bits of one word per key, so its broadcast has a fixed upper bound.
+    """
+    words = min(wanted.rows // 4 + 1, MAX_FILTER_WORDS)
+    word = F.expr(f"pmod(shiftright(xxhash64({key}), 18), {words})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {at}) & 63))" for at in (0, 6, 12)))
+    filled = wanted.frame.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    passes = (word == F.col("filter_word")) & (bits.bitwiseAND(F.col("filter_bits")) == bits)
+    return frame.join(F.broadcast(filled), passes, "left_semi")
+
+
 def unused_name(frame: DataFrame, stem: str) -> str:
     """A name for a working column that none of the frame's columns has."""
     taken = {name.lower() for name in frame.columns}

@@ -13,7 +13,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vouchlens.llm.corpus import attach, keyed_texts, steps, text_or_empty
+from vouchlens.llm.corpus import attach, keyed_texts, prefiltered, steps, text_or_empty
 from vouchlens.llm.linking import linked_groups, shared_buckets, with_both_texts
 from vouchlens.operators.frames import named
 from vouchlens.operators.lookup import lookup, matched
@@ -34,13 +34,15 @@ class LineSimilarity:
     Two lines are compared if `equal_blocks` of their signatures' `blocks` are equal, and at most `max_bits` bits
     differ. By the pigeonhole principle, that includes all within `blocks - equal_blocks` bits. They are linked if
     inserting, deleting and replacing words turns one into the other and leaves `min_percent` of the longer one.
+    Lines with the same words always meet. One changed word moves a short line's signature far, so such a pair meets
+    about one time in seven at 10 words, half the time at 40, and nearly always at 300.
 
-    The join key has `64 * equal_blocks / blocks` bits, and should have about as many values as there are distinct
-    lines. Raise both numbers together for a larger corpus: 3 of 6 serve 10^10 lines, and 5 of 8 serve 10^12.
+    The join key has `64 * equal_blocks / blocks` bits, and should have more values than there are distinct lines.
+    Raise both numbers together for a larger corpus: 3 of 6 serve 10^9 lines, and 5 of 8 serve 10^12.
     """
 
-    blocks: int = 5
-    equal_blocks: int = 2
+    blocks: int = 6
+    equal_blocks: int = 3
     max_bits: int = 12
     min_percent: int = 80
 
@@ -141,8 +143,9 @@ def _simhash(lines: DataFrame, keys: list[str]) -> DataFrame:
 def _confirm(workspace: Workspace, similarity: LineSimilarity, texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs of places whose lines are within the allowed edit distance. Only these lines are fetched."""
     places = pairs.select(F.inline(F.array("src", "dst")))
-    wanted = matched(texts, places.groupBy("doc").agg(F.collect_set("number").alias("numbers")), "doc")
-    split = wanted.select("doc", "numbers", F.split("text", "\n").alias("lines"))
+    wanted = workspace.store(places.groupBy("doc").agg(F.collect_set("number").alias("numbers")))
+    found = matched(prefiltered(texts, wanted, "doc"), wanted.frame, "doc")
+    split = found.select("doc", "numbers", F.split("text", "\n").alias("lines"))
     lines = split.select("doc", "lines", F.explode("numbers").alias("number")).select(
         *named(node=F.struct("doc", "number"), text=_as_symbols(words_of(F.get("lines", F.col("number")))))
     )

@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vouchlens.llm.corpus import prefiltered
 from vouchlens.operators.frames import named
 from vouchlens.operators.graph.components import component_labels
 from vouchlens.operators.lookup import lookup, matched
@@ -29,8 +30,8 @@ def shared_buckets(workspace: Workspace, items: DataFrame) -> DataFrame:
     """
     handled = items.withColumn("handle", F.xxhash64("node"))
     places = handled.select(F.explode("buckets").alias("bucket"), "handle")
-    sizes = places.groupBy("bucket").count().where("count > 1")
-    shared = workspace.store(matched(places, sizes, "bucket"))
+    sizes = workspace.store(places.groupBy("bucket").count().where("count > 1"))
+    shared = workspace.store(matched(prefiltered(places, sizes, "bucket"), sizes.frame, "bucket"), replacing=sizes)
     company = shared.frame.groupBy("handle").agg(F.sum("count").alias("company"))
     nodes = handled.drop("buckets").join(company, "handle")
     members = matched(shared.frame, nodes, "handle").select("bucket", "node", "traits", "company")
