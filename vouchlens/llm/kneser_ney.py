@@ -1,6 +1,6 @@
 """An interpolated modified Kneser-Ney language model (Chen and Goodman, 1998), with its counts sharded by hash.
 
-No task and no driver ever holds the model. Texts are dealt into blocks, each block asks every shard for the counts
+No single process ever holds the model. Texts are dealt into blocks, each block asks every shard for the counts
 of its distinct n-grams, and the answers are joined back to the block. A frequent n-gram is thus asked for once per
 block, and no shard is hot. Questions and answers travel as packed arrays, at a few bytes per n-gram.
 
