@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchlens.llm import warc_records as records
-from vouchlens.llm.corpus import Columns, map_partitions, steps, text_or_empty
+from vouchlens.llm.corpus import Columns, map_partitions, parts_for, steps, text_or_empty
 from vouchlens.llm.warc_records import MalformedArchive
 from vouchlens.operators.frames import named
 from vouchlens.operators.lookup import lookup
@@ -37,8 +37,9 @@ INDEX_SCHEMA = "archive string, offset bigint, length bigint, record_type string
 # The standard's name for a revisit whose payload equals that of the record it refers to.
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-# Readers are dealt runs of neighbouring records with about this many compressed bytes.
-RUN_BYTES = 2**18
+# Readers are dealt runs of neighbouring records of about this many compressed bytes, until each has its share.
+RUN_BYTES = 2**16
+TASK_BYTES = 2**24
 
 # The columns that the index and `read_archives` take from header fields.
 INDEXED_FIELDS = {"record_type": "warc-type", "record_id": "warc-record-id", "url": "warc-target-uri"}
@@ -109,7 +110,11 @@ def read_archives(index: DataFrame) -> DataFrame:
     The payload is the block without its HTTP header, if it has one. That of a revisit is empty.
     """
     places = index.select("path", "offset", "length")
-    dealt = places.repartition("path", F.floor(F.col("offset") / RUN_BYTES)).sortWithinPartitions("path", "offset")
+    # An index is tiny beside its archives, so left to itself Spark would give all the reading to few tasks.
+    tasks = parts_for(places, F.col("length"), TASK_BYTES)
+    dealt = places.repartition(
+        tasks, "path", F.floor(F.col("offset") / RUN_BYTES)
+    ).sortWithinPartitions("path", "offset")
     schema = ", ".join(f"{name} string" for name in HEADER_COLUMNS) + ", payload binary, payload_digest string"
     return map_partitions(dealt, _read_task, schema)
 
