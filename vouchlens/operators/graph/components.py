@@ -10,8 +10,8 @@ from vouchlens.operators.graph.ancestry import trace_roots
 from vouchlens.operators.lookup import having_match, lacking_match, lookup, matched
 from vouchlens.sources.scratch import Stored, Workspace, materialize
 
-# The graph shrinks with every iteration, and the number of tasks and files shrinks with it.
-EDGES_PER_TASK = 100_000
+# The tables of a graph that has shrunk to this many edges are written as one file, not as one for each partition.
+SMALL_GRAPH_EDGES = 100_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -35,16 +35,16 @@ def component_labels(workspace: Workspace, edges: Stored) -> DataFrame:
         seed = max(len(renamings) - 2, 0)
         best = F.min(F.least(_rank("src", seed), _rank("dst", seed)))
         names = _both_ways(remaining.frame).groupBy(F.col("src").alias("node")).agg(best["node"].alias("label"))
-        renamings.append(workspace.store(_in_few_tasks(names, remaining)))
+        renamings.append(workspace.store(_compact(names, remaining)))
         renamed = _label_ends(remaining.frame, renamings[-1].frame).selectExpr("src_label AS src", "dst_label AS dst")
         superseded = None if remaining is edges else remaining
-        remaining = workspace.store(_in_few_tasks(_simple(renamed), remaining), replacing=superseded)
+        remaining = workspace.store(_compact(_simple(renamed), remaining), replacing=superseded)
 
     labels = renamings.pop().frame if renamings else _no_labels(edges.frame)
     for names in reversed(renamings):
         joined = lookup(names.frame, labels.withColumnRenamed("label", "later"), {"label": "node"})
         labels = joined.selectExpr("node", "coalesce(later, label) AS label")
-    return workspace.store(_in_few_tasks(labels, edges)).frame if renamings else labels
+    return workspace.store(_compact(labels, edges)).frame if renamings else labels
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -121,8 +121,9 @@ def _rank(node: str, seed: int) -> Column:
     return F.struct(F.xxhash64(node, F.lit(seed)).alias("draw"), F.col(node).alias("node"))
 
 
-def _in_few_tasks(frame: DataFrame, edges: Stored) -> DataFrame:
-    return frame.coalesce(edges.rows // EDGES_PER_TASK + 1)
+def _compact(frame: DataFrame, edges: Stored) -> DataFrame:
+    # Coalescing would run all partitions in one task, which frees the memory of none of them until it ends.
+    return frame.repartition(1) if edges.rows <= SMALL_GRAPH_EDGES else frame
 
 
 def _simple(edges: DataFrame) -> DataFrame:
