@@ -23,6 +23,10 @@ SIGNATURE_BITS = 64
 MAX_WEIGHT = 8
 LONG_LINE_WORDS = 128
 
+# A stored line is small beside the keys that it turns into, so the lines are spread over files by their keys.
+KEYS_PER_FILE = 2**19
+MAX_FILES = 100_000
+
 # Spark's edit distance costs the square of the length, so longer lines are first tried in pieces of so many words.
 PIECE_WORDS = 1000
 
@@ -71,9 +75,10 @@ def dedup_lines(documents: DataFrame, similarity: LineSimilarity = LineSimilarit
     """
     texts = keyed_texts(documents)
     with steps(documents.sparkSession) as workspace:
-        occurrences = workspace.store(line_signatures(texts)).frame
+        signed = workspace.store(line_signatures(texts))
+        occurrences, files = signed.frame, signed.rows * len(similarity.masks()) // KEYS_PER_FILE + 1
         lines = occurrences.groupBy("digest", "signature", "length").agg(*named(node=F.min("place"), uses=F.count("*")))
-        lines = workspace.store(lines).frame
+        lines = workspace.store(lines.repartition(min(files, MAX_FILES), "digest")).frame
         buckets = F.array(*[F.col("signature").bitwiseAND(mask) for mask in similarity.masks()])
         items = lines.select("node", *named(traits=F.struct("signature", "length"), buckets=buckets))
         confirm = partial(_confirm, workspace, similarity, texts)
