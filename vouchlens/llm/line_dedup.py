@@ -17,12 +17,16 @@ from vouchlens.llm.corpus import attach, keyed_texts, prefiltered, steps, text_o
 from vouchlens.llm.linking import linked_groups, shared_buckets, with_both_texts
 from vouchlens.operators.frames import named
 from vouchlens.operators.lookup import lookup, matched
+from vouchlens.session import default_settings
 from vouchlens.sources.scratch import Workspace
 
 SIGNATURE_BITS = 64
 MAX_WEIGHT = 8
 LONG_LINE_WORDS = 128
 
+# No sum of votes can overflow, and checking each one for it is about a quarter of the cost of signing.
+SIGNING_DEFAULTS = {"spark.sql.ansi.enabled": "false"}
+
 # A stored line is small beside the keys that it turns into, so the lines are spread over files by their keys.
 KEYS_PER_FILE = 2**19
 MAX_FILES = 100_000
@@ -75,7 +79,8 @@ def dedup_lines(documents: DataFrame, similarity: LineSimilarity = LineSimilarit
     """
     texts = keyed_texts(documents)
     with steps(documents.sparkSession) as workspace:
-        signed = workspace.store(line_signatures(texts))
+        with default_settings(documents.sparkSession, SIGNING_DEFAULTS):
+            signed = workspace.store(line_signatures(texts))
         occurrences, files = signed.frame, signed.rows * len(similarity.masks()) // KEYS_PER_FILE + 1
         lines = occurrences.groupBy("digest", "signature", "length").agg(*named(node=F.min("place"), uses=F.count("*")))
         lines = workspace.store(lines.repartition(min(files, MAX_FILES), "digest")).frame
