@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pytest
 import xxhash
 
 from tests.llm.corpora import ODD_ROWS, documents, groups_of, prose, with_clashes
@@ -63,9 +64,6 @@ def test_result_equals_comparing_all_pairs(spark):
     signatures = signatures_of(frame)
 
     def linked(first: tuple[int, int], second: tuple[int, int]) -> bool:
-        difference = (signatures[first] ^ signatures[second]) % 2**64
-        if difference.bit_count() > 12 or all(difference & mask for mask in LineSimilarity().masks()):
-            return False
         a, b = (normal_form(texts[doc_id][number]) for doc_id, number in (first, second))
         return 5 * edit_distance(a, b) <= max(len(a), len(b))
 
@@ -77,6 +75,29 @@ def test_result_equals_comparing_all_pairs(spark):
         assert row.text == "\n".join(line for line, kept in zip(texts[row.doc_id], stays) if kept)
 
 
+@pytest.mark.parametrize("percent", [80, 60])
+def test_every_pair_within_the_edit_distance_is_linked(spark, percent):
+    # Made-up lines, each with a copy whose edits are evenly spread and just within or just beyond the limit.
+    rng = random.Random(25)
+    pairs = []
+    for size in [*range(3, 32), 60, 129, 400]:
+        for dropped, added in ((1, 1), (1, 0), (0, 1)):
+            limit = size * (100 - percent) // (100 if dropped else percent)
+            for edits in {1, limit, limit + 1}:
+                line = [f"w{rng.getrandbits(40)}" for _ in range(size)]
+                copy = list(line)
+                for edit in reversed(range(edits)):
+                    at = (2 * edit + 1) * size // (2 * edits)
+                    copy[at : at + dropped] = [f"x{rng.getrandbits(40)}"] * added
+                pairs.append((line, copy))
+    frame = documents(spark, enumerate("\n".join(map(" ".join, pair)) for pair in pairs))
+    found = dedup_lines(frame, LineSimilarity(min_percent=percent)).collect()
+    assert {row.doc_id: row.removed_lines for row in found} == {
+        doc_id: [1] if 100 * edit_distance(*pair) <= (100 - percent) * max(map(len, pair)) else []
+        for doc_id, pair in enumerate(pairs)
+    }
+
+
 def test_any_three_differing_bits_leave_a_key_equal():
     masks = LineSimilarity().masks()
     for bits in combinations(range(64), 3):

@@ -59,12 +59,12 @@ def attach(documents: DataFrame, results: DataFrame) -> DataFrame:
     return lookup(keyed, results, {key: "doc"}).drop(key)
 
 
-def prefiltered(frame: DataFrame, wanted: Stored, key: str) -> DataFrame:
+def prefiltered(frame: DataFrame, wanted: Stored, key: str, max_words: int = MAX_FILTER_WORDS) -> DataFrame:
     """The rows whose `key` is in `wanted`, and a few more. A join that follows then shuffles only those.
 
     This is a Bloom filter that sets three bits of one word per key, so its broadcast has a fixed upper bound.
     """
-    words = min(wanted.rows // 4 + 1, MAX_FILTER_WORDS)
+    words = min(wanted.rows // 4 + 1, max_words)
     word = F.expr(f"pmod(shiftright(xxhash64({key}), 18), {words})")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {at}) & 63))" for at in (0, 6, 12)))
     filled = wanted.frame.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))

@@ -1,11 +1,14 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus. It uses Spark's own functions only.
 
 Normalised lines get a SimHash of their words (Charikar, 2002). Signatures are cut into blocks, and lines that agree
-on enough blocks meet in a join (Manku, Jain and Das Sarma, 2007). Edit distance over words confirms each link.
+on enough blocks meet in a join (Manku, Jain and Das Sarma, 2007). A few edits can move a signature far, so lines also
+meet on their rarest runs of words, by a prefix filter that misses no similar pair (Chaudhuri, Ganti and Kaushik,
+2006). Edit distance over words alone decides each link.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import combinations
@@ -13,12 +16,13 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vouchlens.functions.logic import or_zero
 from vouchlens.llm.corpus import attach, keyed_texts, prefiltered, steps, text_or_empty
 from vouchlens.llm.linking import linked_groups, shared_buckets, with_both_texts
-from vouchlens.operators.frames import named
+from vouchlens.operators.frames import named, union_all
 from vouchlens.operators.lookup import lookup, matched
 from vouchlens.session import default_settings
-from vouchlens.sources.scratch import Workspace
+from vouchlens.sources.scratch import Stored, Workspace
 
 SIGNATURE_BITS = 64
 MAX_WEIGHT = 8
@@ -31,6 +35,21 @@ SIGNING_DEFAULTS = {"spark.sql.ansi.enabled": "false"}
 KEYS_PER_FILE = 2**19
 MAX_FILES = 100_000
 
+# Nearly every stored word starts a run of its own, so a task counts only this much of them to stay in memory.
+COUNTING_DEFAULTS = {"spark.sql.files.maxPartitionBytes": "16m"}
+
+# Runs are counted and ranked in so many passes, which divides the shuffle files on disk at any time by as much.
+PASSES = 3
+
+# Each pass broadcasts the filter of shared runs anew, so it has at most this many longs.
+RUN_FILTER_WORDS = 2**19
+
+# The words in a run, unless so many edits are allowed that they could break every run of a line.
+RUN_WORDS = 3
+
+# Each word of a line sets one bit in so many longs. A fuller bitmap only lets more pairs reach the edit distance.
+BITMAP_LONGS = 4
+
 # Spark's edit distance costs the square of the length, so longer lines are first tried in pieces of so many words.
 PIECE_WORDS = 1000
 
@@ -39,21 +58,22 @@ PIECE_WORDS = 1000
 class LineSimilarity:
     """Which lines are linked.
 
-    Two lines are compared if `equal_blocks` of their signatures' `blocks` are equal, and at most `max_bits` bits
-    differ. By the pigeonhole principle, that includes all within `blocks - equal_blocks` bits. They are linked if
-    inserting, deleting and replacing words turns one into the other and leaves `min_percent` of the longer one.
-    Lines with the same words always meet. One changed word moves a short line's signature far, so such a pair meets
-    about one time in seven at 10 words, half the time at 40, and nearly always at 300.
+    Two lines are linked if inserting, deleting and replacing words turns one into the other and leaves `min_percent`
+    of the longer one. They meet if they share a rare run of words, which all such pairs do, or if `equal_blocks` of
+    their signatures' `blocks` are equal. The blocks therefore never change the result.
 
-    The join key has `64 * equal_blocks / blocks` bits, and should have more values than there are distinct lines.
+    A block key has `64 * equal_blocks / blocks` bits, and should have more values than there are distinct lines.
     Raise both numbers together for a larger corpus: 3 of 6 serve 10^9 lines, and 5 of 8 serve 10^12.
     """
 
     blocks: int = 6
     equal_blocks: int = 3
-    max_bits: int = 12
     min_percent: int = 80
 
+    @property
+    def run_words(self) -> int:
+        return min(RUN_WORDS, 100 // max(100 - self.min_percent, 1))
+
     def masks(self) -> list[int]:
         """For each choice of blocks, their bits as a signed long."""
         edges = [SIGNATURE_BITS * block // self.blocks for block in range(self.blocks + 1)]
@@ -63,10 +83,24 @@ class LineSimilarity:
     def allowed_edits(self, first_length: Column, second_length: Column) -> Column:
         return F.floor(F.greatest(first_length, second_length).cast("long") * (100 - self.min_percent) / 100)
 
+    def breakable_runs(self, length: Column) -> Column:
+        """How many of a line's runs can be missing from a line that it is linked to.
+
+        An edit breaks at most `run_words`. A longer partner is allowed more edits, but each of its extra words is an
+        insertion, which breaks one run less, and that makes up for them.
+        """
+        return F.floor(length.cast("long") * self.run_words * (100 - self.min_percent) / 100)
+
     def may_link(self, first: Column, second: Column) -> Column:
+        """Each bit that only one line sets stands for a word of it that can't be paired with one of the other."""
+
+        def pairable(own: Column, other: Column) -> Column:
+            alone = [own[f"bits_{i}"].bitwiseAND(F.bitwise_not(other[f"bits_{i}"])) for i in range(BITMAP_LONGS)]
+            return own["length"] - sum(map(F.bit_count, alone))
+
         lengths = first["length"], second["length"]
-        is_close = F.bit_count(first["signature"].bitwiseXOR(second["signature"])) <= self.max_bits
-        return is_close & (F.abs(lengths[0] - lengths[1]) <= self.allowed_edits(*lengths))
+        needed = F.greatest(*lengths) - self.allowed_edits(*lengths)
+        return (pairable(first, second) >= needed) & (pairable(second, first) >= needed)
 
 
 def dedup_lines(documents: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -80,12 +114,15 @@ def dedup_lines(documents: DataFrame, similarity: LineSimilarity = LineSimilarit
     texts = keyed_texts(documents)
     with steps(documents.sparkSession) as workspace:
         with default_settings(documents.sparkSession, SIGNING_DEFAULTS):
-            signed = workspace.store(line_signatures(texts))
-        occurrences, files = signed.frame, signed.rows * len(similarity.masks()) // KEYS_PER_FILE + 1
+            signed = workspace.store(line_signatures(texts), words=or_zero(F.sum("length")))
+        occurrences = signed.frame
+        runs = _rare_runs(workspace, similarity, texts, signed.metrics["words"] // max(signed.rows, 1) + 1)
         lines = occurrences.groupBy("digest", "signature", "length").agg(*named(node=F.min("place"), uses=F.count("*")))
-        lines = workspace.store(lines.repartition(min(files, MAX_FILES), "digest")).frame
-        buckets = F.array(*[F.col("signature").bitwiseAND(mask) for mask in similarity.masks()])
-        items = lines.select("node", *named(traits=F.struct("signature", "length"), buckets=buckets))
+        lines = workspace.store(lines).frame
+        blocks = F.array(*[F.col("signature").bitwiseAND(mask) for mask in similarity.masks()])
+        items = matched(lines, runs.frame, "digest").select("node", "traits", F.concat(blocks, "runs").alias("buckets"))
+        files = (runs.rows * len(similarity.masks()) + runs.metrics["runs"]) // KEYS_PER_FILE + 1
+        items = workspace.store(items.repartition(min(files, MAX_FILES), "node"), replacing=runs).frame
         confirm = partial(_confirm, workspace, similarity, texts)
         labels = linked_groups(workspace, shared_buckets(workspace, items), similarity.may_link, confirm)
 
@@ -109,10 +146,7 @@ def line_signatures(texts: DataFrame) -> DataFrame:
     Each word votes on every bit with its hash, and weighs by its length, so that the short words which all lines
     share count little. For the same reason a word votes only once in a long line.
     """
-    lines = texts.select("doc.id", F.col("doc.digest").alias("doc_digest"), F.posexplode(F.split("text", "\n")))
-    # The generator keeps later filters from splitting the line again.
-    lines = lines.select("id", "doc_digest", "pos", F.explode(F.array(words_of(F.col("col")))).alias("words"))
-    lines = lines.where("size(words) > 0")
+    lines = _worded_lines(texts)
     voters = F.when(F.size("words") > LONG_LINE_WORDS, F.array_distinct("words")).otherwise(F.col("words"))
     lines = lines.withColumns({"digest": F.xxhash64("words"), "length": F.size("words"), "words": voters})
     signed = _simhash(lines, ["id", "doc_digest", "pos", "digest", "length"])
@@ -120,6 +154,62 @@ def line_signatures(texts: DataFrame) -> DataFrame:
     return signed.selectExpr(place, "digest", "length", "signature")
 
 
+def _worded_lines(texts: DataFrame) -> DataFrame:
+    lines = texts.select("doc.id", F.col("doc.digest").alias("doc_digest"), F.posexplode(F.split("text", "\n")))
+    # The generator keeps later filters from splitting the line again.
+    lines = lines.select("id", "doc_digest", "pos", F.explode(F.array(words_of(F.col("col")))).alias("words"))
+    return lines.where("size(words) > 0")
+
+
+def _rare_runs(workspace: Workspace, similarity: LineSimilarity, texts: DataFrame, mean_length: int) -> Stored:
+    """The `digest`, `traits` and rarest shared `runs` of each distinct line that could be linked to another.
+
+    All lines rank their runs alike, rarest first. The runs before the first that two linked lines share are all
+    broken, so it is among the first `breakable_runs + 1` of both. Runs that occur once take up places there without
+    making a bucket, which rules out most lines.
+    """
+    hashes = F.transform("words", lambda word: F.hash(word))
+    hashed = _worded_lines(texts).select(*named(digest=F.xxhash64("words"), length=F.size("words"), words=hashes))
+    length, overhang = F.col("length"), similarity.run_words - 1
+    editable = hashed.where(similarity.allowed_edits(length, length + 1) > 0)
+    small_files = {"spark.sql.files.maxRecordsPerFile": str(KEYS_PER_FILE // mean_length + 1)}
+    with default_settings(texts.sparkSession, small_files):
+        lines = workspace.store(editable.distinct())
+
+    # Runs reach over both ends of the line, so that every word lies in equally many.
+    starts = lines.frame.withColumn("at", F.explode(F.sequence(F.lit(-overhang), length - 1)))
+    run = F.xxhash64(*[F.expr(f"coalesce(get(words, at + {i}), 0)") for i in range(similarity.run_words)])
+    runs = starts.select("digest", "length", run.alias("run"))
+    places = similarity.breakable_runs(length) + 1 - (length + overhang - F.size("shared"))
+    rarest = F.array_distinct(F.slice(F.sort_array("shared")["run"], 1, places.cast("int")))
+
+    def choose(own: DataFrame) -> DataFrame:
+        shared = matched(prefiltered(own, counts, "run", RUN_FILTER_WORDS), counts.frame, "run")
+        ranked = shared.groupBy("digest", "length").agg(F.collect_list(F.struct("count", "run")).alias("shared"))
+        return ranked.where(places > 0).select("digest", rarest.alias("runs"))
+
+    with default_settings(texts.sparkSession, COUNTING_DEFAULTS):
+        counts = _in_passes(workspace, runs, "run", lambda own: own.groupBy("run").count().where("count > 1"))
+        chosen = _in_passes(workspace, runs, "digest", choose)
+
+    found = matched(prefiltered(lines.frame, chosen, "digest"), chosen.frame, "digest")
+    found = found.select("digest", "runs", F.struct("length", *map(_word_bits, range(BITMAP_LONGS))).alias("traits"))
+    return workspace.store(found, replacing=lines, runs=or_zero(F.sum(F.size("runs"))))
+
+
+def _in_passes(workspace: Workspace, rows: DataFrame, key: str, step: Callable[[DataFrame], DataFrame]) -> Stored:
+    """The result of a step that treats each value of the hash `key` on its own."""
+    turn_of = F.pmod(F.col(key), F.lit(PASSES))
+    parts = [workspace.store(step(rows.where(turn_of == turn))).frame for turn in range(PASSES)]
+    return workspace.store(union_all(parts))
+
+
+def _word_bits(part: int) -> Column:
+    """One long of the bitmap of a line's hashed `words`."""
+    bit = f"IF(pmod(shiftright(word, 6), {BITMAP_LONGS}) = {part}, shiftleft(1L, word & 63), 0L)"
+    return F.expr(f"aggregate(words, 0L, (bits, word) -> bits | {bit})").alias(f"bits_{part}")
+
+
 def _simhash(lines: DataFrame, keys: list[str]) -> DataFrame:
     """The `keys` and the `signature` of each row's `words`, all in generated code.
 
