@@ -9,7 +9,8 @@ import pytest
 
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashes
 from vouchlens.llm.corpus import read_table
-from vouchlens.llm.decontamination import find_leaks, local_alignment
+from vouchlens.llm.decontamination import LeakRules, find_leaks, local_alignment, local_alignments
+from vouchlens.llm.hashing import Ragged, bounds_of
 from vouchlens.llm.queries import benchmark_leaks
 
 
@@ -32,6 +33,13 @@ def test_alignment_equals_the_full_table():
         assert local_alignment(first, second) == plain_alignment(first, second)
 
 
+def test_alignments_side_by_side_do_not_affect_each_other():
+    rng = np.random.default_rng(26)
+    sides = [[rng.integers(0, 4, rng.integers(0, 25)) for _ in range(300)] for _ in range(2)]
+    points = local_alignments(*(Ragged(np.concatenate(rows), bounds_of(list(map(len, rows)))) for rows in sides))
+    assert points.tolist() == list(map(plain_alignment, *sides))
+
+
 def test_edited_copies_are_leaks_and_chance_overlaps_are_not(spark):
     rng = random.Random(18)
     item, other = prose(rng, 40).split(), prose(rng, 30).split()
@@ -55,13 +63,42 @@ def test_edited_copies_are_leaks_and_chance_overlaps_are_not(spark):
     assert flagged == {**expected, 20: (2, 7, 1.0), 21: (1, 8, 1.0)}
 
 
-def test_a_widely_leaked_item_is_caught_and_a_common_preamble_is_not(spark):
+def test_a_widely_leaked_item_or_long_preamble_is_caught_and_a_common_phrase_is_not(spark):
     rng = random.Random(19)
     preamble, popular = prose(rng, 15), prose(rng, 30)
     texts = [f"{prose(rng, 20)} {shared} {prose(rng, 20)}" for shared in [popular] * 300 + [preamble] * 300]
+    texts += [f"{prose(rng, 20)} {' '.join(preamble.split()[:5])} {prose(rng, 20)}" for _ in range(300)]
     items = benchmark(spark, [(1, popular), (2, f"{preamble} {prose(rng, 30)}")])
     flagged = find_leaks(documents(spark, enumerate(texts)), items).where("contaminated")
-    assert sorted(row.doc_id for row in flagged.collect()) == list(range(300))
+    assert sorted((row.doc_id, row.item_id) for row in flagged.collect()) == list(enumerate([1] * 300 + [2] * 300))
+
+
+def test_edited_items_and_excerpts_are_leaks_in_hundreds_of_documents(spark):
+    # Made-up items. Each leak stands in 200 different texts, and in 200 more copies of one of them.
+    rng = random.Random(27)
+    items = [prose(rng, 40).split() for _ in range(2)]
+    leaks = [["new" if place % 4 == 3 else word for place, word in enumerate(items[0])], items[1][10:24]]
+    texts, expected = [], []
+    for item_id, leak in enumerate(leaks):
+        for copies in [201] + [1] * 199:
+            texts += [f"{prose(rng, 20)} {' '.join(leak)} {prose(rng, 20)}"] * copies
+            expected += [(item_id, plain_alignment(items[item_id], texts[-1].split()) / 80)] * copies
+    found = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, enumerate(map(" ".join, items))))
+    assert {row.doc_id: (row.item_id, row.score) for row in found.collect()} == dict(enumerate(expected))
+
+
+def test_a_benchmark_in_parts_gives_the_leaks_of_aligning_every_pair_that_shares_a_seed(spark):
+    rng = random.Random(28)
+    items, texts = ([rng.choices("abcdefghijkl", k=20) for _ in range(count)] for count in (20, 200))
+
+    def is_leak(item: list[str], text: list[str]) -> bool:
+        has_seed = any("".join(item[at : at + 3]) in "".join(text) for at in range(18))
+        return has_seed and plain_alignment(item, text) >= 12
+
+    expected = {doc_id: sum(is_leak(item, text) for item in items) for doc_id, text in enumerate(texts)}
+    frames = documents(spark, enumerate(map(" ".join, texts))), benchmark(spark, enumerate(map(" ".join, items)))
+    found = find_leaks(*frames, LeakRules(min_score=0.3), part_bytes=300)
+    assert any(expected.values()) and {row.doc_id: row.n_items for row in found.collect()} == expected
 
 
 def test_sample_documents_that_share_a_long_run_with_an_item_are_the_ones_flagged(spark, medium_dir):

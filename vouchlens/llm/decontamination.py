@@ -1,11 +1,13 @@
 """Finding benchmark items in training documents, also where they were edited or reworded.
 
-Rare word n-grams of the items are the seeds. Where a document holds one, the passage around it is aligned with the
-item by the Smith-Waterman algorithm, which allows words to be replaced, inserted and left out.
+All word n-grams of the items are seeds. Where a document holds one, the passage around it is aligned with the item
+by the Smith-Waterman algorithm, which allows words to be replaced, inserted and left out. A document's verdict thus
+never depends on how many others hold the same words.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,61 +19,71 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vouchlens.llm import hashing
-from vouchlens.llm.corpus import Columns, attach, keyed_texts, map_batches, steps, type_of
+from vouchlens.llm.corpus import Columns, attach, keyed_texts, map_partitions, parts_for, steps, type_of
 from vouchlens.llm.hashing import Ragged
-from vouchlens.operators.frames import named
-from vouchlens.operators.lookup import lookup, matched
+from vouchlens.operators.frames import named, union_all
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
-# The seed filter has 2^24 bits (2 MB) for any benchmark. A fuller filter only lets more rows reach the join.
+# The seed filter has 2^24 bits (2 MB) for any benchmark. A fuller filter only lets more n-grams be looked up.
 FILTER_BITS = 24
 
+# An item's words are marked in 2^10 slots. A fuller table only lets more passages reach the alignment.
+WORD_BITS = 10
+
+# A task takes so many items at a time that the passages around their seeds have about this many words.
+PASSAGE_WORDS = 2**19
+
 
 @dataclass(frozen=True)
 class LeakRules:
     """What is a seed, and which alignments are leaks.
 
-    A seed is rare unless it is in more documents than `common_share` of the corpus plus `common_factor` times as
-    many as its item's median seed. An item that leaked into a million documents therefore keeps its seeds.
-
     An alignment is a leak if it earns `min_score` of a perfect copy's points, or those of `long_match` equal words.
     It always needs the points of `short_match` equal words, or of the whole item if that is shorter.
     """
 
     seed_words: int = 3
-    common_share: float = 1e-4
-    common_factor: int = 4
     min_score: float = 0.4
     short_match: int = 6
     long_match: int = 13
 
 
-def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+@dataclass(frozen=True)
+class _Items:
+    """A part of the benchmark, as tasks search for it."""
+
+    keys: pa.Array
+    words: Ragged
+    seeds: Ragged
+    seed_filter: np.ndarray
+
+
+def find_leaks(
+    documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules(), part_bytes: int = 2**22
+) -> DataFrame:
     """Add whether each document is `contaminated`, and by how many items (`n_items`) of the benchmark.
 
     The benchmark has `item_id` and `text`. For a contaminated document, `item_id` is its best aligned item, the
     smallest id among equals, and `score` the share of a perfect copy's points. Otherwise they are null and 0.
     Case and punctuation don't count. Null texts and those shorter than a seed match nothing, and items that agree
     in id and text are one item.
+
+    Tasks hold about `part_bytes` of the benchmark's text at a time, and the documents are read once for each part.
     """
     spark = documents.sparkSession
     texts = keyed_texts(documents)
     items = keyed_texts(benchmark.selectExpr("item_id AS doc_id", "text")).withColumnRenamed("doc", "item").distinct()
-    doc_type, item_type = type_of(texts, "doc"), type_of(items, "item")
+    schema = f"doc {type_of(texts, 'doc')}, item {type_of(items, 'item')}, score double"
     with steps(spark) as workspace:
         items = workspace.store(items).frame
-        seeds = map_batches(items, partial(_seeds, rules, None), f"item {item_type}, seed bigint, item_word bigint")
-        seeds = workspace.store(seeds).frame
-        find_hits = partial(_seeds, rules, spark.sparkContext.broadcast(_seed_filter(seeds)))
-        hits = workspace.store(map_batches(texts, find_hits, f"doc {doc_type}, seed bigint, word bigint")).frame
-
-        rare = workspace.store(_rare_seeds(seeds, hits, documents.count(), rules)).frame
-        starts = F.sort_array(F.collect_set(F.col("word") - F.col("item_word"))).alias("starts")
-        passages = matched(hits, rare, "seed").groupBy("doc", "item").agg(starts)
-        passages = matched(passages, items.withColumnRenamed("text", "item_text"), "item")
-        schema = f"doc {doc_type}, item {item_type}, score double"
-        leaks = map_batches(matched(texts, passages, "doc"), partial(_leaks, rules), schema)
+        parts, found = parts_for(items, F.octet_length("text"), part_bytes), []
+        for part in range(parts):
+            own = items.where(F.pmod(F.xxhash64("item"), F.lit(parts)) == part)
+            shared = spark.sparkContext.broadcast(_searchable(rules, own.toArrow()))
+            found.append(workspace.store(map_partitions(texts, partial(_leaks, rules, shared), schema)).frame)
+            shared.unpersist()
+        leaks = union_all(found)
 
         best = F.min(F.struct((-F.col("score")).alias("deficit"), "item"))
         results = leaks.distinct().groupBy("doc")
@@ -87,19 +99,33 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = Le
 
 
 def local_alignment(item: np.ndarray, passage: np.ndarray) -> int:
-    """The points of the best local alignment of two sequences.
+    """The points of the best local alignment of two sequences."""
+    return int(local_alignments(*(Ragged(words, np.array([0, len(words)])) for words in (item, passage)))[0])
+
+
+def local_alignments(items: Ragged, passages: Ragged) -> np.ndarray:
+    """The points of the best local alignment of each item with the passage of the same number.
 
-    The table is filled a row at a time. With a linear gap cost, the gaps within a row are a running maximum.
+    The tables stand side by side, tallest first, and are filled a row at a time. With a linear gap cost, the gaps
+    within a row are a running maximum. Crossing into the next table costs more than any alignment has earned.
     """
-    slope = GAP * np.arange(len(passage) + 1)
-    row = np.zeros(len(passage) + 1, np.int64)
-    best = row.copy()
-    for word in item:
-        paired = row[:-1] + np.where(passage == word, MATCH, MISMATCH)
+    order = np.argsort(-items.sizes)
+    heights, widths = items.sizes[order], passages.sizes[order] + 1
+    bounds, firsts = hashing.bounds_of(widths), items.bounds[order]
+    words = np.zeros(bounds[-1], passages.values.dtype)
+    words[hashing.ranges(bounds[:-1] + 1, widths - 1)] = _cut(passages, passages.bounds[order], widths - 1).values
+    slope = GAP * np.arange(bounds[-1]) - np.repeat(hashing.bounds_of(MATCH * heights)[:-1], widths)
+    row, best = np.zeros((2, bounds[-1]), np.int64)
+    for number in range(heights.max(initial=0)):
+        tables = np.count_nonzero(heights > number)
+        end = bounds[tables]
+        row, is_equal = row[:end], words[:end] == np.repeat(items.values[firsts[:tables] + number], widths[:tables])
+        paired = row[:-1] + np.where(is_equal[1:], MATCH, MISMATCH)
         row[1:] = np.maximum(np.maximum(paired, row[1:] + GAP), 0)
-        row = np.maximum.accumulate(row - slope) + slope
-        np.maximum(best, row, out=best)
-    return int(best.max())
+        row[bounds[:tables]] = 0
+        row = np.maximum.accumulate(row - slope[:end]) + slope[:end]
+        np.maximum(best[:end], row, out=best[:end])
+    return np.maximum.reduceat(best, bounds[:-1])[np.argsort(order)]
 
 
 def _words(texts: pa.Array) -> Ragged:
@@ -112,45 +138,89 @@ def _words(texts: pa.Array) -> Ragged:
     return hashing.word_hashes(lowered, in_word)
 
 
-def _seeds(rules: LeakRules, seed_filter: Broadcast | None, batch: pa.RecordBatch) -> Columns:
-    """Each n-gram that passes the filter, with its row's key and the number of its first word."""
-    ngrams = hashing.ngram_hashes(_words(batch["text"]), rules.seed_words)
-    places = np.arange(len(ngrams.values))
-    if seed_filter:
-        slots = (ngrams.values >> np.uint64(64 - FILTER_BITS)).view(np.int64)
-        places = np.flatnonzero(seed_filter.value[slots >> 6] >> (slots & 63) & 1)
-    rows = ngrams.row_of(places)
-    return batch.column(0).take(rows), ngrams.values[places].view(np.int64), places - ngrams.bounds[rows]
-
-
-def _seed_filter(seeds: DataFrame) -> np.ndarray:
-    slots = seeds.select(F.shiftrightunsigned("seed", 64 - FILTER_BITS).cast("int").alias("slot"))
-    filled = slots.groupBy(F.shiftright("slot", 6)).agg(F.expr("bit_or(shiftleft(1L, slot & 63))")).toArrow()
-    bits = np.zeros(2**FILTER_BITS // 64, np.int64)
-    bits[filled.column(0).to_numpy()] = filled.column(1).to_numpy()
-    return bits
-
-
-def _rare_seeds(seeds: DataFrame, hits: DataFrame, corpus_size: int, rules: LeakRules) -> DataFrame:
-    """The seeds that occur in the corpus, but not commonly."""
-    holders = hits.groupBy("seed").agg(F.count_distinct("doc").alias("holders"))
-    counted = lookup(seeds, holders, "seed").fillna(0, "holders")
-    usual = counted.groupBy("item").agg(F.median("holders").alias("median"))
-    limit = rules.common_factor * (F.col("median") + 1) + rules.common_share * corpus_size
-    return matched(counted, usual, "item").where(F.col("holders").between(1, limit)).select(seeds.columns)
-
-
-def _leaks(rules: LeakRules, batch: pa.RecordBatch) -> Columns:
-    texts, items = _words(batch["text"]), _words(batch["item_text"])
-    pairs = zip(texts.rows(), items.rows(), batch["starts"].to_pylist())
-    points = np.array([_best_passage(text, item, np.array(starts)) for text, item, starts in pairs])
-    needed = np.minimum(np.clip(rules.min_score * items.sizes, rules.short_match, rules.long_match), items.sizes)
-    leaks = np.flatnonzero(points >= MATCH * needed)
-    return batch["doc"].take(leaks), batch["item"].take(leaks), (points / (MATCH * items.sizes))[leaks]
-
-
-def _best_passage(text: np.ndarray, item: np.ndarray, starts: np.ndarray) -> int:
-    """Align around each place where a seed says that the item starts, as far out as its matches could pay for gaps."""
-    slack = MATCH * len(item) // -GAP
-    clusters = np.split(starts, np.flatnonzero(np.diff(starts) > len(item) + 2 * slack) + 1)
-    return max(local_alignment(item, text[max(near[0] - slack, 0) : near[-1] + len(item) + slack]) for near in clusters)
+def _cut(words: Ragged, starts: np.ndarray, sizes: np.ndarray) -> Ragged:
+    return Ragged(words.values[hashing.ranges(starts, sizes)], hashing.bounds_of(sizes))
+
+
+def _slots(hashes: np.ndarray, bits: int) -> np.ndarray:
+    return (hashes >> np.uint64(64 - bits)).view(np.int64)
+
+
+def _searchable(rules: LeakRules, items: pa.Table) -> _Items:
+    words = _words(items["text"].combine_chunks())
+    seeds = hashing.ngram_hashes(words, rules.seed_words)
+    slots, seed_filter = _slots(seeds.values, FILTER_BITS), np.zeros(2**FILTER_BITS // 64, np.int64)
+    np.bitwise_or.at(seed_filter, slots >> 6, 1 << (slots & 63))
+    return _Items(items["item"].combine_chunks(), words, seeds, seed_filter)
+
+
+def _leaks(rules: LeakRules, shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Each document and item that has leaked into it, with the score of their best passage."""
+    items = shared.value
+    sizes = items.words.sizes
+    needed = MATCH * np.minimum(np.clip(rules.min_score * sizes, rules.short_match, rules.long_match), sizes)
+    for batch in batches:
+        texts = _words(batch["text"])
+        for hits in _hits(items, hashing.ngram_hashes(texts, rules.seed_words)):
+            item, doc, starts, lengths = _passages(texts, sizes, *hits)
+            ceilings = _most_points(items.words, item, _cut(texts, starts, lengths))
+            item, doc, starts, lengths = (each[ceilings >= needed[item]] for each in (item, doc, starts, lengths))
+            item_words = _cut(items.words, items.words.bounds[item], sizes[item])
+            points = local_alignments(item_words, _cut(texts, starts, lengths))
+            item, doc, points = (each[points >= needed[item]] for each in (item, doc, points))
+            if len(points):
+                pairs = hashing.run_starts(item * len(batch) + doc)
+                scores = np.maximum.reduceat(points / (MATCH * sizes[item]), pairs)
+                yield batch["doc"].take(doc[pairs]), items.keys.take(item[pairs]), scores
+
+
+def _hits(items: _Items, ngrams: Ragged) -> Iterator[tuple[np.ndarray, ...]]:
+    """For a few items at a time, every seed in a text: its item, the text, and the word where the item would start."""
+    slots = _slots(ngrams.values, FILTER_BITS)
+    places = np.flatnonzero(items.seed_filter[slots >> 6] >> (slots & 63) & 1)
+    places = places[np.argsort(ngrams.values[places])]
+    firsts, ends = (ngrams.values[places].searchsorted(items.seeds.values, side) for side in ("left", "right"))
+    seeds = np.flatnonzero(ends > firsts)
+    owners, firsts, counts = items.seeds.row_of(seeds), firsts[seeds], (ends - firsts)[seeds]
+    offsets, sizes, edges = seeds - items.seeds.bounds[owners], items.words.sizes[owners], hashing.run_starts(owners)
+    words_before = hashing.bounds_of(counts * (sizes + 2 * _slack(sizes)))[edges]
+    cuts = edges[hashing.run_starts(words_before // PASSAGE_WORDS)]
+    for own in map(slice, cuts, [*cuts[1:], len(seeds)]):
+        found = places[hashing.ranges(firsts[own], counts[own])]
+        item, doc = np.repeat(owners[own], counts[own]), ngrams.row_of(found)
+        yield item, doc, found - ngrams.bounds[doc] - np.repeat(offsets[own], counts[own])
+
+
+def _slack(sizes: np.ndarray) -> np.ndarray:
+    """How many gaps the matches of items of these sizes could pay for."""
+    return MATCH * sizes // -GAP
+
+
+def _passages(
+    texts: Ragged, item_sizes: np.ndarray, item: np.ndarray, doc: np.ndarray, start: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """The item, text, first word and length of the passages around the hits, in order. Overlapping ones are joined."""
+    order = np.lexsort((start, doc, item))
+    item, doc, start = item[order], doc[order], start[order]
+    sizes = item_sizes[item]
+    low, high = np.maximum(start - _slack(sizes), 0), np.minimum(start + sizes + _slack(sizes), texts.sizes[doc])
+    is_apart = (np.diff(item) != 0) | (np.diff(doc) != 0) | (low[1:] > high[:-1])
+    firsts = np.flatnonzero(np.concatenate([[True], is_apart]))
+    item, doc, low = item[firsts], doc[firsts], low[firsts]
+    return item, doc, texts.bounds[doc] + low, np.maximum.reduceat(high, firsts) - low
+
+
+def _most_points(items: Ragged, item: np.ndarray, passages: Ragged) -> np.ndarray:
+    """What each passage's best stretch would earn if any word of its item matched anywhere. No alignment earns more."""
+    present, number = np.unique(item, return_inverse=True)
+    words = _cut(items, items.bounds[present], items.sizes[present])
+
+    def cells(tables: np.ndarray, rows: Ragged) -> np.ndarray:
+        return np.repeat(tables << WORD_BITS, rows.sizes) + _slots(rows.values, WORD_BITS)
+
+    worth = np.full(len(present) << WORD_BITS, max(MISMATCH, GAP), np.int8)
+    worth[cells(np.arange(len(present)), words)] = MATCH
+    gains = worth[cells(number, passages)]
+    # Each passage starts below all totals before it, so that no stretch reaches back into another.
+    totals = np.cumsum(gains) - np.repeat(MATCH * passages.bounds[:-1], passages.sizes)
+    return np.maximum.reduceat(totals - np.minimum.accumulate(totals - gains), passages.bounds[:-1])
