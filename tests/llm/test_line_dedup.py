@@ -45,14 +45,20 @@ def test_signature_bits_are_weighted_majorities(spark):
     lines = [prose(rng, size) for size in (1, 2, 7, 8, 9, 40, 128, 129, 70_000)]
     for (doc_id, _), signature in signatures_of(documents(spark, enumerate(lines))).items():
         words = lines[doc_id].split()
-        votes = [
-            (xxhash.xxh64_intdigest(word, 42), min(len(word), 8)) for word in (set(words) if words[128:] else words)
-        ]
+        votes = [(xxhash.xxh64_intdigest(word, 42), min(len(word), 8)) for word in set(words)]
         for bit in range(64):
             lead = sum(weight if value >> bit & 1 else -weight for value, weight in votes)
             assert lead == 0 or signature >> bit & 1 == (lead < 0)
 
 
+def test_a_line_of_128_words_and_its_copy_of_129_are_signed_alike_and_linked(spark):
+    words = prose(random.Random(29), 88).split() + ["repeated"] * 40
+    frame = documents(spark, [(1, " ".join(words)), (2, " ".join([*words, "repeated"]))])
+    signatures = signatures_of(frame)
+    assert signatures[1, 0] == signatures[2, 0]
+    assert {row.doc_id: row.removed_lines for row in dedup_lines(frame).collect()} == {1: [], 2: [0]}
+
+
 def test_result_equals_comparing_all_pairs(spark):
     rng = random.Random(8)
     originals = [prose(rng, size) for size in (3, 8, 15, 30, 30, 60)]

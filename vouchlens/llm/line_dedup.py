@@ -26,7 +26,6 @@ from vouchlens.sources.scratch import Stored, Workspace
 
 SIGNATURE_BITS = 64
 MAX_WEIGHT = 8
-LONG_LINE_WORDS = 128
 
 # No sum of votes can overflow, and checking each one for it is about a quarter of the cost of signing.
 SIGNING_DEFAULTS = {"spark.sql.ansi.enabled": "false"}
@@ -144,10 +143,9 @@ def line_signatures(texts: DataFrame) -> DataFrame:
     """The `place` of each line that has words, and the `digest`, `length` and `signature` of its normal form.
 
     Each word votes on every bit with its hash, and weighs by its length, so that the short words which all lines
-    share count little. For the same reason a word votes only once in a long line.
+    share count little. For the same reason a word votes only once, however long its line is.
     """
-    lines = _worded_lines(texts)
-    voters = F.when(F.size("words") > LONG_LINE_WORDS, F.array_distinct("words")).otherwise(F.col("words"))
+    lines, voters = _worded_lines(texts), F.array_distinct("words")
     lines = lines.withColumns({"digest": F.xxhash64("words"), "length": F.size("words"), "words": voters})
     signed = _simhash(lines, ["id", "doc_digest", "pos", "digest", "length"])
     place = "struct(struct(id, doc_digest AS digest) AS doc, pos AS number) AS place"
