@@ -17,6 +17,7 @@ from vouchlens.sql import has_sql
 
 BYTES_PER_REFERRAL = {
     "report_lookup_refresh": 2000,
+    "referral_communities": 1800,
 }
 
 

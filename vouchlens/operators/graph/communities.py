@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vouchlens.operators.frames import named, union_all
-from vouchlens.operators.lookup import having_match, lookup, matched
+from vouchlens.operators.lookup import change_matching, lacking_match, lookup, matched, narrowed
 from vouchlens.sources.scratch import Workspace, materialize
 
 # Weights are summed as integers in these units, so that no result depends on the order of summation.
@@ -31,28 +31,30 @@ def bipartite_communities(ties: DataFrame, inertia: float, popular_factor: int =
     """
     ties = materialize(ties).frame
     with Workspace(ties.sparkSession) as workspace:
-        popularity = workspace.store(ties.groupBy("item").count(), median=F.median("count"))
-        counted = matched(ties, popularity.frame.where("count > 1"), "item")
+        # Most items have a single holder. They count towards the median, but their names aren't needed for that.
+        counts = ties.groupBy("item").count().selectExpr("IF(count > 1, item, NULL) AS item", "count")
+        popularity = workspace.store(counts, median=F.median("count"))
+        common = workspace.keep(popularity).where("count > 1")
+        counted = materialize(matched(narrowed(ties, common, "item"), common, "item")).frame
         shared = workspace.store(_weighted(counted, popular_factor * (popularity.metrics["median"] or 0))).frame
-        alone = shared.selectExpr("holder", "holder AS label", f"ceil({inertia * _UNIT}D * mass) AS inertia")
-        state = workspace.store(alone.distinct())
-        # Every level that moves anything leaves fewer communities, so this ends.
-        while state.metrics.get("moved", True):
-            state = workspace.store(_merge(shared, state.frame), replacing=state, moved=F.count("target"))
-        labels = workspace.keep(state).select("holder", "label")
+        labels = _merged_labels(workspace, shared, inertia)
 
     def labelled(rows: DataFrame) -> DataFrame:
         return lookup(rows, labels, "holder").withColumn("label", F.coalesce("label", "holder"))
 
     holders = labelled(ties.select("holder").distinct()).selectExpr("holder AS node", "true AS is_holder", "label")
     items = (
-        labelled(ties)
+        labelled(counted)
         .groupBy("item", "label")
         .agg(*named(weight=F.expr(f"sum(ceil({_UNIT} / mass))"), holders=F.count("*")))
         .groupBy(*named(node=F.col("item"), is_holder=F.lit(False)))
         .agg(*named(label=_heaviest("label"), holder_count=F.sum("holders"), label_count=F.count("*")))
     )
-    return union_all([holders, items])
+    unshared = change_matching(ties, common, "item", lambda rows: lacking_match(rows, common, "item"))
+    own_items = labelled(unshared).selectExpr(
+        "item AS node", "false AS is_holder", "label", "1L AS holder_count", "1L AS label_count"
+    )
+    return union_all([holders, items, own_items])
 
 
 def _weighted(ties: DataFrame, most_holders: float) -> DataFrame:
@@ -68,21 +70,46 @@ def _weighted(ties: DataFrame, most_holders: float) -> DataFrame:
     return union_all([singles, doubles]).selectExpr("holder", "item", "mass", f"ceil({_UNIT} * pull / mass) AS weight")
 
 
-def _merge(ties: DataFrame, holders: DataFrame) -> DataFrame:
-    """One level. Holders whose community joined another have its label, also in the column `target`."""
-    holders = holders.select("holder", "label", "inertia")
-    bonds = matched(ties, holders, "holder").groupBy("label", "item").agg(F.max("weight").alias("weight"))
-    sides = bonds.groupBy("item").agg(_heaviest("label").alias("target"))
-    pulls = matched(bonds, sides, "item").where("label != target").select("label", "target", "weight")
-    wishes = (
+def _merged_labels(workspace: Workspace, ties: DataFrame, inertia: float) -> DataFrame:
+    """The `label` of each `holder` of the weighted ties, once no community moves any more."""
+    alone = ties.selectExpr("holder", "holder AS label", f"ceil({inertia * _UNIT}D * mass) AS inertia")
+    holders = workspace.store(alone.distinct())
+    bonds, contested, wishes = ties.selectExpr("holder AS label", "item", "weight"), None, None
+    # Every level that moves anything leaves fewer communities, so this ends.
+    while holders.metrics.get("moved", True):
+        contested = workspace.store(_contested(bonds), replacing=contested)
+        wishes = workspace.store(_wishes(contested.frame, holders.frame), replacing=wishes)
+        moves = lacking_match(wishes.frame, wishes.frame, {"target": "label"})
+        holders = workspace.store(_moved(holders.frame, moves), replacing=holders, moved=F.count("target"))
+        bonds = _moved(contested.frame, moves).groupBy("label", "item").agg(F.max("weight").alias("weight"))
+    return workspace.keep(holders).select("holder", "label")
+
+
+def _contested(bonds: DataFrame) -> DataFrame:
+    """The bonds of items that lie between communities, with the `target` that the item sides with.
+
+    Communities never split, so an item that lies within one is of no use to any later level either.
+    """
+    sides = bonds.groupBy("item").agg(*named(target=_heaviest("label"), sides=F.count("*")))
+    return matched(bonds, sides.where("sides > 1").drop("sides"), "item")
+
+
+def _wishes(contested: DataFrame, holders: DataFrame) -> DataFrame:
+    """The `label` of each community that is pulled away, with the `target` that pulls hardest."""
+    pulls = contested.where("label != target").select("label", "target", "weight")
+    return (
         pulls.union(holders.select("label", "label", "inertia"))
         .groupBy("label", "target")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("label")
         .agg(_heaviest("target").alias("target"))
+        .where("label != target")
     )
-    moves = having_match(wishes.where("label != target"), wishes.where("label = target"), {"target": "label"})
-    return lookup(holders, moves, "label").withColumn("label", F.coalesce("target", "label"))
+
+
+def _moved(rows: DataFrame, moves: DataFrame) -> DataFrame:
+    """Rows whose community joined another have its label, also in the column `target`."""
+    return lookup(rows.drop("target"), moves, "label").withColumn("label", F.coalesce("target", "label"))
 
 
 def _heaviest(label: str) -> Column:

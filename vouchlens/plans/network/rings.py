@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchlens.functions.logic import or_zero
-from vouchlens.operators.frames import named, text_cells
+from vouchlens.operators.frames import named, text_cells, union_all
 from vouchlens.operators.graph import bipartite_communities, connected_components
-from vouchlens.operators.lookup import flag_match, lookup, matched
+from vouchlens.operators.lookup import lookup, matched
 from vouchlens.plans.referrals import load_referrals
 from vouchlens.sources.scratch import materialize
 
@@ -56,16 +56,19 @@ def referral_communities(
     held = referrals.select(*named(holder=F.coalesce(*nodes), items=F.array(*nodes)))
     masses = held.groupBy("holder").agg((F.count("*") / bulk_referrals).alias("mass")).where("mass > 1")
     uses = held.select("holder", F.explode("items").alias("item")).dropna().distinct()
-    ties = lookup(uses, masses, "holder").fillna(1.0, ["mass"])
+    ties = lookup(uses, materialize(masses).frame, "holder").fillna(1.0, ["mass"])
 
-    placed = bipartite_communities(ties, inertia).groupBy("node").agg(
+    # Every member is a holder, so these rows add no node.
+    members = referrals.select(*named(node=nodes[0], is_member=F.lit(True))).dropna()
+    placed = union_all([bipartite_communities(ties, inertia), members]).groupBy("node").agg(
         *named(
             community_id=F.max_by("label", "is_holder"),
             shared_by=or_zero(F.max("holder_count")),
             bridged_communities=or_zero(F.max("label_count")),
+            is_member=F.count("is_member") > 0,
         )
     )
-    placed = materialize(flag_match(placed, referrals.select(nodes[0].alias("node")), "node", "is_member")).frame
+    placed = materialize(placed).frame
     sizes = placed.groupBy("community_id").agg(
         *named(community_size=F.count("*"), member_count=F.count_if("is_member"))
     )
