@@ -18,6 +18,7 @@ from vouchlens.sql import has_sql
 BYTES_PER_REFERRAL = {
     "report_lookup_refresh": 2000,
     "referral_communities": 1800,
+    "report_incremental_refresh": 1700,
 }
 
 

@@ -135,9 +135,9 @@ def report_incremental_refresh(
 
     report = IncrementalReport(spark, scratch_folder(spark, "incremental-report"), export, as_of)
     report.initialize()
-    before = report.verdicts("was_valid")
+    before = report.table.read()
     report.refresh({**raw_catalog(spark, data_dir, [REFERRAL_UPDATES]), REWARD_LOGS: logs.where(is_delivered)})
-    return lookup(report.table.read(), before, "referral_id").select(
+    return _with_earlier_verdict(report.table.read(), before).select(
         "referral_id",
         "referral_details_id",
         "referral_status",
