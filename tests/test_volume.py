@@ -19,6 +19,7 @@ BYTES_PER_REFERRAL = {
     "report_lookup_refresh": 2000,
     "referral_communities": 1800,
     "report_incremental_refresh": 1700,
+    "report_month_backfill": 1400,
 }
 
 
