@@ -20,6 +20,7 @@ BYTES_PER_REFERRAL = {
     "referral_communities": 1800,
     "report_incremental_refresh": 1700,
     "report_month_backfill": 1400,
+    "fraud_review_queue": 1600,
 }
 
 
