@@ -21,6 +21,7 @@ BYTES_PER_REFERRAL = {
     "report_incremental_refresh": 1700,
     "report_month_backfill": 1400,
     "fraud_review_queue": 1600,
+    "correction_impact": 600,
 }
 
 
