@@ -22,6 +22,7 @@ BYTES_PER_REFERRAL = {
     "report_month_backfill": 1400,
     "fraud_review_queue": 1600,
     "correction_impact": 600,
+    "preset_verdict_diff": 600,
 }
 
 
