@@ -23,6 +23,7 @@ BYTES_PER_REFERRAL = {
     "fraud_review_queue": 1600,
     "correction_impact": 600,
     "preset_verdict_diff": 600,
+    "respelled_referees": 1500,
 }
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vouchlens.functions.logic import holds
 from vouchlens.functions.text import name_key
+from vouchlens.functions.tokens import pack_tokens, unpack_tokens
 from vouchlens.operators.frames import fan_out, named
 from vouchlens.operators.lookup import matched
 from vouchlens.plans.referrals import load_referrals
@@ -22,10 +23,11 @@ def respelled_referees(spark: SparkSession, data_dir: str, max_edits: int = 2) -
     entry = F.struct("referral_at", "referral_id", "name", "referee_phone")
     referrals = load_referrals(spark, data_dir).withColumn("name", name_key("referee_name"))
     usable = referrals.where("referral_at IS NOT NULL AND referrer_id IS NOT NULL AND name != ''")
+    usable = pack_tokens(usable, ["referrer_id", "referee_phone"])
     names = materialize(usable.groupBy("referrer_id", "name").agg(F.min(entry).alias("first"))).frame
     earliest = _similar_names(names, max_edits).groupBy("referrer_id", "name").agg(F.min("other").alias("earlier"))
     repeats = matched(usable, earliest, ["referrer_id", "name"]).where("earlier.referral_id != referral_id")
-    return repeats.select(
+    return unpack_tokens(repeats, ["referrer_id"]).select(
         "referral_id",
         "referrer_id",
         *named(
@@ -57,5 +59,8 @@ def _similar_names(names: DataFrame, max_edits: int) -> DataFrame:
         for shift in range(-number, number + 1)
         if abs(longer - shift) <= max_edits - number
     )
-    candidates = matched(names.select("*", sought), offered, ["referrer_id", "piece"])
-    return candidates.where((F.col("other") <= F.col("first")) & (F.levenshtein("name", "other.name", max_edits) >= 0))
+    # A name seeks several times as many pieces as it offers, so these rows carry no referral id and no phone.
+    seekers = names.select("referrer_id", "name", "first.referral_at", sought)
+    candidates = matched(seekers, offered, ["referrer_id", "piece"])
+    is_as_old = F.col("other.referral_at") <= F.col("referral_at")
+    return candidates.where(is_as_old & (F.levenshtein("name", "other.name", max_edits) >= 0))
