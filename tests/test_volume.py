@@ -24,6 +24,7 @@ BYTES_PER_REFERRAL = {
     "correction_impact": 600,
     "preset_verdict_diff": 600,
     "respelled_referees": 1500,
+    "member_erasure": 1500,
 }
 
 

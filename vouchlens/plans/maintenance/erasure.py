@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from vouchlens.functions.text import non_empty
 from vouchlens.operators.conform import conform
 from vouchlens.operators.frames import aggregate_columns
-from vouchlens.operators.lookup import flag_match
+from vouchlens.operators.lookup import change_matching, flag_match
 from vouchlens.plans.report.history import current_rows
 from vouchlens.plans.report.job import REPORT_SCHEMA, build_report
 from vouchlens.plans.vocabulary import DEFAULT_AS_OF
@@ -85,8 +86,11 @@ def _owners(frame: DataFrame) -> Mapping[str, tuple[str, ...]]:
 
 
 def _blanked(frame: DataFrame, erased: DataFrame) -> DataFrame:
-    for owner, names in _owners(frame).items():
-        flagged = flag_match(frame, erased, {owner: "user_id"}, "is_erased")
-        blanked = {name: F.when(~F.col("is_erased"), F.col(name)) for name in names}
-        frame = flagged.withColumns(blanked).drop("is_erased")
+    def blank(owner: str, rows: DataFrame) -> DataFrame:
+        flagged = flag_match(rows, erased, {owner: "user_id"}, "is_erased")
+        blanked = {name: F.when(~F.col("is_erased"), F.col(name)) for name in PERSONAL_COLUMNS[owner]}
+        return flagged.withColumns(blanked).drop("is_erased")
+
+    for owner in _owners(frame):
+        frame = change_matching(frame, erased, {owner: "user_id"}, partial(blank, owner))
     return frame
