@@ -25,6 +25,7 @@ BYTES_PER_REFERRAL = {
     "preset_verdict_diff": 600,
     "respelled_referees": 1500,
     "member_erasure": 1500,
+    "report_csv_sink": 1400,
 }
 
 
