@@ -26,6 +26,7 @@ BYTES_PER_REFERRAL = {
     "respelled_referees": 1500,
     "member_erasure": 1500,
     "report_csv_sink": 1400,
+    "profile_then_report": 2300,
 }
 
 
