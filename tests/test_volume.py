@@ -27,6 +27,7 @@ BYTES_PER_REFERRAL = {
     "member_erasure": 1500,
     "report_csv_sink": 1400,
     "profile_then_report": 2300,
+    "stream_referral_validation": 950,
 }
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vouchlens.sources.catalog import raw_table
 from vouchlens.sources.filesystem import Files, join
-from vouchlens.sources.scratch import scratch_folder
+from vouchlens.sources.scratch import PARQUET_OPTIONS, scratch_folder
 from vouchlens.streaming.job import StreamJob
 
 
@@ -23,7 +23,7 @@ def replay(job: StreamJob, data_dir: str, deliveries: int = 3) -> DataFrame:
         dealt = raw_table(job.spark, data_dir, table).withColumn(
             "delivery", F.monotonically_increasing_id() % deliveries
         )
-        dealt.write.partitionBy("delivery").parquet(join(staging, table.name))
+        dealt.write.options(**PARQUET_OPTIONS).partitionBy("delivery").parquet(join(staging, table.name))
         files.make_folder(join(inbox, table.name))
 
     for number in range(deliveries):
