@@ -28,6 +28,7 @@ BYTES_PER_REFERRAL = {
     "report_csv_sink": 1400,
     "profile_then_report": 2300,
     "stream_referral_validation": 950,
+    "report_projection": 1050,
 }
 
 
