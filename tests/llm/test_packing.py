@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 import zlib
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,18 @@ def test_bulk_ids_equal_the_tokenizers_own(normalizer):
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in [*texts, ""]]
 
 
+@pytest.mark.parametrize("prefix_space", [False, True])
+def test_distinct_words_reach_the_tokenizer_joined_unless_it_adds_bytes(prefix_space):
+    text = "".join(f" w{number}é" for number in range(1000))
+    tokenizer = Tokenizer.from_str(read_tokenizer())
+    tokenizer.pre_tokenizer.add_prefix_space = prefix_space
+    bulk = BulkTokenizer(tokenizer.to_str())
+    with patch.object(bulk, "_encode_each", wraps=bulk._encode_each) as encode_each:
+        [ids] = bulk.encode([pa.array([text])])
+    assert ids.values.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(encode_each.call_args.args[0]) == (1000 if prefix_space else 16)
+
+
 def test_sample_documents_round_trip_with_little_padding(spark, medium_dir, encode):
     pieces = packed_documents(spark, medium_dir).collect()
     ids = {

@@ -9,7 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from vouchlens.llm import hashing
 from vouchlens.llm.hashing import Ragged
@@ -20,7 +20,10 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 # How many strings go to the tokenizer in one call.
-_CALL_SIZE = 2048
+_CALL_SIZE = 256
+
+# A string costs the tokenizer more than a word in it does, so up to this many words go to it as one.
+_JOINED_WORDS = 64
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -47,12 +50,13 @@ class BulkTokenizer:
             and tokenizer.normalizer is None
             and not any(" " in token.content or token.lstrip or token.rstrip for token in added)
         )
+        self._token_bytes = _token_bytes(tokenizer) if self._cuts_at_spaces else None
 
     def encode(self, batches: Sequence[pa.Array]) -> Iterator[Ragged]:
         """The ids of each batch of non-null texts. The more batches are given at once, the more words they share."""
         pieces = [self._words(texts) for texts in batches]
         coded = pa.chunked_array([words for words, _ in pieces], pa.string()).dictionary_encode().combine_chunks()
-        vocabulary, codes = self._encode_each(coded.dictionary), coded.indices.to_numpy()
+        vocabulary, codes = self._encode_words(coded.dictionary), coded.indices.to_numpy()
         sizes, done = vocabulary.sizes, 0
         for words, first_words in pieces:
             own = codes[done : done + len(words)]
@@ -68,9 +72,19 @@ class BulkTokenizer:
         if self._cuts_at_spaces:
             spaces = np.flatnonzero(data[:-1] == ord(" "))
             is_cut[spaces[~_MAY_START_SPACE[data[spaces + 1]] & ~is_cut[spaces + 1]]] = True
-        cuts = np.flatnonzero(is_cut).astype(np.int32)
-        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        return words, np.searchsorted(cuts, bounds)
+        cuts = np.flatnonzero(is_cut)
+        return _strings(data, cuts), np.searchsorted(cuts, bounds)
+
+    def _encode_words(self, words: pa.Array) -> Ragged:
+        """Words are joined only where `_words` would cut them again, and their ids are told apart by their bytes."""
+        if self._token_bytes is None or not len(words):
+            return self._encode_each(words)
+        data, bounds = hashing.text_bytes(words)
+        second = data[np.minimum(bounds[:-1] + 1, bounds[1:] - 1)]
+        is_joined = (data[bounds[:-1]] == ord(" ")) & ~_MAY_START_SPACE[second]
+        is_joined[::_JOINED_WORDS] = False
+        ids = self._encode_each(_strings(data, bounds[np.append(~is_joined, True)])).values
+        return Ragged(ids, np.searchsorted(hashing.bounds_of(self._token_bytes[ids]), bounds))
 
     def _encode_each(self, strings: pa.Array) -> Ragged:
         values, sizes = [np.zeros(0, "<u4")], []
@@ -80,3 +94,24 @@ class BulkTokenizer:
             values.append(np.fromiter(chain.from_iterable(ids), "<u4"))
             sizes += map(len, ids)
         return Ragged(np.concatenate(values), hashing.bounds_of(sizes))
+
+
+def _strings(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    return pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data))
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """How many bytes each id of a byte-level tokenizer stands for, or None unless its tokens spell out every text."""
+    model, vocabulary = tokenizer.model, tokenizer.get_vocab()
+    spells_out = (
+        isinstance(model, models.BPE)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+        and not tokenizer.pre_tokenizer.add_prefix_space
+        and all(byte in vocabulary for byte in pre_tokenizers.ByteLevel.alphabet())
+        and all(token.content.isascii() for token in tokenizer.get_added_tokens_decoder().values())
+    )
+    if not spells_out:
+        return None
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    return sizes
