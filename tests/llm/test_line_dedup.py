@@ -10,6 +10,7 @@ import pytest
 import xxhash
 
 from tests.llm.corpora import ODD_ROWS, documents, groups_of, prose, with_clashes
+from vouchlens.llm import line_dedup
 from vouchlens.llm.corpus import keyed_texts
 from vouchlens.llm.line_dedup import LineSimilarity, dedup_lines, line_signatures
 
@@ -131,5 +132,18 @@ def test_odd_rows_and_very_long_lines(spark):
     assert {row.n_lines for row in result if row.doc_id in (9001, 9002)} == {0}
 
 
+def test_only_occurrences_lines_and_members_are_on_disk_when_linking_starts(spark, tmp_path, monkeypatch):
+    link, on_disk = line_dedup.linked_groups, []
+
+    def watched(*arguments):
+        on_disk.extend(tmp_path.iterdir())
+        return link(*arguments)
+
+    monkeypatch.setattr("vouchlens.sources.scratch.scratch_root", lambda _: str(tmp_path))
+    monkeypatch.setattr(line_dedup, "linked_groups", watched)
+    dedup_lines(documents(spark, [(1, prose(random.Random(3), 20))]))
+    assert len(on_disk) == 3
+
+
 def test_empty_table(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
