@@ -57,11 +57,13 @@ def linked_groups(
         return workspace.store(confirm(candidates.frame), replacing=candidates) if candidates.rows else candidates
 
     centres = members.groupBy("bucket").agg(F.max(F.struct("company", "node", "traits")).alias("centre"))
-    others = workspace.store(matched(members, centres, "bucket").where("node != centre.node")).frame
-    spokes = others.where(may_link(F.col("centre.traits"), F.col("traits")))
-    labels = component_labels(workspace, confirmed(spokes.selectExpr("centre.node AS src", "node AS dst")))
+    hub = F.when(may_link(F.col("centre.traits"), F.col("traits")), F.col("centre.node"))
+    around = matched(members, centres, "bucket").where("node != centre.node")
+    others = workspace.store(around.select("bucket", "node", "traits", hub.alias("hub")))
+    spokes = others.frame.where("hub IS NOT NULL").selectExpr("hub AS src", "node AS dst")
+    labels = component_labels(workspace, confirmed(spokes))
 
-    undecided = workspace.store(_in_divided_buckets(_labelled(others.select("bucket", "node", "traits"), labels)))
+    undecided = workspace.store(_in_divided_buckets(_labelled(others.frame.drop("hub"), labels)), replacing=others)
     if not undecided.rows:
         return labels
     rest = undecided.frame
