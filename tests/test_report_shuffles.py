@@ -44,3 +44,15 @@ def test_two_lookups_in_one_join_equal_one_after_the_other(never_broadcasting):
 def test_comparing_readings_shuffles_the_referrals_three_times(shuffling, never_broadcasting, medium_dir, odd_dir):
     assert referral_shuffles(verdicts.preset_verdict_diff(shuffling, medium_dir)) == 3
     assert_matches_sql(verdicts.preset_verdict_diff(never_broadcasting, odd_dir), "preset_verdict_diff", odd_dir)
+
+
+def test_writing_the_report_shuffles_the_referrals_three_times(shuffling, medium_dir, monkeypatch):
+    write, counts = steps.files.write_report, []
+
+    def watched(report, folder):
+        counts.append(referral_shuffles(report))
+        write(report, folder)
+
+    monkeypatch.setattr(steps.files, "write_report", watched)
+    steps.report_csv_sink(shuffling, medium_dir)
+    assert counts == [3]
