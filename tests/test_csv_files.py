@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import gzip
 from itertools import product
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -70,3 +72,8 @@ def test_an_absent_column_is_named_with_its_file(spark, tmp_path):
 def test_leads_are_exported_under_their_file_name(spark, odd_dir):
     names = [entry.path.rpartition("/")[2] for entry in Files(spark).find(export_as_csv(spark, odd_dir), "*")]
     assert len(names) == 7 and "lead_log.csv" in names
+
+
+def test_a_staged_export_is_compressed_csv_with_headers(spark, odd_dir):
+    parts = list(Path(urlparse(export_as_csv(spark, odd_dir)).path).glob("user_referrals.csv/part-*"))
+    assert parts and all(gzip.decompress(part.read_bytes()).startswith(b"referral_id,") for part in parts)

@@ -26,7 +26,7 @@ BYTES_PER_REFERRAL = {
     "respelled_referees": 1500,
     "member_erasure": 1500,
     "report_csv_sink": 1400,
-    "profile_then_report": 2300,
+    "profile_then_report": 1850,
     "stream_referral_validation": 950,
     "report_projection": 1050,
 }

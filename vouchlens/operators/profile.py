@@ -17,6 +17,7 @@ from vouchlens.functions.clock import utc_clock
 from vouchlens.functions.logic import any_of, or_zero
 from vouchlens.functions.numbers import SORTABLE, is_exact_number, number_text
 from vouchlens.functions.text import column
+from vouchlens.functions.tokens import pack_tokens
 from vouchlens.operators.frames import literal_rows, named, union_all
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KB per column.
@@ -55,7 +56,9 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
         storage = _storage_type(field.dataType)
         return list({**blanks, storage: _stored_value(field).alias(slots[storage])}.values())
 
-    values = _cells(tables, cell).groupBy("column_id", *slots.values()).count()
+    # Text has no range, so its short form does for telling values apart.
+    cells = pack_tokens(_cells(tables, cell), [slot for storage, slot in slots.items() if storage == "string"])
+    values = cells.groupBy("column_id", *slots.values()).count()
     has_value = any_of(F.isnotnull(slot) for slot in slots.values())
     ranged = {storage: slot for storage, slot in slots.items() if storage != "string"}
     counts = {"total_rows": F.col("count"), "null_count": F.when(~has_value, F.col("count"))}

@@ -7,7 +7,7 @@ spaces survive a trip through a file. Null is an empty field.
 from __future__ import annotations
 
 import csv
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from urllib.parse import unquote
 
@@ -37,6 +37,9 @@ DIALECT = {
 MAX_ROWS_PER_FILE = 250_000
 MIN_ROWS_PER_FILE = 10_000
 
+# An export that is only staged for a job is compressed. Its files are small enough for one task each.
+STAGING_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 # A line that is a whole record: each field is quoted and closed, or has no quote at all.
 _FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
 _WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
@@ -48,9 +51,11 @@ class ExportError(ValueError):
     """An export lacks a table or a column."""
 
 
-def write_csv(frame: DataFrame, folder: str, rows_per_file: int = MAX_ROWS_PER_FILE) -> None:
-    """Write a new folder of CSV files, each with a header."""
-    _writer(frame, rows_per_file).csv(folder)
+def write_csv(
+    frame: DataFrame, folder: str, rows_per_file: int = MAX_ROWS_PER_FILE, options: Mapping[str, str] | None = None
+) -> None:
+    """Write a new folder of CSV files, each with a header. `options` go to Spark's writer."""
+    _writer(frame, rows_per_file).options(**options or {}).csv(folder)
 
 
 def write_output(frame: DataFrame, output_dir: str, name: str) -> None:
@@ -108,13 +113,13 @@ def read_export(
     return dict(zip(tables, concurrently(spark, read, tables)))
 
 
-def write_export(spark: SparkSession, catalog: Catalog, folder: str) -> None:
+def write_export(spark: SparkSession, catalog: Catalog, folder: str, options: Mapping[str, str] | None = None) -> None:
     """Write raw tables as a new export for `read_export`, in enough files to keep all cores busy."""
 
     def write(table: Table) -> None:
         share = catalog[table].count() // spark.sparkContext.defaultParallelism + 1
         rows_per_file = min(max(share, MIN_ROWS_PER_FILE), MAX_ROWS_PER_FILE)
-        write_csv(catalog[table], join(folder, table.csv_name), rows_per_file)
+        write_csv(catalog[table], join(folder, table.csv_name), rows_per_file, options)
 
     concurrently(spark, write, catalog)
 
@@ -122,7 +127,7 @@ def write_export(spark: SparkSession, catalog: Catalog, folder: str) -> None:
 def export_as_csv(spark: SparkSession, data_dir: str, tables: Sequence[Table] = EXPORT_TABLES) -> str:
     """Export a folder of Parquet tables for the jobs that start from CSV, and return where the export is."""
     folder = scratch_folder(spark, "export")
-    write_export(spark, raw_catalog(spark, data_dir, tables), folder)
+    write_export(spark, raw_catalog(spark, data_dir, tables), folder, STAGING_OPTIONS)
     return folder
 
 
