@@ -56,3 +56,8 @@ def test_writing_the_report_shuffles_the_referrals_three_times(shuffling, medium
     monkeypatch.setattr(steps.files, "write_report", watched)
     steps.report_csv_sink(shuffling, medium_dir)
     assert counts == [3]
+
+
+def test_the_report_shuffles_the_referrals_three_times(shuffling, never_broadcasting, medium_dir, odd_dir):
+    assert referral_shuffles(steps.report_projection(shuffling, medium_dir)) == 3
+    assert_matches_sql(steps.report_projection(never_broadcasting, odd_dir), "report_projection", odd_dir)
