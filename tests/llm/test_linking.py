@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 
+from vouchlens.llm import linking
 from vouchlens.llm.corpus import steps
 from vouchlens.llm.linking import linked_groups
 
@@ -20,3 +21,25 @@ def test_linking_keeps_one_copy_of_the_members_and_none_of_their_centres_traits(
         labels = dict(linked_groups(workspace, members, lambda first, second: first == second, confirm).collect())
     assert labels[0] == labels[2] == labels[4] != labels[1] == labels[3] == labels[5]
     assert copies == [1, 1]
+
+
+def test_nodes_that_share_many_buckets_are_paired_once_and_no_link_is_lost(spark, monkeypatch):
+    # Nodes below 40 share up to 20 nested buckets. Node 1 meets node 100, who is at home elsewhere, in one of them.
+    rows = [(bucket, node) for bucket in range(20) for node in range(40 - bucket)]
+    rows += [(7, 100), *((50, node) for node in range(100, 160))]
+    members = spark.createDataFrame(rows, "bucket long, node long").selectExpr("*", "0 AS traits", "-node AS company")
+    pair_up, made = linking._pairs_across_groups, []
+
+    def watched(*arguments):
+        pairs = pair_up(*arguments)
+        made.extend(pairs.where("dst < 40").collect())
+        return pairs
+
+    def confirm(pairs):
+        return pairs.where("(src = 1 AND dst = 100) OR (src = 2 AND dst = 3)")
+
+    monkeypatch.setattr(linking, "_pairs_across_groups", watched)
+    with steps(spark) as workspace:
+        labels = dict(linked_groups(workspace, members, lambda first, second: first == second, confirm).collect())
+    assert len(labels) == 4 and labels[1] == labels[100] != labels[2] == labels[3]
+    assert len(made) == len(set(made)) == 39 * 38 // 2

@@ -2,7 +2,8 @@
 
 First every member of a bucket is compared with its most central member only. That joins a crowd of copies with one
 comparison each. Then only members that still lie in different groups are compared, and only where cheap bounds
-allow a link. The groups are the same as if all pairs of every bucket had been compared.
+allow a link. Look-alikes share many buckets, so those with the same home bucket meet only there. The groups are
+the same as if all pairs of every bucket had been compared.
 """
 
 from __future__ import annotations
@@ -66,11 +67,12 @@ def linked_groups(
     undecided = workspace.store(_in_divided_buckets(_labelled(others.frame.drop("hub"), labels)), replacing=others)
     if not undecided.rows:
         return labels
-    rest = undecided.frame
     if sharpen:
+        rest = undecided.frame
         traits = sharpen(rest.select("node", "traits", "label").distinct())
-        rest = workspace.store(matched(rest.drop("traits"), traits, "node")).frame
-    bridges = confirmed(_pairs_across_groups(rest, may_link))
+        undecided = workspace.store(matched(rest.drop("traits"), traits, "node"), replacing=undecided)
+    housed = workspace.store(_with_homes(undecided.frame), replacing=undecided)
+    bridges = confirmed(_pairs_across_groups(housed.frame, may_link))
     if not bridges.rows:
         return labels
     links = labels.where("node != label").selectExpr("label AS src", "node AS dst").unionByName(bridges.frame)
@@ -82,25 +84,38 @@ def _labelled(members: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _in_divided_buckets(members: DataFrame) -> DataFrame:
-    """Members of buckets that hold several groups, with the bucket's `slices` and whether they are `in_largest`."""
+    """Members of buckets with several groups, their bucket's `size` and `largest_size`, and who is `in_largest`."""
     groups = members.groupBy("bucket", "label").count()
     buckets = groups.groupBy("bucket").agg(
-        *named(
-            groups=F.count("*"),
-            slices=F.ceil(F.sum("count") / SLICE_MEMBERS),
-            largest=F.max(F.struct("count", "label"))["label"],
-        )
+        *named(groups=F.count("*"), size=F.sum("count"), largest=F.max(F.struct("count", "label")))
     )
     divided = matched(members, buckets.where("groups > 1"), "bucket")
-    return divided.selectExpr(*members.columns, "slices", "label = largest AS in_largest")
+    return divided.selectExpr(
+        *members.columns, "size", "largest.count AS largest_size", "label = largest.label AS in_largest"
+    )
+
+
+def _with_homes(members: DataFrame) -> DataFrame:
+    """Add each node's `home`, the first of its largest buckets. Sizes are rounded, so that look-alikes agree on it."""
+    homes = members.groupBy("node").agg(F.min(F.struct(-F.floor(F.log2("size")), "bucket"))["bucket"].alias("home"))
+    return matched(members, homes, "node")
 
 
 def _pairs_across_groups(members: DataFrame, may_link: Callable[[Column, Column], Column]) -> DataFrame:
-    """The largest group of a bucket stands on one side only, so its members never meet each other."""
+    """The largest party of a bucket stands on one side only, so its members never meet each other.
+
+    A party is either a group, which is linked already, or the guests from one home, who are compared there.
+    """
+    guests = members.where("home != bucket").groupBy("bucket", "largest_size", "home").count()
+    parties = guests.where("count > largest_size").groupBy("bucket").agg(F.expr("max((count, home)).home AS party"))
+    members = lookup(members, parties, "bucket").withColumns(
+        {"in_largest": F.expr("coalesce(home = party, in_largest)"), "slices": F.ceil(F.col("size") / SLICE_MEMBERS)}
+    )
     outsiders = members.where("NOT in_largest").withColumn("slice", F.explode(F.expr("sequence(0, slices - 1)")))
     everyone = members.withColumn("slice", F.pmod(F.xxhash64("node"), F.col("slices")))
     meet = F.expr(
         "a.bucket = b.bucket AND a.slice = b.slice AND a.label != b.label AND (b.in_largest OR a.node < b.node)"
+        " AND (a.home != b.home OR a.home = a.bucket)"
     )
     pairs = outsiders.alias("a").join(everyone.alias("b"), meet & may_link(F.col("a.traits"), F.col("b.traits")))
     return pairs.selectExpr("least(a.node, b.node) AS src", "greatest(a.node, b.node) AS dst")
