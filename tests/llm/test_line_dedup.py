@@ -105,6 +105,12 @@ def test_every_pair_within_the_edit_distance_is_linked(spark, percent):
     }
 
 
+def test_runs_are_ranked_by_one_long_with_the_rarest_first(spark):
+    rows = [(count, run) for count in (2, 3, 4, 20, 21, 10**6, 10**15) for run in (0, 2**20, 2**62, -(2**63), -1)]
+    ranks = [row[0] for row in spark.createDataFrame(rows, "count long, run long").select(line_dedup._rank()).collect()]
+    assert ranks == sorted(set(ranks))
+
+
 def test_any_three_differing_bits_leave_a_key_equal():
     masks = LineSimilarity().masks()
     for bits in combinations(range(64), 3):
