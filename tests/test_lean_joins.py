@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tests.comparison import assert_same_rows
+from vouchlens.functions.bundles import Bundle, pair_instants, unpair_instants
 from vouchlens.functions.tokens import pack_tokens, unpack_tokens
 from vouchlens.operators.frames import literal_rows
 from vouchlens.operators.lookup import change_matching, having_match, key_filtered, lacking_match, narrowed
@@ -19,6 +20,28 @@ def test_any_text_survives_packing_and_stays_distinct(spark):
     assert_same_rows(unpack_tokens(packed, ["id"]), frame)
 
 
+def test_any_values_survive_bundling(spark):
+    texts = [None, "", "null", "|", "||", "~", "~0", "~1", "~01", "a|~b|", " é\n"]
+    rest = [(None, None), (-(2**31), True), (7, False)]
+    rows = [(first, second, *others) for first in texts for second in texts for others in rest]
+    frame = literal_rows(spark, rows, "label string, name string, number int, flag boolean")
+    inner = Bundle("inner", {"number": "int", "name": "string"})
+    outer = Bundle("outer", {"label": "string", "flag": "boolean"}, including=(inner,))
+    tied = outer.tie(inner.tie(frame))
+    assert tied.columns == ["outer"]
+    assert_same_rows(outer.untie(tied).select(*frame.columns), frame)
+    unmatched = outer.untie(outer.tie(frame.selectExpr("label", "flag", "string(NULL) AS inner")))
+    nulled = frame.selectExpr("label", "string(NULL) AS name", "int(NULL) AS number", "flag")
+    assert_same_rows(unmatched.select(*frame.columns), nulled)
+
+
+def test_any_instants_survive_pairing(spark):
+    micros = [None, 0, -1, 1, *(seconds * 10**6 for seconds in (-6 * 10**10, 2**31, 2**32 - 1, 2**32, 25 * 10**10))]
+    frame = literal_rows(spark, [(first, second) for first in micros for second in micros], "a long, b long")
+    paired = pair_instants(frame.selectExpr("timestamp_micros(a) AS a", "timestamp_micros(b) AS b"), "a", "b")
+    assert_same_rows(unpair_instants(paired, "a", "b").selectExpr("unix_micros(a) AS a", "unix_micros(b) AS b"), frame)
+
+
 def test_key_filters_lose_no_row_however_full_they_are(session_with):
     session = session_with({"spark.sql.autoBroadcastJoinThreshold": -1})
     left = session.range(3000).selectExpr("id", "IF(id % 7 = 0, NULL, string(id % 1000)) AS key")

@@ -58,6 +58,17 @@ def test_writing_the_report_shuffles_the_referrals_three_times(shuffling, medium
     assert counts == [3]
 
 
+def test_writing_the_report_shuffles_its_labels_in_bundles(shuffling, medium_dir, monkeypatch):
+    reports = []
+    monkeypatch.setattr(steps.files, "write_report", lambda report, _: reports.append(report))
+    monkeypatch.setattr(steps.files, "read_report", lambda *_: reports[0])
+    execution = steps.report_csv_sink(shuffling, medium_dir)._jdf.queryExecution()
+    plan = shuffling._jvm.PythonSQLUtils.explainString(execution, "formatted")
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput (.*\breferral_id#.*)", plan))
+    assert "referee_phone#" in shuffled
+    assert not re.search("referee_name#|referral_source#|transaction_location#|updated_at#", shuffled)
+
+
 def test_the_report_shuffles_the_referrals_three_times(shuffling, never_broadcasting, medium_dir, odd_dir):
     assert referral_shuffles(steps.report_projection(shuffling, medium_dir)) == 3
     assert_matches_sql(steps.report_projection(never_broadcasting, odd_dir), "report_projection", odd_dir)

@@ -6,13 +6,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vouchlens.plans.report.enrich import enrich_catalog
+from vouchlens.plans.report.enrich import attach_in_bundles, enrich, prepare_lookups
 from vouchlens.plans.report.readings import CORRECTED, DEFAULT, Reading
 from vouchlens.plans.report.validation import judge
 from vouchlens.plans.vocabulary import DEFAULT_AS_OF
 from vouchlens.sources.catalog import Catalog
 from vouchlens.sources.csv_files import export_as_csv, read_export, read_output, write_output
 from vouchlens.sources.filesystem import join
+from vouchlens.sources.schema import REFERRALS
 
 REPORT_FOLDER = "report"
 
@@ -46,7 +47,8 @@ REPORT_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in REPORT_CO
 
 def build_report(catalog: Catalog, as_of: datetime, reading: Reading = DEFAULT) -> DataFrame:
     """The report over seven raw tables, as one lazy plan."""
-    return judge(enrich_catalog(catalog, reading), as_of, reading).select(*REPORT_COLUMNS)
+    enriched = enrich(catalog[REFERRALS], prepare_lookups(catalog, reading), reading, attach_in_bundles)
+    return judge(enriched, as_of, reading).select(*REPORT_COLUMNS)
 
 
 def run_report(
