@@ -10,6 +10,7 @@ from contextlib import contextmanager
 import pytest
 
 from tests.comparison import assert_matches_sql
+from vouchlens.operators.lookup import lookup_all
 from vouchlens.queries import QUERIES
 from vouchlens.sources.catalog import raw_table
 from vouchlens.sources.schema import REFERRALS
@@ -49,6 +50,12 @@ def event_log(spark, folder):
         listener.stop()
 
 
+def shuffled_rows(log) -> int:
+    with log.open() as lines:
+        tasks = filter(None, (json.loads(line).get("Task Metrics") for line in lines))
+        return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
 @pytest.fixture(scope="module")
 def measured(request, spark, session_with, medium_dir, tmp_path_factory):
     """The folder with each selected query's result, and the bytes that its tasks moved."""
@@ -79,3 +86,12 @@ def test_a_job_moves_few_bytes_per_referral(spark, medium_dir, measured, name):
     assert 0 < moved[name] / raw_table(spark, medium_dir, REFERRALS).count() < BYTES_PER_REFERRAL[name]
     if has_sql(name):
         assert_matches_sql(spark.read.parquet(str(folder / name)), name, medium_dir)
+
+
+def test_finding_hot_keys_does_not_shuffle_a_row_for_every_key(session_with, tmp_path):
+    session = session_with({"spark.sql.autoBroadcastJoinThreshold": -1})
+    left = session.range(10).selectExpr("id AS own", "string(id) AS key")
+    right = session.range(0, 100_000, 1, 2).selectExpr("string(id) AS key", "id AS amount")
+    with event_log(session, tmp_path) as log:
+        assert sorted(row.amount for row in lookup_all(left, right, "key", "own").collect()) == list(range(10))
+    assert 100_000 < shuffled_rows(log) < 110_000
