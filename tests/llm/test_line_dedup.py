@@ -10,6 +10,7 @@ import pytest
 import xxhash
 
 from tests.llm.corpora import ODD_ROWS, documents, groups_of, prose, with_clashes
+from tests.test_volume import event_log, shuffled_rows
 from vouchlens.llm import line_dedup
 from vouchlens.llm.corpus import keyed_texts
 from vouchlens.llm.line_dedup import LineSimilarity, dedup_lines, line_signatures
@@ -105,6 +106,25 @@ def test_every_pair_within_the_edit_distance_is_linked(spark, percent):
     }
 
 
+def test_far_fewer_rows_are_shuffled_than_there_are_words(spark, tmp_path):
+    # Made-up lines of 100,000 words in all, and an edited copy of the first.
+    lines = [" ".join(f"w{line}x{word}" for word in range(500)) for line in range(200)]
+    frame = documents(spark, enumerate([*lines, f"new {lines[0]}"]))
+    with event_log(spark, tmp_path) as log:
+        assert [row.doc_id for row in dedup_lines(frame).collect() if row.removed_lines] == [200]
+    assert shuffled_rows(log) < 10_000
+
+
+def test_lines_with_one_handle_or_only_common_runs_keep_their_links(spark, monkeypatch):
+    # Made-up lines in groups of 1, 2 and 12, whose members differ in their last word.
+    monkeypatch.setattr(line_dedup, "HANDLE_MASK", 7)
+    sizes = [1, 2, 12] * 3
+    stems = [" ".join(f"w{group}x{word}" for word in range(5 + 3 * group)) for group in range(len(sizes))]
+    texts = ["\n".join(f"{stem} end{copy}" for copy in range(size)) for stem, size in zip(stems, sizes)]
+    found = {row.doc_id: row.removed_lines for row in dedup_lines(documents(spark, enumerate(texts))).collect()}
+    assert found == {doc_id: list(range(1, size)) for doc_id, size in enumerate(sizes)}
+
+
 def test_runs_are_ranked_by_one_long_with_the_rarest_first(spark):
     rows = [(count, run) for count in (2, 3, 4, 20, 21, 10**6, 10**15) for run in (0, 2**20, 2**62, -(2**63), -1)]
     ranks = [row[0] for row in spark.createDataFrame(rows, "count long, run long").select(line_dedup._rank()).collect()]

@@ -43,3 +43,10 @@ def test_nodes_that_share_many_buckets_are_paired_once_and_no_link_is_lost(spark
         labels = dict(linked_groups(workspace, members, lambda first, second: first == second, confirm).collect())
     assert len(labels) == 4 and labels[1] == labels[100] != labels[2] == labels[3]
     assert len(made) == len(set(made)) == 39 * 38 // 2
+
+
+def test_nodes_that_each_miss_one_of_many_shared_buckets_are_paired_once(spark):
+    members = spark.range(20 * 60).selectExpr("id div 60 AS bucket", "id % 60 AS node").where("bucket != node % 3")
+    housed = linking._with_homes(linking._in_divided_buckets(members.selectExpr("*", "0 AS traits", "node AS label")))
+    made = linking._pairs_across_groups(housed, lambda first, second: first == second).collect()
+    assert len(made) == len(set(made)) == 60 * 59 // 2

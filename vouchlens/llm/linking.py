@@ -22,16 +22,23 @@ from vouchlens.sources.scratch import Stored, Workspace
 # A bucket is compared in slices of about this many members, each of which can go to another task.
 SLICE_MEMBERS = 256
 
+# An edit can keep a look-alike out of any one bucket, so each node has several homes.
+HOMES = 8
 
-def shared_buckets(workspace: Workspace, items: DataFrame) -> DataFrame:
+
+def shared_buckets(workspace: Workspace, items: DataFrame, distinct: bool = False) -> DataFrame:
     """`bucket`, `node`, `traits` and `company` for the members of buckets that have more than one.
 
     `items` is a stored table with one row per `node`, its `traits` and its array of `buckets`. Most buckets have a
     single member, so they are sorted out on rows of two longs. `company` adds up the sizes of a node's buckets.
+    With `distinct`, only one of the buckets that have the same members is kept. No node may then list a bucket twice.
     """
     handled = items.withColumn("handle", F.xxhash64("node"))
     places = handled.select(F.explode("buckets").alias("bucket"), "handle")
-    sizes = workspace.store(places.groupBy("bucket").count().where("count > 1"))
+    buckets = places.groupBy("bucket").agg(*named(count=F.count("*"), members=F.bit_xor("handle"))).where("count > 1")
+    if distinct:
+        buckets = buckets.groupBy("count", "members").agg(F.min("bucket").alias("bucket"))
+    sizes = workspace.store(buckets.select("bucket", "count"))
     shared = workspace.store(matched(prefiltered(places, sizes, "bucket"), sizes.frame, "bucket"), replacing=sizes)
     company = shared.frame.groupBy("handle").agg(F.sum("count").alias("company"))
     nodes = handled.drop("buckets").join(company, "handle")
@@ -96,15 +103,17 @@ def _in_divided_buckets(members: DataFrame) -> DataFrame:
 
 
 def _with_homes(members: DataFrame) -> DataFrame:
-    """Add each node's `home`, the first of its largest buckets. Sizes are rounded, so that look-alikes agree on it."""
-    homes = members.groupBy("node").agg(F.min(F.struct(-F.floor(F.log2("size")), "bucket"))["bucket"].alias("home"))
-    return matched(members, homes, "node")
+    """Add each node's `homes`, its largest buckets, and the first as `home`. Sizes are rounded for agreement."""
+    by_size = F.sort_array(F.collect_list(F.struct(-F.floor(F.log2("size")), "bucket")))
+    homes = members.groupBy("node").agg(F.slice(by_size, 1, HOMES)["bucket"].alias("homes"))
+    return matched(members, homes, "node").withColumn("home", F.get("homes", 0))
 
 
 def _pairs_across_groups(members: DataFrame, may_link: Callable[[Column, Column], Column]) -> DataFrame:
     """The largest party of a bucket stands on one side only, so its members never meet each other.
 
-    A party is either a group, which is linked already, or the guests from one home, who are compared there.
+    A party is either a group, which is linked already, or the guests from one home, who are compared there. Any two
+    nodes with a home in common are paired only in the first such.
     """
     guests = members.where("home != bucket").groupBy("bucket", "largest_size", "home").count()
     parties = guests.where("count > largest_size").groupBy("bucket").agg(F.expr("max((count, home)).home AS party"))
@@ -117,7 +126,9 @@ def _pairs_across_groups(members: DataFrame, may_link: Callable[[Column, Column]
         "a.bucket = b.bucket AND a.slice = b.slice AND a.label != b.label AND (b.in_largest OR a.node < b.node)"
         " AND (a.home != b.home OR a.home = a.bucket)"
     )
-    pairs = outsiders.alias("a").join(everyone.alias("b"), meet & may_link(F.col("a.traits"), F.col("b.traits")))
+    is_first_meeting = F.expr("coalesce(get(array_intersect(a.homes, b.homes), 0) = a.bucket, true)")
+    wanted = meet & may_link(F.col("a.traits"), F.col("b.traits")) & is_first_meeting
+    pairs = outsiders.alias("a").join(everyone.alias("b"), wanted)
     return pairs.selectExpr("least(a.node, b.node) AS src", "greatest(a.node, b.node) AS dst")
 
 
