@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter
@@ -125,6 +126,23 @@ def test_lines_with_one_handle_or_only_common_runs_keep_their_links(spark, monke
     assert found == {doc_id: list(range(1, size)) for doc_id, size in enumerate(sizes)}
 
 
+def test_few_pairs_of_the_lines_around_a_common_passage_are_aligned(spark, monkeypatch):
+    # Made-up lines that end in one passage of 60 words. Up to 15 words of their own leave them linked, and 17 don't.
+    passage = " ".join(f"common{word}" for word in range(60))
+    own_words = [10, 17] * 150
+    lines = [" ".join([*(f"w{line}x{word}" for word in range(own)), passage]) for line, own in enumerate(own_words)]
+    confirm, aligned = line_dedup._confirm, []
+
+    def watched(similarity, known, pairs):
+        aligned.append(pairs.count())
+        return confirm(similarity, known, pairs)
+
+    monkeypatch.setattr(line_dedup, "_confirm", watched)
+    found = dedup_lines(documents(spark, enumerate(lines))).collect()
+    assert sorted(row.doc_id for row in found if row.removed_lines) == list(range(2, len(lines), 2))
+    assert sum(aligned) < math.comb(len(lines), 2) / 10
+
+
 def test_runs_are_ranked_by_one_long_with_the_rarest_first(spark):
     rows = [(count, run) for count in (2, 3, 4, 20, 21, 10**6, 10**15) for run in (0, 2**20, 2**62, -(2**63), -1)]
     ranks = [row[0] for row in spark.createDataFrame(rows, "count long, run long").select(line_dedup._rank()).collect()]

@@ -1,6 +1,9 @@
 from __future__ import annotations
 
+from itertools import combinations
+
 import pyarrow.parquet as pq
+import pytest
 
 from vouchlens.llm import linking
 from vouchlens.llm.corpus import steps
@@ -50,3 +53,34 @@ def test_nodes_that_each_miss_one_of_many_shared_buckets_are_paired_once(spark):
     housed = linking._with_homes(linking._in_divided_buckets(members.selectExpr("*", "0 AS traits", "node AS label")))
     made = linking._pairs_across_groups(housed, lambda first, second: first == second).collect()
     assert len(made) == len(set(made)) == 60 * 59 // 2
+
+
+@pytest.mark.parametrize("size", [1000, 5000])
+def test_a_crowd_that_its_centre_divides_is_joined_with_a_few_pairs_for_each_member(spark, size):
+    # The centre, node 0, is linked to the even nodes, and these to all odd ones. Node -1 is linked to node 7 alone.
+    members = spark.range(-2, size).selectExpr("0L AS bucket", "id AS node", "0 AS traits", "-abs(id) AS company")
+    asked = []
+
+    def confirm(pairs):
+        asked.append(pairs.count())
+        return pairs.where(
+            "(src = 0 AND dst > 0 AND dst % 2 = 0) OR (src > 0 AND src % 2 != dst % 2) OR (src = -1 AND dst = 7)"
+        )
+
+    with steps(spark) as workspace:
+        labels = linked_groups(workspace, members, lambda first, second: first == second, confirm).collect()
+    assert sorted(row.node for row in labels) == list(range(-1, size))
+    assert len({row.label for row in labels}) == 1
+    assert sum(asked) < 30 * size
+
+
+def test_guests_from_one_home_meet_all_the_others_in_a_sliced_bucket(spark, monkeypatch):
+    # Nodes below 40 are at home in bucket 0, and half of them are guests in bucket 1. Every third node is in group 0.
+    monkeypatch.setattr(linking, "SLICE_MEMBERS", 4)
+    buckets = [range(40), range(20, 50)]
+    rows = [(bucket, node, 0, node if node % 3 else 0) for bucket, nodes in enumerate(buckets) for node in nodes]
+    members = spark.createDataFrame(rows, "bucket long, node long, traits int, label long")
+    housed = linking._with_homes(linking._in_divided_buckets(members))
+    made = linking._pairs_across_groups(housed, lambda first, second: first == second).collect()
+    expected = {(a, b) for nodes in buckets for a, b in combinations(nodes, 2) if a % 3 or b % 3}
+    assert sorted(map(tuple, made)) == sorted(expected)

@@ -1,9 +1,10 @@
 """From buckets of look-alikes to connected groups, without comparing all pairs of a bucket.
 
 First every member of a bucket is compared with its most central member only. That joins a crowd of copies with one
-comparison each. Then only members that still lie in different groups are compared, and only where cheap bounds
-allow a link. Look-alikes share many buckets, so those with the same home bucket meet only there. The groups are
-the same as if all pairs of every bucket had been compared.
+comparison each. One link is enough to join a group, so those left outside in a crowded bucket try a few of its
+members next, and more for as long as they stay outside. Then all members that still lie in different groups are
+compared, where cheap bounds allow a link. Look-alikes share many buckets, so those with the same home bucket meet
+only there. The groups are the same as if all pairs of every bucket had been compared.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vouchlens.functions.logic import or_zero
 from vouchlens.llm.corpus import prefiltered
 from vouchlens.operators.frames import named
 from vouchlens.operators.graph.components import component_labels
@@ -25,6 +27,13 @@ SLICE_MEMBERS = 256
 # An edit can keep a look-alike out of any one bucket, so each node has several homes.
 HOMES = 8
 
+# Outsiders first try about so many members of a bucket, and then so many times more in each further trial.
+FIRST_PARTNERS = 32
+PARTNER_GROWTH = 16
+
+# A trial only pays in a bucket with more than so many members for each that is tried.
+MEMBERS_PER_PARTNER = 8
+
 
 def shared_buckets(workspace: Workspace, items: DataFrame, distinct: bool = False) -> DataFrame:
     """`bucket`, `node`, `traits` and `company` for the members of buckets that have more than one.
@@ -52,18 +61,24 @@ def linked_groups(
     may_link: Callable[[Column, Column], Column],
     confirm: Callable[[DataFrame], DataFrame],
     sharpen: Callable[[DataFrame], DataFrame] | None = None,
+    may_bridge: Callable[[Column, Column], Column] | None = None,
 ) -> DataFrame:
     """Each linked `node` with a `label` that its whole group shares. It can be read while the workspace is open.
 
     `may_link` takes the traits of two nodes and is false only where they can't be linked. `confirm` keeps those
     pairs (`src`, `dst`) that are. `sharpen` takes the undecided nodes with their `label` and returns `node` with
     `traits` that rule out more links between different labels. It leaves out nodes that can have none.
+    `may_bridge` is the test for those traits, if `may_link` can't read them.
     """
+    may_bridge = may_bridge or may_link
 
     def confirmed(pairs: DataFrame) -> Stored:
         candidates = workspace.store(pairs.distinct())
         return workspace.store(confirm(candidates.frame), replacing=candidates) if candidates.rows else candidates
 
+    def pending(rest: DataFrame, replacing: Stored) -> Stored:
+        return workspace.store(rest, replacing, widest=or_zero(F.max("size")))
+
     centres = members.groupBy("bucket").agg(F.max(F.struct("company", "node", "traits")).alias("centre"))
     hub = F.when(may_link(F.col("centre.traits"), F.col("traits")), F.col("centre.node"))
     around = matched(members, centres, "bucket").where("node != centre.node")
@@ -71,23 +86,41 @@ def linked_groups(
     spokes = others.frame.where("hub IS NOT NULL").selectExpr("hub AS src", "node AS dst")
     labels = component_labels(workspace, confirmed(spokes))
 
-    undecided = workspace.store(_in_divided_buckets(_labelled(others.frame.drop("hub"), labels)), replacing=others)
+    undecided = pending(_in_divided_buckets(_labelled(others.frame, labels)), replacing=others)
     if not undecided.rows:
         return labels
     if sharpen:
         rest = undecided.frame
         traits = sharpen(rest.select("node", "traits", "label").distinct())
-        undecided = workspace.store(matched(rest.drop("traits"), traits, "node"), replacing=undecided)
+        undecided = pending(matched(rest.drop("traits"), traits, "node"), replacing=undecided)
+
+    partners = FIRST_PARTNERS
+    while undecided.metrics["widest"] > partners * MEMBERS_PER_PARTNER:
+        bridges = confirmed(_trial_pairs(undecided.frame, may_bridge, partners))
+        if bridges.rows:
+            labels = _bridged(workspace, labels, bridges)
+            undecided = pending(_in_divided_buckets(_labelled(undecided.frame, labels)), replacing=undecided)
+        partners *= PARTNER_GROWTH
+
     housed = workspace.store(_with_homes(undecided.frame), replacing=undecided)
-    bridges = confirmed(_pairs_across_groups(housed.frame, may_link))
-    if not bridges.rows:
-        return labels
-    links = labels.where("node != label").selectExpr("label AS src", "node AS dst").unionByName(bridges.frame)
-    return component_labels(workspace, workspace.store(links))
+    bridges = confirmed(_pairs_across_groups(housed.frame, may_bridge))
+    return _bridged(workspace, labels, bridges) if bridges.rows else labels
 
 
 def _labelled(members: DataFrame, labels: DataFrame) -> DataFrame:
-    return lookup(members, labels, "node").withColumn("label", F.coalesce("label", "node"))
+    labelled = lookup(members.select("bucket", "node", "traits"), labels, "node")
+    return labelled.withColumn("label", F.coalesce("label", "node"))
+
+
+def _bridged(workspace: Workspace, labels: DataFrame, bridges: Stored) -> DataFrame:
+    """The labels once the bridges have joined their groups. Each group takes part in that as a single node."""
+    links = bridges.frame
+    for end in ("src", "dst"):
+        links = lookup(links, labels, {end: "node"}).withColumn(end, F.coalesce("label", end)).drop("label")
+    joined = component_labels(workspace, workspace.store(links.distinct(), replacing=bridges))
+    followers = lookup(labels, joined.withColumnRenamed("label", "later"), {"label": "node"})
+    renamed = followers.selectExpr("node", "coalesce(later, label) AS label")
+    return workspace.store(renamed.unionByName(joined).distinct()).frame
 
 
 def _in_divided_buckets(members: DataFrame) -> DataFrame:
@@ -102,6 +135,17 @@ def _in_divided_buckets(members: DataFrame) -> DataFrame:
     )
 
 
+def _trial_pairs(members: DataFrame, may_link: Callable[[Column, Column], Column], partners: int) -> DataFrame:
+    """Each node with about `partners` members of the most crowded bucket in which it is outside the largest group."""
+    crowded = members.where(F.col("size") > partners * MEMBERS_PER_PARTNER)
+    widest = F.max(F.struct("size", "bucket", "label", "traits")).alias("widest")
+    outsiders = crowded.where("NOT in_largest").groupBy("node").agg(widest).select("node", "widest.*")
+    drawn = crowded.where(F.pmod(F.xxhash64("node", F.lit(partners)), F.col("size")) < partners)
+    met = matched(outsiders, drawn.select("bucket", F.struct("node", "label", "traits").alias("partner")), "bucket")
+    pairs = met.where(F.expr("label != partner.label") & may_link(F.col("traits"), F.col("partner.traits")))
+    return pairs.selectExpr("least(node, partner.node) AS src", "greatest(node, partner.node) AS dst")
+
+
 def _with_homes(members: DataFrame) -> DataFrame:
     """Add each node's `homes`, its largest buckets, and the first as `home`. Sizes are rounded for agreement."""
     by_size = F.sort_array(F.collect_list(F.struct(-F.floor(F.log2("size")), "bucket")))
@@ -110,21 +154,23 @@ def _with_homes(members: DataFrame) -> DataFrame:
 
 
 def _pairs_across_groups(members: DataFrame, may_link: Callable[[Column, Column], Column]) -> DataFrame:
-    """The largest party of a bucket stands on one side only, so its members never meet each other.
+    """The largest group of a bucket stands on one side only, so its members never meet each other.
 
-    A party is either a group, which is linked already, or the guests from one home, who are compared there. Any two
-    nodes with a home in common are paired only in the first such.
+    Nor do those of its largest party: the guests from one home, who are compared there. They lie in slices of their
+    own, the negative ones. Any two nodes with a home in common are paired only in the first such.
     """
-    guests = members.where("home != bucket").groupBy("bucket", "largest_size", "home").count()
-    parties = guests.where("count > largest_size").groupBy("bucket").agg(F.expr("max((count, home)).home AS party"))
-    members = lookup(members, parties, "bucket").withColumns(
-        {"in_largest": F.expr("coalesce(home = party, in_largest)"), "slices": F.ceil(F.col("size") / SLICE_MEMBERS)}
-    )
-    outsiders = members.where("NOT in_largest").withColumn("slice", F.explode(F.expr("sequence(0, slices - 1)")))
-    everyone = members.withColumn("slice", F.pmod(F.xxhash64("node"), F.col("slices")))
+    guests = members.where("home != bucket").groupBy("bucket", "home").count()
+    parties = guests.groupBy("bucket").agg(F.expr("max((count, home)) AS party"))
+    members = lookup(members, parties, "bucket")
+    in_party, party_size, draw = F.expr("home <=> party.home"), or_zero("party.count"), F.xxhash64("node")
+    party_slices, slices = (F.floor(count / SLICE_MEMBERS) + 1 for count in (party_size, F.col("size") - party_size))
+    visited = F.sequence(F.when(in_party, 0).otherwise(-party_slices), slices - 1)
+    own = F.when(in_party, -1 - F.pmod(draw, party_slices)).otherwise(F.pmod(draw, slices))
+    outsiders = members.where("NOT in_largest").withColumn("slice", F.explode(visited))
+    everyone = members.withColumn("slice", own)
     meet = F.expr(
-        "a.bucket = b.bucket AND a.slice = b.slice AND a.label != b.label AND (b.in_largest OR a.node < b.node)"
-        " AND (a.home != b.home OR a.home = a.bucket)"
+        "a.bucket = b.bucket AND a.slice = b.slice AND (a.home != b.home OR a.home = a.bucket)"
+        " AND a.label != b.label AND (b.in_largest OR a.node < b.node)"
     )
     is_first_meeting = F.expr("coalesce(get(array_intersect(a.homes, b.homes), 0) = a.bucket, true)")
     wanted = meet & may_link(F.col("a.traits"), F.col("b.traits")) & is_first_meeting
