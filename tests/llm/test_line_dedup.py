@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import json
 import math
 import random
 import re
@@ -116,6 +117,19 @@ def test_far_fewer_rows_are_shuffled_than_there_are_words(spark, tmp_path):
     assert shuffled_rows(log) < 10_000
 
 
+def test_lines_are_signed_without_shuffling_the_rest_of_their_documents(spark, session_with, tmp_path):
+    # Made-up documents with one of 20 similar lines each, and 1 MB of random punctuation in all.
+    rng, session = random.Random(31), session_with({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    stem, folder = prose(rng, 20), str(tmp_path / "documents")
+    texts = [f"{stem} end{copy}\n{''.join(rng.choices('!#%&()*+,-./:;<=>?', k=50_000))}" for copy in range(20)]
+    documents(session, enumerate(texts)).write.parquet(folder)
+    with event_log(spark, tmp_path) as log:
+        result = dedup_lines(session.read.parquet(folder))
+    assert sorted(row.doc_id for row in result.collect() if row.removed_lines == [0]) == list(range(1, 20))
+    tasks = filter(None, (json.loads(line).get("Task Metrics") for line in log.read_text().splitlines()))
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks) < 500_000
+
+
 def test_lines_with_one_handle_or_only_common_runs_keep_their_links(spark, monkeypatch):
     # Made-up lines in groups of 1, 2 and 12, whose members differ in their last word.
     monkeypatch.setattr(line_dedup, "HANDLE_MASK", 7)
